@@ -1,0 +1,51 @@
+"""A keyed table that takes a batch at the cost of the batch, not of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayfeed.sources.table import Table
+
+MAX_PENDING_WRITES = 64
+
+
+class MergingTable:
+    """A table whose rows merge by ``combine``, which gives one row per key whatever the order or grouping of its input.
+
+    A batch is combined and added; readers combine what they find. Once the additions are as large as the
+    rest, or many, the next batch rewrites the table merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        self.table, self._combine = Table(spark, path), combine
+
+    def start_with(self, rows: DataFrame) -> MergingTable:
+        """Create the table from rows that are already merged, unless it exists."""
+        if not self.table.exists():
+            self.table.replace(rows)
+        return self
+
+    def start_empty(self, schema: str) -> MergingTable:
+        """Create the table empty, unless it exists."""
+        self.table.ensure(schema)
+        return self
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a batch's rows, all or none, unless the table has them already."""
+        version = self.table.version()
+        if batch_id <= version.batch_id:
+            return
+        base, *pending = version.writes or [0]
+        if pending and (sum(pending) >= base or len(pending) >= MAX_PENDING_WRITES):
+            self.table.replace(self._combine(self.table.read().unionByName(rows)), batch_id=batch_id)
+        else:
+            self.table.append(self._combine(rows), batch_id)
+
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The merged rows. ``only`` picks keys before they are merged, which spares the others a shuffle."""
+        version = self.table.version()
+        rows = self.table.read(version.number)
+        rows = only(rows) if only else rows
+        return self._combine(rows) if len(version.writes) > 1 else rows
