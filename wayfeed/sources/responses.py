@@ -16,10 +16,11 @@ from wayfeed.functions.json_values import opening_sql, spaced_commas_sql, text_s
 from wayfeed.operators.shape import derive
 from wayfeed.schemas import ARRIVAL_KEYS, DISRUPTION_KEYS
 
-# Parsing normalises numbers (51.50 becomes 51.5), so a point that is an array of numbers is first
-# copied, digit for digit, into a string beside it.
-_NUMERIC_POINT = r'"point"(?<!\\"point")\s*:\s*(\[[-+.eE\d, ]*\])'
-_BODY_WITH_POINT_TEXT = f"""regexp_replace(body, r'{_NUMERIC_POINT}', '"_point_text":"$1",$0')"""
+# Parsing normalises numbers (51.50 becomes 51.5), so a point that is an array of numbers, on one line
+# or with a line per axis, is first copied digit for digit into a string beside it.
+_LINE_OF_NUMBERS = r"([-+.eE\d, ]*+)\s*+"
+_NUMERIC_POINT = rf'"point"(?<!\\"point")\s*+:\s*+\[\s*+{_LINE_OF_NUMBERS * 3}\]'
+_BODY_WITH_POINT_TEXT = f"""regexp_replace(body, r'{_NUMERIC_POINT}', '"_point_text":"[$1$2$3]",$0')"""
 
 
 def record_type(keys: Iterable[str]) -> str:
