@@ -92,7 +92,7 @@ def stated_sql(job: str) -> str | None:
     module = f"{JOBS[job].__module__}_sql"
     if importlib.util.find_spec(module) is None:
         return None
-    return getattr(importlib.import_module(module), f"{job.upper()}_SQL")
+    return getattr(importlib.import_module(module), f"{job.upper()}_SQL", None)
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

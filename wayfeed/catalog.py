@@ -40,6 +40,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         bronze.road_feed_extract,
         bronze.bus_arrivals_ingest,
         bronze.flatten_road_records,
+        bronze.flatten_arrival_records,
         ingest.road_ingest_full,
         ingest.road_ingest_partial,
         ingest.feed_to_gold_run,
@@ -81,6 +82,9 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         quality.payload_schema_drift,
         quality.snapshot_quality_profile,
         quality.feed_delivery_gaps,
+        quality.feed_response_health,
+        quality.load_rejections,
+        quality.misplaced_disruptions,
     ),
     "History": (
         history.snapshot_history_store,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.operators.joins import Measured, lookup, measure
-from wayfeed.plans.journeys import SEGMENT, running_times
-from wayfeed.plans.prepared import ROUTE, route_segments
+from wayfeed.plans.journeys import numbered_stretches, running_times
+from wayfeed.plans.prepared import NAMED_STOP, ROUTE, route_segments
 from wayfeed.plans.stops import AFFECTED_WITHIN_M, disrupted_periods
 from wayfeed.session import checkpoint, run_independently
 from wayfeed.sources.inputs import read_input
@@ -36,22 +36,26 @@ def delay_effects(
     sampled, since its samples are no independent evidence.
     """
     kinds = silver.withColumn("kind", F.expr("struct(lower(trim(category)) AS category, lower(trim(severity)) AS severity)"))
-    samples, periods = run_independently(
+    stretches, periods = run_independently(
         silver.sparkSession,
-        lambda: running_times(arrivals, route_segments(routes)),
+        lambda: numbered_stretches(route_segments(routes)),
         lambda: measure(disrupted_periods(kinds, stops, routes, arrivals, metres, by=["kind"])),
     )
-    conditions = checkpoint(_by_conditions(samples, periods))
+    leading_to = stretches.df.selectExpr(*ROUTE, "to_station AS stationname", "stretch_no")
+    disrupted = measure(lookup(leading_to, periods, NAMED_STOP).drop(*NAMED_STOP))
+    conditions = checkpoint(
+        _by_conditions(running_times(arrivals, stretches), disrupted).join(leading_to.drop("stationname"), "stretch_no")
+    )
     alike = [*ROUTE, "day_part", "kinds"]
     usual = conditions.groupBy(*alike).agg(*named(usual="avg(seconds)"))
     with_kind = conditions.selectExpr("*", "explode(kinds) AS kind").withColumn("kinds", F.expr("array_remove(kinds, kind)"))
-    stretches = (
+    compared = (
         lookup(with_kind, usual, alike, "left")
-        .groupBy("kind.category", "kind.severity", *SEGMENT)
+        .groupBy("kind.category", "kind.severity", "stretch_no")
         .agg(*named(samples="sum(samples)", usual="avg(usual)", delay="avg(seconds - usual)"))
     )
     standard_error = "stddev_samp(delay) / sqrt(nullif(count(delay), 0))"
-    return stretches.groupBy("category", "severity").agg(
+    return compared.groupBy("category", "severity").agg(
         *named(
             samples="sum(samples)",
             stretches="count(delay)",
@@ -67,16 +71,15 @@ def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:
     """The mean running time per stretch, part of the day and set of ``kinds`` in force near its last stop."""
     day_part = " + ".join(f"int(hour(snapshot_ts) >= {start})" for start in DAY_PARTS)
     polls = (
-        samples.groupBy(*SEGMENT, "snapshot_ts")
+        samples.groupBy("stretch_no", "snapshot_ts")
         .agg(*named(samples="count(*)", seconds="sum(seconds)"))
         .withColumn("day", F.expr("date(snapshot_ts)"))
     )
-    nearby = periods.broadcast_if_small().withColumnRenamed("stationname", "to_station")
     return (
-        polls.join(nearby, [*ROUTE, "to_station", "day"], "left")
+        polls.join(periods.broadcast_if_small(), ["stretch_no", "day"], "left")
         .groupBy(*polls.columns)
         .agg(*named(kinds="sort_array(collect_set(IF(start_at <= snapshot_ts AND snapshot_ts < end_at, kind, NULL)))"))
-        .groupBy(*SEGMENT, *named(day_part=f"({day_part}) % {len(DAY_PARTS)}"), "kinds")
+        .groupBy("stretch_no", *named(day_part=f"({day_part}) % {len(DAY_PARTS)}"), "kinds")
         .agg(*named(samples="sum(samples)", seconds="sum(seconds) / sum(samples)"))
     )
 

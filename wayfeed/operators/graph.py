@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from wayfeed.functions import named
 from wayfeed.operators.joins import Measured, lookup, measure
-from wayfeed.session import checkpoint, output_folder
+from wayfeed.session import checkpoint
+from wayfeed.sources.filesystem import Folder
 
 EDGES_PER_CHUNK = 500_000
 
@@ -23,23 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of steps (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
     Contractions", 2018). There is no limit on the steps.
     """
-    spark = edges.sparkSession
-    folder = output_folder(spark, "components")
-    edges = checkpoint(edges.select("a", "b"))
-    steps: list[Measured] = []
-    while True:
-        leaders = measure(_leaders(edges, seed=len(steps)), disputed="count_if(disputed)")
-        steps.append(leaders.derived(leaders.df.select("node", "leader")))
-        if not leaders.metrics["disputed"]:
-            break
-        for end in "ab":
-            edges = lookup(edges, leaders.derived(steps[-1].df.toDF(end, f"leader_{end}")), [end])
-        edges = edges.select(*named(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
-        # A written table has a true size; a checkpoint would inherit an estimate that is cubed at every step.
-        edges.where("a != b").distinct().write.parquet(f"{folder}/{len(steps)}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/{len(steps)}")
-
-    labels = steps.pop()
+    with Folder.scratch(edges.sparkSession) as folder:
+        *steps, labels = _contract(checkpoint(edges.select("a", "b")), folder)
     for step in reversed(steps):
         merged = lookup(step.df, labels.derived(labels.df.toDF("leader", "later")), ["leader"], "left")
         labels = measure(merged.selectExpr("node", "coalesce(later, leader) AS leader"))
@@ -47,6 +34,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels.df, components, ["leader"]).drop("leader")
 
 
+def _contract(edges: DataFrame, folder: str) -> Iterator[Measured]:
+    """Each step's ``(node, leader)`` pairs; the leaders of one step are the nodes of the next."""
+    for step in itertools.count():
+        found = measure(_leaders(edges, seed=step), disputed="count_if(disputed)")
+        leaders = found.derived(found.df.select("node", "leader"))
+        yield leaders
+        if not found.metrics["disputed"]:
+            return
+        for end in "ab":
+            edges = lookup(edges, leaders.derived(leaders.df.toDF(end, f"leader_{end}")), [end])
+        edges = edges.select(*named(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
+        # A written table has a true size; a checkpoint would inherit an estimate that is cubed at every step.
+        edges.where("a != b").distinct().write.parquet(f"{folder}/{step}")
+        edges = edges.sparkSession.read.schema(edges.schema).parquet(f"{folder}/{step}")
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's best-ranked ``leader``, and whether the chunks that saw the node ``disputed`` it.
 

@@ -19,6 +19,7 @@ ROWS_PER_SALT = ("spark.wayfeed.rowsPerSalt", 50_000)
 # Only this many keys are salted, which bounds their broadcast. Any other key is joined as it is,
 # and holds less than this share of the rows.
 MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_SALT = 200
 
 
 def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
@@ -69,7 +70,10 @@ def measure(df: DataFrame | Measured, **metrics: str) -> Measured:
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to ``table`` (inner, left, semi or anti)."""
+    """Join ``rows``, in which any key may be hot, to ``table`` (inner, left, semi or anti).
+
+    A table that is too large to broadcast costs a second pass over ``rows``, so checkpoint costly ones first.
+    """
     table = measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.df), list(keys), how)
@@ -79,12 +83,15 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals each hot key's rows out to as many tasks as their number calls for.
 
-    Only the hot keys of ``table`` are replicated. A row's salt is a hash of its values, so a task
-    that is run again sends it to the same place.
+    A sample finds the hot keys, and only these are replicated in ``table``; every row is joined whatever
+    the sample says. The salt is the row's input partition, which spreads even identical rows and stays
+    the same when a task is run again.
     """
     key = f"xxhash64({', '.join(map(quoted, keys))})"
-    salts = f"int(ceil(count(*) / {_setting(rows, ROWS_PER_SALT)}))"
-    counts = rows.groupBy(*named(_key=key)).agg(*named(_salts=salts)).where("_salts > 1")
+    rows_per_salt = _setting(rows, ROWS_PER_SALT)
+    share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    counts = rows.select(*named(_key=key)).sample(share, seed=0).groupBy("_key")
+    counts = counts.agg(*named(_salts=f"int(ceil(count(*) / {share * rows_per_salt}))")).where("_salts > 1")
     hot = measure(counts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS))
     if not hot.rows:
         return rows.join(table, list(keys), how)
@@ -93,6 +100,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         marked = df.select("*", *named(_key=key)).join(F.broadcast(hot.df), "_key", "left")
         return marked.select("*", *named(_salt=salt)).drop("_key", "_salts")
 
-    dealt = salted(rows, f"int(pmod(xxhash64({', '.join(map(quoted, rows.columns))}), coalesce(_salts, 1)))")
+    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
     replicated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named, struct_sql
+from wayfeed.operators.joins import lookup, measure
 
 KEY_BUCKETS = 65_536
 
@@ -33,6 +34,13 @@ def latest_rows(
     return df.groupBy(*keys).agg(*named(**picks)).selectExpr(*(origin.get(name, "") + name for name in df.columns))
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one of the identical rows that share a non-null ``key``. Only the keys and the copies are shuffled."""
+    copied = measure(df.groupBy(key).count().where("count > 1").drop("count"))
+    single, repeated = (lookup(df, copied, [key], how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeated.distinct()).select(*df.columns)
+
+
 def upsert_full(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let every source row, nulls and all, replace the target row with its key. Keys must be unique."""
     kept = target.join(source.select(*keys), list(keys), "left_anti")

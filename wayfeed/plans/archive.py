@@ -9,6 +9,7 @@ from wayfeed.functions import named
 from wayfeed.operators.joins import measure
 from wayfeed.operators.merge import latest_rows, upsert_full
 from wayfeed.operators.shape import empty_to_null
+from wayfeed.plans.silver import accumulated_table
 from wayfeed.schemas import DISRUPTION_FIELDS
 from wayfeed.session import checkpoint, output_folder, unique_name
 from wayfeed.sources.archive import csv_text, is_contained, parse_csv_files, parse_jsonl_files, with_files_written
@@ -100,13 +101,12 @@ def compare_twins(files: DataFrame) -> DataFrame:
 
 
 def backfill(files: DataFrame, initial: DataFrame, out_dir: str) -> DataFrame:
-    """Repair ``<out_dir>/accumulated``, which starts as ``initial``, and return the rows written.
+    """Repair the accumulated table, which starts as ``initial``, and return the rows written.
 
     An id's last archived record is inserted if the table lacks the id, and replaces its row if the file
     is newer than that row. So a second backfill finds nothing to write.
     """
-    spark = files.sparkSession
-    table = Table(spark, f"{out_dir}/accumulated")
+    table = accumulated_table(files.sparkSession, out_dir)
     silver = table.read_or(initial)
     untimed = F.expr("coalesce(problem, IF(snapshot_ts IS NULL, 'no_time_in_name', NULL))")
     records = (

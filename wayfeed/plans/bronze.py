@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from wayfeed.functions import named
 from wayfeed.functions.json_values import typed_sql
 from wayfeed.functions.times import snapshot_name
+from wayfeed.operators.shape import flatten_records, select_existing
 from wayfeed.session import checkpoint, output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.responses import (
+    object_records,
     parse_arrival_responses,
     parse_road_responses,
     payload_scan,
@@ -106,6 +109,28 @@ def wide_road_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def inferred_records(responses: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """One row per record and one column per key path, for a feed whose schema nobody has declared.
+
+    The schema is inferred from all records, and a key that has several types is kept as text. Paths are
+    joined by ``_``. Of the ``wanted`` columns, those that exist are kept; one that never occurs stays absent.
+    """
+    records = checkpoint(object_records(responses))
+    (inferred,) = records.agg(F.schema_of_variant_agg("record")).first()
+    if inferred in ("VOID", "OBJECT<>"):
+        return records.drop("record")
+    # Quoted names are matched too, so that nothing inside them is taken for a type.
+    declared = re.sub(r"`[^`]*`|\b(?:OBJECT|VARIANT|VOID|DECIMAL\(.*?\))(?![\w:])", _declared_type, inferred)
+    typed = records.select("response_id", "snapshot_ts", F.col("record").cast(declared))
+    flat = flatten_records(typed.select("response_id", "snapshot_ts", "record.*"), sep="_")
+    return flat if wanted is None else select_existing(flat, {"response_id", "snapshot_ts", *wanted})
+
+
+def _declared_type(inferred: re.Match[str]) -> str:
+    name = inferred[0].partition("(")[0]
+    return {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}.get(name, inferred[0])
+
+
 def road_feed_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the nine fields of every road record as JSON Lines, and return them as read back."""
     responses = read_input(spark, data_dir, "road_responses")
@@ -126,3 +151,8 @@ def bus_arrivals_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 def flatten_road_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten nested road records into a wide typed table, with the details that the nine fields leave out."""
     return wide_road_records(read_input(spark, data_dir, "road_responses"))
+
+
+def flatten_arrival_records(spark: SparkSession, data_dir: str, wanted: Sequence[str] | None = None) -> DataFrame:
+    """Flatten arrival records under an inferred schema, with the platform, mode and timing that the feed adds."""
+    return inferred_records(read_input(spark, data_dir, "arrival_responses"), wanted)

@@ -70,8 +70,8 @@ def load_facts(
 ) -> DataFrame:
     """Merge disruptions into ``<out_dir>/fact``, creating it if need be, and return the table.
 
-    Rows over the ``limits`` go to ``<out_dir>/rejected_rows``. The new table is published only if both
-    its keys are filled and unique.
+    Rows over the ``limits`` go to ``<out_dir>/rejected_rows/fact``. The new table is published only if
+    both its keys are filled and unique.
     """
     spark = disruptions.sparkSession
     table = Table(spark, f"{out_dir}/fact")
@@ -89,7 +89,7 @@ def load_facts(
     run_independently(
         spark,
         lambda: table.replace(facts, check=require_keys),
-        lambda: Table(spark, f"{out_dir}/rejected_rows").append_new(too_long, ["id", "reasons"]),
+        lambda: Table(spark, f"{out_dir}/rejected_rows/fact").append_new(too_long, ["id", "reasons"]),
     )
     return table.read()
 

@@ -9,6 +9,7 @@ from wayfeed.functions import named
 from wayfeed.functions.json_values import opening_sql, whole_json_sql
 from wayfeed.operators.merge import upsert_full
 from wayfeed.operators.shape import append_batches
+from wayfeed.schemas import FEED_TABLES
 from wayfeed.session import output_folder
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.service import REQUEST, RecordedService, Service
@@ -16,7 +17,6 @@ from wayfeed.sources.table import Table
 
 # Spark hides the value of a setting with this name in its logs.
 ACCESS_KEY_SETTING = "spark.wayfeed.access.key"
-FEED_TABLES = {"road": "road_responses", "arrival": "arrival_responses"}
 
 _SUCCEEDED = (
     f"(http_status = 200 AND {opening_sql('body')} IN ('[', '{{') "

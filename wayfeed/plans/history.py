@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayfeed.functions import named, struct_sql
 from wayfeed.functions.times import hours_between, seconds_between, snapshot_name, time_literal, utc_time
 from wayfeed.operators.joins import lookup
+from wayfeed.operators.merge import drop_copies
 from wayfeed.operators.ordered import over
 from wayfeed.operators.shape import append_batches, derive
 from wayfeed.plans.prepared import greatest, listings, pull_calendar
@@ -23,6 +24,7 @@ from wayfeed.sources.table import Table
 
 BY_PULL = over(["id"], "snapshot_ts")
 _VALUES = struct_sql(VALUE_FIELDS)
+_MIN_FILES_PER_PULL = 4
 
 
 class SnapshotHistory:
@@ -64,9 +66,10 @@ class SnapshotHistory:
 
     @staticmethod
     def _filed(snapshots: DataFrame) -> DataFrame:
-        # Rebalancing gathers a pull's rows into few files, but splits a large pull over many tasks.
-        filed = snapshots.distinct().withColumn("snapshot_name", snapshot_name("snapshot_ts"))
-        return filed.hint("rebalance", "snapshot_name")
+        # Rebalancing gathers a pull's rows into a few files, but splits a large pull over many tasks.
+        filed = drop_copies(snapshots, "record_id").withColumn("snapshot_name", snapshot_name("snapshot_ts"))
+        dealt = filed.withColumn("hand", F.expr(f"pmod(xxhash64(area_id), {_MIN_FILES_PER_PULL})"))
+        return dealt.hint("rebalance", "snapshot_name", "hand").drop("hand")
 
 
 def _with_next_pull(rows: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from wayfeed.functions.times import time_literal
 from wayfeed.operators.shape import append_batches
 from wayfeed.plans.bronze import ROAD_FEED, Landing
 from wayfeed.plans.gold import refresh_gold
-from wayfeed.plans.silver import Backlog, replay_backlog
+from wayfeed.plans.silver import Backlog, accumulated_table, replay_backlog
 from wayfeed.schemas import RESPONSE_LOAD
 from wayfeed.session import checkpoint, output_folder, run_independently
-from wayfeed.sources.inputs import read_input
+from wayfeed.sources.inputs import read_inputs
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.table import Table
 
@@ -32,17 +32,13 @@ def ingest_roads(responses: DataFrame, initial: DataFrame, out_dir: str, partial
     backlog = Backlog(checkpoint(landing.read(landing.csv)), RESPONSE_LOAD)
     (last_pull,) = responses.agg(F.max("snapshot_ts")).first()
     current_rows = backlog.net_rows(partial, only=f"snapshot_ts = {time_literal(last_pull)}")
+    tables = {"current": Table(spark, f"{out_dir}/current"), "accumulated": accumulated_table(spark, out_dir)}
     run_independently(
         spark,
-        lambda: Table(spark, f"{out_dir}/current").replace(current_rows),
+        lambda: tables["current"].replace(current_rows),
         lambda: replay_backlog(backlog, initial, out_dir, partial),
     )
-    return append_batches(
-        *(
-            Table(spark, f"{out_dir}/{name}").read().select(*named(table_name=F.lit(name)), "*")
-            for name in ("current", "accumulated")
-        )
-    )
+    return append_batches(*(table.read().select(*named(table_name=F.lit(name)), "*") for name, table in tables.items()))
 
 
 def run_to_gold(responses: DataFrame, initial: DataFrame, out_dir: str) -> DataFrame:
@@ -63,12 +59,12 @@ def run_to_gold(responses: DataFrame, initial: DataFrame, out_dir: str) -> DataF
     log = RunLog(spark, out_dir, run=f"{count}-{digest}")
     log.run_once("bronze", landing.extract)
     log.run_once("silver", load_silver)
-    log.run_once("gold", lambda: refresh_gold(Table(spark, f"{out_dir}/accumulated").read(), out_dir, last_pull))
+    log.run_once("gold", lambda: refresh_gold(accumulated_table(spark, out_dir).read(), out_dir, last_pull))
     return Table(spark, f"{out_dir}/gold").read()
 
 
-def _road_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, data_dir, "road_responses"), read_input(spark, data_dir, "road_disruptions")
+def _road_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_inputs(spark, data_dir, "road_responses", "road_disruptions")
 
 
 def road_ingest_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

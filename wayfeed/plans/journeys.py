@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import seconds_between
-from wayfeed.operators.joins import lookup
+from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.ordered import exact_quantiles
 from wayfeed.operators.sessions import SessionRule, sessions, with_session_end
 from wayfeed.plans.prepared import APPROACH, DUE_AT, NAMED_STOP, ROUTE, complete_arrivals, predictions, route_segments
@@ -83,25 +84,33 @@ def errors_by_horizon(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def running_times(arrivals: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row per vehicle, poll and ``SEGMENT`` whose two stops it is predicted at, with the positive ``seconds`` between."""
-    poll = ["vehicleid", "snapshot_ts"]
-    due = predictions(arrivals)
-    departures = due.selectExpr(*ROUTE, *poll, "stationname AS from_station", "timetostation AS leaves_in")
-    ends = due.selectExpr(*ROUTE, *poll, "stationname AS to_station", "timetostation AS arrives_in")
+def numbered_stretches(segments: DataFrame) -> Measured:
+    """Each distinct ``SEGMENT`` with a ``stretch_no``, which is cheaper to shuffle than its four names."""
+    return measure(segments.select(*SEGMENT).distinct().withColumn("stretch_no", F.monotonically_increasing_id()))
+
+
+def running_times(arrivals: DataFrame, stretches: Measured) -> DataFrame:
+    """The positive ``seconds`` between a stretch's two stops, per poll and vehicle that is predicted at both.
+
+    A prediction is handed to the stretches that start or end at its stop. One aggregate then both drops
+    the repeats and brings the two ends together, so the predictions are never joined to themselves.
+    """
+    both_ends = "stack(2, from_station, false, to_station, true) AS (stationname, is_end)"
+    ends = stretches.derived(stretches.df.selectExpr(*ROUTE, "stretch_no", both_ends), growth=2)
     return (
-        lookup(departures, segments.select(*SEGMENT).distinct(), [*ROUTE, "from_station"])
-        .join(ends, [*ROUTE, "to_station", *poll])
-        .where("arrives_in > leaves_in")
-        .selectExpr(*SEGMENT, *poll, "leaves_in", "arrives_in - leaves_in AS seconds")
+        lookup(complete_arrivals(arrivals).select(*APPROACH, "snapshot_ts", "timetostation"), ends, NAMED_STOP)
+        .groupBy("stretch_no", "vehicleid", "snapshot_ts")
+        .agg(*named(seconds="min(IF(is_end, timetostation, NULL)) - min(IF(is_end, NULL, timetostation))"))
+        .where("seconds > 0")
     )
 
 
 def segment_times(arrivals: DataFrame, routes: DataFrame) -> DataFrame:
     """The mean and exact median running time between successive stops of each route."""
     segments = checkpoint(route_segments(routes))
-    times = exact_quantiles(running_times(arrivals, segments), SEGMENT, "seconds", {"median_seconds": 0.5})
-    return lookup(segments, times, SEGMENT).selectExpr(
+    stretches = numbered_stretches(segments)
+    times = exact_quantiles(running_times(arrivals, stretches), ["stretch_no"], "seconds", {"median_seconds": 0.5})
+    return lookup(segments, times.join(stretches.broadcast_if_small(), "stretch_no"), SEGMENT).selectExpr(
         *ROUTE, "stop_seq", "from_stop_id", "to_stop_id", "samples", "mean AS avg_seconds", "median_seconds"
     )
 

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from wayfeed.functions import named
 from wayfeed.functions.json_values import json_type_sql
 from wayfeed.functions.positions import position
-from wayfeed.functions.times import clock_time, seconds_between
+from wayfeed.functions.times import clock_time, seconds_between, time_literal
 from wayfeed.operators import constraints
 from wayfeed.operators.joins import lookup, measure
 from wayfeed.operators.ordered import over
-from wayfeed.operators.shape import append_batches, empty_to_null
-from wayfeed.plans.prepared import pull_calendar
-from wayfeed.schemas import DISRUPTION_FIELDS, FACT_LIMITS, FILE_LOAD, SILVER_LIMITS, VALUE_FIELDS
+from wayfeed.operators.shape import append_batches, derive, empty_to_null
+from wayfeed.plans.prepared import POSITION, located_stops, pull_calendar
+from wayfeed.plans.silver import Backlog
+from wayfeed.schemas import DISRUPTION_FIELDS, FACT_LIMITS, FEED_TABLES, FILE_LOAD, SILVER_LIMITS, VALUE_FIELDS
 from wayfeed.session import checkpoint
-from wayfeed.sources.inputs import read_input
-from wayfeed.sources.responses import payload_scan
+from wayfeed.sources.inputs import read_input, read_inputs
+from wayfeed.sources.responses import object_records, payload_scan, record_type
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 _TARGET_LIMITS = {"silver": SILVER_LIMITS, "fact": FACT_LIMITS}
@@ -56,11 +57,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     Records with the same keys and types share a shape. Only one example of each shape is walked, a
     level of nesting at a time, however deep it goes.
     """
-    shaped = payload_scan(responses, "VARIANT", {"shape": "schema_of_variant(record)", "value": "record"})
     level = checkpoint(
-        shaped.selectExpr("snapshot_ts", "inline(IF(forall(records, r -> r.shape LIKE 'OBJECT%'), records, NULL))")
-        .groupBy("snapshot_ts", *named(shape="sha2(shape, 256)"))
-        .agg(*named(records="count(*)", value="first(value)", field_path="CAST(NULL AS STRING)"))
+        object_records(responses)
+        .groupBy("snapshot_ts", *named(shape="sha2(schema_of_variant(record), 256)"))
+        .agg(*named(records="count(*)", value="first(record)", field_path="CAST(NULL AS STRING)"))
     )
     pulls = measure(level.groupBy("snapshot_ts").agg(*named(all_records="sum(records)")), first="min(snapshot_ts)")
     found = []
@@ -72,13 +72,12 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         level = members.df.where("json_type = 'object'")
 
     counts = append_batches(*found).distinct().groupBy("snapshot_ts", "field_path", "json_type")
-    first_seen = F.expr("min(snapshot_ts) OVER (PARTITION BY field_path, json_type)")
-    first_pull = pulls.df.agg(F.min("snapshot_ts")).scalar()
-    return (
-        lookup(counts.agg(*named(records="sum(records)")), pulls, ["snapshot_ts"])
-        .withColumn("share", F.expr("records / all_records"))
-        .withColumn("is_new", (F.col("snapshot_ts") == first_seen) & (F.col("snapshot_ts") > first_pull))
-        .drop("all_records")
+    is_new = (
+        "snapshot_ts = min(snapshot_ts) OVER (PARTITION BY field_path, json_type) "
+        f"AND snapshot_ts > {time_literal(pulls.metrics['first'])}"
+    )
+    return lookup(counts.agg(*named(records="sum(records)")), pulls, ["snapshot_ts"]).selectExpr(
+        "* EXCEPT (all_records)", "records / all_records AS share", f"{is_new} AS is_new"
     )
 
 
@@ -160,6 +159,78 @@ def delivery_gaps(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def response_health(responses: DataFrame) -> DataFrame:
+    """Per day, how the calls to the service ended, how many were retries, and how many records they brought."""
+    # Reading no key at all still checks the whole body and counts its records.
+    parsed = payload_scan(responses, record_type([]), keep=["attempt"])
+    return parsed.groupBy(*named(service_date="date(snapshot_ts)")).agg(
+        *named(
+            calls="count(*)",
+            retries="count_if(attempt > 1)",
+            unanswered="count_if(problem = 'no_answer')",
+            throttled="count_if(http_status = 429)",
+            other_errors="count_if(problem = 'error_status' AND http_status != 429)",
+            unreadable="count_if(problem IN ('no_body', 'malformed_body'))",
+            empty="count_if(records IS NOT NULL AND size(records) = 0)",
+            usable_share="count(records) / count(*)",
+            records="sum(IF(records IS NULL, 0, size(records)))",
+        )
+    )
+
+
+def rejected_loads(snapshots: DataFrame) -> DataFrame:
+    """Each rejected load with its ``reasons``, its rows, and the ids whose newest record was lost with it.
+
+    An id counts as lost while no accepted load lists it at the same pull or a later one.
+    """
+    backlog = Backlog(snapshots, FILE_LOAD)
+    records = constraints.cut_padding(empty_to_null(snapshots, ["id"]), SILVER_LIMITS)
+    per_id = (
+        lookup(records, backlog.rejected, FILE_LOAD)
+        .groupBy(*FILE_LOAD, *named(reasons="array_join(reasons, ',')"), "id")
+        .agg(*named(row_count="count(*)"))
+    )
+    last_accepted = backlog.accepted.groupBy("id").agg(*named(accepted_ts="max(snapshot_ts)"))
+    is_lost = "id IS NOT NULL AND (accepted_ts >= snapshot_ts) IS NOT TRUE"
+    return (
+        lookup(checkpoint(per_id), last_accepted, ["id"], "left")
+        .groupBy(*FILE_LOAD, "reasons")
+        .agg(*named(row_count="sum(row_count)", lost_ids=f"count_if({is_lost})"))
+    )
+
+
+def position_faults(silver: DataFrame, stops: DataFrame) -> DataFrame:
+    """The disruptions whose point is not in the area that the stops cover, with the ``fault`` and any sure repair.
+
+    The area is the squares of a tenth of a degree that hold a stop or border on one. A point is repaired
+    only if dropping stray brackets, swapping the axes, or both, puts it there.
+    """
+    square = "floor({0} * 10) * 10000 + floor({1} * 10)"
+    around = ", ".join(str(east * 10000 + north) for east in (-1, 0, 1) for north in (-1, 0, 1))
+    area = measure(
+        located_stops(stops)
+        .selectExpr(f"{square.format(*POSITION)} AS square", f"explode(array({around})) AS step")
+        .selectExpr("square + step AS square", "true AS is_inside")
+        .distinct()
+    )
+    tidied = derive(silver.where("point != ''"), tidied="concat('[', translate(point, '[]', ''), ']')")
+    rows = derive(tidied, is_readable=position()["longitude"].isNotNull(), **position("tidied")).select(
+        "*", *named(written=square.format(*POSITION), swapped=square.format(*reversed(POSITION)))
+    )
+    for reading in ("written", "swapped"):
+        rows = lookup(rows, area.derived(area.df.toDF(reading, f"fits_{reading}")), [reading], "left")
+    fault = (
+        "CASE WHEN longitude IS NULL THEN 'unreadable' WHEN fits_written THEN 'stray_brackets' "
+        "WHEN fits_swapped THEN 'swapped_axes' ELSE 'outside_area' END"
+    )
+    repaired = "CASE WHEN fits_written THEN {0} WHEN fits_swapped THEN {1} END"
+    return rows.where("NOT (is_readable AND fits_written IS TRUE)").select(
+        "id",
+        "point",
+        *named(fault=fault, longitude=repaired.format(*POSITION), latitude=repaired.format(*reversed(POSITION))),
+    )
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the missing and repeated ids that would abort each load."""
     return load_key_violations(read_input(spark, data_dir, "disruption_snapshots"))
@@ -183,3 +254,23 @@ def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pulls for which an area's file is missing, late, or landed after a newer one."""
     return delivery_gaps(read_input(spark, data_dir, "disruption_snapshots"))
+
+
+def feed_response_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed and day how often the service timed out, throttled, failed or sent nothing usable."""
+    return append_batches(
+        *(
+            response_health(read_input(spark, data_dir, table)).select(*named(feed=F.lit(feed)), "*")
+            for feed, table in FEED_TABLES.items()
+        )
+    )
+
+
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rejected loads with their reasons, and with how many ids no later load has made good."""
+    return rejected_loads(read_input(spark, data_dir, "disruption_snapshots"))
+
+
+def misplaced_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the points that the map jobs miss or misplace, and propose a repair where one is sure."""
+    return position_faults(*read_inputs(spark, data_dir, "road_disruptions", "bus_stops"))

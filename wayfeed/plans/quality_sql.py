@@ -1,6 +1,16 @@
 """The results of the quality checks, stated in DuckDB SQL."""
 
-from wayfeed.plans.prepared_sql import FIELDS, PULLS, VALUES, clock, hours, records, with_position
+from wayfeed.plans.prepared_sql import (
+    ACCEPTED_FILES,
+    FIELDS,
+    PULLS,
+    STOPS,
+    VALUES,
+    clock,
+    hours,
+    records,
+    with_position,
+)
 
 KEY_VIOLATIONS_SQL = f"""
 SELECT landed_at, snapshot_ts, area_id, id, CASE WHEN id IS NULL THEN 'missing' ELSE 'repeated' END AS violation,
@@ -71,3 +81,56 @@ SELECT * FROM (
     FROM expected LEFT JOIN deliveries d USING (area_id, snapshot_ts))
 WHERE status IS NOT NULL
 """
+
+
+def _health(feed: str, responses: str) -> str:
+    return rf"""
+        SELECT '{feed}' AS feed, snapshot_ts::DATE AS service_date, count(*) AS calls,
+            count(*) FILTER (attempt > 1) AS retries, count(*) FILTER (http_status IS NULL) AS unanswered,
+            count(*) FILTER (http_status = 429) AS throttled,
+            count(*) FILTER (http_status NOT IN (200, 429)) AS other_errors,
+            count(*) FILTER (http_status = 200 AND size IS NULL) AS unreadable, count(*) FILTER (size = 0) AS empty,
+            count(size) / count(*) AS usable_share, coalesce(sum(size), 0)::BIGINT AS records
+        FROM (SELECT *, CASE WHEN http_status = 200 AND regexp_full_match(body, '\s*\[\s*\]\s*') THEN 0
+                ELSE (SELECT max(record_no) FROM {records(responses)} found WHERE found.response_id = r.response_id)
+            END AS size FROM {responses} r)
+        GROUP BY service_date"""
+
+
+FEED_RESPONSE_HEALTH_SQL = f"{_health('road', 'road_responses')} UNION ALL {_health('arrival', 'arrival_responses')}"
+
+LOAD_REJECTIONS_SQL = f"""
+WITH landed AS (
+    SELECT *, nullif(CASE WHEN length(rtrim(id, ' ')) <= 100 THEN left(id, 100) ELSE id END, '') AS key
+    FROM disruption_snapshots
+), judged AS (
+    SELECT *, NOT EXISTS (FROM {ACCEPTED_FILES} a WHERE a.id = l.key AND a.snapshot_ts >= l.snapshot_ts) AS is_lost
+    FROM landed l
+)
+SELECT landed_at, snapshot_ts, area_id,
+    concat_ws(',', CASE WHEN count(key) < count(*) THEN 'missing_id' END,
+        CASE WHEN count(DISTINCT key) < count(key) THEN 'repeated_id' END,
+        CASE WHEN max(length(key)) > 100 THEN 'id_too_long' END,
+        CASE WHEN max(length(rtrim(category, ' '))) > 100 THEN 'category_too_long' END,
+        CASE WHEN max(length(rtrim(severity, ' '))) > 100 THEN 'severity_too_long' END) AS reasons,
+    count(*) AS row_count, count(DISTINCT key) FILTER (is_lost) AS lost_ids
+FROM judged GROUP BY landed_at, snapshot_ts, area_id HAVING reasons != ''
+"""
+
+_TIDIED = "(SELECT id, '[' || replace(replace(point, '[', ''), ']', '') || ']' AS point FROM road_disruptions)"
+MISPLACED_DISRUPTIONS_SQL = f"""
+WITH squares AS (SELECT DISTINCT floor(longitude * 10) AS x, floor(latitude * 10) AS y FROM {STOPS}), readings AS (
+    SELECT d.id, d.point, t.longitude AS first_axis, t.latitude AS second_axis,
+        EXISTS (FROM squares WHERE abs(x - floor(t.longitude * 10)) <= 1 AND abs(y - floor(t.latitude * 10)) <= 1)
+            AS fits,
+        EXISTS (FROM squares WHERE abs(x - floor(t.latitude * 10)) <= 1 AND abs(y - floor(t.longitude * 10)) <= 1)
+            AS fits_swapped
+    FROM road_disruptions d LEFT JOIN {with_position(_TIDIED)} t ON t.id = d.id WHERE d.point != ''
+)
+SELECT id, point,
+    CASE WHEN first_axis IS NULL THEN 'unreadable' WHEN fits THEN 'stray_brackets'
+        WHEN fits_swapped THEN 'swapped_axes' ELSE 'outside_area' END AS fault,
+    CASE WHEN fits THEN first_axis WHEN fits_swapped THEN second_axis END AS longitude,
+    CASE WHEN fits THEN second_axis WHEN fits_swapped THEN first_axis END AS latitude
+FROM readings WHERE NOT (fits AND id IN (SELECT id FROM {with_position("road_disruptions")}))
+"""

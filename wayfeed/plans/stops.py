@@ -23,41 +23,49 @@ from wayfeed.plans.prepared import (
     with_positions,
     with_starts,
 )
-from wayfeed.sources.inputs import read_input
+from wayfeed.session import checkpoint, run_independently
+from wayfeed.sources.inputs import read_inputs
 
 AFFECTED_WITHIN_M = 150.0
 
 
 def closest_stops(silver: DataFrame, stops: DataFrame, count: int = 3, metres: float = 500.0) -> DataFrame:
     """Each located disruption's ``count`` nearest stops within ``metres``, or one row with ``nearness`` 0 if none."""
-    disruptions = with_positions(silver).select("id", *POSITION)
+    disruptions = checkpoint(with_positions(silver).select("id", *POSITION))
     # Ties go to the smaller stop id, so further stops at the same position can never be among the nearest.
     contenders = top_rows(located_stops(stops), POSITION, "stop_id", count, "turn").drop("turn")
     pairs = distance_join(disruptions, contenders, metres).selectExpr(
         "id", "near_stop_id AS stop_id", "near_stationname AS stationname", "distance_m"
     )
-    ranked = top_rows(append_batches(pairs, disruptions.select("id")), ["id"], "distance_m NULLS LAST, stop_id", count, "turn")
+    or_none = append_batches(pairs, disruptions.select("id"))
+    ranked = top_rows(or_none, ["id"], "distance_m NULLS LAST, stop_id", count, "turn")
     return ranked.where("stop_id IS NOT NULL OR turn = 1").selectExpr(
         "id", "IF(stop_id IS NULL, 0, turn) AS nearness", "stop_id", "stationname", "distance_m"
     )
 
 
-def _route_positions(routes: DataFrame, stops: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct route ``columns`` and stops, with the stops' positions."""
-    return lookup(routes.select(*columns, "stop_id").distinct(), located_stops(stops).drop("stationname"), ["stop_id"])
+def _located_routes(routes: DataFrame, stops: DataFrame) -> DataFrame:
+    return lookup(routes, located_stops(stops).drop("stationname"), ["stop_id"])
 
 
-def line_exposure(silver: DataFrame, stops: DataFrame, routes: DataFrame, metres: float = AFFECTED_WITHIN_M) -> DataFrame:
+def line_exposure(
+    silver: DataFrame, stops: DataFrame, routes: DataFrame, metres: float = AFFECTED_WITHIN_M
+) -> DataFrame:
     """Per line and month, the disruptions starting near its stops, their summed severity, and those stops.
 
     Disruptions and stops are first counted per position, so a pile of either is joined as one row.
     """
-    spots = (
-        with_starts(with_positions(silver))
-        .groupBy(*POSITION, *named(start_month=month_of("start_at")))
-        .agg(*named(disruptions="count(*)", score=F.sum(severity_score(unrated=0))))
+    spots, line_stops = run_independently(
+        silver.sparkSession,
+        lambda: checkpoint(
+            with_starts(with_positions(silver))
+            .groupBy(*POSITION, *named(start_month=month_of("start_at")))
+            .agg(*named(disruptions="count(*)", score=F.sum(severity_score(unrated=0))))
+        ),
+        lambda: measure(
+            _located_routes(routes, stops).groupBy("lineid", *POSITION).agg(*named(stops="count(DISTINCT stop_id)"))
+        ),
     )
-    line_stops = _route_positions(routes, stops, ["lineid"]).groupBy("lineid", *POSITION).agg(*named(stops="count(*)"))
     either_end = (
         "stack(2, longitude, latitude, disruptions, 0L, score, near_longitude, near_latitude, 0L, near_stops, 0L) "
         "AS (longitude, latitude, disruptions, stops, score)"
@@ -75,37 +83,56 @@ def disrupted_periods(
     silver: DataFrame,
     stops: DataFrame,
     routes: DataFrame,
-    polls: DataFrame,
+    arrivals: DataFrame,
     metres: float = AFFECTED_WITHIN_M,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """When each named stop of a route has a disruption in force nearby, during the time span of ``polls``.
+    """When each named stop of a route has a disruption in force nearby, on the days on which its line was polled.
 
     One row per stop, ``day``, kind of disruption (``by``) and period from ``start_at`` to ``end_at``. The
     periods at a position are merged before they are handed to its lines, so a pile of disruptions is one.
     """
-    first, last = map(time_literal, polls.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first())
-    in_force = with_positions(with_periods(silver).where(f"start_at <= {last} AND end_at > {first}"))
-    days = f"sequence(unix_date(date(greatest(start_at, {first}))), unix_date(date(least(end_at, {last}))))"
-    keys = [*POSITION, "day", *by]
-    periods = (
-        distance_join(in_force.select(*POSITION, *by, "start_at", "end_at"), located_stops(stops).select(*POSITION).distinct(), metres)
-        .selectExpr("*", f"explode({days}) AS day_no")
-        .groupBy(
+    polled, named_stops, sites = run_independently(
+        silver.sparkSession,
+        lambda: measure(
+            arrivals.selectExpr("lineid", "date(snapshot_ts) AS day").distinct(),
+            first="coalesce(min(unix_date(day)), 0)",
+            last="coalesce(max(unix_date(day)), 0)",
+        ),
+        lambda: checkpoint(_located_routes(routes, stops).select(*NAMED_STOP, *POSITION).distinct()),
+        lambda: measure(located_stops(stops).select(*POSITION).distinct()),
+    )
+    days = named(
+        first_day=f"greatest(unix_date(date(start_at)), {polled.metrics['first']})",
+        last_day=f"least(unix_date(date(end_at)), {polled.metrics['last']})",
+    )
+    in_force = with_positions(with_periods(silver).select("*", *days).where("first_day <= last_day"))
+    daily = (
+        distance_join(in_force, sites, metres)
+        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day_no")
+        .select(
             *named(longitude="near_longitude", latitude="near_latitude", day="date_from_unix_date(day_no)"),
             *by,
-            *named(since="greatest(start_at, CAST(date_from_unix_date(day_no) AS TIMESTAMP_NTZ))"),
+            *named(start_at="greatest(start_at, CAST(day AS TIMESTAMP_NTZ))"),
+            "end_at",
         )
-        .agg(*named(until="max(end_at)"))
     )
-    merged = (
-        periods.select("*", *named(after_gap=f"since > max(until) {over(keys, 'since', 'before')}"))
-        .select("*", *named(episode=f"count_if(after_gap) {over(keys, 'since', 'so_far')}"))
+    at_stops = lookup(named_stops, _merge_periods(daily, [*POSITION, "day", *by]), POSITION)
+    on_polled_days = lookup(at_stops, polled, ["lineid", "day"], "left_semi")
+    return on_polled_days.select(*NAMED_STOP, "day", *by, "start_at", "end_at")
+
+
+def _merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's periods, with those that overlap or touch made one. A window holds a key's distinct starts."""
+    return (
+        periods.groupBy(*keys, "start_at")
+        .agg(*named(end_at="max(end_at)"))
+        .select("*", *named(after_gap=f"start_at > max(end_at) {over(keys, 'start_at', 'before')}"))
+        .select("*", *named(episode=f"count_if(after_gap) {over(keys, 'start_at', 'so_far')}"))
         .groupBy(*keys, "episode")
-        .agg(*named(start_at="min(since)", end_at="max(until)"))
+        .agg(*named(start_at="min(start_at)", end_at="max(end_at)"))
+        .drop("episode")
     )
-    named_stops = _route_positions(routes, stops, NAMED_STOP).drop("stop_id").distinct()
-    return lookup(named_stops, merged, POSITION).select(*NAMED_STOP, "day", *by, "start_at", "end_at")
 
 
 def waits_by_disruption(arrivals: DataFrame, routes: DataFrame, stops: DataFrame, silver: DataFrame) -> DataFrame:
@@ -128,16 +155,15 @@ def waits_by_disruption(arrivals: DataFrame, routes: DataFrame, stops: DataFrame
 
 def nearest_stops(spark: SparkSession, data_dir: str, count: int = 3, metres: float = 500.0) -> DataFrame:
     """Give each disruption its nearest bus stops within walking distance."""
-    silver, stops = (read_input(spark, data_dir, name) for name in ("road_disruptions", "bus_stops"))
-    return closest_stops(silver, stops, count, metres)
+    return closest_stops(*read_inputs(spark, data_dir, "road_disruptions", "bus_stops"), count, metres)
 
 
-def lines_affected(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_affected(spark: SparkSession, data_dir: str, metres: float = AFFECTED_WITHIN_M) -> DataFrame:
     """Measure each bus line's monthly exposure to road disruptions near its stops."""
-    return line_exposure(*(read_input(spark, data_dir, name) for name in ("road_disruptions", "bus_stops", "route_stops")))
+    return line_exposure(*read_inputs(spark, data_dir, "road_disruptions", "bus_stops", "route_stops"), metres)
 
 
 def bus_waits_near_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each line's waits at disrupted and undisrupted stops."""
-    tables = ("arrival_snapshots", "route_stops", "bus_stops", "road_disruptions")
-    return waits_by_disruption(*(read_input(spark, data_dir, name) for name in tables))
+    tables = read_inputs(spark, data_dir, "arrival_snapshots", "route_stops", "bus_stops", "road_disruptions")
+    return waits_by_disruption(*tables)

@@ -8,11 +8,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfeed.functions import quoted
 from wayfeed.functions.positions import coordinate_sql, point_part_sql, remove_brackets_sql, trim_brackets_sql
 from wayfeed.functions.times import clock_time_sql, seconds_between_sql
-from wayfeed.session import apply_defaults
-from wayfeed.sources.inputs import input_path
+from wayfeed.sources.inputs import input_relation
 
 PointOrder = Literal["lat_lon", "lon_lat"]
 _AXES = {"lat_lon": ("latitude", "longitude"), "lon_lat": ("longitude", "latitude")}
@@ -70,16 +68,11 @@ TRAFFIC_ANALYSIS = View(
 )
 
 
-def _publish(view: View, spark: SparkSession, data_dir: str, point_order: PointOrder) -> DataFrame:
-    apply_defaults(spark)
-    return view.publish(spark, f"parquet.{quoted(input_path(data_dir, 'road_disruptions'))}", point_order)
-
-
 def disruption_analysis_view(spark: SparkSession, data_dir: str, point_order: PointOrder = "lat_lon") -> DataFrame:
     """Publish the typed analysis view, with parsed times, duration, coordinates and load time."""
-    return _publish(DISRUPTION_ANALYSIS, spark, data_dir, point_order)
+    return DISRUPTION_ANALYSIS.publish(spark, input_relation(spark, data_dir, "road_disruptions"), point_order)
 
 
 def traffic_analysis_view(spark: SparkSession, data_dir: str, point_order: PointOrder = "lat_lon") -> DataFrame:
     """Publish the typed traffic view for maps and hourly reports."""
-    return _publish(TRAFFIC_ANALYSIS, spark, data_dir, point_order)
+    return TRAFFIC_ANALYSIS.publish(spark, input_relation(spark, data_dir, "road_disruptions"), point_order)

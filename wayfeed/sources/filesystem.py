@@ -4,19 +4,35 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from wayfeed.session import output_folder
+
 
 class Folder:
-    """A folder, reached through the session's Hadoop configuration. Nothing in it is ever replaced or removed."""
+    """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new folder inside the shared folder, and remove that one again afterwards."""
+        path = output_folder(spark, "scratch")
+        made = cls(spark, path)
+        made._fs.mkdirs(made._path)
+        try:
+            yield path
+        finally:
+            made._fs.delete(made._path, True)
+
     def uri(self, escaped: bool = False) -> str:
         """The absolute path with its scheme, optionally percent-encoded."""
         qualified = self._fs.makeQualified(self._path)
@@ -54,5 +70,5 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another run")
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[Any]:
         return self._fs.globStatus(self._to_path(self._path, pattern)) or []

@@ -29,13 +29,14 @@ READ_OPTIONS: Mapping[str, Mapping[str, str]] = {
 }
 
 # A CSV file with line breaks inside its fields can only be read by one task, so files are kept small.
-CSV_RECORDS_PER_FILE = 500_000
+ROWS_PER_FILE = {"csv": 500_000}
 
 
-def writer(df: DataFrame, file_format: str) -> DataFrameWriter:
+def writer(df: DataFrame, file_format: str, rows_per_file: int | None = None) -> DataFrameWriter:
     """A writer with the format's options. It refuses a path that exists."""
     configured = df.write.format(file_format).options(**WRITE_OPTIONS[file_format])
-    return configured.option("maxRecordsPerFile", CSV_RECORDS_PER_FILE) if file_format == "csv" else configured
+    rows_per_file = rows_per_file or ROWS_PER_FILE.get(file_format)
+    return configured.option("maxRecordsPerFile", rows_per_file) if rows_per_file else configured
 
 
 def reader(spark: SparkSession, file_format: str, schema: StructType | str | None) -> DataFrameReader:

@@ -1,19 +1,43 @@
-"""The input tables, each a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a data folder.
+
+A table is a Parquet file or folder called ``<name>.parquet``. Where a job has published a table ``<name>``
+in the same folder, that one is read instead, so jobs chain when one's ``out_dir`` is the next one's ``data_dir``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfeed.functions import quoted
 from wayfeed.schemas import INPUT_SCHEMAS
 from wayfeed.session import apply_defaults
+from wayfeed.sources.table import Table
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies."""
+    """Where the plain Parquet table ``name`` lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     apply_defaults(spark)
+    published = Table(spark, f"{data_dir}/{name}")
+    if published.exists():
+        return published.read()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables."""
+    return [read_input(spark, data_dir, name) for name in names]
+
+
+def input_relation(spark: SparkSession, data_dir: str, name: str) -> str:
+    """An input table for use in SQL. Plain files are listed anew at each use; a published table is pinned as it is."""
+    apply_defaults(spark)
+    published = Table(spark, f"{data_dir}/{name}")
+    if not published.exists():
+        return f"parquet.{quoted(input_path(data_dir, name))}"
+    published.read().createOrReplaceTempView(name)
+    return name

@@ -6,12 +6,12 @@ Values are declared as variants, so that one of an unexpected type spoils nothin
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
-from wayfeed.functions import named
+from wayfeed.functions import named, struct_sql
 from wayfeed.functions.json_values import opening_sql, spaced_commas_sql, text_sql, typed_sql, whole_json_sql
 from wayfeed.operators.shape import derive
 from wayfeed.schemas import ARRIVAL_KEYS, DISRUPTION_KEYS
@@ -28,7 +28,13 @@ def record_type(keys: Iterable[str]) -> str:
     return f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
 
 
-def payload_scan(responses: DataFrame, record: str, fields: dict[str, str] | None = None, body: str = "body") -> DataFrame:
+def payload_scan(
+    responses: DataFrame,
+    record: str,
+    fields: Mapping[str, str] | None = None,
+    body: str = "body",
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One row per response, with either its ``records`` as an array or the ``problem`` that makes it unusable.
 
     ``record`` is a record's declared type. ``fields`` reshapes it, by SQL expressions on ``record``.
@@ -38,13 +44,14 @@ def payload_scan(responses: DataFrame, record: str, fields: dict[str, str] | Non
     complete = "forall(parsed, record -> record IS NOT NULL)"
     records = "parsed"
     if fields:
-        records = f"transform(parsed, record -> struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())}))"
+        records = f"transform(parsed, record -> {struct_sql(f'{sql} AS {name}' for name, sql in fields.items())})"
     problem = (
         "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'error_status' "
         f"WHEN body IS NULL THEN 'no_body' WHEN {complete} IS NOT TRUE THEN 'malformed_body' END"
     )
+    outcome = named(records=f"IF({complete}, {records}, NULL)", problem=problem)
     return derive(responses, parsed=f"IF(http_status = 200, {parsed}, NULL)").select(
-        "response_id", "snapshot_ts", "http_status", *named(records=f"IF({complete}, {records}, NULL)", problem=problem)
+        "response_id", "snapshot_ts", "http_status", *keep, *outcome
     )
 
 
@@ -63,6 +70,14 @@ def parse_arrival_responses(responses: DataFrame) -> DataFrame:
     return payload_scan(responses, record_type(ARRIVAL_KEYS), fields)
 
 
+def object_records(responses: DataFrame) -> DataFrame:
+    """One row per record of the usable responses, whole, as the variant ``record``."""
+    all_objects = "forall(records, record -> try_cast(record AS STRUCT<>) IS NOT NULL)"
+    return payload_scan(responses, "VARIANT").selectExpr(
+        "response_id", "snapshot_ts", f"explode(IF({all_objects}, records, NULL)) AS record"
+    )
+
+
 def usable_records(parsed: DataFrame) -> DataFrame:
     """One row per record of the usable responses, with ``response_id`` and ``snapshot_ts``."""
     return parsed.selectExpr("response_id", "snapshot_ts", "inline(records)")

@@ -75,15 +75,25 @@ class Table:
             raise FileNotFoundError(f"No table is published at {self.path}")
         return self._load(version)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows that the newest version added to the one before."""
+        version = self.version()
+        older = set(self.version(version.number - 1).folders) if version.number > 1 else set()
+        return self._load(replace(version, folders=[folder for folder in version.folders if folder not in older]))
+
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The table's rows, or ``initial`` while there is no table."""
         return self.read() if self.exists() else initial
 
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        batch_id: int | None = None,
+        rows_per_file: int | None = None,
     ) -> int:
         """Make ``rows`` the whole table and count them. If ``check`` raises on them as written, nothing changes."""
-        written = self._write(rows, self.version())
+        written = self._write(rows, self.version(), rows_per_file)
         if check:
             check(self._load(written))
         self._publish(written, batch_id)
@@ -126,11 +136,11 @@ class Table:
         live = {folder.partition("/")[0] for folder in self.version().folders}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("write=*") if name not in live]
 
-    def _write(self, rows: DataFrame, base: Version) -> Version:
+    def _write(self, rows: DataFrame, base: Version, rows_per_file: int | None = None) -> Version:
         """Write ``rows`` to a new folder and describe a table of just these, following on from ``base``."""
         name, counted = f"write={unique_name()}", Observation()
         observed = rows.observe(counted, *named(rows="count(*)"))
-        writer(observed, base.file_format).save(f"{self.path}/{name}", partitionBy=base.partition_by)
+        writer(observed, base.file_format, rows_per_file).save(f"{self.path}/{name}", partitionBy=base.partition_by)
         count = counted.get["rows"]
         if base.partition_by:
             folders = [f"{name}/{leaf}" for leaf in Folder(self.spark, f"{self.path}/{name}").names("*=*")]

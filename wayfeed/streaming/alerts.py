@@ -14,7 +14,7 @@ from wayfeed.plans.prepared import POSITION, located_stops, with_positions
 from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
-from wayfeed.streaming.runner import run_stream, stream_input
+from wayfeed.streaming.runner import follow_input
 from wayfeed.streaming.state import MergingTable
 
 ALERT_SCHEMA = (
@@ -101,17 +101,18 @@ class StopWarnings:
         )
 
 
-def stream_severity_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_severity_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a live list of the moments at which a disruption became more severe."""
     out_dir = output_folder(spark, "stream_severity_alerts", out_dir)
-    alerts = SeverityAlerts(spark, out_dir)
-    run_stream(stream_input(spark, data_dir, "disruption_snapshots", out_dir), alerts.handle, out_dir, every)
-    return alerts.read()
+    return follow_input(spark, data_dir, "disruption_snapshots", lambda: SeverityAlerts(spark, out_dir), out_dir, every)
 
 
-def stream_stop_warnings(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_stop_warnings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Match serious disruptions, as they land, to the bus stops near them."""
     out_dir = output_folder(spark, "stream_stop_warnings", out_dir)
-    warnings = StopWarnings(read_input(spark, data_dir, "bus_stops"), out_dir)
-    run_stream(stream_input(spark, data_dir, "disruption_snapshots", out_dir), warnings.handle, out_dir, every)
-    return warnings.read()
+    stops = read_input(spark, data_dir, "bus_stops")
+    return follow_input(spark, data_dir, "disruption_snapshots", lambda: StopWarnings(stops, out_dir), out_dir, every)

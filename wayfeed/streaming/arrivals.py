@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import EPOCH
+from wayfeed.operators.joins import lookup, measure
+from wayfeed.operators.shape import append_batches
 from wayfeed.plans.journeys import NEXT_STOP
 from wayfeed.plans.prepared import DUE_AT, PLAUSIBLE_SECONDS, complete_arrivals
 from wayfeed.schemas import ARRIVAL_FIELDS
 from wayfeed.session import checkpoint, output_folder, run_independently
 from wayfeed.sources.responses import parse_arrival_responses, unusable_responses, usable_records
-from wayfeed.sources.table import Table, range_of
-from wayfeed.streaming.runner import run_stream, stream_input
+from wayfeed.sources.table import Table
+from wayfeed.streaming.runner import follow_input
 from wayfeed.streaming.state import MergingTable
 
 WINDOW_MINUTES = 15
@@ -61,7 +64,7 @@ class ArrivalWindows:
     """Predictions per line and quarter hour, without repeats and without rows that landed too late.
 
     Lateness is judged by a row's own landing time, not by a watermark, so the order of the batches is of
-    no account. A digest of each counted row is filed by date, and a batch searches only its own dates.
+    no account. Counted rows are filed by date, and a batch looks for repeats only among those of its own polls.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, due_soon_seconds: int = 120) -> None:
@@ -84,17 +87,11 @@ class ArrivalWindows:
         return self._windows.read().selectExpr("* EXCEPT (seconds)", "seconds / predictions AS avg_seconds")
 
     def _count(self, rows: DataFrame, batch_id: int) -> None:
-        digest = f"unhex(sha2(to_json(struct({', '.join(ARRIVAL_FIELDS)})), 256))"
-        fresh = rows.select(
-            "snapshot_ts", "lineid", "timetostation", *named(snapshot_date="date(snapshot_ts)", digest=digest)
-        ).distinct()
-        if self._counted.exists():
-            # Leaving this batch's own digests out makes a repeat of it find the same fresh rows.
-            earlier = self._counted.read().where(range_of(fresh, "snapshot_date")).where(f"batch_id < {batch_id}")
-            fresh = fresh.join(earlier, ["snapshot_ts", "digest"], "left_anti")
-        fresh = checkpoint(fresh)
+        """Note the rows that are new, then add what was noted for this batch to the windows."""
+        if not self._counted.has_batch(batch_id):
+            self._counted.append(self._uncounted(rows), batch_id)
         minutes = f"hour(snapshot_ts) * 60 + minute(snapshot_ts) DIV {WINDOW_MINUTES} * {WINDOW_MINUTES}"
-        shares = fresh.select(
+        shares = self._counted.read_last_write().select(
             "lineid",
             *named(
                 window_start=f"CAST(snapshot_date AS TIMESTAMP_NTZ) + ({minutes}) * INTERVAL 1 MINUTE",
@@ -103,11 +100,22 @@ class ArrivalWindows:
                 seconds="timetostation",
             ),
         )
-        digests = fresh.selectExpr("snapshot_ts", "digest", f"{batch_id}L AS batch_id", "snapshot_date")
-        run_independently(
-            self._counted.spark,
-            lambda: self._windows.merge(shares, batch_id),
-            lambda: self._counted.append(digests, batch_id),
+        self._windows.merge(shares, batch_id)
+
+    def _uncounted(self, rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr("snapshot_ts", *ARRIVAL_FIELDS, "date(snapshot_ts) AS snapshot_date")
+        if not self._counted.exists():
+            return rows.distinct()
+        poll = ["snapshot_date", "snapshot_ts", "lineid"]
+        polls = measure(rows.select(*poll).distinct(), first="min(snapshot_date)", last="max(snapshot_date)")
+        same_days = self._counted.read().where(F.col("snapshot_date").between(polls.metrics["first"], polls.metrics["last"]))
+        counted = lookup(same_days, polls, poll, "left_semi").withColumn("is_counted", F.lit(True))
+        return (
+            append_batches(rows, counted)
+            .groupBy(*rows.columns)
+            .agg(*named(is_new="count(is_counted) = 0"))
+            .where("is_new")
+            .drop("is_new")
         )
 
     @staticmethod
@@ -148,25 +156,25 @@ class VehiclePositions:
         )
 
 
-def stream_arrivals_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_arrivals_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Unpack raw arrival responses, as they come, into a table of predictions with their expected times."""
     out_dir = output_folder(spark, "stream_arrivals_landing", out_dir)
-    landing = ArrivalLanding(spark, out_dir)
-    run_stream(stream_input(spark, data_dir, "arrival_responses", out_dir), landing.handle, out_dir, every)
-    return landing.read()
+    return follow_input(spark, data_dir, "arrival_responses", lambda: ArrivalLanding(spark, out_dir), out_dir, every)
 
 
-def stream_arrival_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_arrival_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Summarise bus predictions per line and quarter hour as they land."""
     out_dir = output_folder(spark, "stream_arrival_windows", out_dir)
-    windows = ArrivalWindows(spark, out_dir)
-    run_stream(stream_input(spark, data_dir, "arrival_snapshots", out_dir), windows.handle, out_dir, every)
-    return windows.read()
+    return follow_input(spark, data_dir, "arrival_snapshots", lambda: ArrivalWindows(spark, out_dir), out_dir, every)
 
 
-def stream_vehicle_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_vehicle_positions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each vehicle's latest known line and next stop as predictions land."""
     out_dir = output_folder(spark, "stream_vehicle_positions", out_dir)
-    positions = VehiclePositions(spark, out_dir)
-    run_stream(stream_input(spark, data_dir, "arrival_snapshots", out_dir), positions.handle, out_dir, every)
-    return positions.read()
+    return follow_input(spark, data_dir, "arrival_snapshots", lambda: VehiclePositions(spark, out_dir), out_dir, every)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfeed.schemas import INPUT_SCHEMAS
+from wayfeed.session import run_independently
 from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import input_path, read_input
 from wayfeed.sources.table import Table
@@ -14,32 +17,57 @@ from wayfeed.sources.table import Table
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
 _FILES_PER_SPLIT_BATCH = 4
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
-BatchHandler = Callable[[DataFrame, int], None]
+
+class StreamingJob(Protocol):
+    """Tables that are kept current from batches."""
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a batch. Taking it again, even after a stop half-way, must do no harm."""
+
+    def read(self) -> DataFrame:
+        """The job's result as it stands."""
+
+
+def follow_input(
+    spark: SparkSession, data_dir: str, name: str, start: Callable[[], StreamingJob], out_dir: str, every: str | None
+) -> DataFrame:
+    """Feed an input table to the job that ``start`` sets up, and return its result. Each job needs its own ``out_dir``."""
+    stream, job = run_independently(spark, lambda: stream_input(spark, data_dir, name, out_dir), start)
+    run_stream(stream, job, out_dir, every)
+    return job.read()
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, out_dir: str) -> DataFrame:
     """An input table as a file stream that works off its backlog in several batches.
 
     A table that is a folder is read where it lies, and files that land there later are picked up. A
-    table that is a single file is first split into ``<out_dir>/inbox``, since a batch holds whole files.
+    table that is a single file is first cut into pieces in ``<out_dir>/inbox``, since a batch holds whole files.
     """
     rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     if not Folder(spark, folder).exists():
         inbox = Table(spark, f"{out_dir}/inbox")
         if not inbox.exists():
-            inbox.replace(rows.repartition(BACKLOG_BATCHES * _FILES_PER_SPLIT_BATCH))
-        rows = inbox.read()
-        folder = "/".join([inbox.path, *(inbox.version().folders or ["none*"])])
-    files_per_batch = min(-(-len(rows.inputFiles()) // BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", max(files_per_batch, 1)).parquet(folder)
+            inbox.replace(rows, rows_per_file=math.ceil(rows.count() / (BACKLOG_BATCHES * _FILES_PER_SPLIT_BATCH)))
+        rows, folder = inbox.read(), "/".join([inbox.path, *inbox.version().folders])
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH).parquet(folder)
 
 
-def run_stream(stream: DataFrame, handle: BatchHandler, out_dir: str, every: str | None = None) -> None:
-    """Pass each batch to ``handle``, resuming from ``<out_dir>/checkpoint``.
+def run_stream(stream: DataFrame, job: StreamingJob, out_dir: str, every: str | None = None) -> None:
+    """Pass each batch to ``job``, resuming from ``<out_dir>/checkpoint``.
 
     The run ends when all that has landed is processed, or looks for more ``every`` so often, such as "1 minute".
     """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own session has adaptive execution off for the sake of state stores. There are none here.
+        batch.sparkSession.conf.set(_ADAPTIVE, adaptive)
+        job.handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = stream.writeStream.foreachBatch(handle_adaptively).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer.trigger(**trigger).start().awaitTermination()

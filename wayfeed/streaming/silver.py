@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfeed.functions import named, struct_sql
 from wayfeed.operators.constraints import cut_padding, length_rules, split_rows
@@ -15,7 +14,7 @@ from wayfeed.schemas import DISRUPTION_FIELDS, FEED_ORDER, FIRST_SEEN_FIELDS, SI
 from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
-from wayfeed.streaming.runner import run_stream, stream_input
+from wayfeed.streaming.runner import follow_input
 from wayfeed.streaming.state import MergingTable
 
 _INVALID = {"missing_id": "id IS NULL", **length_rules(SILVER_LIMITS)}
@@ -101,33 +100,34 @@ def _gold_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return gold_totals(moves, "weight")
 
 
-def _upsert(spark: SparkSession, data_dir: str, out_dir: str, every: str | None, partial: bool) -> DataFrame:
-    stream, silver = run_independently(
-        spark,
-        lambda: stream_input(spark, data_dir, "disruption_snapshots", out_dir),
-        lambda: StreamingSilver(read_input(spark, data_dir, "road_disruptions"), out_dir, partial),
-    )
-    run_stream(stream, silver.handle, out_dir, every)
-    return silver.read()
-
-
-def stream_upsert_full(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_upsert_full(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Merge landed snapshots into the accumulated table as they come, the newest overwriting every field."""
-    return _upsert(spark, data_dir, output_folder(spark, "stream_upsert_full", out_dir), every, partial=False)
+    out_dir = output_folder(spark, "stream_upsert_full", out_dir)
+    initial = read_input(spark, data_dir, "road_disruptions")
+    return follow_input(
+        spark, data_dir, "disruption_snapshots", lambda: StreamingSilver(initial, out_dir), out_dir, every
+    )
 
 
-def stream_upsert_partial(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_upsert_partial(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Merge landed snapshots as they come, keeping each disruption's earliest times and point."""
-    return _upsert(spark, data_dir, output_folder(spark, "stream_upsert_partial", out_dir), every, partial=True)
+    out_dir = output_folder(spark, "stream_upsert_partial", out_dir)
+    initial = read_input(spark, data_dir, "road_disruptions")
+    return follow_input(
+        spark, data_dir, "disruption_snapshots", lambda: StreamingSilver(initial, out_dir, partial=True), out_dir, every
+    )
 
 
-def stream_daily_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_daily_stats(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the daily statistics current as snapshots land, moving corrected disruptions between groups."""
     out_dir = output_folder(spark, "stream_daily_stats", out_dir)
-    stream, gold = run_independently(
-        spark,
-        lambda: stream_input(spark, data_dir, "disruption_snapshots", out_dir),
-        lambda: StreamingGold(read_input(spark, data_dir, "road_disruptions"), out_dir),
+    initial = read_input(spark, data_dir, "road_disruptions")
+    return follow_input(
+        spark, data_dir, "disruption_snapshots", lambda: StreamingGold(initial, out_dir), out_dir, every
     )
-    run_stream(stream, gold.handle, out_dir, every)
-    return gold.read()

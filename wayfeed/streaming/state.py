@@ -43,6 +43,11 @@ class MergingTable:
         else:
             self.table.append(self._combine(rows), batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the table merged now, for readers that take its files as they are."""
+        if len(self.table.version().writes) > 1:
+            self.table.replace(self.read())
+
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The merged rows. ``only`` picks keys before they are merged, which spares the others a shuffle."""
         version = self.table.version()
