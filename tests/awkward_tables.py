@@ -10,7 +10,7 @@ import csv
 import io
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 from pathlib import Path
 from typing import Any
 
@@ -89,13 +89,14 @@ ODD_POINTS = [
     "[51.5,-0.1]",
     "[0.05,51.52,3]",
 ]
-ODD_BODIES = [None, "", "[]", " [ ] ", "{}", "null", '"text"', "7", "[1]", '[{"id":"X"},null]', '[{"id":"X"},[]]', "<html>"]
+ODD_BODIES = [None, "", "[]", " [ ] ", "{}", "null", '"text"', "7", "[1]", "<html>"]
+ODD_BODIES += ['[{"id":"X"},null]', '[{"id":"X"},[]]']
 ODD_BODIES += ['[{"id":"X"}] and more', '{"id":"X"},{"id":"Y"}', '[{"id":"X"}]]', '[{"id":"X"', "[{'id':'X'}]"]
 ODD_JSON_VALUES = [None, "", 7, 2.5, True, {"a": 1}, "007", "null", "{not an object}", "[not,an,array]"]
 
 WORDS = "lane closed while gas main is mended near the old mill bridge".split()
 # Longitude, latitude and the spread of each in degrees.
-SPOTS = [(0.0, 51.5, 0.004, 0.002), (0.05, 51.56, 0.01, 0.006), (180.0, -16.0, 0.001, 0.001), (0.0, 89.9994, 180.0, 0.0005)]
+SPOTS = [(0, 51.5, 0.004, 0.002), (0.05, 51.56, 0.01, 0.006), (180, -16, 0.001, 0.001), (0, 89.9994, 180, 0.0005)]
 STATIONS = ["Mill Lane", "Old Bridge", "Østby", "Market", "Quay", "Hill Top", "Church", "Ferry Station"]
 LINES = ["x1", "x1", "7", "007", "N3"]
 PULLS = [at("2026-03-26T06:00") + timedelta(hours=hours) for hours in (0, 17.99, 30, 30.5, 67.5, 90, 140)]
@@ -108,6 +109,11 @@ class _Maker:
     def pick(self, usual: Any, odd: list[Any], share: float = 0.15) -> Any:
         return self.random.choice(odd) if self.random.random() < share else usual
 
+    def drifted(self, record: dict[str, Any]) -> dict[str, Any]:
+        """The record with the odd key missing and the odd value of another type."""
+        kept = (key for key in record if self.random.random() > 0.03)
+        return {key: self.pick(record[key], ODD_JSON_VALUES, 0.03) for key in kept}
+
     def position(self) -> tuple[float, float]:
         longitude, latitude, *spread = self.random.choice(SPOTS)
         east, north = (self.random.uniform(-width, width) for width in spread)
@@ -119,7 +125,9 @@ class _Maker:
         start += choice([0, 1, 1, 48]) * timedelta(minutes=30 * self.random.randint(-8, 8))
         end = start + timedelta(hours=choice([-1, 0, 0.5, 1, 2, 24, 700, 3000]))
         words = self.random.sample(WORDS, choice([3, 7, 10, 11]))
-        location = f"[{choice(['A7', 'A7', f'B{self.random.randint(1, 25)}'])}] MILL LANE (N1 ) ({choice(['Northby', 'Northby,Sele'])})"
+        road = choice(["A7", "A7", f"B{self.random.randint(1, 25)}"])
+        location = f"[{road}] MILL LANE (N1 ) ({choice(['Northby', 'Northby,Sele'])})"
+        point = self.pick("[{:.6f},{:.6f}]".format(*self.position()), ["[0.001,51.5]"], 0.3)
         return {
             "id": disruption_id,
             "category": self.pick(choice(["Roadworks", "Roadworks", "Crashes"]), ODD_CATEGORIES, odd_labels),
@@ -129,7 +137,7 @@ class _Maker:
             "startdatetime": self.pick(f"{start.isoformat()}Z", ODD_TIMES),
             "enddatetime": self.pick(f"{end.isoformat()}Z", ODD_TIMES),
             "lastmoddatetime": self.pick(None, ODD_TIMES),
-            "point": self.pick(self.pick("[{:.6f},{:.6f}]".format(*self.position()), ["[0.001,51.5]"], 0.3), ODD_POINTS),
+            "point": self.pick(point, ODD_POINTS),
         }
 
     def load(self, pool: dict[str, dict[str, Any]]) -> list[dict[str, Any]]:
@@ -149,11 +157,17 @@ class _Maker:
 
     def disruption_snapshots(self) -> list[dict[str, Any]]:
         rows, pool = [], {}
+        # Every odd key and label gets a load of its own, whatever the seed.
+        oddities = [{"id": value} for value in ODD_IDS] + [{"category": value} for value in ODD_CATEGORIES]
+        oddities += [{"severity": value} for value in ODD_SEVERITIES]
         for pull in PULLS:
-            for area in self.random.sample(range(6), 5):
+            for area in self.random.sample(range(12), 11):
                 landed_at = pull + timedelta(seconds=self.pick(60, [0, 3600, 3600.000001, 64800, 250000], 0.4))
-                for fields in self.load(pool):
-                    row = {"record_id": len(rows), "area_id": area, "snapshot_ts": pull, "landed_at": landed_at, **fields}
+                records = self.load(pool)
+                if oddities and area < 5:
+                    records.append(self.fields(f"RD-{area}", odd_labels=0) | oddities.pop())
+                for fields in records:
+                    row = dict(fields, record_id=len(rows), area_id=area, snapshot_ts=pull, landed_at=landed_at)
                     rows += [row] * self.pick(1, [2, 30], 0.02)
         return rows
 
@@ -163,7 +177,8 @@ class _Maker:
             for endpoint in endpoints:
                 for attempt in self.pick([1], [[1, 2], [2, 1, 1], [2]], 0.6):
                     found = records()
-                    body = json.dumps(self.pick(found, found[:1]), ensure_ascii=self.pick(False, [True]), indent=self.pick(None, [1]))
+                    layout = {"ensure_ascii": self.pick(False, [True]), "indent": self.pick(None, [1])}
+                    body = json.dumps(self.pick(found, found[:1]), **layout)
                     request = {"snapshot_ts": pull, "endpoint": endpoint, "params": "", "attempt": attempt}
                     answer = {"http_status": self.pick(200, [None, 404, 503]), "body": self.pick(body, ODD_BODIES, 0.3)}
                     rows.append({"response_id": len(rows), **request, **answer})
@@ -179,11 +194,11 @@ class _Maker:
                 "hasClosures": False,
                 "corridorIds": self.pick(["a7", "b1"], [[], [None], ["a7", 1]]),
                 "streets": self.pick([{"name": "Mill Lane", "closed": True}], [[], [{"name": 1}, None, "x"]]),
-                "geography": {"type": "Point", "coordinates": [0, 51.5], "crs": self.pick({"name": "WGS"}, ODD_JSON_VALUES)},
-                "permit": self.pick({"ref": "P1", "lanes": 2}, [{"lanes": "2"}, {"a.b": 1, "a": {"b": 2, "c": {"d": {}}}}]),
+                "geography": {"type": "Point", "coordinates": [0, 51.5], "crs": self.pick({"name": "WGS"}, [None, 7])},
+                "permit": self.pick({"ref": "P1", "lanes": 2}, [{"lanes": "2"}, {"a.b": 1, "a": {"b": 2, "c": {}}}]),
             }
-            values["point"] = self.pick(values["point"], [[0.00051, 51.5], [-0.1, 51.0], [], {"lat": 51, "lon": "0"}], 0.3)
-            return {key: self.pick(value, ODD_JSON_VALUES, 0.03) for key, value in values.items() if self.random.random() > 0.02}
+            other_points = [[0.00051, 51.5], [-0.1, 51.0], [], {"lat": 51, "lon": "0"}]
+            return self.drifted(values | {"point": self.pick(values["point"], other_points, 0.3)})
 
         return self.responses([f"Road/{area}" for area in range(8)], lambda: [record(row) for row in self.load(pool)])
 
@@ -198,21 +213,21 @@ class _Maker:
                 "timeToStation": self.random.choice([-30, 0, 60, 3600, 3601, 60.0, "60", "due", 2**62]),
                 "towards": "null",
             }
-            return [
-                {key: self.pick(value, ODD_JSON_VALUES, 0.05) for key, value in values.items() if self.random.random() > 0.05}
-                for _ in range(4)
-            ]
+            return [self.drifted(values) for _ in range(4)]
 
         return self.responses([f"Line/{line}/Arrivals" for line in range(6)], records)
 
     def archive_files(self) -> list[dict[str, Any]]:
-        files, pool = {"notes.txt": "x", "other/data_20260301_000000.jsonl": '{"id":"RD-new"}', "json/../up.jsonl": "{}"}, {}
+        files = {"notes.txt": "x", "other/data_20260301_000000.jsonl": '{"id":"RD-new"}', "json/../up.jsonl": "{}"}
+        pool: dict[str, dict[str, Any]] = {}
+        odd_endings = [[], ["", " \r"], ['{"id":"X"'], ["[]"], ["null"], ["{} {}"], ['{"Id":"X","id":7}']]
         stamps = ["20260304_060000", "20260329_013000", "20260330_120000", "20260230_060000", "20260304_240000", "copy"]
         for number in range(60):
             stem = f"area_{number}/{self.random.choice(['data', 'road_data'])}_{self.random.choice(stamps)}"
             rows = [list(fields.values()) for fields in self.load(pool)]
-            lines = [json.dumps(dict(self.random.sample(list(zip(DISRUPTION_KEYS, row, strict=True)), 9))) for row in rows]
-            lines += self.pick([""], [[], ["", " \r"], ['{"id":"X"'], ["[]"], ["null"], ["{} {}"], ['{"Id":"X","id":7}']], 0.3)
+            keyed = [list(zip(DISRUPTION_KEYS, row, strict=True)) for row in rows]
+            lines = [json.dumps(dict(self.random.sample(items, len(items)))) for items in keyed]
+            lines += self.pick([""], odd_endings, 0.3)
             text = io.StringIO()
             quoting = self.pick(csv.QUOTE_MINIMAL, [csv.QUOTE_ALL])
             writer = csv.writer(text, lineterminator=self.random.choice(["\n", "\r\n"]), quoting=quoting)
@@ -231,7 +246,8 @@ class _Maker:
                 poll += timedelta(seconds=choice([120, 180, 180, 180, 600, 601]))
                 for _ in range(50):
                     line, station = choice(LINES), self.pick(choice(STATIONS), STATIONS[:1], 0.4)
-                    seconds = int((due[STATIONS.index(station) % 5] - poll).total_seconds()) + choice([0, 0, 0, 59, 60, 601])
+                    seconds = int((due[STATIONS.index(station) % 5] - poll).total_seconds())
+                    seconds += choice([0, 0, 0, 59, 60, 601])
                     row = {
                         "snapshot_ts": poll,
                         "vehicleid": self.pick(choice(["V1", "V1", "v1", "V😀", "V～"]), [None, ""], 0.05),
@@ -249,7 +265,7 @@ class _Maker:
     def bus_stops(self) -> list[dict[str, Any]]:
         odd = [(None, None), (0.0, None), (360.0, 51.5), (float("nan"), 51.5), *[(0.0011, 51.5001)] * 4]
         return [
-            {"stop_id": stop_id, "stationname": self.pick(self.random.choice(STATIONS), [None, "Station", "Ferry station"], 0.4)}
+            {"stop_id": stop_id, "stationname": self.random.choice([*STATIONS, None, "Station", "Ferry station"])}
             | dict(zip(("longitude", "latitude"), self.pick(self.position(), odd, 0.25), strict=True))
             for stop_id in range(80)
         ]
@@ -259,7 +275,7 @@ class _Maker:
         for line in sorted({*LINES, ""}):
             for direction in ("inbound", "outbound"):
                 for stop_seq in self.random.sample([*range(-2, 12), 20_000, 2**31 - 1], 10):
-                    stop = {"stop_id": self.random.randrange(85), "stationname": self.pick(self.random.choice(STATIONS), [None], 0.05)}
+                    stop = {"stop_id": self.random.randrange(85), "stationname": self.random.choice([*STATIONS, None])}
                     rows += [{"lineid": line, "direction": direction, "stop_seq": stop_seq, **stop}] * self.pick(1, [2])
         return rows
 

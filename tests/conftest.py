@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import NOTHING_IS_SMALL, settings
 from wayfeed.session import build_session
 
 
@@ -50,11 +50,6 @@ def out_dir(tmp_path: Path) -> str:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Make joins take the way that they take on large data: no broadcast, and salt for hot keys."""
-    forced = {
-        "spark.wayfeed.broadcastBytes": "-1",
-        "spark.wayfeed.rowsPerSalt": "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, forced):
+    """Make joins take the way that they take on large data."""
+    with settings(spark, NOTHING_IS_SMALL):
         yield

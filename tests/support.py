@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+import io
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -19,6 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfeed.catalog import JOBS
 from wayfeed.schemas import INPUT_SCHEMAS
 
+# Settings under which joins take the way that they take on large data: no broadcast, and salt for hot keys.
+NOTHING_IS_SMALL = {
+    "spark.wayfeed.broadcastBytes": "-1",
+    "spark.wayfeed.rowsPerSalt": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),
@@ -50,6 +59,36 @@ def disruption(disruption_id: str | None, **fields: Any) -> dict[str, Any]:
     }
 
 
+def landed(record_id: int, disruption_id: str | None, pulled: str, **fields: Any) -> dict[str, Any]:
+    """A made-up landed record of area 1, which landed when it was pulled unless ``fields`` say otherwise."""
+    load = {"record_id": record_id, "area_id": 1, "snapshot_ts": at(pulled), "landed_at": at(pulled)}
+    return disruption(disruption_id, **{**load, **fields})
+
+
+def response(response_id: int, pulled: str, body: Any, **fields: Any) -> dict[str, Any]:
+    """A made-up answer of the web service. A ``body`` that is not text is sent as JSON."""
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    request = {"snapshot_ts": at(pulled), "endpoint": "Road", "params": f"area={response_id}", "attempt": 1}
+    return {"response_id": response_id, **request, "http_status": 200, "body": text, **fields}
+
+
+def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The great-circle distance between two ``(longitude, latitude)`` pairs, from the chord between them."""
+
+    def on_sphere(longitude: float, latitude: float) -> tuple[float, float, float]:
+        east, north = math.radians(longitude), math.radians(latitude)
+        return math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north)
+
+    return 2 * 6_371_008.8 * math.asin(min(1.0, math.dist(on_sphere(*a), on_sphere(*b)) / 2))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     """Rows in the schema of an input table; what a row lacks is null."""
     columns = (column.split() for column in INPUT_SCHEMAS[name].split(", "))
@@ -84,7 +123,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def stated_sql(job: str) -> str | None:

@@ -14,9 +14,11 @@ from wayfeed.plans import (
     fact,
     fetch,
     gold,
+    gold_upkeep,
     history,
     ingest,
     journeys,
+    monitoring,
     network,
     places,
     quality,
@@ -64,9 +66,9 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Gold": (
         gold.daily_road_stats,
         gold.monthly_stats_rollup,
-        gold.gold_daily_refresh,
+        gold_upkeep.gold_daily_refresh,
         gold.gold_strict_gate,
-        gold.gold_prune_changes,
+        gold_upkeep.gold_prune_changes,
     ),
     "Facts": (
         fact.fact_table_load,
@@ -79,10 +81,10 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Quality": (
         quality.key_violations,
         quality.length_violations,
-        quality.payload_schema_drift,
+        monitoring.payload_schema_drift,
         quality.snapshot_quality_profile,
-        quality.feed_delivery_gaps,
-        quality.feed_response_health,
+        monitoring.feed_delivery_gaps,
+        monitoring.feed_response_health,
         quality.load_rejections,
         quality.misplaced_disruptions,
     ),

@@ -14,6 +14,11 @@ def severity_score(severity: str = "severity", unrated: int | None = None) -> Co
     return F.expr(f"CASE {severity} {scores} ELSE {'NULL' if unrated is None else unrated} END")
 
 
+def folded(label: str) -> Column:
+    """A label without regard to case or padding, for models that should not tell its spellings apart."""
+    return F.expr(f"lower(trim({label}))")
+
+
 def corridor_name(location: str = "location") -> Column:
     """The road code with which a location starts: ``[A12] HIGH STREET`` gives ``A12``."""
     return F.expr(rf"nullif(regexp_extract({location}, r'^\[([^\]]+)\]', 1), '')")

@@ -36,7 +36,11 @@ PRIOR_SECONDS = 10_000
 def arrival_examples(arrivals: DataFrame) -> DataFrame:
     """The predictions whose outcome is known, with the ``actual_seconds`` that the bus took."""
     return checked_predictions(arrivals).select(
-        *APPROACH, "snapshot_ts", "timetostation", *named(actual_seconds="bigint(arrival_at - snapshot_ts)"), "last_seen"
+        *APPROACH,
+        "snapshot_ts",
+        "timetostation",
+        *named(actual_seconds="bigint(arrival_at - snapshot_ts)"),
+        "last_seen",
     )
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named
+from wayfeed.functions.labels import folded
 from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.plans.journeys import numbered_stretches, running_times
 from wayfeed.plans.prepared import NAMED_STOP, ROUTE, route_segments
 from wayfeed.plans.stops import AFFECTED_WITHIN_M, disrupted_periods
 from wayfeed.session import checkpoint, run_independently
-from wayfeed.sources.inputs import read_input
+from wayfeed.sources.inputs import read_inputs
 
 # The hours at which the morning peak, the midday lull, the evening peak and the night begin.
 DAY_PARTS = (7, 10, 16, 19)
@@ -35,7 +36,7 @@ def delay_effects(
     ``usual_seconds`` what they were compared with. Each stretch counts once however often it was
     sampled, since its samples are no independent evidence.
     """
-    kinds = silver.withColumn("kind", F.expr("struct(lower(trim(category)) AS category, lower(trim(severity)) AS severity)"))
+    kinds = silver.withColumn("kind", F.struct(*named(category=folded("category"), severity=folded("severity"))))
     stretches, periods = run_independently(
         silver.sparkSession,
         lambda: numbered_stretches(route_segments(routes)),
@@ -48,7 +49,8 @@ def delay_effects(
     )
     alike = [*ROUTE, "day_part", "kinds"]
     usual = conditions.groupBy(*alike).agg(*named(usual="avg(seconds)"))
-    with_kind = conditions.selectExpr("*", "explode(kinds) AS kind").withColumn("kinds", F.expr("array_remove(kinds, kind)"))
+    with_kind = conditions.withColumn("kind", F.explode("kinds"))
+    with_kind = with_kind.withColumn("kinds", F.expr("array_remove(kinds, kind)"))
     compared = (
         lookup(with_kind, usual, alike, "left")
         .groupBy("kind.category", "kind.severity", "stretch_no")
@@ -86,5 +88,5 @@ def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:
 
 def disruption_delay_effect(spark: SparkSession, data_dir: str, metres: float = AFFECTED_WITHIN_M) -> DataFrame:
     """Estimate the bus running time that each kind of disruption costs, allowing for route and time of day."""
-    tables = ("arrival_snapshots", "route_stops", "bus_stops", "road_disruptions")
-    return delay_effects(*(read_input(spark, data_dir, name) for name in tables), metres)
+    tables = read_inputs(spark, data_dir, "arrival_snapshots", "route_stops", "bus_stops", "road_disruptions")
+    return delay_effects(*tables, metres)

@@ -29,7 +29,8 @@ _TRAITS = {
 def with_terms(disruptions: DataFrame, withheld: Sequence[str] = ()) -> DataFrame:
     """Add ``terms``: the words of the whole comments, and a term for each trait that is not ``withheld``."""
     traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items() if name not in withheld)
-    return disruptions.withColumn("terms", F.concat(distinct_words("coalesce(comments, '')"), F.expr(f"array({traits})")))
+    words = distinct_words("coalesce(comments, '')")
+    return disruptions.withColumn("terms", F.concat(words, F.expr(f"array({traits})")))
 
 
 def fit_on_terms(training: DataFrame, estimator: Estimator) -> PipelineModel:
@@ -41,7 +42,7 @@ def fit_on_terms(training: DataFrame, estimator: Estimator) -> PipelineModel:
 
 
 def save_model(spark: SparkSession, model: PipelineModel | None, out_dir: str) -> None:
-    """Save a model in a new folder and note it as the current one; ``None`` notes that there was nothing to learn from."""
+    """Save a model in a new folder and note it as the current one. ``None`` means that there was nothing to learn."""
     path = f"{out_dir}/models/{unique_name()}" if model else None
     if model:
         model.save(path)

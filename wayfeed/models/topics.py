@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named
+from wayfeed.functions.labels import folded
 from wayfeed.operators.graph import connected_components
 from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.merge import latest_rows
@@ -43,13 +44,15 @@ def _comment_words(disruptions: DataFrame) -> DataFrame:
 
 
 def discover_topics(silver: DataFrame) -> DataFrame:
-    """One row per telling ``word``, with its ``weight``, its ``topic`` as a label, and the ``topic_weight`` of all its words."""
-    commented = silver.where("comments != ''").selectExpr("id", "coalesce(lower(trim(category)), '') AS kind", "comments")
+    """One row per telling ``word``, with its ``weight``, its ``topic``'s label and that topic's summed weight."""
+    kind = F.coalesce(folded("category"), F.lit(""))
+    commented = silver.where("comments != ''").select("id", "comments", *named(kind=kind))
     words = _comment_words(commented)
     telling = measure(_telling_words(commented, words))
-    uses = lookup(words.select("id", "place", "word"), telling.derived(telling.df.select("word", "uses")), ["word"])
+    uses = lookup(words.select("id", "place", "word"), telling.select("word", "uses"), ["word"])
     groups = connected_components(_word_links(uses)).selectExpr("node AS word", "component")
-    grouped = checkpoint(telling.df.join(groups, "word", "left").withColumn("component", F.coalesce("component", "word")))
+    grouped = telling.df.join(groups, "word", "left")
+    grouped = checkpoint(grouped.withColumn("component", F.coalesce("component", "word")))
     labels = (
         top_rows(grouped, ["component"], "uses DESC, word", LABEL_WORDS, "turn")
         .groupBy("component")
@@ -78,14 +81,16 @@ def _telling_words(commented: DataFrame, words: DataFrame) -> DataFrame:
         )
         .select("*", "favourite.*")
         .withColumn("weight", F.expr("try_divide(in_kind / uses - usual_share, 1 - usual_share)"))
-        .where(f"uses >= {max(MIN_COMMENTS, MIN_SHARE * comments)} AND weight >= {MIN_LEANING} AND evidence >= {MIN_EVIDENCE}")
+        .where(f"uses >= {max(MIN_COMMENTS, MIN_SHARE * comments)}")
+        .where(f"weight >= {MIN_LEANING} AND evidence >= {MIN_EVIDENCE}")
         .selectExpr("word", "uses", "usual_place", "CAST(weight AS DECIMAL(4, 3)) AS weight")
     )
 
 
 def _word_links(uses: DataFrame) -> DataFrame:
     """The pairs of words that belong together. A window holds the telling words of one comment."""
-    following = ", ".join(f"lead(struct(word, uses), {step}) {over(['id'], 'place')}" for step in range(1, NEARBY_WORDS + 1))
+    in_comment = over(["id"], "place")
+    following = ", ".join(f"lead(struct(word, uses), {step + 1}) {in_comment}" for step in range(NEARBY_WORDS))
     return (
         uses.selectExpr("word", "uses", f"array({following}) AS following")
         .selectExpr("word", "uses", "explode(following) AS other")

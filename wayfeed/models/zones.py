@@ -37,7 +37,11 @@ def zone_disruptions(silver: DataFrame, out_dir: str, zones: int = 12) -> DataFr
     points = located.df.select("*", *named(x=f"longitude * {shrink}D", y="latitude"))
     centres = _settle(points, _rough_centres(points, zones), zones) if located.rows else [(0.0, 0.0)]
     zoned = _assign(points, centres).selectExpr(
-        "id", *POSITION, "zone + 1 AS zone_no", f"centre_x / {shrink}D AS centre_longitude", "centre_y AS centre_latitude"
+        "id",
+        *POSITION,
+        "zone + 1 AS zone_no",
+        f"centre_x / {shrink}D AS centre_longitude",
+        "centre_y AS centre_latitude",
     )
     summary = zoned.groupBy("zone_no", "centre_longitude", "centre_latitude").agg(*named(disruptions="count(*)"))
     Table(silver.sparkSession, f"{out_dir}/centres").replace(summary)
@@ -50,6 +54,8 @@ def _rough_centres(points: DataFrame, zones: int) -> list[Centre]:
             *named(features="array(avg(x), avg(y))", weight="count(*)")
         )
     )
+    if cells.rows <= zones:
+        return [tuple(cell.features) for cell in cells.df.collect()]
     k_means = KMeans(k=max(zones, 2), weightCol="weight", maxIter=_ROUGH_STEPS, seed=1)
     model = k_means.fit(cells.df.withColumn("features", array_to_vector("features")))
     return [(float(x), float(y)) for x, y in model.clusterCenters()[:zones]]

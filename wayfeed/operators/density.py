@@ -85,7 +85,8 @@ def _links(pairs: DataFrame) -> DataFrame:
     link = named(
         node="least(node, near_node)",
         other_node="IF(node != near_node, greatest(node, near_node), NULL)",
-        border=f"CASE WHEN node IS NULL THEN struct(longitude, latitude, weight) WHEN near_node IS NULL THEN {near_site} END",
+        border="CASE WHEN node IS NULL THEN struct(longitude, latitude, weight) "
+        f"WHEN near_node IS NULL THEN {near_site} END",
     )
     return pairs.where("node IS DISTINCT FROM near_node").select(*link).distinct()
 
@@ -106,9 +107,9 @@ def _touching_patches(sites: DataFrame, metres: float) -> DataFrame:
         pairs = checkpoint(pairs.where(f"sqrt({gap}) <= {_chord_m(metres) + _FINEST_BOX_M}D"))
         found.append(within(pairs, metres).select("node", "near_node").distinct())
         undecided = measure(
-            lookup(pairs.where("sites > 1 OR near_sites > 1"), found[-1], ["node", "near_node"], "left_anti").selectExpr(
-                "box AS parent", "near_box AS near_parent"
-            )
+            lookup(pairs, found[-1], ["node", "near_node"], "left_anti")
+            .where("sites > 1 OR near_sites > 1")
+            .selectExpr("box AS parent", "near_box AS near_parent")
         )
         if not undecided.rows or side_m < _FINEST_BOX_M:
             return append_batches(*found).toDF("a", "b")

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Folder.scratch(edges.sparkSession) as folder:
         *steps, labels = _contract(checkpoint(edges.select("a", "b")), folder)
     for step in reversed(steps):
-        merged = lookup(step.df, labels.derived(labels.df.toDF("leader", "later")), ["leader"], "left")
+        merged = lookup(step.df, labels.renamed("leader", "later"), ["leader"], "left")
         labels = measure(merged.selectExpr("node", "coalesce(later, leader) AS leader"))
     components = labels.df.groupBy("leader").agg(*named(component="min(node)", nodes="count(*)"))
     return lookup(labels.df, components, ["leader"]).drop("leader")
@@ -38,12 +38,12 @@ def _contract(edges: DataFrame, folder: str) -> Iterator[Measured]:
     """Each step's ``(node, leader)`` pairs; the leaders of one step are the nodes of the next."""
     for step in itertools.count():
         found = measure(_leaders(edges, seed=step), disputed="count_if(disputed)")
-        leaders = found.derived(found.df.select("node", "leader"))
+        leaders = found.select("node", "leader")
         yield leaders
         if not found.metrics["disputed"]:
             return
         for end in "ab":
-            edges = lookup(edges, leaders.derived(leaders.df.toDF(end, f"leader_{end}")), [end])
+            edges = lookup(edges, leaders.renamed(end, f"leader_{end}"), [end])
         edges = edges.select(*named(a="least(leader_a, leader_b)", b="greatest(leader_a, leader_b)"))
         # A written table has a true size; a checkpoint would inherit an estimate that is cubed at every step.
         edges.where("a != b").distinct().write.parquet(f"{folder}/{step}")

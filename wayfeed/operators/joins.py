@@ -49,6 +49,14 @@ class Measured:
         """Carry the figures over, as upper bounds, to a projection with at most ``growth`` rows per row."""
         return replace(self, df=df, rows=self.rows * growth, size=self.size * growth)
 
+    def select(self, *columns: str) -> Measured:
+        """Some of the columns."""
+        return self.derived(self.df.select(*columns))
+
+    def renamed(self, *names: str) -> Measured:
+        """All columns under new names."""
+        return self.derived(self.df.toDF(*names))
+
 
 def _size_sql(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):

@@ -54,4 +54,5 @@ def _start_slots(rows: DataFrame) -> DataFrame:
 def _period_slots(rows: DataFrame) -> DataFrame:
     fitting = f"array_min(filter({_SLOT_WIDTHS}, w -> w * {_SLOTS_PER_PERIOD} >= bigint(end_at - start_at)))"
     widths = rows.selectExpr("* EXCEPT (crowd)", f"IF(crowd IS NULL, NULL, {fitting}) AS width")
-    return widths.selectExpr("*", f"explode(sequence({_slot('start_at')}, {_slot('end_at')})) AS slot").fillna(0, ["width"])
+    slots = f"sequence({_slot('start_at')}, {_slot('end_at')})"
+    return widths.selectExpr("*", f"explode({slots}) AS slot").fillna(0, ["width"])

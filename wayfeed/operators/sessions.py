@@ -38,7 +38,8 @@ class SessionRule:
     def touches_midnight(self) -> str:
         """SQL that is true if a stretch from ``opening`` to ``closing`` may go on beyond its ``_day``."""
         midnight, gap = "CAST(_day AS TIMESTAMP_NTZ)", f"INTERVAL {self.max_gap_seconds} SECONDS"
-        return f"opening.{self.time} <= {midnight} + {gap} OR closing.{self.time} + {gap} >= {midnight} + INTERVAL 1 DAY"
+        opens_early = f"opening.{self.time} <= {midnight} + {gap}"
+        return f"{opens_early} OR closing.{self.time} + {gap} >= {midnight} + INTERVAL 1 DAY"
 
 
 def sessions(df: DataFrame, rule: SessionRule) -> DataFrame:

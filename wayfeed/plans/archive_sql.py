@@ -2,12 +2,14 @@
 
 from wayfeed.plans.prepared_sql import FIELDS, ROAD_KEYS, nulled
 
-_NAME_TIME = r"""try_strptime(regexp_extract(file_path, '_(\d{8}_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d)\.\w+$', 1), '%Y%m%d_%H%M%S')"""
+_STAMP = r"_(\d{8}_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d)\.\w+$"
+_NAME_TIME = f"try_strptime(regexp_extract(file_path, '{_STAMP}', 1), '%Y%m%d_%H%M%S')"
 
 _JSONL = rf"""
 json_files AS (
     SELECT file_path, [line FOR line IN string_split(file_text, chr(10)) IF regexp_matches(line, '[^ \t\r]')] AS lines,
-        len([line FOR line IN lines IF CASE WHEN json_valid(line) THEN json_type(line) != 'OBJECT' ELSE true END]) = 0 AS ok
+        len([line FOR line IN lines IF CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END]) = len(lines)
+            AS ok
     FROM archive_files WHERE ends_with(file_path, '.jsonl')
 ), json_rows AS (
     SELECT file_path, {_NAME_TIME} AS snapshot_ts, line_no,
@@ -19,18 +21,20 @@ json_files AS (
 _CSV = rf"""
 csv_marked AS (
     SELECT file_path, string_split(file_text, '"') AS pieces, array_to_string(list_transform(pieces, lambda piece, i:
-        CASE WHEN i % 2 = 1 THEN replace(regexp_replace(piece, '\r?\n', chr(30), 'g'), ',', chr(31)) ELSE piece END), '"')
+        IF(i % 2 = 1, replace(regexp_replace(piece, '\r?\n', chr(30), 'g'), ',', chr(31)), piece)), '"')
         AS marked
     FROM archive_files WHERE ends_with(file_path, '.csv')
 ), csv_files AS (
     SELECT file_path,
-        [string_split(line, chr(31)) FOR line IN string_split(regexp_replace(marked, '\x1e$', ''), chr(30))[2:]] AS lines,
+        [string_split(line, chr(31)) FOR line IN string_split(regexp_replace(marked, '\x1e$', ''), chr(30))[2:]]
+            AS lines,
         len(pieces) % 2 = 1 AND len([line FOR line IN lines IF len(line) != 9]) = 0 AS ok
     FROM csv_marked
 ), csv_rows AS (
-    SELECT file_path, {_NAME_TIME} AS snapshot_ts, {", ".join(f"cells[{n}] AS {key.lower()}" for n, key in enumerate(ROAD_KEYS, 1))}
+    SELECT file_path, {_NAME_TIME} AS snapshot_ts,
+        {", ".join(f"cells[{n}] AS {key.lower()}" for n, key in enumerate(ROAD_KEYS, 1))}
     FROM (SELECT file_path,
-            [CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE nullif(cell, '') END FOR cell IN line] AS cells
+            [IF(cell LIKE '"%', replace(cell[2:-2], '""', '"'), nullif(cell, '')) FOR cell IN line] AS cells
         FROM (SELECT file_path, unnest(lines) AS line FROM csv_files WHERE ok))
 )"""
 
@@ -60,7 +64,8 @@ json_excess AS (SELECT stem, count(*) AS json_left FROM (FROM in_json EXCEPT ALL
 csv_excess AS (SELECT stem, count(*) AS csv_left FROM (FROM in_csv EXCEPT ALL FROM in_json) GROUP BY stem)
 SELECT stem,
     CASE WHEN j.ok IS NULL THEN 'json_missing' WHEN c.ok IS NULL THEN 'csv_missing' WHEN NOT j.ok THEN 'json_broken'
-        WHEN NOT c.ok THEN 'csv_broken' WHEN coalesce(json_left, csv_left) > 0 THEN 'different' ELSE 'equal' END AS status,
+        WHEN NOT c.ok THEN 'csv_broken' WHEN coalesce(json_left, csv_left) > 0 THEN 'different'
+        ELSE 'equal' END AS status,
     CASE WHEN j.ok THEN j.size END AS json_records, CASE WHEN c.ok THEN c.size END AS csv_records,
     CASE WHEN j.ok AND c.ok THEN coalesce(json_left, 0) END AS only_json,
     CASE WHEN j.ok AND c.ok THEN coalesce(csv_left, 0) END AS only_csv
@@ -69,7 +74,8 @@ FROM j FULL JOIN c USING (stem) LEFT JOIN json_excess USING (stem) LEFT JOIN csv
 
 ARCHIVE_BACKFILL_SQL = f"""
 WITH {_JSONL}, candidates AS (
-    SELECT {FIELDS}, snapshot_ts AS extracted_at FROM {nulled("json_rows")} WHERE id IS NOT NULL AND snapshot_ts IS NOT NULL
+    SELECT {FIELDS}, snapshot_ts AS extracted_at FROM {nulled("json_rows")}
+    WHERE id IS NOT NULL AND snapshot_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC, file_path DESC, line_no DESC) = 1
 )
 SELECT c.*, CASE WHEN d.id IS NULL THEN 'insert' ELSE 'update' END AS action

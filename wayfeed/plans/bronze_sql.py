@@ -25,7 +25,8 @@ def _typed(path: str, sql_type: str = "VARCHAR", of: str = "record") -> str:
 
 
 def _array(path: str, element: str) -> str:
-    return f"CASE WHEN json_type(record, '${path}') = 'ARRAY' THEN [{element} FOR item IN json_extract(record, '${path}[*]')] END"
+    return f"""CASE WHEN json_type(record, '${path}') = 'ARRAY'
+        THEN [{element} FOR item IN json_extract(record, '${path}[*]')] END"""
 
 
 _STREET = f"""CASE WHEN json_type(item) = 'OBJECT'

@@ -10,7 +10,8 @@ WITH RECURSIVE reports AS (
 ), matches AS (
     SELECT x.id AS a, y.id AS b FROM reports x JOIN reports y ON {near("x", "y", 100)}
     WHERE x.id != y.id AND x.category = y.category AND abs(epoch_us(x.start_at) - epoch_us(y.start_at)) <= 3600e6
-        AND len(x.words) > 0 AND 10 * len(list_intersect(x.words, y.words)) >= 7 * len(list_distinct(x.words || y.words))
+        AND len(x.words) > 0
+        AND 10 * len(list_intersect(x.words, y.words)) >= 7 * len(list_distinct(x.words || y.words))
 ), {smallest_reachable("matches")}
 SELECT id, label AS group_id, count(*) OVER (PARTITION BY label) AS group_size FROM labels
 """

@@ -44,9 +44,10 @@ def typed_disruptions(disruptions: DataFrame) -> DataFrame:
 
 
 def merged_facts(existing: DataFrame | None, disruptions: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Upsert disruptions into the facts. Known ones keep their key and ``inserted_at``; new keys exceed all old ones."""
+    """Upsert disruptions into the facts. Known ones keep their key and ``inserted_at``; new keys exceed the old."""
     last_key = 0 if existing is None else existing.agg(F.max("surrogate_key")).first()[0] or 0
-    incoming = with_defaults(typed_disruptions(disruptions), {"inserted_at": audit_now(run_at), "is_active": F.lit(True)})
+    defaults = {"inserted_at": audit_now(run_at), "is_active": F.lit(True)}
+    incoming = with_defaults(typed_disruptions(disruptions), defaults)
     incoming = conform_columns(assign_surrogate_keys(incoming, "disruption_id", last_key), FACT_SCHEMA)
     if existing is None:
         return incoming
@@ -55,7 +56,7 @@ def merged_facts(existing: DataFrame | None, disruptions: DataFrame, run_at: dat
 
 
 def with_active_flag(facts: DataFrame, in_feed: DataFrame) -> DataFrame:
-    """Set ``is_active`` to whether ``in_feed`` lists the ``id``. An announced end says little: many stay on after it."""
+    """Set ``is_active`` to whether ``in_feed`` lists the ``id``; many disruptions outlast their announced end."""
     listed = measure(in_feed.selectExpr("id AS disruption_id", "true AS listed").distinct())
     flagged = facts.join(listed.broadcast_if_small(), "disruption_id", "left")
     return flagged.withColumn("is_active", F.expr("listed IS NOT NULL")).select(*facts.columns)
@@ -94,7 +95,9 @@ def load_facts(
     return table.read()
 
 
-def merge_snapshots(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at: datetime | None = None) -> DataFrame:
+def merge_snapshots(
+    initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at: datetime | None = None
+) -> DataFrame:
     """Merge each disruption's newest record into the fact table, and tell each row's ``action`` since the first load.
 
     A missing table is first loaded from ``initial``. A disruption is active if the last pull lists it.

@@ -5,7 +5,8 @@ WITH recording AS (
     SELECT 'road' AS feed, * FROM road_responses UNION ALL BY NAME SELECT 'arrival' AS feed, * FROM arrival_responses
 ), numbered AS (
     SELECT feed, snapshot_ts, endpoint, params,
-        row_number() OVER (PARTITION BY feed, snapshot_ts, endpoint, params ORDER BY attempt, response_id)::INT AS calls,
+        row_number() OVER (PARTITION BY feed, snapshot_ts, endpoint, params ORDER BY attempt, response_id)::INT
+            AS calls,
         CASE WHEN http_status = 200 AND json_valid(body) THEN json_type(body) IN ('ARRAY', 'OBJECT') ELSE false END
             AS succeeded,
         response_id, http_status, body

@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import month_of, seconds_between, time_literal
-from wayfeed.operators.constraints import ConstraintError, require_key, split_rows
-from wayfeed.operators.joins import Measured, lookup, measure
-from wayfeed.operators.merge import latest_rows, upsert_full
-from wayfeed.operators.ordered import Total, over, running
-from wayfeed.operators.shape import append_batches
+from wayfeed.operators.constraints import require_key, split_rows
+from wayfeed.operators.merge import upsert_full
 from wayfeed.plans.prepared import with_clock_times
-from wayfeed.plans.silver import Backlog
-from wayfeed.schemas import FEED_ORDER, FILE_LOAD, GOLD_KEY, GOLD_SCHEMA
+from wayfeed.schemas import GOLD_KEY, GOLD_SCHEMA
 from wayfeed.session import checkpoint, output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.run_log import RunLog
@@ -31,17 +27,17 @@ from wayfeed.sources.table import Table
 GOLD_SOURCE = ("id", "category", "severity", "startdatetime", "enddatetime")
 
 # Why a silver row cannot count in gold, whose key columns must be filled.
-_UNFIT = {
+UNFIT = {
     "bad_start": "start_time IS NULL",
     "bad_end": "end_time IS NULL",
     "null_category": "category IS NULL",
     "null_severity": "severity IS NULL",
 }
 _BOTH_TIMES_GIVEN = "startdatetime IS NOT NULL AND enddatetime IS NOT NULL"
-_MEAN_HOURS = "double({0}seconds) / {0}disruptions / 3600"
+MEAN_HOURS = "double({0}seconds) / {0}disruptions / 3600"
 
 
-def _shares(timed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def group_shares(timed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """What each row adds to its group."""
     return timed.select(
         *named(report_date="CAST(start_time AS DATE)"),
@@ -61,22 +57,23 @@ def sum_totals(totals: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
 
 def gold_totals(silver: DataFrame, weight: str = "1") -> DataFrame:
     """The ``disruptions`` and ``seconds`` of each gold group. A ``weight`` of -1 takes a row away."""
-    fit, _ = split_rows(with_clock_times(silver.selectExpr(*GOLD_SOURCE, f"{weight} AS sign")), _UNFIT)
-    return sum_totals(_signed(_shares(fit, ["sign"])))
+    fit, _ = split_rows(with_clock_times(silver.selectExpr(*GOLD_SOURCE, f"{weight} AS sign")), UNFIT)
+    return sum_totals(signed(group_shares(fit, ["sign"])))
 
 
-def _signed(shares: DataFrame) -> DataFrame:
+def signed(shares: DataFrame) -> DataFrame:
+    """The shares, negated where their ``sign`` is negative."""
     return shares.withColumns({name: F.expr(f"IF(sign < 0, -{name}, {name})") for name in ("disruptions", "seconds")})
 
 
 def gold_measures(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Totals as gold shows them: a count and a mean in hours."""
-    measures = named(total_disruptions="int(disruptions)", avg_duration_hours=_MEAN_HOURS.format(""))
+    measures = named(total_disruptions="int(disruptions)", avg_duration_hours=MEAN_HOURS.format(""))
     return totals.select(*GOLD_KEY, *measures, *keep)
 
 
 def _readable_shares(silver: DataFrame, strict: bool = False) -> DataFrame:
-    return _shares(with_clock_times(silver, strict).where("start_time IS NOT NULL AND end_time IS NOT NULL"))
+    return group_shares(with_clock_times(silver, strict).where("start_time IS NOT NULL AND end_time IS NOT NULL"))
 
 
 def daily_stats(silver: DataFrame, strict: bool = False) -> DataFrame:
@@ -105,7 +102,7 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
             f"{len(keys)} - bit_count(rolled_up) AS detail_level",
             *keys,
             "all_disruptions AS total_disruptions",
-            f"{_MEAN_HOURS.format('all_')} AS avg_duration_hours",
+            f"{MEAN_HOURS.format('all_')} AS avg_duration_hours",
         )
     )
 
@@ -120,8 +117,8 @@ def upsert_daily_stats(stats: DataFrame, out_dir: str, prune: bool = False) -> i
 
 def refresh_gold(silver: DataFrame, out_dir: str, run_at: datetime | None, prune: bool = False) -> dict[str, int]:
     """One gold run: set unfit rows aside, summarise the rest, upsert the result, and count both."""
-    fit, unfit = split_rows(with_clock_times(silver.select(*GOLD_SOURCE)), _UNFIT)
-    stats = gold_measures(sum_totals(_shares(fit))).withColumn("last_updated", F.expr(time_literal(run_at)))
+    fit, unfit = split_rows(with_clock_times(silver.select(*GOLD_SOURCE)), UNFIT)
+    stats = gold_measures(sum_totals(group_shares(fit))).withColumn("last_updated", F.expr(time_literal(run_at)))
     rows, set_aside = run_independently(
         silver.sparkSession,
         lambda: upsert_daily_stats(stats, out_dir, prune),
@@ -130,75 +127,9 @@ def refresh_gold(silver: DataFrame, out_dir: str, run_at: datetime | None, prune
     return {"rows": rows, "set_aside": set_aside}
 
 
-def catch_up_gold(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Leave gold as a ``refresh_gold`` at every midnight up to ``run_at`` that ends a day with landings would.
-
-    Silver starts as ``initial`` and takes each accepted load as it lands. Instead of summarising it once
-    per night, every version of a row is added to its group on the night it is first seen and taken away
-    on the night it is replaced, so the work does not grow with the number of nights.
-    """
-    spark = initial.sparkSession
-    nights, backlog = run_independently(
-        spark, lambda: _run_nights(snapshots, run_at), lambda: Backlog(snapshots, FILE_LOAD)
-    )
-    if nights.rows:
-        fit, unfit = split_rows(checkpoint(_nightly_versions(initial, backlog, nights)), _UNFIT)
-        run_independently(
-            spark,
-            lambda: upsert_daily_stats(_last_stats(fit, nights), out_dir),
-            lambda: Table(spark, f"{out_dir}/unfit_rows").replace(unfit.select(*GOLD_SOURCE, "night", "reasons")),
-            lambda: backlog.set_rejected_aside(out_dir),
-        )
-    return Table(spark, f"{out_dir}/gold").ensure(GOLD_SCHEMA).read()
-
-
-_NIGHT_AFTER_LANDING = "CAST(CAST(landed_at AS DATE) + 1 AS TIMESTAMP_NTZ)"
-
-
-def _run_nights(snapshots: DataFrame, run_at: datetime | None) -> Measured:
-    """Each ``night`` with the ``night_before``. There is at most one row per calendar day."""
-    nights = snapshots.select(*named(night=_NIGHT_AFTER_LANDING)).distinct()
-    if run_at:
-        nights = nights.where(f"night <= {time_literal(run_at)}")
-    linked = running(nights, [], "night", slab=None, night_before=Total("max", "night", "before"))
-    return measure(linked, first="min(night)", last="max(night)")
-
-
-def _nightly_versions(initial: DataFrame, backlog: Backlog, nights: Measured) -> DataFrame:
-    """Each row as a ``night``'s run first sees it, and the night by which it is ``replaced``."""
-    landed = backlog.accepted.select(*GOLD_SOURCE, *backlog.load, *named(night=_NIGHT_AFTER_LANDING))
-    rows = append_batches(
-        landed.where(f"night <= {time_literal(nights.metrics['last'])}"),
-        initial.select(*GOLD_SOURCE, *named(night=time_literal(nights.metrics["first"]))),
-    )
-    versions = latest_rows(rows, ["id", "night"], backlog.load).drop(*backlog.load)
-    return with_clock_times(versions.select("*", *named(replaced=f"lead(night) {over(['id'], 'night')}")))
-
-
-def _last_stats(versions: DataFrame, nights: Measured) -> DataFrame:
-    """Each group's measures on the last night on which it had rows, stamped with that night."""
-    moves = _shares(versions, ["night", "replaced"]).selectExpr(
-        *GOLD_KEY, "disruptions", "seconds", "inline(array(struct(night, 1 AS sign), struct(replaced AS night, -1 AS sign)))"
-    )
-    changes = sum_totals(_signed(moves.where("night IS NOT NULL")), [*GOLD_KEY, "night"])
-    so_far = over(GOLD_KEY, "night", "so_far")
-    states = changes.select(
-        *GOLD_KEY,
-        *named(
-            disruptions=f"sum(disruptions) {so_far}",
-            seconds=f"sum(seconds) {so_far}",
-            since="night",
-            night=f"lead(night) {over(GOLD_KEY, 'night')}",
-        ),
-    )
-    last_states = lookup(latest_rows(states.where("disruptions > 0"), GOLD_KEY, ["since"]), nights, ["night"], "left")
-    stamp = f"coalesce(night_before, {time_literal(nights.metrics['last'])})"
-    return gold_measures(last_states.withColumn("last_updated", F.expr(stamp)), ["last_updated"])
-
-
 def blocking_rows(silver: DataFrame) -> DataFrame:
     """One row per id and ``reason`` for which ``daily_stats_strict`` or the upsert of its result would fail."""
-    _, unfit = split_rows(with_clock_times(silver.where(_BOTH_TIMES_GIVEN)), _UNFIT)
+    _, unfit = split_rows(with_clock_times(silver.where(_BOTH_TIMES_GIVEN)), UNFIT)
     bad_value = "CASE reason WHEN 'bad_start' THEN startdatetime WHEN 'bad_end' THEN enddatetime END"
     return unfit.selectExpr("*", "explode(reasons) AS reason").select("id", "reason", *named(bad_value=bad_value))
 
@@ -214,49 +145,6 @@ def publish_if_clean(silver: DataFrame, out_dir: str, run_at: datetime) -> DataF
     return report.read()
 
 
-def prune_gold(old_silver: DataFrame, new_silver: DataFrame, out_dir: str, run_at: datetime) -> DataFrame:
-    """Store the old silver's summary as gold, change it into the new one's, and return the changes.
-
-    The changed table is published only if it equals the new summary.
-    """
-    spark = old_silver.sparkSession
-    gold, report = Table(spark, f"{out_dir}/gold"), Table(spark, f"{out_dir}/gold_changes")
-    stamp = F.expr(time_literal(run_at)).alias("last_updated")
-    old, new = run_independently(
-        spark, lambda: checkpoint(gold_totals(old_silver)), lambda: checkpoint(gold_totals(new_silver))
-    )
-    run_independently(
-        spark, lambda: gold.replace(gold_measures(old).select("*", stamp)), lambda: report.replace(_changes(old, new))
-    )
-
-    def require_new_summary(written: DataFrame) -> None:
-        sides = written.drop("last_updated").withColumn("side", F.lit(1)).union(gold_measures(new).select("*", F.lit(-1)))
-        if not sides.groupBy(*sides.columns[:-1]).agg(F.sum("side").alias("excess")).where("excess != 0").isEmpty():
-            raise ConstraintError("Gold would differ from the new summary after the changes")
-
-    changes = report.read()
-    fresh = changes.where("action != 'delete'").select(*GOLD_KEY, "new_total", "new_avg_hours", stamp)
-    gold.replace(gold.read().join(changes, list(GOLD_KEY), "left_anti").union(fresh), check=require_new_summary)
-    return changes
-
-
-def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    sides = old.toDF(*GOLD_KEY, "old_disruptions", "old_seconds").join(
-        new.toDF(*GOLD_KEY, "new_disruptions", "new_seconds"), list(GOLD_KEY), "full_outer"
-    )
-    return sides.where("NOT (old_disruptions <=> new_disruptions AND old_seconds <=> new_seconds)").select(
-        *GOLD_KEY,
-        *named(
-            action="CASE WHEN old_disruptions IS NULL THEN 'insert' WHEN new_disruptions IS NULL THEN 'delete' "
-            "ELSE 'update' END",
-            old_total="int(old_disruptions)",
-            old_avg_hours=_MEAN_HOURS.format("old_"),
-            new_total="int(new_disruptions)",
-            new_avg_hours=_MEAN_HOURS.format("new_"),
-        ),
-    )
-
-
 def daily_road_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the disruptions that started each day, by category and severity, with their mean duration."""
     return daily_stats(read_input(spark, data_dir, "road_disruptions"))
@@ -267,31 +155,9 @@ def monthly_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rollup(read_input(spark, data_dir, "road_disruptions"))
 
 
-def gold_daily_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None
-) -> DataFrame:
-    """Make the nightly gold runs that are due by ``run_at``, by default all of them, and return gold."""
-    return catch_up_gold(
-        read_input(spark, data_dir, "road_disruptions"),
-        read_input(spark, data_dir, "disruption_snapshots"),
-        output_folder(spark, "gold_daily_refresh", out_dir),
-        run_at,
-    )
-
-
 def gold_strict_gate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:
     """Publish the daily summary only if no row would abort it, and return every row that would."""
     silver = read_input(spark, data_dir, "road_disruptions")
     return publish_if_clean(silver, output_folder(spark, "gold_strict_gate", out_dir), run_at or datetime.now(UTC))
-
-
-def gold_prune_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None
-) -> DataFrame:
-    """Bring gold in line with each disruption's newest record, deleting stale groups, and return the changes."""
-    old = read_input(spark, data_dir, "road_disruptions").select(*GOLD_SOURCE)
-    records = read_input(spark, data_dir, "disruption_snapshots").where("id IS NOT NULL")
-    new = upsert_full(old, latest_rows(records.select(*GOLD_SOURCE, *FEED_ORDER), ["id"], FEED_ORDER), ["id"])
-    return prune_gold(old, new, output_folder(spark, "gold_prune_changes", out_dir), run_at or datetime.now(UTC))

@@ -46,7 +46,8 @@ class SnapshotHistory:
         if snapshot_ts is None:
             return self._table.read()
         moment = time_literal(snapshot_ts)
-        return self._table.read().where(F.col("snapshot_name") == snapshot_name(moment)).where(f"snapshot_ts = {moment}")
+        in_folder = self._table.read().where(F.col("snapshot_name") == snapshot_name(moment))
+        return in_folder.where(f"snapshot_ts = {moment}")
 
     def manifest(self) -> DataFrame:
         """One row per stored pull with its records, areas, disruptions, amount of text and last landing."""
@@ -108,7 +109,9 @@ def versions(snapshots: DataFrame) -> DataFrame:
         .where("NOT unchanged")
         .select(
             *DISRUPTION_FIELDS,
-            *named(version_no=f"row_number() {BY_PULL}", valid_from="snapshot_ts", valid_to=f"lead(snapshot_ts) {BY_PULL}"),
+            *named(
+                version_no=f"row_number() {BY_PULL}", valid_from="snapshot_ts", valid_to=f"lead(snapshot_ts) {BY_PULL}"
+            ),
         )
         .withColumn("is_current", F.expr("valid_to IS NULL"))
     )

@@ -3,7 +3,7 @@
 from wayfeed.plans.prepared_sql import FIELDS, LISTINGS, PULLS, VALUES, hours, utc
 
 _BY_PULL = "OVER (PARTITION BY id ORDER BY snapshot_ts)"
-_ENDS = f"(SELECT * FROM (SELECT id, snapshot_ts, {utc('enddatetime')} AS end_at FROM {LISTINGS}) WHERE end_at IS NOT NULL)"
+_ENDS = f"(SELECT id, snapshot_ts, {utc('enddatetime')} AS end_at FROM {LISTINGS} WHERE end_at IS NOT NULL)"
 
 SNAPSHOT_HISTORY_STORE_SQL = """
 SELECT snapshot_ts, strftime(snapshot_ts, '%Y%m%d_%H%M%S') AS snapshot_name, count(*) AS records,
@@ -40,7 +40,8 @@ WITH landed AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC, record_id DESC) = 1
 ), known AS (
     FROM landed UNION ALL
-    SELECT {FIELDS}, extracted_at FROM road_disruptions WHERE extracted_at <= {_MOMENT} AND id NOT IN (SELECT id FROM landed)
+    SELECT {FIELDS}, extracted_at FROM road_disruptions
+    WHERE extracted_at <= {_MOMENT} AND id NOT IN (SELECT id FROM landed)
 )
 SELECT *, EXISTS (FROM disruption_snapshots s WHERE s.id = known.id AND snapshot_ts > observed_at
     AND snapshot_ts <= {_MOMENT} AND landed_at > {_MOMENT}) AS newer_in_transit
@@ -68,7 +69,8 @@ WITH runs AS (
         {hours("snapshot_ts", f"lead(snapshot_ts) {_BY_PULL}")} AS held
     FROM runs
 )
-SELECT from_severity, to_severity, count(*) AS transitions, count(DISTINCT id) AS disruptions, avg(held) AS avg_hours_held
+SELECT from_severity, to_severity, count(*) AS transitions, count(DISTINCT id) AS disruptions,
+    avg(held) AS avg_hours_held
 FROM moves WHERE to_severity IS NOT NULL GROUP BY ALL
 """
 

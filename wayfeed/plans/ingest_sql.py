@@ -9,7 +9,8 @@ _LAST_PULL = "(SELECT max(snapshot_ts) FROM road_responses)"
 
 
 def _both_tables(partial: bool) -> str:
-    current = upserted("(FROM road_disruptions LIMIT 0)", f"(FROM loads WHERE snapshot_ts = {_LAST_PULL})", _ORDER, partial)
+    last_loads = f"(FROM loads WHERE snapshot_ts = {_LAST_PULL})"
+    current = upserted("(FROM road_disruptions LIMIT 0)", last_loads, _ORDER, partial)
     return f"""{_LOADS}
         SELECT 'accumulated' AS table_name, * FROM {upserted("road_disruptions", "loads", _ORDER, partial)}
         UNION ALL SELECT 'current', * FROM {current}"""

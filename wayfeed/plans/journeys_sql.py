@@ -9,7 +9,8 @@ WITH marked AS (
     FROM (SELECT *, snapshot_ts + to_seconds(timetostation) AS due FROM {PREDICTIONS})
     WINDOW approach AS (PARTITION BY lineid, direction, stationname, vehicleid ORDER BY snapshot_ts)
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY lineid, direction, stationname, vehicleid ORDER BY snapshot_ts)
+    SELECT *,
+        count(*) FILTER (is_new) OVER (PARTITION BY lineid, direction, stationname, vehicleid ORDER BY snapshot_ts)
         AS visit_no
     FROM marked
 ), visits AS (

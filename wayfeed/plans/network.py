@@ -21,7 +21,7 @@ from wayfeed.plans.prepared import (
 )
 from wayfeed.plans.stops import AFFECTED_WITHIN_M
 from wayfeed.session import checkpoint, run_independently
-from wayfeed.sources.inputs import read_input
+from wayfeed.sources.inputs import read_inputs
 
 INTERCHANGE_SUFFIX = " Station"
 # A longer route is ridden in stretches of this many hops, which bounds the window over a ride.
@@ -42,10 +42,14 @@ def station_reach(stops: DataFrame, routes: DataFrame, silver: DataFrame) -> Dat
         stops.where(F.col("stationname").endswith(INTERCHANGE_SUFFIX))
         .selectExpr("*", _BOTH_SCENARIOS)
         .where("NOT (with_closures AND is_closed)")
+        .selectExpr("with_closures", "stop_id", "0L AS hops")
     )
-    distances = _fewest_hops(checkpoint(_rides(segments, closed)), targets.selectExpr("with_closures", "stop_id", "0L AS hops"))
+    distances = _fewest_hops(checkpoint(_rides(segments, closed)), targets)
     per_stop = distances.groupBy("stop_id").agg(
-        *named(normal_hops="int(min(IF(with_closures, NULL, hops)))", disrupted_hops="int(min(IF(with_closures, hops, NULL)))")
+        *named(
+            normal_hops="int(min(IF(with_closures, NULL, hops)))",
+            disrupted_hops="int(min(IF(with_closures, hops, NULL)))",
+        )
     )
     return stops.select("stop_id", "is_closed").join(per_stop, "stop_id", "left")
 
@@ -60,7 +64,7 @@ def _closed_stops(stops: DataFrame, silver: DataFrame) -> DataFrame:
 def _rides(segments: DataFrame, closed: Measured) -> DataFrame:
     """The usable hops of both scenarios. Hops that can be taken one after another on one bus share a ``ride``."""
     for end in ("from", "to"):
-        segments = lookup(segments, closed.derived(closed.df.toDF(f"{end}_stop_id", f"{end}_closed")), [f"{end}_stop_id"], "left")
+        segments = lookup(segments, closed.renamed(f"{end}_stop_id", f"{end}_closed"), [f"{end}_stop_id"], "left")
     stretch = ["with_closures", *ROUTE, "stretch"]
     return (
         segments.selectExpr("*", f"stops_to_go DIV {HOPS_PER_STRETCH} AS stretch", _BOTH_SCENARIOS)
@@ -93,7 +97,7 @@ def _fewest_hops(rides: DataFrame, targets: DataFrame) -> DataFrame:
         best = (
             append_batches(known.df.select(*keys, "hops"), offers.where("offer IS NOT NULL"))
             .groupBy(*keys)
-            .agg(*named(hops="least(min(hops), min(offer))", gained="(min(hops) <= min(offer)) IS NOT TRUE AND count(offer) > 0"))
+            .agg(*named(hops="least(min(hops), min(offer))", gained="min(hops) IS NULL OR min(offer) < min(hops)"))
         )
         known = measure(best, gains="count_if(gained)")
     return known.df
@@ -101,4 +105,4 @@ def _fewest_hops(rides: DataFrame, targets: DataFrame) -> DataFrame:
 
 def station_reach_under_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how serious disruptions lengthen or cut each stop's bus connection to a rail interchange."""
-    return station_reach(*(read_input(spark, data_dir, name) for name in ("bus_stops", "route_stops", "road_disruptions")))
+    return station_reach(*read_inputs(spark, data_dir, "bus_stops", "route_stops", "road_disruptions"))

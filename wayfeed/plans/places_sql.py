@@ -10,7 +10,7 @@ def near(a: str, b: str, limit: int) -> str:
 
 
 def smallest_reachable(links: str) -> str:
-    """Common table expressions that end in ``labels``: each ``id`` with the smallest ``label`` that ``(a, b)`` links lead to."""
+    """Table expressions that end in ``labels``: each ``id`` with the smallest ``label`` that the links lead to."""
     return f"""reached AS (
         SELECT a AS id, a AS label FROM {links} GROUP BY a HAVING a <= min(b)
         UNION SELECT b, label FROM reached JOIN {links} ON a = id WHERE label < b

@@ -99,7 +99,8 @@ def text_at(key: str) -> str:
     return f"CASE WHEN json_type(record, '$.{key}') != 'OBJECT' THEN json_extract_string(record, '$.{key}') END"
 
 
-CLOCKED = f"(SELECT *, {clock('startdatetime')} AS start_time, {clock('enddatetime')} AS end_time FROM road_disruptions)"
+CLOCKED = f"""(SELECT *, {clock("startdatetime")} AS start_time, {clock("enddatetime")} AS end_time
+    FROM road_disruptions)"""
 TIMED = f"(SELECT *, {utc('startdatetime')} AS start_at, {utc('enddatetime')} AS end_at FROM road_disruptions)"
 IN_FORCE = f"(SELECT * FROM {TIMED} WHERE end_at > start_at)"
 STOPS = "(SELECT * FROM bus_stops WHERE abs(longitude) <= 180 AND abs(latitude) <= 90)"
@@ -123,6 +124,9 @@ ROAD_RECORDS = f"""(SELECT response_id, snapshot_ts, {_ROAD_VALUES},
     CASE WHEN json_type(record, '$.point') = 'ARRAY' THEN replace({text_at("point")}, ',', ', ')
         ELSE {text_at("point")} END AS point FROM {records("road_responses")})"""
 
-_SECONDS = f"CASE WHEN json_type(record, '$.timeToStation') LIKE '%BIGINT' THEN try_cast({text_at('timeToStation')} AS BIGINT) END"
-_ARRIVAL_VALUES = ", ".join(f"{_SECONDS if key == 'timeToStation' else text_at(key)} AS {key.lower()}" for key in ARRIVAL_KEYS)
+_SECONDS = f"""CASE WHEN json_type(record, '$.timeToStation') LIKE '%BIGINT'
+    THEN try_cast({text_at("timeToStation")} AS BIGINT) END"""
+_ARRIVAL_VALUES = ", ".join(
+    f"{_SECONDS if key == 'timeToStation' else text_at(key)} AS {key.lower()}" for key in ARRIVAL_KEYS
+)
 ARRIVAL_RECORDS = f"(SELECT response_id, snapshot_ts, {_ARRIVAL_VALUES} FROM {records('arrival_responses')})"

@@ -24,12 +24,14 @@ WITH totals AS (
         coalesce(sum({SCORE}), 0)::BIGINT AS total_score
     FROM {TIMED} WHERE start_at IS NOT NULL AND corridor_name IS NOT NULL GROUP BY ALL
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY start_month ORDER BY total_score DESC, disruptions DESC, corridor_name)::INT
+    SELECT *,
+        row_number() OVER (PARTITION BY start_month ORDER BY total_score DESC, disruptions DESC, corridor_name)::INT
         AS place
     FROM totals
 )
 SELECT r.start_month, r.place, r.corridor_name, r.disruptions, r.total_score, p.place AS previous_place
-FROM ranked r LEFT JOIN ranked p ON p.corridor_name = r.corridor_name AND p.start_month + INTERVAL 1 MONTH = r.start_month
+FROM ranked r
+LEFT JOIN ranked p ON p.corridor_name = r.corridor_name AND p.start_month + INTERVAL 1 MONTH = r.start_month
 WHERE r.place <= 10
 """
 

@@ -94,7 +94,8 @@ def filter_start_range(facts: DataFrame, start: datetime, end: datetime) -> Data
 def filter_category(facts: DataFrame, categories: Sequence[str]) -> DataFrame:
     """The facts whose category is exactly one of ``categories``."""
     buckets = [zlib.crc32(category.encode()) % CATEGORY_BUCKETS for category in categories]
-    return BY_CATEGORY.filed(facts).where(F.col(BY_CATEGORY.folder).isin(buckets) & F.col("category").isin([*categories]))
+    in_buckets = BY_CATEGORY.filed(facts).where(F.col(BY_CATEGORY.folder).isin(buckets))
+    return in_buckets.where(F.col("category").isin(list(categories)))
 
 
 def filter_box(facts: DataFrame, box: Box) -> DataFrame:

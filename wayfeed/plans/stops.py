@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.labels import severity_score
-from wayfeed.functions.times import month_of, time_literal
+from wayfeed.functions.times import month_of
 from wayfeed.operators.joins import lookup, measure
 from wayfeed.operators.ordered import over, top_rows
 from wayfeed.operators.shape import append_batches

@@ -13,7 +13,8 @@ FROM nearest UNION ALL SELECT id, 0, NULL, NULL, NULL FROM located WHERE id NOT
 """
 
 AFFECTED_STOPS = f"""affected AS MATERIALIZED (
-    SELECT id, severity, start_at, end_at, stop_id FROM {with_position(TIMED)} d JOIN {STOPS} s ON {near("d", "s", 150)})"""
+    SELECT id, severity, start_at, end_at, stop_id
+    FROM {with_position(TIMED)} d JOIN {STOPS} s ON {near("d", "s", 150)})"""
 
 LINES_AFFECTED_SQL = f"""
 WITH {AFFECTED_STOPS}, hits AS (

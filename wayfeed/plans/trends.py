@@ -90,8 +90,10 @@ def count_spikes(silver: DataFrame) -> DataFrame:
     return (
         daily_counts(silver)
         .select("*", *named(day_no="unix_date(report_date)", exact="CAST(disruptions AS DECIMAL(14, 0))"))
-        .select("*", *named(total=f"coalesce(sum(exact) {before}, 0)", squares=f"coalesce(sum(exact * exact) {before}, 0)"))
-        .select("*", *named(excess=f"{BASELINE_DAYS} * exact - total", spread=f"{BASELINE_DAYS} * squares - total * total"))
+        .withColumn("total", F.expr(f"coalesce(sum(exact) {before}, 0)"))
+        .withColumn("squares", F.expr(f"coalesce(sum(exact * exact) {before}, 0)"))
+        .withColumn("excess", F.expr(f"{BASELINE_DAYS} * exact - total"))
+        .withColumn("spread", F.expr(f"{BASELINE_DAYS} * squares - total * total"))
         .select(
             "category",
             "report_date",

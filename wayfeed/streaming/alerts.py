@@ -21,7 +21,9 @@ ALERT_SCHEMA = (
     "id STRING, snapshot_ts TIMESTAMP_NTZ, previous_ts TIMESTAMP_NTZ, from_severity STRING, to_severity STRING, "
     "location STRING"
 )
-WARNING_SCHEMA = "id STRING, stop_id BIGINT, first_warned TIMESTAMP_NTZ, last_warned TIMESTAMP_NTZ, min_distance_m DOUBLE"
+WARNING_SCHEMA = (
+    "id STRING, stop_id BIGINT, first_warned TIMESTAMP_NTZ, last_warned TIMESTAMP_NTZ, min_distance_m DOUBLE"
+)
 
 
 def severity_rises(listed: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ class StopWarnings:
 
     def __init__(self, stops: DataFrame, out_dir: str, metres: float = 250.0) -> None:
         self._stops, self._metres = measure(located_stops(stops).select("stop_id", *POSITION)), metres
-        self._warnings = MergingTable(stops.sparkSession, f"{out_dir}/warnings", self._combine).start_empty(WARNING_SCHEMA)
+        self._warnings = MergingTable(stops.sparkSession, f"{out_dir}/warnings", self._combine)
+        self._warnings.start_empty(WARNING_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take a batch of landed records. A disruption that stays put is looked up once, however often it is listed."""
@@ -97,7 +100,9 @@ class StopWarnings:
     @staticmethod
     def _combine(warnings: DataFrame) -> DataFrame:
         return warnings.groupBy("id", "stop_id").agg(
-            *named(first_warned="min(first_warned)", last_warned="max(last_warned)", min_distance_m="min(min_distance_m)")
+            *named(
+                first_warned="min(first_warned)", last_warned="max(last_warned)", min_distance_m="min(min_distance_m)"
+            )
         )
 
 

@@ -5,7 +5,8 @@ from wayfeed.plans.prepared_sql import LISTINGS, SCORE, STOPS, metres, with_posi
 
 STREAM_SEVERITY_ALERTS_SQL = f"""
 WITH scored AS (SELECT *, {SCORE} AS score FROM {LISTINGS} WHERE score IS NOT NULL)
-SELECT n.id, n.snapshot_ts, o.snapshot_ts AS previous_ts, o.severity AS from_severity, n.severity AS to_severity, n.location
+SELECT n.id, n.snapshot_ts, o.snapshot_ts AS previous_ts, o.severity AS from_severity, n.severity AS to_severity,
+    n.location
 FROM scored n ASOF JOIN scored o ON n.id = o.id AND n.snapshot_ts > o.snapshot_ts
 WHERE n.score > o.score
 """

@@ -47,7 +47,8 @@ class ArrivalLanding:
             usable_records(parsed)
             .toDF("response_id", "snapshot_ts", *ARRIVAL_FIELDS)
             .distinct()
-            .select("*", *named(expected_at=f"IF({PLAUSIBLE_SECONDS}, {DUE_AT}, NULL)", snapshot_date="date(snapshot_ts)"))
+            .withColumn("expected_at", F.expr(f"IF({PLAUSIBLE_SECONDS}, {DUE_AT}, NULL)"))
+            .withColumn("snapshot_date", F.expr("date(snapshot_ts)"))
         )
         run_independently(
             self._predictions.spark,
@@ -108,7 +109,8 @@ class ArrivalWindows:
             return rows.distinct()
         poll = ["snapshot_date", "snapshot_ts", "lineid"]
         polls = measure(rows.select(*poll).distinct(), first="min(snapshot_date)", last="max(snapshot_date)")
-        same_days = self._counted.read().where(F.col("snapshot_date").between(polls.metrics["first"], polls.metrics["last"]))
+        first_day, last_day = polls.metrics["first"], polls.metrics["last"]
+        same_days = self._counted.read().where(F.col("snapshot_date").between(first_day, last_day))
         counted = lookup(same_days, polls, poll, "left_semi").withColumn("is_counted", F.lit(True))
         return (
             append_batches(rows, counted)

@@ -33,7 +33,7 @@ class StreamingJob(Protocol):
 def follow_input(
     spark: SparkSession, data_dir: str, name: str, start: Callable[[], StreamingJob], out_dir: str, every: str | None
 ) -> DataFrame:
-    """Feed an input table to the job that ``start`` sets up, and return its result. Each job needs its own ``out_dir``."""
+    """Feed an input table to the job that ``start`` sets up, and return its result. ``out_dir`` is that job's alone."""
     stream, job = run_independently(spark, lambda: stream_input(spark, data_dir, name, out_dir), start)
     run_stream(stream, job, out_dir, every)
     return job.read()
@@ -50,7 +50,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
         inbox = Table(spark, f"{out_dir}/inbox")
         if not inbox.exists():
             inbox.replace(rows, rows_per_file=math.ceil(rows.count() / (BACKLOG_BATCHES * _FILES_PER_SPLIT_BATCH)))
-        rows, folder = inbox.read(), "/".join([inbox.path, *inbox.version().folders])
+        (pieces,) = inbox.version().folders or ["write=*"]
+        rows, folder = inbox.read(), f"{inbox.path}/{pieces}"
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH).parquet(folder)

@@ -96,8 +96,8 @@ def _gold_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .join(stored.selectExpr("id", f"{row} AS old", "newest AS old_place"), "id", "left")
         .where("old_place IS NULL OR old_place < new_place")
     )
-    moves = replacements.selectExpr("stack(2, new, 1, old, -1) AS (moved, weight)").select("moved.*", "weight")
-    return gold_totals(moves, "weight")
+    moves = "inline(array(struct(new AS moved, 1 AS weight), struct(old AS moved, -1 AS weight)))"
+    return gold_totals(replacements.selectExpr(moves).select("moved.*", "weight"), "weight")
 
 
 def stream_upsert_full(
