@@ -10,16 +10,17 @@ def snapshots(spark, *rows):
 
 def test_late_rows_join_their_pull_and_a_rewrite_touches_only_its_own(spark, out_dir):
     history = SnapshotHistory(spark, out_dir)
-    first, second = landed(1, "A", "2026-03-01"), landed(2, "A", "2026-03-02")
+    first, second = landed(1, "A", "2026-03-01"), landed(2, "A", "2026-03-01T00:00:00.5")
     late = landed(3, "B", "2026-03-01", landed_at=at("2026-03-04"))
     assert history.store(snapshots(spark, first, first, second)) == 2
     assert history.store(snapshots(spark, first, late)) == 1
     assert rows_of(history.read(at("2026-03-01")), "id") == [("A",), ("B",)]
     assert "= 20260301_000000" in plan_of(history.read(at("2026-03-01")))
 
-    second_pull = {file for file in history.read().inputFiles() if "20260302" in file}
+    second_pull = {file for file in history.read().inputFiles() if "20260301_000000_5" in file}
     history.rewrite(snapshots(spark, late))
     assert rows_of(history.read(), "record_id") == [(2,), (3,)]
+    assert second_pull
     assert second_pull < set(history.read().inputFiles())
 
 

@@ -28,9 +28,9 @@ def data_dir(tmp_path):
 
 
 def test_values_keep_their_json_text(spark, tmp_path):
-    body = '[{"id":7,"severity":true,"location":{"a":1},"comments":"\\"point\\":[1.0]","point":[0.000510,51.0,1e2]}]'
+    body = '[{"id":7.0,"severity":true,"location":{"a":1},"comments":"\\"point\\":[1.0]","point":[0.000510,51.0,1e2]}]'
     records = bronze.road_feed_extract(spark, write_tables(tmp_path, road_responses=[response(1, "2026-04-02", body)]))
-    expected = ("7", "true", None, '"point":[1.0]', "[0.000510, 51.0, 1e2]")
+    expected = ("7.0", "true", None, '"point":[1.0]', "[0.000510, 51.0, 1e2]")
     assert rows_of(records, "id", "severity", "location", "comments", "point") == [expected]
 
 

@@ -24,6 +24,8 @@ from wayfeed.sources.table import Table
 
 BY_PULL = over(["id"], "snapshot_ts")
 _VALUES = struct_sql(VALUE_FIELDS)
+# A pull's name, with the fraction of its second if it has one, so that no two pulls share a folder.
+_PULL_FOLDER = "translate(CAST({} AS STRING), ' .-:', '__')"
 _MIN_FILES_PER_PULL = 4
 
 
@@ -31,7 +33,7 @@ class SnapshotHistory:
     """Every landed record, once and unchanged, in a table with a folder per pull."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._table = Table(spark, f"{out_dir}/history", partition_by="snapshot_name")
+        self._table = Table(spark, f"{out_dir}/history", partition_by="pull")
 
     def store(self, snapshots: DataFrame) -> int:
         """Add the records that are not there yet and count them. Late ones join their pull without a rewrite."""
@@ -45,17 +47,16 @@ class SnapshotHistory:
         """The whole history, or one pull from its own folder."""
         if snapshot_ts is None:
             return self._table.read()
-        moment = time_literal(snapshot_ts)
-        in_folder = self._table.read().where(F.col("snapshot_name") == snapshot_name(moment))
-        return in_folder.where(f"snapshot_ts = {moment}")
+        return self._table.read().where(f"pull = {_PULL_FOLDER.format(time_literal(snapshot_ts))}")
 
     def manifest(self) -> DataFrame:
         """One row per stored pull with its records, areas, disruptions, amount of text and last landing."""
         return (
             self.read()
-            .groupBy("snapshot_ts", "snapshot_name")
+            .groupBy("snapshot_ts")
             .agg(
                 *named(
+                    snapshot_name=snapshot_name("snapshot_ts"),
                     records="count(*)",
                     areas="count(DISTINCT area_id)",
                     disruptions="count(DISTINCT id)",
@@ -68,9 +69,9 @@ class SnapshotHistory:
     @staticmethod
     def _filed(snapshots: DataFrame) -> DataFrame:
         # Rebalancing gathers a pull's rows into a few files, but splits a large pull over many tasks.
-        filed = drop_copies(snapshots, "record_id").withColumn("snapshot_name", snapshot_name("snapshot_ts"))
+        filed = drop_copies(snapshots, "record_id").withColumn("pull", F.expr(_PULL_FOLDER.format("snapshot_ts")))
         dealt = filed.withColumn("hand", F.expr(f"pmod(xxhash64(area_id), {_MIN_FILES_PER_PULL})"))
-        return dealt.hint("rebalance", "snapshot_name", "hand").drop("hand")
+        return dealt.hint("rebalance", "pull", "hand").drop("hand")
 
 
 def _with_next_pull(rows: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 def response_health(responses: DataFrame) -> DataFrame:
     """Per day, how the calls to the service ended, how many were retries, and how many records they brought."""
     # Reading no key at all still checks the whole body and counts its records.
-    parsed = payload_scan(responses, record_type([]), keep=["attempt"])
+    parsed = payload_scan(responses, record_type([]))
     return parsed.groupBy(*named(service_date="date(snapshot_ts)")).agg(
         *named(
             calls="count(*)",

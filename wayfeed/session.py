@@ -13,7 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-STARTUP_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -23,7 +23,7 @@ STARTUP_DEFAULTS = {
 }
 
 # On one machine, most of a job's time is the fixed cost of its many small stages.
-LOCAL_DEFAULTS = {
+LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
     "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -45,7 +45,7 @@ def build_session(
     app_name: str = "wayfeed", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    defaults = STARTUP_DEFAULTS | (LOCAL_DEFAULTS if master and master.startswith("local") else {})
+    defaults = STARTUP_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local") else {})
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)

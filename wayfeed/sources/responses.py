@@ -1,7 +1,7 @@
 """Raw answers of the web service, unpacked into one row per record.
 
 A response is usable if its status is 200 and its whole body is a JSON array of objects, or one object.
-Values are declared as variants, so that one of an unexpected type spoils nothing around it.
+Values are declared as text or as variants, so that one of an unexpected type spoils nothing around it.
 """
 
 from __future__ import annotations
@@ -16,58 +16,45 @@ from wayfeed.functions.json_values import opening_sql, spaced_commas_sql, text_s
 from wayfeed.operators.shape import derive
 from wayfeed.schemas import ARRIVAL_KEYS, DISRUPTION_KEYS
 
-# Parsing normalises numbers (51.50 becomes 51.5), so a point that is an array of numbers, on one line
-# or with a line per axis, is first copied digit for digit into a string beside it.
+# Parsing normalises numbers (0.00051 becomes 5.1E-4), so a point that is an array of numbers, on one
+# line or with a line per axis, is first copied digit for digit into a string beside it.
 _LINE_OF_NUMBERS = r"([-+.eE\d, ]*+)\s*+"
 _NUMERIC_POINT = rf'"point"(?<!\\"point")\s*+:\s*+\[\s*+{_LINE_OF_NUMBERS * 3}\]'
 _BODY_WITH_POINT_TEXT = f"""regexp_replace(body, r'{_NUMERIC_POINT}', '"_point_text":"[$1$2$3]",$0')"""
 
 
-def record_type(keys: Iterable[str]) -> str:
-    """The declared type of a record of which only ``keys`` are read. Keys match exactly, case included."""
-    return f"STRUCT<{', '.join(f'`{key}`: VARIANT' for key in keys)}>"
+def record_type(variants: Iterable[str], texts: Iterable[str] = ()) -> str:
+    """The declared type of a record of which only the given keys are read. Keys match exactly, case included."""
+    fields = [*(f"`{key}`: VARIANT" for key in variants), *(f"`{key}`: STRING" for key in texts)]
+    return f"STRUCT<{', '.join(fields)}>"
 
 
-def payload_scan(
-    responses: DataFrame,
-    record: str,
-    fields: Mapping[str, str] | None = None,
-    body: str = "body",
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One row per response, with either its ``records`` as an array or the ``problem`` that makes it unusable.
-
-    ``record`` is a record's declared type. ``fields`` reshapes it, by SQL expressions on ``record``.
-    """
-    is_object = f"{opening_sql('body')} = '{{'"
-    parsed = f"IF({is_object}, array({whole_json_sql(body, record)}), {whole_json_sql(body, f'ARRAY<{record}>')})"
+def payload_scan(responses: DataFrame, record: str, body: str = "body") -> DataFrame:
+    """Add either a response's ``records``, an array of the type ``record``, or the ``problem`` that rules it out."""
     complete = "forall(parsed, record -> record IS NOT NULL)"
-    records = "parsed"
-    if fields:
-        records = f"transform(parsed, record -> {struct_sql(f'{sql} AS {name}' for name, sql in fields.items())})"
     problem = (
         "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'error_status' "
         f"WHEN body IS NULL THEN 'no_body' WHEN {complete} IS NOT TRUE THEN 'malformed_body' END"
     )
-    outcome = named(records=f"IF({complete}, {records}, NULL)", problem=problem)
-    return derive(responses, parsed=f"IF(http_status = 200, {parsed}, NULL)").select(
-        "response_id", "snapshot_ts", "http_status", *keep, *outcome
+    return derive(responses, parsed=f"IF(http_status = 200, {_records_sql(record, body)}, NULL)").select(
+        *responses.columns, *named(records=f"IF({complete}, parsed, NULL)", problem=problem)
     )
 
 
 def parse_road_responses(responses: DataFrame) -> DataFrame:
-    """``payload_scan`` with the nine fields of a disruption as text. A point sent as an array becomes ``[a, b]``."""
-    fields = {key: text_sql(f"record.{key}") for key in DISRUPTION_KEYS}
-    array_text = spaced_commas_sql("coalesce(replace(string(record._point_text), ' '), to_json(record.point))")
-    fields["point"] = f"IF(schema_of_variant(record.point) LIKE 'ARRAY%', {array_text}, {fields['point']})"
-    return payload_scan(responses, record_type([*DISRUPTION_KEYS, "_point_text"]), fields, _BODY_WITH_POINT_TEXT)
+    """Each response's ``records`` with the nine fields of a disruption. A point sent as an array becomes ``[a, b]``."""
+    texts = [key for key in DISRUPTION_KEYS if key != "point"]
+    scanned = payload_scan(responses, record_type(["point"], [*texts, "_point_text"]), _BODY_WITH_POINT_TEXT)
+    array_text = spaced_commas_sql("coalesce(replace(record._point_text, ' '), to_json(record.point))")
+    point = f"IF(schema_of_variant(record.point) LIKE 'ARRAY%', {array_text}, {text_sql('record.point')})"
+    return _with_fields(scanned, DISRUPTION_KEYS, {"point": point})
 
 
 def parse_arrival_responses(responses: DataFrame) -> DataFrame:
-    """``payload_scan`` with the seven fields of a prediction. The seconds are null unless they are an integer."""
-    fields = {key: text_sql(f"record.{key}") for key in ARRIVAL_KEYS}
-    fields["timeToStation"] = typed_sql("record.timeToStation", LongType())
-    return payload_scan(responses, record_type(ARRIVAL_KEYS), fields)
+    """Each response's ``records`` with the seven fields of a prediction. Seconds that are no integer are null."""
+    texts = [key for key in ARRIVAL_KEYS if key != "timeToStation"]
+    scanned = payload_scan(responses, record_type(["timeToStation"], texts))
+    return _with_fields(scanned, ARRIVAL_KEYS, {"timeToStation": typed_sql("record.timeToStation", LongType())})
 
 
 def object_records(responses: DataFrame) -> DataFrame:
@@ -85,4 +72,29 @@ def usable_records(parsed: DataFrame) -> DataFrame:
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that have a ``problem``, with their status."""
-    return parsed.where("problem IS NOT NULL").drop("records")
+    return parsed.where("problem IS NOT NULL").select("response_id", "snapshot_ts", "http_status", "problem")
+
+
+def _records_sql(record: str, body: str = "body") -> str:
+    alone, listed = whole_json_sql(body, record), whole_json_sql(body, f"ARRAY<{record}>")
+    return f"IF({opening_sql('body')} = '{{', array({alone}), {listed})"
+
+
+def _with_fields(scanned: DataFrame, keys: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
+    """Reduce the records to ``keys``. Those that are not ``computed`` are text, in which an object is null.
+
+    Read as text, an object looks like a string that starts with a brace. Only the rare responses that
+    have either are parsed again, as variants, to tell which it is.
+    """
+    texts = [key for key in keys if key not in computed]
+    has_brace = " OR ".join(f"startswith(record.{key}, '{{')" for key in texts)
+    variants = f"IF(exists(records, record -> {has_brace}), {_records_sql(record_type(texts))}, NULL)"
+    text = "IF(schema_of_variant(variants[place].{0}) LIKE 'OBJECT%', NULL, record.{0})"
+    fields = struct_sql(f"{computed.get(key, text.format(key))} AS {key}" for key in keys)
+    return derive(scanned, variants=variants).select(
+        "response_id",
+        "snapshot_ts",
+        "http_status",
+        "problem",
+        *named(records=f"transform(records, (record, place) -> {fields})"),
+    )
