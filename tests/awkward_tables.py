@@ -70,7 +70,7 @@ ODD_TIMES = [
 ODD_POINTS = [
     None,
     "",
-    "not surveyed",
+    "somewhere",
     "[1]",
     "[1],[2]",
     "[[0.01,51.5]]",

@@ -40,7 +40,8 @@ def test_merged_keys_are_unique_and_stable_and_a_repeat_assigns_none(spark, awkw
     last_old = max(previous or 0 for _, previous in keys)
     assert len({key for key, _ in keys}) == len(keys)
     assert all(key == previous > 0 if previous else key > last_old for key, previous in keys)
-    assert rows_of(fact.fact_incremental_merge(spark, awkward_data, out_dir), "surrogate_key", "previous_key") == keys
+    repeated = rows_of(fact.fact_incremental_merge(spark, awkward_data, out_dir), "surrogate_key", "previous_key")
+    assert repeated == [(key, key) for key, _ in keys]
     assert len(Table(spark, f"{out_dir}/fact").read().columns) == 16
 
 

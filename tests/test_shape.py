@@ -20,6 +20,11 @@ def test_flattening_names_leaves_by_path_and_keeps_arrays_whole(spark):
     assert rows_of(flat) == [("a", "WGS", [1, 2]), ("b", None, None)]
 
 
+def test_flattening_keeps_names_apart_that_differ_only_in_case(spark):
+    flat = flatten_records(spark.sql("SELECT named_struct('id', 1, 'ID', 2) AS a, 3 AS a_id"), sep="_")
+    assert flat.first().asDict() == {"a_id": 1, "a_ID_": 2, "a_id__": 3}
+
+
 def test_conforming_adds_drops_orders_and_serialises(spark):
     records = spark.createDataFrame([([0.5, 51.5], "extra", "a")], "point ARRAY<DOUBLE>, other STRING, id STRING")
     assert rows_of(conform_columns(records, "id STRING, severity STRING, point STRING")) == [("a", None, "[0.5,51.5]")]

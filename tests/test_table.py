@@ -1,10 +1,9 @@
 """Published tables and the file formats beneath them."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, example, given, settings
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
@@ -59,22 +58,18 @@ def test_repeated_batches_and_known_keys_add_nothing(spark, out_dir):
     assert rows_of(table.read_last_write(), "id") == [(3,), (4,), (5,)]
 
 
-# Made-up text, rich in the characters that CSV and JSON treat specially.
-TEXTS = st.none() | st.text(st.sampled_from(',"\\\r\n\t #\'\x00\ufeff\u2028é😀') | st.characters(codec="utf-8"), max_size=12)
-
-
-@settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(TEXTS, TEXTS), min_size=60, max_size=60))
-@example([("007", "null"), (" padded ", ""), ("a\r\nb", "c\r"), ('\\"', '""'), (None, None), ("\\N", "\\")])
-def test_text_survives_json_lines_and_csv(spark, tmp_path_factory, pairs):
-    folder, moment = tmp_path_factory.mktemp("formats"), at("2026-03-29T01:30:00.000001")
+def test_text_survives_json_lines_and_csv(spark, tmp_path):
+    # Made-up text: all short strings of the characters that CSV or JSON treat specially.
+    special = ",\"\\\r\n\t #'\x00\ufeff\u2028é😀"
+    texts = [None, "007", "null", "\\N", "long " * 20_000]
+    texts += ["".join(characters) for length in range(4) for characters in product(special, repeat=length)]
     schema = "n INT, time TIMESTAMP_NTZ, a STRING, b STRING"
-    rows = [(number, moment, *pair) for number, pair in enumerate(pairs)]
-    jsonl_sink(spark.createDataFrame(rows, schema), f"{folder}/json")
-    jsonl_to_csv(spark, f"{folder}/json", f"{folder}/csv", schema)
-    assert rows_of(jsonl_scan(spark, f"{folder}/json", schema)) == rows
+    rows = [(number, at("2026-03-29T01:30:00.000001"), text, text) for number, text in enumerate(texts)]
+    jsonl_sink(spark.createDataFrame(rows, schema), f"{tmp_path}/json")
+    jsonl_to_csv(spark, f"{tmp_path}/json", f"{tmp_path}/csv", schema)
+    assert rows_of(jsonl_scan(spark, f"{tmp_path}/json", schema)) == rows
     without_empty_text = [(number, time, a or None, b or None) for number, time, a, b in rows]
-    assert rows_of(csv_scan(spark, f"{folder}/csv", schema)) == without_empty_text
+    assert rows_of(csv_scan(spark, f"{tmp_path}/csv", schema)) == without_empty_text
 
 
 def test_a_malformed_record_fails_the_scan(spark, tmp_path):

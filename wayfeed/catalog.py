@@ -66,6 +66,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Gold": (
         gold.daily_road_stats,
         gold.monthly_stats_rollup,
+        gold.gold_single_run,
         gold_upkeep.gold_daily_refresh,
         gold.gold_strict_gate,
         gold_upkeep.gold_prune_changes,

@@ -43,7 +43,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         hint = get_args(hints[name])[0] if get_origin(hints[name]) in (Union, UnionType) else hints[name]
-        if get_origin(hint) is Literal:
+        if hint is bool:
+            accepts = {"action": argparse.BooleanOptionalAction}
+        elif get_origin(hint) is Literal:
             accepts = {"choices": get_args(hint)}
         elif get_origin(hint) is Sequence:
             accepts = {"type": get_args(hint)[0], "nargs": "+"}

@@ -19,7 +19,7 @@ _NUMBER = r"^ *([-+]?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?) *\z"
 def position(point: str = "point", data_type: str = "DOUBLE") -> dict[str, Column]:
     """``longitude`` and ``latitude`` of a ``[longitude,latitude]`` text; both are null unless both are on the globe.
 
-    A decimal ``data_type`` rounds the written digits half away from zero.
+    With a decimal ``data_type``, the written digits are rounded half away from zero.
     """
     return {
         axis: F.expr(f"try_cast(regexp_extract({point}, r'{_POSITION}', {group}) AS {data_type})")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +21,24 @@ def derive(df: DataFrame, **columns: str | Column) -> DataFrame:
 
 
 def flatten_records(df: DataFrame, sep: str = ".") -> DataFrame:
-    """Turn nested structs into one column per leaf, named by its path. Arrays stay whole."""
+    """Turn nested structs into one column per leaf, named by its path. Arrays stay whole.
 
-    def leaves(struct: StructType, prefix: tuple[str, ...]) -> Iterator[tuple[str, ...]]:
-        for field in struct:
-            if isinstance(field.dataType, StructType):
-                yield from leaves(field.dataType, (*prefix, field.name))
-            else:
-                yield (*prefix, field.name)
-
-    return df.selectExpr(
-        *(f"{'.'.join(map(quoted, path))} AS {quoted(sep.join(path))}" for path in leaves(df.schema, ()))
-    )
+    JSON tells ``id`` from ``ID`` but Spark does not, so a name that is taken gets underscores appended.
+    """
+    while any(isinstance(field.dataType, StructType) for field in df.schema):
+        picks, names = [], []
+        for place, field in enumerate(df.schema):
+            is_struct = isinstance(field.dataType, StructType)
+            picks.append(f"_{place}.*" if is_struct else f"_{place}")
+            names += [field.name + sep + inner for inner in field.dataType.names] if is_struct else [field.name]
+        df = df.toDF(*(f"_{place}" for place in range(len(picks)))).select(*picks).toDF(*names)
+
+    taken: dict[str, str] = {}
+    for name in df.columns:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return df.toDF(*taken.values())
 
 
 def conform_columns(df: DataFrame, schema: StructType | str) -> DataFrame:

@@ -41,17 +41,12 @@ def convert_missing_twins(files: DataFrame, out_dir: str) -> DataFrame:
     twin = F.expr(r"regexp_replace(regexp_replace(file_path, '^json/', 'csv/'), r'\.jsonl\z', '.csv')")
     existing = measure(files.where("endswith(file_path, '.csv')").selectExpr("file_path AS csv_path"))
     mirror = f"{out_dir}/mirrors/{unique_name()}"
+    single = files.withColumn("csv_path", twin).join(existing.broadcast_if_small(), "csv_path", "left_anti")
     twins = (
-        accepted_files(parse_jsonl_files(files), out_dir)
+        accepted_files(parse_jsonl_files(single), out_dir)
         .where("size(records) > 0")
-        .withColumn("csv_path", twin)
-        .join(existing.broadcast_if_small(), "csv_path", "left_anti")
-        .select(
-            "file_path",
-            "csv_path",
-            *named(records="bigint(size(records))", csv_text=csv_text("records"), mirror=F.lit(mirror)),
-            *named(path_in_mirror=F.when(is_contained("csv_path"), F.col("csv_path"))),
-        )
+        .select("file_path", *named(csv_path=twin, records="bigint(size(records))", csv_text=csv_text("records")))
+        .withColumns({"mirror": F.lit(mirror), "path_in_mirror": F.when(is_contained("csv_path"), F.col("csv_path"))})
     )
     converted = Table(spark, f"{out_dir}/converted")
     converted.replace(with_files_written(twins, mirror, "path_in_mirror", "csv_text"))
@@ -126,33 +121,43 @@ def backfill(files: DataFrame, initial: DataFrame, out_dir: str) -> DataFrame:
     return repairs.df
 
 
-def jsonl_archive_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, archive_dir: str | None) -> DataFrame:
+    """The files below ``archive_dir`` if that is given, otherwise those in the input table."""
+    return read_archive(spark, archive_dir) if archive_dir else read_input(spark, data_dir, "archive_files")
+
+
+def jsonl_archive_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Read the archived JSON Lines files with a fixed schema, taking each pull's time from its file name."""
-    parsed = parse_jsonl_files(read_input(spark, data_dir, "archive_files"))
+    parsed = parse_jsonl_files(_files(spark, data_dir, archive_dir))
     return archive_records(parsed, output_folder(spark, "jsonl_archive_scan", out_dir))
 
 
-def csv_archive_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_archive_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Read the archived CSV files by a bulk loader's strict rules, rejecting broken files whole."""
-    parsed = parse_csv_files(read_input(spark, data_dir, "archive_files"))
+    parsed = parse_csv_files(_files(spark, data_dir, archive_dir))
     return archive_records(parsed, output_folder(spark, "csv_archive_scan", out_dir))
 
 
-def jsonl_to_csv_convert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def jsonl_to_csv_convert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Convert the archived JSON Lines files that have no CSV twin yet."""
-    files = read_input(spark, data_dir, "archive_files")
+    files = _files(spark, data_dir, archive_dir)
     return convert_missing_twins(files, output_folder(spark, "jsonl_to_csv_convert", out_dir))
 
 
-def archive_twin_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_twin_check(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Reconcile the mirrored JSON Lines and CSV folders: find missing, broken and differing twins."""
-    return compare_twins(read_input(spark, data_dir, "archive_files"))
+    return compare_twins(_files(spark, data_dir, archive_dir))
 
 
-def archive_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive_dir: str | None = None
+) -> DataFrame:
     """Add missed disruptions and refresh outdated rows from the archive, without overwriting newer ones."""
-    return backfill(
-        read_input(spark, data_dir, "archive_files"),
-        read_input(spark, data_dir, "road_disruptions"),
-        output_folder(spark, "archive_backfill", out_dir),
-    )
+    files, initial = _files(spark, data_dir, archive_dir), read_input(spark, data_dir, "road_disruptions")
+    return backfill(files, initial, output_folder(spark, "archive_backfill", out_dir))

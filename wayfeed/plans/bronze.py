@@ -121,7 +121,7 @@ def inferred_records(responses: DataFrame, wanted: Collection[str] | None = None
         return records.drop("record")
     # Quoted names are matched too, so that nothing inside them is taken for a type.
     declared = re.sub(r"`[^`]*`|\b(?:OBJECT|VARIANT|VOID|DECIMAL\(.*?\))(?![\w:])", _declared_type, inferred)
-    typed = records.select("response_id", "snapshot_ts", F.col("record").cast(declared))
+    typed = records.withColumn("record", F.col("record").cast(declared))
     flat = flatten_records(typed.select("response_id", "snapshot_ts", "record.*"), sep="_")
     return flat if wanted is None else select_existing(flat, {"response_id", "snapshot_ts", *wanted})
 

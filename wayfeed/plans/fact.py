@@ -98,25 +98,25 @@ def load_facts(
 def merge_snapshots(
     initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at: datetime | None = None
 ) -> DataFrame:
-    """Merge each disruption's newest record into the fact table, and tell each row's ``action`` since the first load.
+    """Merge each disruption's newest record into the fact table, and tell each row's ``action``.
 
     A missing table is first loaded from ``initial``. A disruption is active if the last pull lists it.
     """
     table = Table(initial.sparkSession, f"{out_dir}/fact")
     records = cut_padding(snapshots.where("id IS NOT NULL"), FACT_LIMITS).select(*DISRUPTION_FIELDS, *FEED_ORDER)
-    newest, _ = run_independently(
+    newest, before = run_independently(
         initial.sparkSession,
         lambda: checkpoint(latest_rows(records, ["id"], FEED_ORDER)),
-        lambda: table.exists() or load_facts(initial, out_dir, run_at, FACT_LIMITS),
+        lambda: table.read() if table.exists() else load_facts(initial, out_dir, run_at, FACT_LIMITS),
     )
-    in_feed = records.where(F.col("snapshot_ts") == greatest(snapshots, "snapshot_ts"))
+    in_feed = newest.where(F.col("snapshot_ts") == greatest(snapshots, "snapshot_ts"))
     facts = load_facts(newest, out_dir, run_at, FACT_LIMITS, in_feed)
 
-    first_keys = table.read(1).selectExpr("disruption_id", "surrogate_key AS previous_key")
+    previous_keys = before.selectExpr("disruption_id", "surrogate_key AS previous_key")
     merged_ids = split_rows(newest, length_rules(FACT_LIMITS))[0].selectExpr("id AS disruption_id", "true AS merged")
     action = "CASE WHEN previous_key IS NULL THEN 'inserted' WHEN merged THEN 'updated' ELSE 'kept' END"
     return (
-        facts.join(first_keys, "disruption_id", "left")
+        facts.join(previous_keys, "disruption_id", "left")
         .join(merged_ids, "disruption_id", "left")
         .select(
             "disruption_id",

@@ -34,7 +34,11 @@ UNFIT = {
     "null_severity": "severity IS NULL",
 }
 _BOTH_TIMES_GIVEN = "startdatetime IS NOT NULL AND enddatetime IS NOT NULL"
-MEAN_HOURS = "double({0}seconds) / {0}disruptions / 3600"
+
+
+def mean_hours_sql(seconds: str, disruptions: str) -> str:
+    """SQL for a group's mean duration, from its totals."""
+    return f"double({seconds}) / {disruptions} / 3600"
 
 
 def group_shares(timed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,9 +59,9 @@ def sum_totals(totals: DataFrame, keys: Sequence[str] = GOLD_KEY) -> DataFrame:
     )
 
 
-def gold_totals(silver: DataFrame, weight: str = "1") -> DataFrame:
-    """The ``disruptions`` and ``seconds`` of each gold group. A ``weight`` of -1 takes a row away."""
-    fit, _ = split_rows(with_clock_times(silver.selectExpr(*GOLD_SOURCE, f"{weight} AS sign")), UNFIT)
+def gold_totals(silver: DataFrame, sign: str = "1") -> DataFrame:
+    """The ``disruptions`` and ``seconds`` of each gold group. A row whose ``sign`` is negative is taken away."""
+    fit, _ = split_rows(with_clock_times(silver.selectExpr(*GOLD_SOURCE, f"{sign} AS sign")), UNFIT)
     return sum_totals(signed(group_shares(fit, ["sign"])))
 
 
@@ -68,7 +72,7 @@ def signed(shares: DataFrame) -> DataFrame:
 
 def gold_measures(totals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Totals as gold shows them: a count and a mean in hours."""
-    measures = named(total_disruptions="int(disruptions)", avg_duration_hours=MEAN_HOURS.format(""))
+    measures = named(total_disruptions="int(disruptions)", avg_duration_hours=mean_hours_sql("seconds", "disruptions"))
     return totals.select(*GOLD_KEY, *measures, *keep)
 
 
@@ -95,16 +99,14 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
     """The gold measures by month, category and severity (``detail_level`` 3), with subtotals down to level 0."""
     keys = ("start_month", "category", "severity")
     detail = sum_totals(_readable_shares(silver).withColumn("start_month", month_of("report_date")), keys)
-    return (
-        detail.rollup(*keys)
-        .agg(*named(rolled_up="grouping_id()", all_disruptions="sum(disruptions)", all_seconds="sum(seconds)"))
-        .selectExpr(
-            f"{len(keys)} - bit_count(rolled_up) AS detail_level",
-            *keys,
-            "all_disruptions AS total_disruptions",
-            f"{MEAN_HOURS.format('all_')} AS avg_duration_hours",
+    levels = detail.rollup(*keys).agg(
+        *named(
+            detail_level=f"{len(keys)} - bit_count(grouping_id())",
+            total_disruptions="sum(disruptions)",
+            avg_duration_hours=mean_hours_sql("sum(seconds)", "sum(disruptions)"),
         )
     )
+    return levels.select("detail_level", *keys, "total_disruptions", "avg_duration_hours")
 
 
 def upsert_daily_stats(stats: DataFrame, out_dir: str, prune: bool = False) -> int:
@@ -145,9 +147,9 @@ def publish_if_clean(silver: DataFrame, out_dir: str, run_at: datetime) -> DataF
     return report.read()
 
 
-def daily_road_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_road_stats(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count the disruptions that started each day, by category and severity, with their mean duration."""
-    return daily_stats(read_input(spark, data_dir, "road_disruptions"))
+    return daily_stats(read_input(spark, data_dir, "road_disruptions"), strict)
 
 
 def monthly_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +157,16 @@ def monthly_stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_rollup(read_input(spark, data_dir, "road_disruptions"))
 
 
+def gold_single_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None, prune: bool = False
+) -> DataFrame:
+    """Summarise the accumulated table as it stands into gold, stamped by default with the time of its last load."""
+    silver, out_dir = read_input(spark, data_dir, "road_disruptions"), output_folder(spark, "gold_single_run", out_dir)
+    run_at = run_at or silver.agg(F.max("extracted_at")).first()[0]
+    RunLog(spark, out_dir).run_once("gold", lambda: refresh_gold(silver, out_dir, run_at, prune))
+    return Table(spark, f"{out_dir}/gold").read()
+
+
 def gold_strict_gate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: datetime | None = None
 ) -> DataFrame:

@@ -35,3 +35,8 @@ UNION ALL SELECT id, 'bad_end', enddatetime FROM given WHERE end_time IS NULL
 UNION ALL SELECT id, 'null_category', NULL FROM given WHERE category IS NULL
 UNION ALL SELECT id, 'null_severity', NULL FROM given WHERE severity IS NULL
 """
+
+GOLD_SINGLE_RUN_SQL = f"""
+SELECT * EXCLUDE (microseconds), (SELECT max(extracted_at) FROM road_disruptions) AS last_updated
+FROM {summary("road_disruptions")}
+"""

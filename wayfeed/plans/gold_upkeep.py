@@ -16,11 +16,11 @@ from wayfeed.operators.ordered import Total, over, running
 from wayfeed.operators.shape import append_batches
 from wayfeed.plans.gold import (
     GOLD_SOURCE,
-    MEAN_HOURS,
     UNFIT,
     gold_measures,
     gold_totals,
     group_shares,
+    mean_hours_sql,
     signed,
     sum_totals,
     upsert_daily_stats,
@@ -36,11 +36,11 @@ _NIGHT_AFTER_LANDING = "CAST(date(landed_at) + 1 AS TIMESTAMP_NTZ)"
 
 
 def catch_up_gold(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at: datetime | None = None) -> DataFrame:
-    """Leave gold as a ``refresh_gold`` at every midnight up to ``run_at`` that ends a day with landings would.
+    """Make all nightly runs up to ``run_at`` at once. There is one at the end of each day on which files landed.
 
-    Silver starts as ``initial`` and takes each accepted load as it lands. Instead of summarising it once
-    per night, every version of a row is added to its group on the night it is first seen and taken away
-    on the night it is replaced, so the work does not grow with the number of nights.
+    Silver starts as ``initial``, which must not hold these files yet, and takes each accepted load as it
+    lands. Gold ends up as if ``refresh_gold`` had run every night. But silver is not summarised per night:
+    each version of a row joins its group when it is first seen and leaves it when it is replaced.
     """
     spark = initial.sparkSession
     nights, backlog = run_independently(
@@ -86,14 +86,16 @@ def _last_stats(versions: DataFrame, nights: Measured) -> DataFrame:
     so_far = over(GOLD_KEY, "night", "so_far")
     states = changes.select(
         *GOLD_KEY,
+        "night",
         *named(
             disruptions=f"sum(disruptions) {so_far}",
             seconds=f"sum(seconds) {so_far}",
-            since="night",
-            night=f"lead(night) {over(GOLD_KEY, 'night')}",
+            next_change=f"lead(night) {over(GOLD_KEY, 'night')}",
         ),
     )
-    last_states = lookup(latest_rows(states.where("disruptions > 0"), GOLD_KEY, ["since"]), nights, ["night"], "left")
+    # The change after a group's last filled state, if there is one, empties it.
+    last_states = latest_rows(states.where("disruptions > 0"), GOLD_KEY, ["night"])
+    last_states = lookup(last_states, nights.renamed("next_change", "night_before"), ["next_change"], "left")
     stamp = f"coalesce(night_before, {time_literal(nights.metrics['last'])})"
     return gold_measures(last_states.withColumn("last_updated", F.expr(stamp)), ["last_updated"])
 
@@ -135,9 +137,9 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
             action="CASE WHEN old_disruptions IS NULL THEN 'insert' WHEN new_disruptions IS NULL THEN 'delete' "
             "ELSE 'update' END",
             old_total="int(old_disruptions)",
-            old_avg_hours=MEAN_HOURS.format("old_"),
+            old_avg_hours=mean_hours_sql("old_seconds", "old_disruptions"),
             new_total="int(new_disruptions)",
-            new_avg_hours=MEAN_HOURS.format("new_"),
+            new_avg_hours=mean_hours_sql("new_seconds", "new_disruptions"),
         ),
     )
 

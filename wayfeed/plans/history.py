@@ -26,7 +26,7 @@ BY_PULL = over(["id"], "snapshot_ts")
 _VALUES = struct_sql(VALUE_FIELDS)
 # A pull's name, with the fraction of its second if it has one, so that no two pulls share a folder.
 _PULL_FOLDER = "translate(CAST({} AS STRING), ' .-:', '__')"
-_MIN_FILES_PER_PULL = 4
+_FILES_PER_PULL = 4
 
 
 class SnapshotHistory:
@@ -70,7 +70,7 @@ class SnapshotHistory:
     def _filed(snapshots: DataFrame) -> DataFrame:
         # Rebalancing gathers a pull's rows into a few files, but splits a large pull over many tasks.
         filed = drop_copies(snapshots, "record_id").withColumn("pull", F.expr(_PULL_FOLDER.format("snapshot_ts")))
-        dealt = filed.withColumn("hand", F.expr(f"pmod(xxhash64(area_id), {_MIN_FILES_PER_PULL})"))
+        dealt = filed.withColumn("hand", F.expr(f"pmod(xxhash64(record_id DIV 1000), {_FILES_PER_PULL})"))
         return dealt.hint("rebalance", "pull", "hand").drop("hand")
 
 

@@ -12,6 +12,8 @@ _CSV = {
     **_MICROSECONDS,
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -15,7 +15,7 @@ from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
 from wayfeed.streaming.runner import follow_input
-from wayfeed.streaming.state import MergingTable
+from wayfeed.streaming.state import KeySet, MergingTable
 
 ALERT_SCHEMA = (
     "id STRING, snapshot_ts TIMESTAMP_NTZ, previous_ts TIMESTAMP_NTZ, from_severity STRING, to_severity STRING, "
@@ -62,11 +62,11 @@ class SeverityAlerts:
         records = batch.where("id IS NOT NULL").select("id", "snapshot_ts", "record_id", "severity", "location")
         touched, _ = run_independently(
             self._alerts.spark,
-            lambda: measure(records.select("id").distinct()).broadcast_if_small(),
+            lambda: KeySet(records.select("id").distinct(), "id"),
             lambda: self._listings.merge(records, batch_id),
         )
-        fresh = severity_rises(self._listings.read(lambda rows: rows.join(touched, "id", "left_semi")))
-        self._alerts.replace(self.read().join(touched, "id", "left_anti").unionByName(fresh), batch_id=batch_id)
+        fresh = severity_rises(self._listings.read_keys(touched))
+        self._alerts.replace(touched.drop(self.read()).unionByName(fresh), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The alerts as they stand."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfeed.functions import named, struct_sql
 from wayfeed.operators.constraints import cut_padding, length_rules, split_rows
-from wayfeed.operators.joins import measure
 from wayfeed.operators.merge import latest_rows
 from wayfeed.operators.shape import empty_to_null
 from wayfeed.plans.gold import GOLD_SOURCE, gold_measures, gold_totals, sum_totals
@@ -15,7 +14,7 @@ from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
 from wayfeed.streaming.runner import follow_input
-from wayfeed.streaming.state import MergingTable
+from wayfeed.streaming.state import KeySet, MergingTable
 
 _INVALID = {"missing_id": "id IS NULL", **length_rules(SILVER_LIMITS)}
 # A null place in the feed sorts before every record's.
@@ -75,14 +74,14 @@ class StreamingGold:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Update gold, then silver. In this order, a repeated batch still finds the rows that it replaces."""
         valid, invalid = self.silver.judge(batch)
-        incoming = measure(self.silver.combine(valid))
-        stored = self.silver.rows.read(lambda rows: rows.join(incoming.broadcast_if_small(), "id", "left_semi"))
+        incoming = KeySet(self.silver.combine(valid), "id")
+        stored = self.silver.rows.read_keys(incoming)
         run_independently(
             self.silver.spark,
-            lambda: self._totals.merge(_gold_changes(stored, incoming.df), batch_id),
+            lambda: self._totals.merge(_gold_changes(stored, incoming.rows), batch_id),
             lambda: self.silver.rejected.append(invalid, batch_id),
         )
-        self.silver.rows.merge(incoming.df, batch_id)
+        self.silver.rows.merge(incoming.rows, batch_id)
 
     def read(self) -> DataFrame:
         """The statistics as they stand, without the groups that have been emptied."""
@@ -96,8 +95,8 @@ def _gold_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .join(stored.selectExpr("id", f"{row} AS old", "newest AS old_place"), "id", "left")
         .where("old_place IS NULL OR old_place < new_place")
     )
-    moves = "inline(array(struct(new AS moved, 1 AS weight), struct(old AS moved, -1 AS weight)))"
-    return gold_totals(replacements.selectExpr(moves).select("moved.*", "weight"), "weight")
+    moves = "inline(array(struct(new AS moved, 1 AS sign), struct(old AS moved, -1 AS sign)))"
+    return gold_totals(replacements.selectExpr(moves).select("moved.*", "sign"), "sign")
 
 
 def stream_upsert_full(

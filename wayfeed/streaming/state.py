@@ -5,12 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wayfeed.sources.table import Table
+from wayfeed.operators.joins import measure
+from wayfeed.sources.table import Table, Version
 
 MAX_PENDING_WRITES = 64
 
 
+class KeySet:
+    """The rows of a batch, one per ``key``, by which stored rows are picked."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key, self._measured = key, measure(rows, least=f"min({key})", greatest=f"max({key})")
+        self.rows = self._measured.df
+
+    def pick(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with one of the keys. Ids rise with time, so their range lets the scan skip old rows."""
+        in_range = F.col(self._key).between(self._measured.metrics["least"], self._measured.metrics["greatest"])
+        return stored.where(in_range).join(self._measured.broadcast_if_small(), self._key, "left_semi")
+
+    def drop(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with none of the keys."""
+        return stored.join(self._measured.broadcast_if_small(), self._key, "left_anti")
+
+
 class MergingTable:
     """A table whose rows merge by ``combine``, which gives one row per key whatever the order or grouping of its input.
 
@@ -48,9 +67,15 @@ class MergingTable:
         if len(self.table.version().writes) > 1:
             self.table.replace(self.read())
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The merged rows. ``only`` picks keys before they are merged, which spares the others a shuffle."""
+    def read(self) -> DataFrame:
+        """The merged rows."""
+        version = self.table.version()
+        return self._merged(self.table.read(version.number), version)
+
+    def read_keys(self, keys: KeySet) -> DataFrame:
+        """The merged rows of some keys. The others are dropped in the scan, and so are spared the shuffle."""
         version = self.table.version()
-        rows = self.table.read(version.number)
-        rows = only(rows) if only else rows
+        return self._merged(keys.pick(self.table.read(version.number)), version)
+
+    def _merged(self, rows: DataFrame, version: Version) -> DataFrame:
         return self._combine(rows) if len(version.writes) > 1 else rows
