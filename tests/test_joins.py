@@ -35,8 +35,14 @@ def test_salting_changes_no_result(rows, table, how, nothing_is_small):
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
-def test_salting_spreads_identical_rows_over_tasks(spark, rows, table, nothing_is_small):
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_salting_spreads_identical_rows_over_tasks(spark, rows, table, hot_side, nothing_is_small):
+    sides = (rows, table) if hot_side == "left" else (table, rows)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(rows, table, ["key"]).select("key", F.spark_partition_id().alias("task"))
+        joined = lookup(*sides, ["key"]).select("key", F.spark_partition_id().alias("task"))
         per_task = [row["count"] for row in joined.where("key = 7").groupBy("task").count().collect()]
     assert max(per_task) < sum(per_task) / 2
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(rows, nothing_is_small):
+    assert lookup(rows, rows, ["key"]).count() == rows.join(rows, "key").count()

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import NOTHING_IS_SMALL, plan_of, rows_of, settings
 from wayfeed.operators.merge import assign_surrogate_keys, drop_copies, latest_rows, upsert_full, upsert_partial
 
 SCHEMA = "id INT, text STRING, start STRING"
@@ -28,6 +28,12 @@ def test_the_partial_upsert_keeps_even_null_first_values_and_is_idempotent(sides
     assert rows_of(upsert_partial(once, sides[1], ["id"], ["text"])) == rows_of(once)
 
 
+def test_the_target_is_not_shuffled_while_the_sources_keys_are_small(spark):
+    target, source = (spark.range(size).selectExpr("id", "repeat('x', 500) AS text") for size in (5000, 100))
+    with settings(spark, NOTHING_IS_SMALL | {"spark.wayfeed.broadcastBytes": "5000"}):
+        assert "hashpartitioning" not in plan_of(upsert_full(target, source, ["id"]))
+
+
 def test_latest_rows_equal_upserting_one_row_at_a_time(spark):
     choice = random.Random(0).choice
     rows = [(choice([1, 1, 2, 3, 4]), choice(["a", "b", None]), choice(["c", "d", None]), turn) for turn in range(60)]

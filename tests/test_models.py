@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, disruption, frame, rows_of, run_sql, write_tables
+from tests.support import at, disruption, frame, plan_of, rows_of, run_sql, write_tables
 from wayfeed.catalog import GROUPS
 from wayfeed.models import arrival_time, delay_effect, duration, forecast, severity, topics, zones
 from wayfeed.models.descriptions import load_model
@@ -71,6 +71,7 @@ def test_corrected_arrivals_beat_the_feed_and_need_only_the_saved_rates(spark, d
     known = ("lineid", "snapshot_ts", "timetostation")
     blind = arrival_time.correct_predictions(corrected.select(*known), Table(spark, f"{out_dir}/delay_rates").read())
     assert rows_of(blind) == rows_of(corrected, *known, "predicted_seconds")
+    assert "NestedLoop" not in plan_of(blind)
 
 
 def test_the_forecast_halves_the_error_of_the_recent_mean(spark, sample_data, out_dir):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import time_literal
@@ -24,7 +25,6 @@ from wayfeed.sources.table import Table
 
 # Each factor, in the order of fitting, with the level that a prediction has in it.
 FACTORS = {
-    "network": "'all'",
     "hour": "string(hour(snapshot_ts))",
     "horizon": "string(timetostation DIV 120)",
     "line": "lineid",
@@ -46,27 +46,27 @@ def arrival_examples(arrivals: DataFrame) -> DataFrame:
 
 def fit_delay_rates(examples: DataFrame) -> DataFrame:
     """The model: a ``rate`` per ``factor`` and ``level``. Each factor explains what those before it leave over."""
-    cells = checkpoint(
-        examples.groupBy(*named(**FACTORS)).agg(
-            *named(predicted="sum(timetostation)", lost="double(sum(actual_seconds - timetostation))")
-        )
-    )
-    effects = []
+    rate = f"coalesce(sum(lost) / (sum(predicted) + {PRIOR_SECONDS}), 0)"
+    sums = named(predicted="sum(timetostation)", lost="double(sum(actual_seconds - timetostation))")
+    network = measure(examples.groupBy(*named(**FACTORS)).agg(*sums), rate=rate)
+    cells = network.df.withColumn("rate", F.lit(network.metrics["rate"]))
+    effects = [network.df.selectExpr("'network' AS factor", "'all' AS level", f"{rate} AS rate")]
     for factor in FACTORS:
-        rates = measure(cells.groupBy(factor).agg(*named(rate=f"sum(lost) / (sum(predicted) + {PRIOR_SECONDS})")))
-        cells = lookup(cells, rates, [factor]).selectExpr(*FACTORS, "predicted", "lost - rate * predicted AS lost")
+        left_over = cells.selectExpr(*FACTORS, "predicted", "lost - rate * predicted AS lost")
+        rates = measure(left_over.groupBy(factor).agg(*named(rate=rate)))
+        cells = lookup(left_over, rates, [factor])
         effects.append(rates.df.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", "rate"))
     return append_batches(*effects)
 
 
 def correct_predictions(predictions: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to rows with ``lineid``, ``snapshot_ts`` and ``timetostation``."""
-    effects = measure(model)
-    scored = predictions.select("*", *named(**FACTORS))
+    effects = measure(model, network_rate="sum(IF(factor = 'network', rate, 0))")
+    scored = predictions.select("*", *named(**FACTORS, network_rate=F.lit(effects.metrics["network_rate"])))
     for factor in FACTORS:
         rates = effects.df.where(f"factor = '{factor}'").selectExpr(f"level AS {factor}", f"rate AS {factor}_rate")
         scored = lookup(scored, effects.derived(rates), [factor], "left")
-    rate = " + ".join(f"coalesce({factor}_rate, 0)" for factor in FACTORS)
+    rate = " + ".join(f"coalesce({factor}_rate, 0)" for factor in ("network", *FACTORS))
     return scored.select(*predictions.columns, *named(predicted_seconds=f"greatest(timetostation * (1 + {rate}), 0)"))
 
 

@@ -83,4 +83,4 @@ def split_loads(df: DataFrame, load: Sequence[str], key: str, limits: Mapping[st
     }
     faults = rows.groupBy(*load, key).agg(*named(**tests)).where(" OR ".join(tests))
     rejected = measure(faults.groupBy(*load).agg(reasons({reason: f"bool_or({reason})" for reason in tests})))
-    return lookup(rows, rejected, load, "left_anti"), rejected.df
+    return lookup(rows, rejected.select(*load), load, "left_anti"), rejected.df

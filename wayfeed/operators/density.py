@@ -57,7 +57,7 @@ def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataF
         .agg(*named(cluster_id="min(coalesce(component, node))"))
     )
     sizes = members.df.groupBy("cluster_id").agg(*named(cluster_size="sum(weight)"))
-    sized = members.derived(lookup(members.df, sizes, ["cluster_id"]))
+    sized = members.derived(lookup(members.df, sizes, ["cluster_id"]).drop("weight"))
     return lookup(points, sized, _SITE, "left").selectExpr(
         "id", "coalesce(role, 'noise') AS role", "cluster_id", "cluster_size"
     )

@@ -29,16 +29,17 @@ def _setting(df: DataFrame, setting: tuple[str, int]) -> int:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame with the figures that were taken while it was written."""
+    """A checkpointed DataFrame with the figures that were taken while it was written. Sizes are in bytes."""
 
     df: DataFrame
     rows: int
     size: int
+    column_sizes: Mapping[str, int]
     metrics: Mapping[str, Any]
 
     @property
     def is_small(self) -> bool:
-        """Whether its size in bytes allows a broadcast."""
+        """Whether its size allows a broadcast."""
         return self.size <= _setting(self.df, BROADCAST_BYTES)
 
     def broadcast_if_small(self) -> DataFrame:
@@ -46,12 +47,13 @@ class Measured:
         return F.broadcast(self.df) if self.is_small else self.df
 
     def derived(self, df: DataFrame, growth: int = 1) -> Measured:
-        """Carry the figures over, as upper bounds, to a projection with at most ``growth`` rows per row."""
-        return replace(self, df=df, rows=self.rows * growth, size=self.size * growth)
+        """Carry the figures over, as upper bounds, to a projection that is at most ``growth`` times as large."""
+        return replace(self, df=df, rows=self.rows * growth, size=self.size * growth, column_sizes={})
 
     def select(self, *columns: str) -> Measured:
-        """Some of the columns."""
-        return self.derived(self.df.select(*columns))
+        """Some of the columns, which may be small where the whole is not."""
+        dropped = sum(size for name, size in self.column_sizes.items() if name not in columns)
+        return replace(self.derived(self.df.select(*columns)), size=self.size - dropped)
 
     def renamed(self, *names: str) -> Measured:
         """All columns under new names."""
@@ -60,21 +62,22 @@ class Measured:
 
 def _size_sql(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16 + coalesce(octet_length({quoted(field.name)}), 0)"
+        return f"16L + coalesce(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
-        return f"16 + 3L * coalesce(octet_length(to_json({quoted(field.name)})), 0)"
-    return "8"
+        return f"16L + 3L * coalesce(octet_length(to_json({quoted(field.name)})), 0)"
+    return "8L"
 
 
 def measure(df: DataFrame | Measured, **metrics: str) -> Measured:
     """Checkpoint ``df`` and take its row count, size and any other aggregates in the same pass."""
     if isinstance(df, Measured):
         return df
-    size = f"coalesce(sum(8L + {' + '.join(map(_size_sql, df.schema))}), 0)"
+    sizes = {f"_size_{place}": f"coalesce(sum({_size_sql(field)}), 0)" for place, field in enumerate(df.schema)}
     observation = Observation()
-    stored = checkpoint(df.observe(observation, *named(_rows="count(*)", _size=size, **metrics)))
+    stored = checkpoint(df.observe(observation, *named(_rows="count(*)", **sizes, **metrics)))
     figures = dict(observation.get)
-    return Measured(stored, figures.pop("_rows"), figures.pop("_size"), figures)
+    rows, column_sizes = figures.pop("_rows"), dict(zip(df.columns, map(figures.pop, sizes), strict=True))
+    return Measured(stored, rows, 8 * rows + sum(column_sizes.values()), column_sizes, figures)
 
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -91,23 +94,38 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], ho
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that deals each hot key's rows out to as many tasks as their number calls for.
 
-    A sample finds the hot keys, and only these are replicated in ``table``; every row is joined whatever
-    the sample says. The salt is the row's input partition, which spreads even identical rows and stays
-    the same when a task is run again.
+    An inner join does so for the hot keys of ``table`` too, so a key that is hot on both sides becomes a grid of tasks.
     """
-    key = f"xxhash64({', '.join(map(quoted, keys))})"
-    rows_per_salt = _setting(rows, ROWS_PER_SALT)
+    rows, table, salted_keys = _deal_out(rows, table, list(keys), "_row_salt")
+    if how == "inner":
+        table, rows, salted_keys = _deal_out(table, rows, salted_keys, "_table_salt")
+    return rows.join(table, salted_keys, how).drop(*salted_keys[len(keys) :])
+
+
+def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt the hot keys of one side and replicate just these in the other; return both, and the keys to join on.
+
+    A sample finds the hot keys, but every row is joined whatever the sample says. The salt is the row's
+    input partition, which spreads even identical rows and stays the same when a task is run again.
+    """
+    key = named(_key=f"xxhash64({', '.join(map(quoted, keys))})")
+    rows_per_salt = _setting(dealt, ROWS_PER_SALT)
     share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    counts = rows.select(*named(_key=key)).sample(share, seed=0).groupBy("_key")
-    counts = counts.agg(*named(_salts=f"int(ceil(count(*) / {share * rows_per_salt}))")).where("_salts > 1")
-    hot = measure(counts.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS))
+    hot = measure(
+        dealt.select(*key)
+        .sample(share, seed=0)
+        .groupBy("_key")
+        .agg(*named(_salts=f"int(ceil(count(*) / {share * rows_per_salt}))"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), "_key")
+        .limit(MAX_HOT_KEYS)
+    )
     if not hot.rows:
-        return rows.join(table, list(keys), how)
+        return dealt, other, keys
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
-        marked = df.select("*", *named(_key=key)).join(F.broadcast(hot.df), "_key", "left")
-        return marked.select("*", *named(_salt=salt)).drop("_key", "_salts")
+    def salted(df: DataFrame, value: str) -> DataFrame:
+        marked = df.select("*", *key).join(F.broadcast(hot.df), "_key", "left")
+        return marked.withColumn(salt, F.expr(value)).drop("_key", "_salts")
 
-    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
-    replicated = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return dealt.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    one_salt, all_salts = "spark_partition_id() % coalesce(_salts, 1)", "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    return salted(dealt, one_salt), salted(other, all_salts), [*keys, salt]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named, struct_sql
-from wayfeed.operators.joins import lookup, measure
+from wayfeed.operators.joins import Measured, lookup, measure
 
 KEY_BUCKETS = 65_536
 
@@ -41,24 +41,31 @@ def drop_copies(df: DataFrame, key: str) -> DataFrame:
     return single.unionByName(repeated.distinct()).select(*df.columns)
 
 
-def upsert_full(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let every source row, nulls and all, replace the target row with its key. Keys must be unique."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.selectExpr(*target.columns).union(source.selectExpr(*target.columns))
+def upsert_full(target: DataFrame, source: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+    """Let every source row, nulls and all, replace the target row with its key. Keys must be unique.
 
+    While the source's keys are small enough to broadcast, the target is only scanned, not shuffled.
+    """
+    source = measure(source)
+    return _replacing(target, source, keys, source.df)
 
-def upsert_partial(target: DataFrame, source: DataFrame, keys: Sequence[str], update: Sequence[str]) -> DataFrame:
-    """Insert new keys whole, but let known keys take only the ``update`` columns, nulls too."""
-    packed = struct_sql(name for name in target.columns if name not in keys)
-    old, new = target.selectExpr(*keys, f"{packed} AS _old"), source.selectExpr(*keys, f"{packed} AS _new")
-
-    def merged(name: str) -> str:
-        if name in keys:
-            return name
-        preferred, other = ("_new", "_old") if name in update else ("_old", "_new")
-        return f"IF({preferred} IS NULL, {other}.{name}, {preferred}.{name}) AS {name}"
 
-    return old.join(new, list(keys), "full_outer").selectExpr(*map(merged, target.columns))
+def upsert_partial(
+    target: DataFrame, source: DataFrame | Measured, keys: Sequence[str], update: Sequence[str]
+) -> DataFrame:
+    """Insert new keys whole, but let known keys take only the ``update`` columns, nulls too."""
+    source = measure(source)
+    kept = [name for name in target.columns if name not in update]
+    known = target.join(source.select(*keys).broadcast_if_small(), list(keys), "left_semi")
+    merged = source.df.join(known.select(*keys, *named(_old=struct_sql(kept))), list(keys), "left").withColumns(
+        {name: F.expr(f"IF(_old IS NULL, {name}, _old.{name})") for name in kept}
+    )
+    return _replacing(target, source, keys, merged)
+
+
+def _replacing(target: DataFrame, source: Measured, keys: Sequence[str], rows: DataFrame) -> DataFrame:
+    untouched = target.join(source.select(*keys).broadcast_if_small(), list(keys), "left_anti")
+    return untouched.selectExpr(*target.columns).union(rows.selectExpr(*target.columns))
 
 
 def assign_surrogate_keys(new: DataFrame, natural_key: str, after: int = 0) -> DataFrame:

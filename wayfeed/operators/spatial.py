@@ -69,7 +69,7 @@ def distance_join(points: DataFrame, places: DataFrame | Measured, metres: float
 
     Both sides have ``longitude`` and ``latitude``. The result has the point's columns, the place's
     columns prefixed with ``near_``, and ``distance_m``. Places are replicated, so they should be the
-    smaller side; cells that are crowded with points are salted.
+    smaller side; cells that are crowded on either side are salted.
     """
     side_m, places = join_side_m(metres), measure(places)
     reach = with_prefix(with_cells_in_reach(places.df, side_m, metres), "near_", keep=["cell"])

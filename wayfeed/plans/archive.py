@@ -117,7 +117,7 @@ def backfill(files: DataFrame, initial: DataFrame, out_dir: str) -> DataFrame:
         .selectExpr(*DISRUPTION_FIELDS, "extracted_at", "IF(stored_at IS NULL, 'insert', 'update') AS action")
     )
     if repairs.rows or not table.exists():
-        table.replace(upsert_full(silver, repairs.df, ["id"]))
+        table.replace(upsert_full(silver, repairs, ["id"]))
     return repairs.df
 
 

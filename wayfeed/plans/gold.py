@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from wayfeed.functions import named
 from wayfeed.functions.times import month_of, seconds_between, time_literal
 from wayfeed.operators.constraints import require_key, split_rows
+from wayfeed.operators.joins import measure
 from wayfeed.operators.merge import upsert_full
 from wayfeed.plans.prepared import with_clock_times
 from wayfeed.schemas import GOLD_KEY, GOLD_SCHEMA
-from wayfeed.session import checkpoint, output_folder, run_independently
+from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.table import Table
@@ -112,9 +113,9 @@ def monthly_rollup(silver: DataFrame) -> DataFrame:
 def upsert_daily_stats(stats: DataFrame, out_dir: str, prune: bool = False) -> int:
     """Upsert stamped statistics into ``<out_dir>/gold`` and count its rows. Vanished groups stay unless ``prune``."""
     gold = Table(stats.sparkSession, f"{out_dir}/gold").ensure(GOLD_SCHEMA)
-    stats = checkpoint(stats)
-    require_key(stats, GOLD_KEY)
-    return gold.replace(stats if prune else upsert_full(gold.read(), stats, GOLD_KEY))
+    fresh = measure(stats)
+    require_key(fresh.df, GOLD_KEY)
+    return gold.replace(fresh.df if prune else upsert_full(gold.read(), fresh, GOLD_KEY))
 
 
 def refresh_gold(silver: DataFrame, out_dir: str, run_at: datetime | None, prune: bool = False) -> dict[str, int]:

@@ -68,7 +68,10 @@ def listings(snapshots: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> Data
 
 
 def pull_calendar(snapshots: DataFrame) -> DataFrame:
-    """Every ``snapshot_ts`` with the one after it (``next_ts``) and its place from the end (``countdown``)."""
+    """Every ``snapshot_ts`` with the one after it (``next_ts``) and its place from the end (``countdown``).
+
+    Pulls are ordered a day at a time. The one window without a partition has a row per calendar day.
+    """
     return running(
         snapshots.select("snapshot_ts").distinct(),
         keys=[],

@@ -7,6 +7,7 @@ and judged where it lies, without a shuffle.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -99,7 +100,8 @@ def with_files_written(files: DataFrame, folder: str, path: str, text: str) -> D
     Spark's writers cannot name single files, so the tasks do it. ``folder`` must be new for this run: a
     repeated task then rewrites only its own files. Rows with a null path write nothing.
     """
-    uri = Folder(files.sparkSession, folder).uri(escaped=True)
+    # Hadoop and Arrow name the S3 scheme differently.
+    uri = re.sub("^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri(escaped=True))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)

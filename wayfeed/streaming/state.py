@@ -17,17 +17,18 @@ class KeySet:
     """The rows of a batch, one per ``key``, by which stored rows are picked."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
-        self._key, self._measured = key, measure(rows, least=f"min({key})", greatest=f"max({key})")
-        self.rows = self._measured.df
+        measured = measure(rows, least=f"min({key})", greatest=f"max({key})")
+        self.rows, self._key = measured.df, key
+        self._keys = measured.select(key).broadcast_if_small()
+        self._in_range = F.col(key).between(measured.metrics["least"], measured.metrics["greatest"])
 
     def pick(self, stored: DataFrame) -> DataFrame:
         """The stored rows with one of the keys. Ids rise with time, so their range lets the scan skip old rows."""
-        in_range = F.col(self._key).between(self._measured.metrics["least"], self._measured.metrics["greatest"])
-        return stored.where(in_range).join(self._measured.broadcast_if_small(), self._key, "left_semi")
+        return stored.where(self._in_range).join(self._keys, self._key, "left_semi")
 
     def drop(self, stored: DataFrame) -> DataFrame:
         """The stored rows with none of the keys."""
-        return stored.join(self._measured.broadcast_if_small(), self._key, "left_anti")
+        return stored.join(self._keys, self._key, "left_anti")
 
 
 class MergingTable:
