@@ -20,6 +20,14 @@ from wayfeed.sources.inputs import read_input
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.table import Table
 
+# Each planted cause with its category, severity and hours.
+CAUSES = {
+    "gas main renewed": ("Roadworks", "Moderate", 500),
+    "white lines painted": ("Roadworks", "Minimal", 20),
+    "lorry overturned": ("Crashes", "Serious", 6),
+    "mirror clipped": ("Crashes", "Minimal", 0.5),
+}
+
 
 @pytest.fixture
 def data_dir(sample_data):
@@ -37,6 +45,61 @@ def test_a_model_copes_with_nothing_to_learn_from(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path, road_disruptions=[disruption("A", **bare)])).count() <= 1
 
 
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory):
+    """Made-up disruptions whose cause decides their severity and hours, and some odd ones among the later rows."""
+    rng, rows = random.Random(9), []
+    for number in range(600):
+        cause = rng.choice(list(CAUSES))
+        category, level, lasts = CAUSES[cause]
+        start = at("2026-01-01") + timedelta(hours=3 * number)
+        times = {"startdatetime": start.isoformat(), "enddatetime": (start + timedelta(hours=lasts)).isoformat()}
+        comments = "Keep left. " * rng.choice([0, 1, 3000]) + cause
+        rows.append(disruption(f"{cause}/{number}", category=category, severity=level, comments=comments, **times))
+    rows += [
+        disruption("odd/1", category=None, severity=None, location=None, comments=None, point=None),
+        disruption("odd/2", severity="severe", comments="😀 ?"),
+        disruption("odd/3", comments="", startdatetime="soon"),
+    ]
+    return write_tables(tmp_path_factory.mktemp("planted"), road_disruptions=rows)
+
+
+def by_cause(result, column):
+    """The values of a column for each planted cause, and for the odd rows."""
+    return dict(result.groupBy(F.substring_index("id", "/", 1)).agg(F.collect_list(column)).collect())
+
+
+def test_planted_severities_are_read_from_the_end_of_long_comments(spark, planted):
+    rated = by_cause(severity.severity_classifier(spark, planted), "predicted_severity")
+    assert [level in SEVERITIES for level in rated.pop("odd")] == [True] * 3
+    assert {cause: set(levels) for cause, levels in rated.items()} == {cause: {CAUSES[cause][1]} for cause in CAUSES}
+
+
+def test_planted_durations_are_recovered(spark, planted):
+    predicted = by_cause(duration.duration_model(spark, planted), "predicted_hours")
+    assert [0 < guess < math.inf for guess in predicted.pop("odd")] == [True] * 2
+    for cause, (_, _, lasts) in CAUSES.items():
+        assert np.array(predicted[cause]) == pytest.approx(lasts, rel=0.15)
+
+
+def test_planted_causes_become_the_topics(spark, planted):
+    tagged = by_cause(topics.comment_topics(spark, planted), "topic")
+    assert {cause: set(labels) for cause, labels in tagged.items()} == {"odd": set()} | {c: {c} for c in CAUSES}
+
+
+def test_a_planted_bias_of_the_predictions_is_corrected(spark, tmp_path):
+    rows = []
+    for number in range(300):
+        arrival = at("2026-03-28") + timedelta(minutes=17 * number)
+        approach = {"lineid": f"L{number // 250}", "direction": "in", "stationname": "Quay", "vehicleid": f"V{number}"}
+        for left in (900, 600, 300, 0):
+            poll = {**approach, "snapshot_ts": arrival - timedelta(seconds=left)}
+            rows += [{**poll, "timetostation": seconds} for seconds in (left * 4 // 5, left * 4 // 5, None, 65535)]
+    corrected = arrival_time.arrival_time_model(spark, write_tables(tmp_path, arrival_snapshots=rows)).toPandas()
+    assert set(corrected.lineid) == {"L0", "L1"}
+    assert corrected.predicted_seconds.to_numpy() == pytest.approx(corrected.actual_seconds.to_numpy(), rel=0.01)
+
+
 def test_severity_is_learnt_and_the_saved_model_rates_without_seeing_it(spark, data_dir, later_rows, out_dir):
     rated = severity.severity_classifier(spark, data_dir, out_dir)
     labelled = rated.where(F.col("severity").isin(*SEVERITIES)).toPandas()

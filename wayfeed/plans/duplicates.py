@@ -6,9 +6,11 @@ share most of their words. Chains of matches form a group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.labels import distinct_words
@@ -18,7 +20,7 @@ from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.merge import latest_rows
 from wayfeed.operators.ordered import over
 from wayfeed.operators.shape import append_batches, derive, with_prefix
-from wayfeed.operators.spatial import join_side_m, with_cells_in_reach, within
+from wayfeed.operators.spatial import MIN_SIDE_M, join_side_m, with_cell, with_cells_in_reach, within
 from wayfeed.plans.prepared import POSITION, with_positions, with_starts
 from wayfeed.session import checkpoint
 from wayfeed.sources.inputs import read_input
@@ -49,7 +51,7 @@ def duplicate_groups(silver: DataFrame, rule: MatchRule | None = None) -> DataFr
     rule = rule or MatchRule()
     members = _shared_blocks(silver, rule)
     small = members.df.where(f"reports <= {SMALL_BLOCK_REPORTS}").drop("reports")
-    links = [_links(_compare(small, members.derived(small), rule).where("id < near_id"))]
+    links = [_links(rule.matching(_meet(small, members.derived(small)).where("id < near_id")))]
     if members.metrics["crowded"]:
         links += _crowded_links(members.df.where(f"reports > {SMALL_BLOCK_REPORTS}").drop("reports"), rule)
     return connected_components(append_batches(*links)).selectExpr(
@@ -77,30 +79,47 @@ def _shared_blocks(silver: DataFrame, rule: MatchRule) -> Measured:
     return measure(worded.where("size(words) > 0"), crowded=f"count_if(reports > {SMALL_BLOCK_REPORTS})")
 
 
-def _compare(reports: DataFrame, others: Measured, rule: MatchRule) -> DataFrame:
-    return rule.matching(lookup(reports, others.derived(with_prefix(others.df, "near_", ["block"])), ["block"]))
+def _meet(reports: DataFrame, others: Measured, keys: Sequence[str] = ("block",)) -> DataFrame:
+    return lookup(reports, others.derived(with_prefix(others.df, "near_", keys)), keys)
 
 
-def _links(matches: DataFrame) -> DataFrame:
-    return matches.selectExpr("id AS a", "near_id AS b").where("a != b")
+def _links(matches: DataFrame, column: str = "id") -> DataFrame:
+    return matches.selectExpr(f"{column} AS a", f"near_{column} AS b").where("a != b")
 
 
 def _crowded_links(members: DataFrame, rule: MatchRule) -> list[DataFrame]:
     """Enough links to connect the matches in crowded blocks, without comparing all their pairs.
 
-    Exact copies are linked to one of them, which goes on alone. The block is then split by rare words.
-    In each part, the reports that match one pivot are connected through it and need not meet each
-    other; only the rest is compared with all.
+    Exact copies are linked to one of them, which goes on alone. The blocks are then split by rare words,
+    and cheap comparisons gather the near copies into families. The members of a block's largest family
+    are connected already and need not meet each other; only the rest is compared with all.
     """
     content = ["block", *_CONTENT]
     variants = measure(members.groupBy(*content).agg(*named(id="min(id)")))
-    copies = lookup(members, variants.derived(variants.df.withColumnRenamed("id", "near_id")), content)
+    copies = lookup(members, variants.renamed(*content, "near_id"), content)
 
     parts = checkpoint(_split_by_rare_words(variants.df, rule))
-    pivots = measure(latest_rows(parts, ["block"], ["id"]))
-    followers = checkpoint(_compare(parts, pivots, rule).select("block", "id", "near_id"))
-    rest = measure(parts.join(followers, ["block", "id"], "left_anti"))
-    return [_links(matches).distinct() for matches in (copies, followers, _compare(parts, rest, rule))]
+    families = measure(_families(parts, rule))
+    parts = checkpoint(lookup(parts, families, ["id"], "left").withColumn("family", F.coalesce("family", "id")))
+    largest = latest_rows(parts.groupBy("block", "family").count(), ["block"], ["count", "family"])
+    rest = measure(lookup(parts, largest, ["block", "family"], "left_anti"))
+    across = rule.matching(_meet(parts, rest).where("family != near_family"))
+    return [_links(copies), families.df.toDF("a", "b"), _links(across, "family").distinct()]
+
+
+def _families(parts: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each ``id`` with a ``family`` that it surely belongs to, from a number of comparisons that is linear.
+
+    A block is cut into a bounded number of nooks, each narrow in place and time. Every report meets the
+    pivot of its nook, and the pivots of a block meet each other.
+    """
+    slot = f"floor(bigint(start_at - {EPOCH}) / {rule.seconds // 2 + 1})"
+    nooks = with_cell(parts, max(rule.metres / 2, MIN_SIDE_M)).withColumn("slot", F.expr(slot))
+    nook = ["block", "cell", "slot"]
+    pivots = measure(latest_rows(nooks, nook, ["id"]))
+    meetings = (_meet(nooks, pivots, nook), _meet(pivots.df, pivots).where("id < near_id"))
+    links = append_batches(*(_links(rule.matching(pairs)) for pairs in meetings))
+    return connected_components(links.distinct()).selectExpr("node AS id", "component AS family")
 
 
 def _split_by_rare_words(variants: DataFrame, rule: MatchRule) -> DataFrame:
