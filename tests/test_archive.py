@@ -39,6 +39,16 @@ def test_converted_twins_are_real_files_that_equal_their_sources(spark, tmp_path
     assert rows_of(compare_twins(sources.union(twins))) == [("área 1/a", "equal", 2, 2, 0, 0)]
 
 
+def test_a_second_conversion_replaces_its_own_table_and_nothing_else(spark, tmp_path):
+    theirs = tmp_path / "csv" / "a.csv"
+    theirs.parent.mkdir()
+    theirs.write_text("not ours")
+    for text in ("{}", "{}\n{}"):
+        converted = convert_missing_twins(files(spark, {"json/a.jsonl": text}), str(tmp_path))
+    assert rows_of(converted, "csv_path", "records") == [("csv/a.csv", 2)]
+    assert theirs.read_text() == "not ours"
+
+
 def test_a_path_in_the_data_cannot_lead_out_of_the_mirror(spark, tmp_path, out_dir):
     sources = files(spark, {"json/../../../up.jsonl": "{}", f"{tmp_path}/absolute.jsonl": "{}"})
     assert convert_missing_twins(sources, out_dir).count() == 2

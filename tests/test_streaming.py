@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, at, frame, landed, rows_of
 from wayfeed.catalog import JOBS
 from wayfeed.sources.table import Table
+from wayfeed.streaming.alerts import SeverityAlerts
+from wayfeed.streaming.arrivals import ArrivalWindows
 from wayfeed.streaming.state import MergingTable
 
 # Each job's input, and the table that it writes last in a batch.
@@ -63,6 +65,30 @@ def test_a_single_file_is_streamed_in_several_batches_and_invalid_rows_are_set_a
     assert (["missing_id"],) in rows_of(rejected.read(), "reasons")
 
 
+def test_windows_count_a_repeat_in_a_later_batch_once_and_set_late_rows_aside(spark, out_dir):
+    def batch(*landings):
+        row = {"snapshot_ts": at("2026-03-29T01:44:59"), "lineid": "7", "timetostation": 120}
+        return frame(spark, "arrival_snapshots", [{**row, "landed_at": at(landing)} for landing in landings])
+
+    windows = ArrivalWindows(spark, out_dir)
+    windows.handle(batch("2026-03-29T02:44:59"), 0)
+    windows.handle(batch("2026-03-29T01:45", "2026-03-29T02:45"), 1)
+    assert rows_of(windows.read()) == [("7", at("2026-03-29T01:30"), 1, 1, 120.0)]
+    assert rows_of(Table(spark, f"{out_dir}/late_rows").read(), "landed_at") == [(at("2026-03-29T02:45"),)]
+
+
+def test_a_late_record_can_move_or_withdraw_an_alert(spark, out_dir):
+    alerts = SeverityAlerts(spark, out_dir)
+
+    def alert_days(batch_id, *records):
+        alerts.handle(frame(spark, "disruption_snapshots", records), batch_id)
+        return [time.day for (time,) in rows_of(alerts.read(), "snapshot_ts")]
+
+    assert alert_days(0, landed(1, "A", "2026-03-01"), landed(2, "A", "2026-03-03", severity="Serious")) == [3]
+    assert alert_days(1, landed(3, "A", "2026-03-02", severity="Serious")) == [2]
+    assert alert_days(2, landed(4, "A", "2026-03-01", severity=None)) == []
+
+
 def test_a_merging_table_is_rewritten_only_once_its_additions_are_as_large(spark, out_dir):
     def ones(count):
         return spark.range(count).selectExpr("id", "1L AS n")
