@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfeed.functions import named
+from wayfeed.operators.shape import append_batches
 from wayfeed.session import output_folder
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
@@ -37,11 +38,11 @@ def fleet_counts(sketches: DataFrame) -> DataFrame:
 def arrival_quantiles(arrivals: DataFrame) -> DataFrame:
     """Estimated quantiles of the predicted seconds per line, and for the whole network under a null line."""
     estimates = f"percentile_approx(timetostation, array{tuple(QUANTILES.values())}, {RANK_ACCURACY})"
-    return (
-        arrivals.where("lineid != '' AND timetostation >= 0")
-        .rollup("lineid")
-        .agg(*named(predictions="count(*)", estimates=estimates))
-        .selectExpr("lineid", "predictions", *(f"estimates[{index}] AS {name}" for index, name in enumerate(QUANTILES)))
+    figures = named(predictions="count(*)", estimates=estimates)
+    rows = arrivals.where("lineid != '' AND timetostation >= 0")
+    # A rollup would sort every row twice, whereas the network's summary needs no sort at all.
+    return append_batches(rows.groupBy("lineid").agg(*figures), rows.agg(*figures)).selectExpr(
+        "lineid", "predictions", *(f"estimates[{index}] AS {name}" for index, name in enumerate(QUANTILES))
     )
 
 
