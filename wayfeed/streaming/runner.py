@@ -43,7 +43,7 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
     """An input table as a file stream that works off its backlog in several batches.
 
     A table that is a folder is read where it lies, and files that land there later are picked up. A
-    table that is a single file is first cut into pieces in ``<out_dir>/inbox``, since a batch holds whole files.
+    table that is a single file is cut into pieces in ``<out_dir>/inbox``, once, since a batch holds whole files.
     """
     rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     if not Folder(spark, folder).exists():
