@@ -61,10 +61,14 @@ class Folder:
 
     def write_note(self, name: str, content: Any) -> None:
         """Add a JSON note, which appears whole or not at all."""
+        self.write_file(name, json.dumps(content, default=str).encode() + b"\n")
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all."""
         draft, target = self._to_path(self._path, f"_draft-{uuid.uuid4().hex}"), self._to_path(self._path, name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
