@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,7 +72,7 @@ def annotate(df: DataFrame, source: Column, compute: Callable[[pa.Array], Column
                 yield pa.record_batch(compute(part["source"]), layout).to_struct_array()
 
     # Marked as non-deterministic so that a filter on a new column does not run the function a second time.
-    function = F.arrow_udf(run, fields, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(run, fields).asNondeterministic()
     found = spare_name(df, "_found")
     added = {name: F.col(found)[name] for name in fields.names}
     return df.withColumn(found, function(source)).withColumns(added).drop(found)
