@@ -34,7 +34,6 @@ from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.sources.filesystem import Folder
 
 _ROW_KEY = ["doc_id", "text_key"]
-_MAX_WINDOWS_PER_PASSAGE = 32
 
 
 def remove_repeats(
@@ -69,9 +68,9 @@ def repeated_intervals(rows: DataFrame, min_words: int, shard_passages: int) ->
     """For each of the ``rows`` that repeats something, the ``intervals`` of words that do. They may overlap."""
     with Folder.scratch(rows.sparkSession) as folder:
         routes = _shared_anchors(rows, min_words, shard_passages // 2, folder)
-        passages = map_slices(
+        passages = map_stream(
             rows.join(routes, _ROW_KEY),
-            lambda batch: _route_passages(batch, min_words),
+            lambda batches: (part for batch in batches for part in _route_passages(batch, min_words)),
             "route LONG, doc_id LONG, text_key LONG, start INT, end INT, passage BINARY",
         )
         found = map_stream(
@@ -104,17 +103,17 @@ class _Passages:
         hashes = texts.hashes(words.starts, words.ends)
         # Shorter anchors give fewer and longer passages, but recur more often by chance.
         anchor_words = max(1, 2 * min_words // 5)
-        smallest, seen, choices = gram_hashes(hashes, anchor_words), 1, min_words - anchor_words + 1
+        grams = gram_hashes(hashes, anchor_words).view(np.int64)
+        smallest, seen, choices = grams, 1, min_words - anchor_words + 1
         while seen < choices:
             shift = min(seen, choices - seen)
             smallest, seen = np.minimum(smallest[:-shift], smallest[shift:]), seen + shift
 
         counts = np.maximum(np.diff(words.bounds) - min_words + 1, 0)
         starts, docs = ranges(words.bounds[:-1], counts), owners(bounds_of(counts))
-        anchors = smallest[starts].view(np.int64)
-        runs = np.flatnonzero(changes(docs, anchors))
-        parts = -(-np.diff(runs, append=len(starts)) // _MAX_WINDOWS_PER_PASSAGE)
-        opens = np.repeat(runs, parts) + _MAX_WINDOWS_PER_PASSAGE * ranges(0, parts)
+        anchors = smallest[starts]
+        # A passage also ends where its anchor gives way to an equal one, so two equal windows are never in one.
+        opens = np.flatnonzero(changes(docs, anchors) | (grams[starts - 1] == anchors))
         return cls(words, hashes, docs[opens], starts[opens], np.diff(opens, append=len(starts)), anchors[opens])
 
 
@@ -143,7 +142,7 @@ def _shared_anchors(rows: DataFrame, min_words: int, hot_uses: int, folder: str)
     return marked.groupBy(*_ROW_KEY).agg(*named(shared="collect_set(anchor)", hot="collect_set(hot)"))
 
 
-def _route_passages(batch: pa.RecordBatch, min_words: int) -> Columns:
+def _route_passages(batch: pa.RecordBatch, min_words: int) -> Iterator[Columns]:
     """The passages with a shared anchor, each with the ``route`` that chooses its shard.
 
     As a combiner for crowds of copies, a slice sends the words of at most two equal passages. The later ones
@@ -163,14 +162,18 @@ def _route_passages(batch: pa.RecordBatch, min_words: int) -> Columns:
     places = zip(passages.words.starts[firsts].tolist(), passages.words.ends[ends - 1].tolist(), strict=True)
     spelt = pa.array([texts.raw[start:end] for start, end in places], pa.binary()).dictionary_encode()
     origins, keys, kinds = passages.words.bounds[docs], _row_keys(batch, docs), spelt.indices.to_numpy()
-    spare = _earlier_places(kinds, *keys.values(), firsts - origins) >= 2
-    return {
-        "route": np.where(spare, keys["doc_id"] + firsts - origins, routes),
-        **keys,
-        "start": firsts - origins,
-        "end": ends - origins,
-        "passage": spelt.dictionary.take(pa.array(kinds, mask=spare)),
+    starts, ends = firsts - origins, ends - origins
+    spare = _earlier_places(kinds, *keys.values(), starts) >= 2
+    yield {
+        "route": routes[~spare],
+        **_row_keys(batch, docs[~spare]),
+        "start": starts[~spare],
+        "end": ends[~spare],
+        "passage": spelt.dictionary.take(kinds[~spare]),
     }
+    docs, starts, ends = _united(docs[spare], starts[spare], ends[spare])
+    keys = _row_keys(batch, docs)
+    yield {"route": keys["doc_id"], **keys, "start": starts, "end": ends, "passage": pa.nulls(len(docs), pa.binary())}
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
