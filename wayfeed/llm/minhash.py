@@ -6,7 +6,8 @@ under plain banding. Documents that share a table key are candidates, and are ve
 
 Only the groups are wanted, so two documents that are already connected are never compared. Each document is first
 compared with the most typical one among its candidates, which settles a crowd of near copies in linear time. The
-candidates that are still in different groups after that are all verified, except where a bound rules a link out.
+candidates that are still in different groups after that are all verified. Where a table key has many such pairs,
+prefix filtering (Xiao et al., 2008) first rules out those that cannot be similar, without forming them.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from wayfeed.functions import named
 from wayfeed.llm.arrays import combine, lists
 from wayfeed.llm.frames import Columns, attach, components, id_of, map_slices, store, text_of
 from wayfeed.llm.shingles import ShingleSets, overlap
-from wayfeed.operators.joins import Measured, lookup, measure, salted_join
+from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.session import checkpoint
 from wayfeed.sources.filesystem import Folder
 
-# Below this many open pairs per entry of the hash tables, verifying them costs less than thinning them out further.
-_PAIRS_PER_ENTRY = 4
+# Up to these numbers, verifying the open pairs costs less than thinning them out. Neither loses a link.
+_PAIRS_PER_KEY = 16
+_PAIRS_PER_ENTRY = 8
+_ENTRY = ("key", "doc_id", "label", "size", "reach", "typicality")
 
 
 @dataclass(frozen=True)
@@ -107,11 +110,10 @@ def _sketch(rows: DataFrame, banding: Banding) -> DataFrame:
 
 
 class _LinkSearch:
-    """Finds verified links that connect the same documents as all verified candidate pairs would.
+    """Finds verified links that connect all the documents that verifying every candidate pair would connect.
 
-    A *candidate* is a document with a table key that another one may have too. Its ``label`` names its group so far,
-    and ``reach`` bounds the shingles that it can have in common with a document of another group. An *entry* is a
-    candidate under one table ``key``. A key is *open* while it has entries of different groups that could be linked.
+    An *entry* is a document under one ``key``. Its ``label`` names its group so far, and ``reach`` bounds the shingles
+    that it has in common with a partner found under that key. A key is *open* while it has entries of several groups.
     """
 
     def __init__(self, rows: DataFrame, banding: Banding, folder: str) -> None:
@@ -119,94 +121,68 @@ class _LinkSearch:
 
     def run(self, sketches: DataFrame) -> DataFrame:
         """The links ``(a, b)`` among documents with distinct sets."""
-        candidates = store(self._candidates(sketches), self._folder)
-        self._keep_texts_of(candidates)
-        links, pairs_before = self._verified(self._pairs_with_leaders(_entries(candidates))), float("inf")
-        while True:
-            labels = components(links).toDF("doc_id", "label")
-            labelled = lookup(candidates.drop("label"), labels, ["doc_id"], "left")
-            candidates = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-            keys = self._open_keys(candidates)
-            if _is_crowded(keys):
-                candidates = self._with_exact_reach(candidates, keys)
-                keys = self._open_keys(candidates)
-            if not keys.rows:
-                return links
-            entries = store(self._open_entries(candidates, keys), self._folder)
-            if not _is_crowded(keys) or 2 * keys.metrics["pairs"] > pairs_before:
-                return links.unionByName(self._verified(self._pairs_across_groups(entries)))
-            pairs_before = keys.metrics["pairs"]
-            redrawn = entries.withColumn("typicality", F.xxhash64(F.lit(pairs_before), "key", "doc_id"))
-            links = links.unionByName(self._verified(self._pairs_with_leaders(redrawn, one_each=False)))
-
-    def _candidates(self, sketches: DataFrame) -> DataFrame:
-        """A half key that only one document has is in no shared table key, so it is dropped before pairs are formed."""
-        halves = sketches.select("doc_id", "size", *named(half="explode(halves)"))
-        shared = halves.groupBy("half").agg(*named(holders="count(*)")).where("holders > 1")
-        return (
-            lookup(halves, shared, ["half"])
-            .groupBy("doc_id", "size")
-            .agg(*named(halves="sort_array(collect_set(half))", typicality="sum(holders)"))
-            .where("size(halves) > 1")
-            .select("*", *named(label="doc_id", reach="size"))
-        )
-
-    def _keep_texts_of(self, candidates: DataFrame) -> None:
+        candidates = store(_with_shared_halves(sketches), self._folder)
         wanted = lookup(self._texts, candidates.select("doc_id"), ["doc_id"], "semi")
         self._texts = store(wanted.distinct(), self._folder)
-
-    def _pairs_with_leaders(self, entries: DataFrame, one_each: bool = True) -> DataFrame:
-        """Pair entries with the most typical entry of their key, or each document with just the best of these."""
-        rank = "struct(typicality, doc_id, label)"
-        keys = entries.groupBy("key").agg(*named(best="max(typicality)", entries="count(*)")).where("entries > 1")
-        entries = store(lookup(entries, keys.drop("entries"), ["key"]), self._folder)
-        leaders = entries.where("typicality = best").groupBy("key").agg(*named(leader=f"max({rank})"))
-        led = lookup(entries, leaders.select("key", *named(a="leader.doc_id", led_by="leader.label")), ["key"])
-        led = led.where("label != led_by")
-        if one_each:
-            return led.groupBy(*named(b="doc_id")).agg(*named(a="max_by(a, best)"))
-        return led.select("a", *named(b="doc_id")).distinct()
-
-    def _open_keys(self, candidates: DataFrame) -> Measured:
-        """The keys with entries of several groups, with the number of pairs across these groups."""
-        by_group = _entries(candidates).groupBy("key", "label").agg(*named(n="double(count(*))", smallest="min(size)"))
+        led = _with_leaders(_table_entries(candidates))
+        links = self._verified(led.groupBy("b").agg(*named(a="max(leader).doc_id")))
+
+        entries, keys = self._open(_table_entries(_relabelled(candidates, links)))
+        if keys.metrics["crowded"]:
+            crowd = entries.where("crowded").select("doc_id", "label").distinct()
+            entries, keys = self._open(entries.where("NOT crowded").drop("crowded").unionByName(self._prefixes(crowd)))
+        pairs_before = float("inf")
+        while _PAIRS_PER_ENTRY * keys.metrics["entries"] < keys.metrics["pairs"] <= 0.75 * pairs_before:
+            pairs_before, led = keys.metrics["pairs"], _with_leaders(entries.drop("crowded"))
+            apart = led.where("label != leader.label").select(*named(a="leader.doc_id"), "b")
+            links = links.unionByName(self._verified(apart.distinct()))
+            entries, keys = self._open(_relabelled(led.drop("leader", "b"), links))
+        return links.unionByName(self._verified(self._pairs_across_groups(entries))) if keys.rows else links
+
+    def _open(self, entries: DataFrame) -> tuple[DataFrame, Measured]:
+        """The entries of open keys that could link with their key's smallest set, and these keys' figures."""
+        by_group = entries.groupBy("key", "label").agg(*named(n="double(count(*))", smallest="min(size)"))
         keys = by_group.groupBy("key").agg(
             *named(smallest="min(smallest)", entries="sum(n)", pairs="(sum(n) * sum(n) - sum(n * n)) / 2")
         )
-        return measure(keys.where("pairs > 0"), entries="sum(entries)", pairs="sum(pairs)")
-
-    def _open_entries(self, candidates: DataFrame, keys: Measured) -> DataFrame:
-        entries = lookup(_entries(candidates), keys.select("key", "smallest"), ["key"])
-        return entries.where(self._could_link("reach", "size + smallest")).drop("smallest")
+        keys = measure(
+            keys.where("pairs > 0").withColumn("crowded", F.col("pairs") > _PAIRS_PER_KEY),
+            entries="coalesce(sum(entries), 0)",
+            pairs="coalesce(sum(pairs), 0)",
+            crowded="count_if(crowded)",
+        )
+        entries = lookup(entries, keys.select("key", "smallest", "crowded"), ["key"])
+        return store(entries.where(self._could_link("reach", "size + smallest")).drop("smallest"), self._folder), keys
 
-    def _with_exact_reach(self, candidates: DataFrame, keys: Measured) -> DataFrame:
-        """The candidates in open keys, less those with too few shingles that another group has too.
+    def _prefixes(self, crowd: DataFrame) -> DataFrame:
+        """Entries whose keys are each document's rarest shingles.
 
-        This clears the documents that have only a passage in common, however many they are.
+        Two similar sets meet under the rarest shingle that they share, and have at most the shingles from that one on
+        in common. So documents that share only a passage, or that differ in too many places, do not meet at all.
         """
-        waiting = measure(self._open_entries(candidates, keys).select("doc_id", "label").distinct())
-        self._keep_texts_of(waiting.df)
         size = self._banding.shingle_words
 
         def list_shingles(batch: pa.RecordBatch) -> Columns:
             sets = ShingleSets.of(batch["text"], size)
             shingles = lists(sets.hashes.view(np.int64), sets.bounds)
-            return {"doc_id": batch["doc_id"], "label": batch["label"], "shingles": shingles}
+            return {"doc_id": batch["doc_id"], "label": batch["label"], "size": sets.sizes, "shingles": shingles}
 
-        schema = "doc_id LONG, label LONG, shingles ARRAY<LONG>"
-        sets = map_slices(lookup(self._texts, waiting, ["doc_id"]), list_shingles, schema)
-        shingles = sets.select("doc_id", "label", *named(shingle="explode(shingles)"))
-        spread = shingles.groupBy("shingle").agg(*named(spread="min(label) < max(label)")).where("spread")
-        reaching = lookup(shingles.drop("label"), spread.select("shingle"), ["shingle"], "semi")
-        reaches = reaching.groupBy("doc_id").agg(*named(reach="count(*)"))
-        bounded = candidates.drop("reach").join(reaches, "doc_id")
-        return store(bounded.where(f"100 * reach >= {self._banding.min_percent} * size"), self._folder)
+        schema = "doc_id LONG, label LONG, size LONG, shingles ARRAY<LONG>"
+        sets = map_slices(self._texts.join(crowd, "doc_id"), list_shingles, schema)
+        shingles = store(sets, self._folder).select("doc_id", "label", "size", *named(key="explode(shingles)"))
+        shared = shingles.groupBy("key").agg(*named(holders="count(*)", smallest="min(size)")).where("holders > 1")
+        reach = "bigint(row_number() OVER (PARTITION BY doc_id, size ORDER BY holders DESC, key))"
+        ranked = lookup(shingles, shared, ["key"]).select("*", *named(reach=reach))
+        prefixes = ranked.where(self._could_link("reach", "size + greatest(smallest, reach)"))
+        return store(prefixes.select(*_ENTRY[:-1], *named(typicality="reach - size")), self._folder)
 
     def _pairs_across_groups(self, entries: DataFrame) -> DataFrame:
-        """All pairs under a key that lie in different groups. The pairs within a group are never formed."""
-        others = entries.select("key", *named(other="label", b="doc_id", size_b="size", reach_b="reach"))
-        visits = salted_join(entries, others.select("key", "other").distinct(), ["key"]).where("label < other")
-        pairs = salted_join(visits, others, ["key", "other"])
+        """The pairs under a key that lie in different groups and could be linked. No pair within a group is formed."""
+        others = entries.select("key", *named(other="label", size_b="size", b="doc_id", reach_b="reach"))
+        classes = others.groupBy("key", "other", "size_b").agg(*named(most="max(reach_b)"))
+        visits = lookup(entries, classes, ["key"]).where("label < other")
+        visits = visits.where(self._could_link("least(reach, most)", "size + size_b"))
+        pairs = lookup(visits, others, ["key", "other", "size_b"])
         possible = pairs.where(self._could_link("least(reach, reach_b)", "size + size_b"))
         return possible.select(*named(a="doc_id"), "b").distinct()
 
@@ -230,12 +206,33 @@ class _LinkSearch:
         return store(map_slices(pairs, verify, "a LONG, b LONG"), self._folder)
 
 
-def _entries(candidates: DataFrame) -> DataFrame:
-    """One row per candidate and table. The ``key`` combines two half keys; each is seeded by its own number."""
+def _with_shared_halves(sketches: DataFrame) -> DataFrame:
+    """A half key that only one document has is in no shared table key, so it is dropped before keys are formed."""
+    halves = sketches.select("doc_id", "size", *named(half="explode(halves)"))
+    shared = halves.groupBy("half").agg(*named(holders="count(*)")).where("holders > 1")
+    return (
+        lookup(halves, shared, ["half"])
+        .groupBy("doc_id", "size")
+        .agg(*named(halves="sort_array(collect_set(half))", typicality="sum(holders)"))
+        .where("size(halves) > 1")
+        .withColumn("label", F.col("doc_id"))
+    )
+
+
+def _table_entries(candidates: DataFrame) -> DataFrame:
+    """One entry per document and table. The key combines two half keys, each of which is seeded by its number."""
     firsts = candidates.select("*", F.posexplode("halves").alias("place", "first"))
     seconds = firsts.select("*", *named(second="explode(slice(halves, place + 2, size(halves)))"))
-    return seconds.select(*named(key="xxhash64(first, second)"), "doc_id", "label", "size", "reach", "typicality")
+    return seconds.select("*", *named(key="xxhash64(first, second)", reach="size")).select(*_ENTRY)
+
+
+def _with_leaders(entries: DataFrame) -> DataFrame:
+    """All entries but the most typical one of each key, which they get as their ``leader``. Their own id is ``b``."""
+    leaders = entries.groupBy("key").agg(*named(leader="max(struct(typicality, doc_id, label))", entries="count(*)"))
+    led = lookup(entries, leaders.where("entries > 1").drop("entries"), ["key"])
+    return led.where("doc_id != leader.doc_id").withColumn("b", F.col("doc_id"))
 
 
-def _is_crowded(keys: Measured) -> bool:
-    return keys.rows > 0 and keys.metrics["pairs"] > _PAIRS_PER_ENTRY * keys.metrics["entries"]
+def _relabelled(df: DataFrame, links: DataFrame) -> DataFrame:
+    labelled = lookup(df.drop("label"), components(links).toDF("doc_id", "label"), ["doc_id"], "left")
+    return labelled.withColumn("label", F.coalesce("label", "doc_id"))
