@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named
-from wayfeed.llm import bpe, minhash, packing, substrings
-from wayfeed.session import apply_defaults
+from wayfeed.llm import bpe, minhash, packing, range_join, substrings, wacz
+from wayfeed.llm.frames import store
+from wayfeed.llm.language import LanguageModel
+from wayfeed.llm.pii import PiiModel
+from wayfeed.llm.pii_patterns import PATTERN_KINDS
+from wayfeed.llm.toxicity import ToxicityModel
+from wayfeed.operators.joins import lookup
+from wayfeed.session import apply_defaults, output_folder
 from wayfeed.sources.inputs import input_path
 
+# The fifth of the documents from which no model learns, so that its accuracy can be measured on them.
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, true)"
+TOXIC_FROM = 0.5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -47,6 +57,57 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
     )
 
 
+def web_archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages in ZIP packages, storing equal payloads once, and report the records as read back."""
+    packages = wacz.write_packages(read_table(spark, data_dir, "pages"), output_folder(spark, "web_archive", out_dir))
+    records = wacz.read_records(wacz.read_index(packages))
+    records = store(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload"))
+    columns = ("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
+    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
+    referred = responses.selectExpr(*columns).join(revisits.select("refers_to_record").distinct(), "refers_to_record")
+    revisits = lookup(revisits.drop("payload_bytes", "payload_digest"), referred.distinct(), ["refers_to_record"])
+    digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
+    resolved = responses.unionByName(revisits, allowMissingColumns=True)
+    return resolved.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict that of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    labelled = LanguageModel.fit(docs.where(f"NOT {HELD_OUT}")).label(docs)
+    return labelled.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "size(lang_spans) AS n_spans")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
+    """Group the embeddings that point in nearly the same direction, and mark the one that stays."""
+    return range_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's spans of personal data, with counts and a digest of those that patterns confirm."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    docs = read_table(spark, data_dir, "documents")
+    found = PiiModel.fit(docs).find(docs)
+    found = found.select("doc_id", "pii_spans", *named(certain="filter(pii_spans, span -> span.certain)"))
+    counts = {f"n_{kind}": f"bigint(size(filter(certain, span -> span.kind = '{kind}')))" for kind in PATTERN_KINDS}
+    digest = f"sha2({listed('certain')}, 256)"
+    return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed("pii_spans")))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the documents and their labels, and score every document."""
+    scored = with_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_FROM}) AS predicted")
+
+
+def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with the ``score`` of a model that has seen nothing of the held-out ones."""
+    return ToxicityModel.fit(docs.where(f"NOT {HELD_OUT}"), labels.where(f"NOT {HELD_OUT}")).score(docs)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:
     """Remove the runs of words that the corpus has had before, and report what each document keeps."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words)
