@@ -95,7 +95,7 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray, tolerance: fl
     parts = np.ascontiguousarray(combinations.T)
     active, error = _ActiveSet(combinations, len(histogram)), np.inf
     while len(combinations):
-        demand = histogram - active.pieces()
+        demand = histogram.astype(float) - active.pieces()
         gradient = demand[parts[0]] + demand[parts[1]] + demand[parts[2]]
         best = int(gradient.argmax())
         if gradient[best] <= tolerance or demand @ demand >= error:
