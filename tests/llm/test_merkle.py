@@ -34,7 +34,7 @@ def test_roots_are_equal_exactly_for_equal_texts(spark):
 def test_likeness_falls_with_the_share_of_the_text_that_is_edited(spark):
     edits = [OLD, OLD.replace("Seven", "7"), OLD[:16], "Other."]
     compared = versions(spark, [(number, OLD, text) for number, text in enumerate(edits)])
-    values = [value for _, value in rows_of(compared.select("doc_id", merkle.likeness(F.col("before"), F.col("after"))))]
+    values = dict(compared.select("doc_id", merkle.likeness(F.col("before"), F.col("after"))).collect())
     assert 1 == values[0] > values[1] > values[2] > values[3] == 0
 
 

@@ -27,7 +27,8 @@ def all_pairs(texts):
 
 
 def groups(spark, texts):
-    return by_id(minhash.near_duplicate_groups(documents(spark, enumerate(texts))), "n_shingles", "component_id", "kept")
+    found = minhash.near_duplicate_groups(documents(spark, enumerate(texts)))
+    return by_id(found, "n_shingles", "component_id", "kept")
 
 
 def edited(random, original, edits):
@@ -43,7 +44,8 @@ def crowd(random, original, count):
 
 def test_minhashes_agree_as_often_as_sets_overlap_and_links_are_rarely_missed():
     random = Random(0)
-    texts = [" ".join(text[cut]) for text in (words(random, 84) for _ in range(300)) for cut in (np.s_[:74], np.s_[10:])]
+    wholes = [words(random, 84) for _ in range(300)]
+    texts = [" ".join(part) for whole in wholes for part in (whole[:74], whole[10:])]
     hashes = ShingleSets.of(pa.array(texts), 5).minhashes(72)
     agree = hashes[:, ::2] == hashes[:, 1::2]
     assert agree.mean() == pytest.approx(0.75, abs=0.01)

@@ -76,7 +76,8 @@ class SegmentCRF:
         """Rows of first token, end, best type and its score, for the candidates that beat leaving their tokens out."""
         scores = self.scores(segments)
         kept = np.flatnonzero((scores > 0).any(axis=1))
-        return np.column_stack([segments.firsts[kept], segments.ends[kept], scores[kept].argmax(1), scores[kept].max(1)])
+        types = scores[kept].argmax(axis=1)
+        return np.column_stack([segments.firsts[kept], segments.ends[kept], types, scores[kept, types]])
 
 
 def best_segmentation(promising: np.ndarray) -> np.ndarray:
