@@ -46,3 +46,10 @@ def test_salting_spreads_identical_rows_over_tasks(spark, rows, table, hot_side,
 
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(rows, nothing_is_small):
     assert lookup(rows, rows, ["key"]).count() == rows.join(rows, "key").count()
+
+
+def test_a_hot_key_within_one_partition_is_split(spark, table, nothing_is_small):
+    rows = spark.range(0, 3000, numPartitions=1).selectExpr("7L AS key", "id", "map(id, id) AS unhashable")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
+        assert max(row["count"] for row in per_task.collect()) < 1000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -105,8 +106,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the hot keys of one side and replicate just these in the other; return both, and the keys to join on.
 
-    A sample finds the hot keys, but every row is joined whatever the sample says. The salt is the row's
-    input partition, which spreads even identical rows and stays the same when a task is run again.
+    A sample finds the hot keys, but every row is joined whatever the sample says. The salt is a hash of the
+    row and of its input partition, which spreads even identical rows and stays the same when a task is run again.
     """
     key = named(_key=f"xxhash64({', '.join(map(quoted, keys))})")
     rows_per_salt = _setting(dealt, ROWS_PER_SALT)
@@ -127,5 +128,7 @@ def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) ->
         marked = df.select("*", *key).join(F.broadcast(hot.df), "_key", "left")
         return marked.withColumn(salt, F.expr(value)).drop("_key", "_salts")
 
-    one_salt, all_salts = "spark_partition_id() % coalesce(_salts, 1)", "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    hashable = [quoted(name) for name, kind in dealt.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+    one_salt = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *hashable])}), coalesce(_salts, 1)))"
+    all_salts = "explode(sequence(0, coalesce(_salts, 1) - 1))"
     return salted(dealt, one_salt), salted(other, all_salts), [*keys, salt]
