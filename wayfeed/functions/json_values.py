@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
+_MARK = secrets.token_hex(8)
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 # The variant types that may fill a column of each type, as LIKE patterns.
@@ -19,13 +25,26 @@ _VARIANT_TYPES = {
 def whole_json_sql(text: str, data_type: str) -> str:
     """SQL for ``text`` read as ``data_type``; null unless all of it is one well-formed JSON value.
 
-    ``from_json`` stops after the first value and would accept whatever follows. Inside an envelope,
-    the parser has to get through the whole text to reach the closing field.
+    ``from_json`` stops after the first value and would accept whatever follows. Inside an envelope, the parser has to
+    get through the whole text to reach the closing key, which is random, so that no text can supply it itself.
+    """
+    envelope = f"""concat('{{"items":{{"value":', {text}, ',"{_MARK}":null}}}}')"""
+    parsed = f"from_json({envelope}, 'items MAP<STRING, {data_type}>, damage STRING', {_STRICT})"
+    intact = f"found.damage IS NULL AND map_keys(found.items) = array('value', '{_MARK}')"
+    return f"transform(array({parsed}), found -> IF({intact}, found.items['value'], NULL))[0]"
+
+
+def quoted_numbers_sql(json: str) -> str:
+    """SQL for JSON text with each number as a marked string, since parsing would make 1.5 of 1.50.
+
+    Text that is malformed stays malformed.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'items ARRAY<{data_type}>, closed BOOLEAN, damage STRING', {_STRICT})"
-    intact = "found.closed AND found.damage IS NULL AND size(found.items) = 1"
-    return f"transform(array({parsed}), found -> IF({intact}, found.items[0], NULL))[0]"
+    return rf"""regexp_replace({json}, r'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)', '$1"{_MARK}$2"')"""
+
+
+def written_numbers_sql(text: str) -> str:
+    """SQL for a value that was read from ``quoted_numbers_sql``, with its numbers as they were written."""
+    return f"""IF(contains({text}, '{_MARK}'), regexp_replace({text}, '^{_MARK}|"{_MARK}([^"]*+)"', '$1'), {text})"""
 
 
 def opening_sql(text: str) -> str:
@@ -40,7 +59,7 @@ def text_sql(value: str) -> str:
 
 def spaced_commas_sql(json: str) -> str:
     """SQL for compact JSON text with a space added after every comma that is not inside a string."""
-    return rf"""regexp_replace({json}, r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",]++)*+),', '$1, ')"""
+    return rf"""regexp_replace({json}, r'\G((?:{_STRING}|[^",]++)*+),', '$1, ')"""
 
 
 def typed_sql(value: str, data_type: DataType) -> str:

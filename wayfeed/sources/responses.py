@@ -9,18 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from wayfeed.functions import named, struct_sql
-from wayfeed.functions.json_values import opening_sql, spaced_commas_sql, text_sql, typed_sql, whole_json_sql
+from wayfeed.functions.json_values import (
+    opening_sql,
+    quoted_numbers_sql,
+    spaced_commas_sql,
+    text_sql,
+    typed_sql,
+    whole_json_sql,
+    written_numbers_sql,
+)
 from wayfeed.operators.shape import derive
 from wayfeed.schemas import ARRIVAL_KEYS, DISRUPTION_KEYS
 
-# Parsing normalises numbers (0.00051 becomes 5.1E-4), so a point that is an array of numbers, on one
-# line or with a line per axis, is first copied digit for digit into a string beside it.
-_LINE_OF_NUMBERS = r"([-+.eE\d, ]*+)\s*+"
-_NUMERIC_POINT = rf'"point"(?<!\\"point")\s*+:\s*+\[\s*+{_LINE_OF_NUMBERS * 3}\]'
-_BODY_WITH_POINT_TEXT = f"""regexp_replace(body, r'{_NUMERIC_POINT}', '"_point_text":"[$1$2$3]",$0')"""
+# Unless this is set, one repeated key anywhere in a variant makes the whole body unreadable.
+_LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def record_type(variants: Iterable[str], texts: Iterable[str] = ()) -> str:
@@ -31,6 +37,7 @@ def record_type(variants: Iterable[str], texts: Iterable[str] = ()) -> str:
 
 def payload_scan(responses: DataFrame, record: str, body: str = "body") -> DataFrame:
     """Add either a response's ``records``, an array of the type ``record``, or the ``problem`` that rules it out."""
+    responses.sparkSession.conf.set(_LAST_KEY_WINS, "true")
     complete = "forall(parsed, record -> record IS NOT NULL)"
     problem = (
         "CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status != 200 THEN 'error_status' "
@@ -44,10 +51,12 @@ def payload_scan(responses: DataFrame, record: str, body: str = "body") -> DataF
 def parse_road_responses(responses: DataFrame) -> DataFrame:
     """Each response's ``records`` with the nine fields of a disruption. A point sent as an array becomes ``[a, b]``."""
     texts = [key for key in DISRUPTION_KEYS if key != "point"]
-    scanned = payload_scan(responses, record_type(["point"], [*texts, "_point_text"]), _BODY_WITH_POINT_TEXT)
-    array_text = spaced_commas_sql("coalesce(replace(record._point_text, ' '), to_json(record.point))")
+    scanned = payload_scan(responses, record_type(["point"], texts), quoted_numbers_sql("body"))
+    array_text = spaced_commas_sql("to_json(record.point)")
     point = f"IF(schema_of_variant(record.point) LIKE 'ARRAY%', {array_text}, {text_sql('record.point')})"
-    return _with_fields(scanned, DISRUPTION_KEYS, {"point": point})
+    as_written = struct_sql(f"{written_numbers_sql(f'record.{key}')} AS {key}" for key in DISRUPTION_KEYS)
+    parsed = _with_fields(scanned, DISRUPTION_KEYS, {"point": point})
+    return parsed.withColumn("records", F.expr(f"transform(records, record -> {as_written})"))
 
 
 def parse_arrival_responses(responses: DataFrame) -> DataFrame:
