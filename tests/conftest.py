@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import NOTHING_IS_SMALL, settings
+from tests.support import NOTHING_IS_SMALL, rows_of, settings, write_tables
+from wayfeed.catalog import JOBS
 from wayfeed.session import build_session
 
 
@@ -53,3 +54,13 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     """Make joins take the way that they take on large data."""
     with settings(spark, NOTHING_IS_SMALL):
         yield
+
+
+@pytest.fixture
+def run_job(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list[tuple]]:
+    """Runs a job with some options on the given input tables, and returns its rows in a fixed order."""
+
+    def run(job: str, options: dict | None = None, **tables: list[dict]) -> list[tuple]:
+        return rows_of(JOBS[job](spark, write_tables(tmp_path_factory.mktemp(job), **tables), **(options or {})))
+
+    return run

@@ -28,6 +28,8 @@ NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+METRES_PER_DEGREE = 111_195.08
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),
@@ -72,6 +74,17 @@ def response(response_id: int, pulled: str, body: Any, **fields: Any) -> dict[st
     return {"response_id": response_id, **request, "http_status": 200, "body": text, **fields}
 
 
+def point_at(east_m: float, north_m: float = 0) -> str:
+    """A point near the equator, given in metres from longitude 10."""
+    return f"[{10 + east_m / METRES_PER_DEGREE:.9f},{north_m / METRES_PER_DEGREE:.9f}]"
+
+
+def stop_at(stop_id: int, east_m: float, north_m: float = 0) -> dict[str, Any]:
+    """A made-up bus stop at such a point."""
+    longitude, latitude = json.loads(point_at(east_m, north_m))
+    return {"stop_id": stop_id, "stationname": f"Stop {stop_id}", "longitude": longitude, "latitude": latitude}
+
+
 def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The great-circle distance between two ``(longitude, latitude)`` pairs, from the chord between them."""
 

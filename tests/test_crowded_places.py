@@ -5,19 +5,23 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, at, disruption, metres_between, rows_of, write_tables
+from tests.support import (
+    METRES_PER_DEGREE,
+    assert_matches_sql,
+    at,
+    disruption,
+    metres_between,
+    point_at,
+    rows_of,
+    stop_at,
+    write_tables,
+)
 from wayfeed.operators import density, overlap
 from wayfeed.operators.spatial import distance_join
+from wayfeed.plans import duplicates, stops
 from wayfeed.plans.duplicates import duplicate_report_groups
 from wayfeed.plans.places import clashing_disruptions, hotspot_clusters
 
-METRES_PER_DEGREE = 111_195.08
-
-
-def point(east_m, north_m):
-    """A point near the equator, given in metres."""
-    return f"[{10 + east_m / METRES_PER_DEGREE:.9f},{north_m / METRES_PER_DEGREE:.9f}]"
-
 
 @pytest.mark.parametrize("metres", [1.0, 300.0])
 def test_the_distance_join_misses_no_pair_anywhere_on_the_globe(spark, metres):
@@ -37,13 +41,15 @@ def test_clashes_in_crowded_cells_are_found_through_time_slots(spark, tmp_path,
     for number in range(400):
         start = rng.choice([at("1969-12-31"), at("2026-03-01")]) + timedelta(minutes=10 * rng.randint(0, 300))
         end = start + timedelta(seconds=rng.choice([0.5, 600, 4800, 4801, 10**5, 10**7, 10**11]))
-        place = point(0, 0) if number % 2 else point(rng.uniform(-900, 900), rng.uniform(-900, 900))
+        place = point_at(0, 0) if number % 2 else point_at(rng.uniform(-900, 900), rng.uniform(-900, 900))
         rows.append(disruption(f"D{number}", point=place, startdatetime=start.isoformat(), enddatetime=end.isoformat()))
     data_dir = write_tables(tmp_path, road_disruptions=rows)
     assert_matches_sql(clashing_disruptions(spark, data_dir), "clashing_disruptions", data_dir)
 
 
-def test_crowded_patches_join_exactly_when_their_closest_sites_do(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("finest_box_m", [1e-7, 100])
+def test_crowded_patches_join_exactly_when_their_closest_sites_do(spark, tmp_path, monkeypatch, finest_box_m):
+    monkeypatch.setattr(density, "_FINEST_BOX_M", finest_box_m)
     monkeypatch.setattr(density, "SPARSE_PATCH_SITES", 5)
     rng, places, east = random.Random(6), [], 0.0
     # Dense clumps two metres wide, whose tips are just within or just beyond reach of each other.
@@ -52,7 +58,7 @@ def test_crowded_patches_join_exactly_when_their_closest_sites_do(spark, tmp_pat
         east += 2 + gap
     places += [(1, 95), (1, 190), (1, 290), *[(2000, 0)] * 30]
     rng.shuffle(places)
-    rows = [disruption(f"D{number}", point=point(*place)) for number, place in enumerate(places)]
+    rows = [disruption(f"D{number}", point=point_at(*place)) for number, place in enumerate(places)]
     data_dir = write_tables(tmp_path, road_disruptions=rows)
 
     clusters = hotspot_clusters(spark, data_dir)
@@ -70,7 +76,7 @@ def test_duplicates_in_a_crowded_block_are_all_found(spark, tmp_path):
         disruption(
             f"D{number}",
             comments=text,
-            point=point(rng.choice([0, 0, 60, 120]), 0),
+            point=point_at(rng.choice([0, 0, 60, 120]), 0),
             startdatetime=rng.choice(["2026-03-02T08:00:00", "2026-03-02T09:00:00", "2026-03-02T09:00:00.001"]),
         )
         for number, text in enumerate(comments)
@@ -80,3 +86,27 @@ def test_duplicates_in_a_crowded_block_are_all_found(spark, tmp_path):
     groups = duplicate_report_groups(spark, data_dir)
     assert groups.select("group_id").distinct().count() > 5
     assert_matches_sql(groups, "duplicate_report_groups", data_dir)
+
+
+def test_two_large_families_that_cannot_match_never_meet(spark, tmp_path, monkeypatch):
+    meet, pairs = duplicates._meet_other_families, []
+    monkeypatch.setattr(duplicates, "_meet_other_families", lambda *both: pairs.append(meet(*both)) or pairs[-1])
+    rows = [
+        disruption(f"{minute}/{n}", point=point_at(n / 100), startdatetime=f"2026-03-02T{minute}:00")
+        for minute in ("08:00", "09:01")
+        for n in range(300)
+    ]
+    groups = duplicate_report_groups(spark, write_tables(tmp_path, road_disruptions=rows))
+    assert rows_of(groups.drop("id").distinct()) == [("08:00/0", 300), ("09:01/0", 300)]
+    assert pairs[0].isEmpty()
+
+
+def test_a_crowd_of_stops_is_searched_in_a_narrow_radius_first(spark, tmp_path, monkeypatch):
+    rng, pairs = random.Random(8), []
+    monkeypatch.setattr(stops, "distance_join", lambda *sides: pairs.append(distance_join(*sides)) or pairs[-1])
+    places = [(rng.uniform(0, 300), rng.uniform(0, 300)) for _ in range(4000)]
+    rows = [disruption(str(n), point=point_at(*place)) for n, place in enumerate([*places[:2000], (700, 0), (900, 0)])]
+    crowd = [stop_at(number, *place) for number, place in enumerate(places[2000:])]
+    data_dir = write_tables(tmp_path, road_disruptions=rows, bus_stops=crowd)
+    assert_matches_sql(stops.nearest_stops(spark, data_dir), "nearest_stops", data_dir)
+    assert sum(found.count() for found in pairs) < 50 * len(rows)

@@ -10,11 +10,11 @@ from wayfeed.catalog import JOBS
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "awkward_without_broadcasts", "empty"])
-def outcomes(request, spark, sample_data, tmp_path_factory):
+def outcomes(request, spark, tmp_path_factory):
     """A data folder and each selected job's pending result. Small jobs mostly wait, so several run at a time."""
     folder = tmp_path_factory.mktemp(request.param)
     data_dir = {
-        "sample": lambda: str(sample_data / "sf0.001"),
+        "sample": lambda: str(request.getfixturevalue("sample_data") / "sf0.001"),
         "awkward": lambda: write_awkward_tables(folder, seed=3),
         "awkward_without_broadcasts": lambda: write_awkward_tables(folder, seed=4),
         "empty": lambda: write_tables(folder),

@@ -23,6 +23,7 @@ from wayfeed.session import checkpoint
 SPARSE_PATCH_SITES = 32
 _SITE = ("longitude", "latitude")
 _FINEST_BOX_M = 1e-7
+_ROUNDING_M = 1e-7
 
 
 def density_clusters(points: DataFrame, metres: float, min_points: int) -> DataFrame:
@@ -95,7 +96,8 @@ def _touching_patches(sites: DataFrame, metres: float) -> DataFrame:
     """The pairs ``(a, b)`` of crowded patches that have two sites within ``metres``.
 
     Boxes stand in for their sites. Two boxes touch if a sample site of each does, and cannot if their
-    bounds are too far apart. Only the pairs that neither test decides are split into smaller boxes.
+    bounds are too far apart. Only the pairs that neither test decides are split into smaller boxes. The sites
+    of those that are still undecided at the finest size are compared directly.
     """
     gap = " + ".join(f"pow(greatest(low_{a} - near_high_{a}, near_low_{a} - high_{a}, 0), 2)" for a in AXES)
     sites = sites.select("node", *_SITE, *named(**AXES))
@@ -104,13 +106,18 @@ def _touching_patches(sites: DataFrame, metres: float) -> DataFrame:
     pairs = distance_join(boxes.df, boxes, 3 * metres).where("node < near_node")
     found = []
     while True:
-        pairs = checkpoint(pairs.where(f"sqrt({gap}) <= {_chord_m(metres) + _FINEST_BOX_M}D"))
+        pairs = checkpoint(pairs.where(f"sqrt({gap}) <= {_chord_m(metres) + _ROUNDING_M}D"))
         found.append(within(pairs, metres).select("node", "near_node").distinct())
         undecided = measure(
             lookup(pairs, found[-1], ["node", "near_node"], "left_anti")
             .where("sites > 1 OR near_sites > 1")
             .selectExpr("box AS parent", "near_box AS near_parent")
         )
+        if undecided.rows and side_m < _FINEST_BOX_M:
+            members = measure(sites.select("node", *_SITE, *named(parent=_box_sql(side_m))))
+            near_members = members.derived(with_prefix(members.df, "near_"))
+            pairs = lookup(lookup(undecided.df, members, ["parent"]), near_members, ["near_parent"])
+            found.append(within(pairs, metres).select("node", "near_node").distinct())
         if not undecided.rows or side_m < _FINEST_BOX_M:
             return append_batches(*found).toDF("a", "b")
         side_m /= 4
@@ -119,13 +126,14 @@ def _touching_patches(sites: DataFrame, metres: float) -> DataFrame:
         pairs = lookup(halves, boxes.derived(with_prefix(boxes.df, "near_")), ["near_parent"])
 
 
-def _boxes(sites: DataFrame, side_m: float) -> DataFrame:
-    def box(side: float) -> str:
-        return f"array({', '.join(f'floor({axis} / {side}D)' for axis in AXES)})"
+def _box_sql(side_m: float) -> str:
+    return f"array({', '.join(f'floor({axis} / {side_m}D)' for axis in AXES)})"
+
 
+def _boxes(sites: DataFrame, side_m: float) -> DataFrame:
     bounds = {f"{end}_{axis}": f"{pick}({axis})" for axis in AXES for end, pick in (("low", "min"), ("high", "max"))}
     return (
-        sites.groupBy("node", *named(parent=box(side_m * 4), box=box(side_m)))
+        sites.groupBy("node", *named(parent=_box_sql(side_m * 4), box=_box_sql(side_m)))
         .agg(*named(sites="count(*)", sample="min(struct(longitude, latitude))", **bounds))
         .select("*", "sample.*")
         .drop("sample")

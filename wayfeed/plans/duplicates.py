@@ -20,7 +20,7 @@ from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.merge import latest_rows
 from wayfeed.operators.ordered import over
 from wayfeed.operators.shape import append_batches, derive, with_prefix
-from wayfeed.operators.spatial import MIN_SIDE_M, join_side_m, with_cell, with_cells_in_reach, within
+from wayfeed.operators.spatial import AXES, MIN_SIDE_M, join_side_m, with_cell, with_cells_in_reach, within
 from wayfeed.plans.prepared import POSITION, with_positions, with_starts
 from wayfeed.session import checkpoint
 from wayfeed.sources.inputs import read_input
@@ -91,8 +91,8 @@ def _crowded_links(members: DataFrame, rule: MatchRule) -> list[DataFrame]:
     """Enough links to connect the matches in crowded blocks, without comparing all their pairs.
 
     Exact copies are linked to one of them, which goes on alone. The blocks are then split by rare words,
-    and cheap comparisons gather the near copies into families. The members of a block's largest family
-    are connected already and need not meet each other; only the rest is compared with all.
+    and cheap comparisons gather the near copies into families. The members of a family are connected
+    already and need not meet each other.
     """
     content = ["block", *_CONTENT]
     variants = measure(members.groupBy(*content).agg(*named(id="min(id)")))
@@ -101,12 +101,32 @@ def _crowded_links(members: DataFrame, rule: MatchRule) -> list[DataFrame]:
     parts = checkpoint(_split_by_rare_words(variants.df, rule))
     families = measure(_families(parts, rule))
     parts = checkpoint(lookup(parts, families, ["id"], "left").withColumn("family", F.coalesce("family", "id")))
-    largest = latest_rows(parts.groupBy("block", "family").count(), ["block"], ["count", "family"])
-    rest = measure(lookup(parts, largest, ["block", "family"], "left_anti"))
-    across = rule.matching(_meet(parts, rest).where("family != near_family"))
+    across = rule.matching(_meet_other_families(parts, rule))
     return [_links(copies), families.df.toDF("a", "b"), _links(across, "family").distinct()]
 
 
+def _meet_other_families(parts: DataFrame, rule: MatchRule) -> DataFrame:
+    """Pair each report with the members of the larger families in its block whose bounds leave room for a match."""
+    figures = {**AXES, "second": f"double(bigint(start_at - {EPOCH}))", "length": "size(words)"}
+    parts = parts.select("*", *named(**figures))
+    ends = {f"{end}_{name}": f"{pick}({name})" for name in figures for end, pick in (("low", "min"), ("high", "max"))}
+    bounds = measure(parts.groupBy("block", "family").agg(*named(reports="count(*)", **ends)))
+    sized = checkpoint(lookup(parts, bounds.select("block", "family", "reports"), ["block", "family"]))
+
+    gaps = {name: f"greatest(near_low_{name} - {name}, {name} - near_high_{name}, 0)" for name in figures}
+    percent = rule.shared_percent
+    visits = (
+        _meet(sized, bounds)
+        .where("reports < near_reports OR reports = near_reports AND family < near_family")
+        .where(f"sqrt({' + '.join(f'pow({gaps[axis]}, 2)' for axis in AXES)}) <= {rule.metres + 0.001}D")
+        .where(f"{gaps['second']} <= {rule.seconds + 2}")
+        .where(f"100L * length >= {percent}L * near_low_length AND 100L * near_high_length >= {percent}L * length")
+        .select("block", "family", "near_family", *_CONTENT)
+    )
+    members = with_prefix(parts.select("block", "family", *_CONTENT), "near_", ["block"])
+    return lookup(checkpoint(visits), members, ["block", "near_family"])
+
+
 def _families(parts: DataFrame, rule: MatchRule) -> DataFrame:
     """Each ``id`` with a ``family`` that it surely belongs to, from a number of comparisons that is linear.
 

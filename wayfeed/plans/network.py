@@ -85,13 +85,15 @@ def _fewest_hops(rides: DataFrame, targets: DataFrame) -> DataFrame:
     """Spread the ``hops`` of the targets backwards along the rides until no stop gains.
 
     A step covers whole rides, so there are as many steps as changes of bus, not as hops (Delling, Pajor
-    and Werneck, 2012).
+    and Werneck, 2012). It covers only the rides that call at a stop which gained in the step before.
     """
     keys = ["with_closures", "stop_id"]
     best_exit = f"min(hops - stops_to_go) {over(['with_closures', 'ride'], 'stops_to_go', 'so_far')}"
-    known = measure(targets, gains="count(*)")
+    known = measure(targets.withColumn("gained", F.lit(True)), gains="count(*)")
     while known.metrics["gains"]:
-        offers = lookup(rides, known, keys, "left").selectExpr(
+        gained, ride = known.derived(known.df.where("gained")), ["with_closures", "ride"]
+        calling = lookup(rides, lookup(rides, gained, keys, "left_semi").select(*ride).distinct(), ride, "left_semi")
+        offers = lookup(calling, gained, keys, "left").selectExpr(
             "with_closures", "from_stop_id AS stop_id", f"{best_exit} + stops_to_go + 1 AS offer"
         )
         best = (

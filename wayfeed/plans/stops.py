@@ -13,7 +13,7 @@ from wayfeed.functions.times import month_of
 from wayfeed.operators.joins import lookup, measure
 from wayfeed.operators.ordered import over, top_rows
 from wayfeed.operators.shape import append_batches
-from wayfeed.operators.spatial import distance_join
+from wayfeed.operators.spatial import MIN_SIDE_M, distance_join, join_side_m, with_cell
 from wayfeed.plans.prepared import (
     NAMED_STOP,
     PLAUSIBLE_SECONDS,
@@ -27,23 +27,46 @@ from wayfeed.session import checkpoint, run_independently
 from wayfeed.sources.inputs import read_inputs
 
 AFFECTED_WITHIN_M = 150.0
+CROWDED_STOPS = 256
 
 
 def closest_stops(silver: DataFrame, stops: DataFrame, count: int = 3, metres: float = 500.0) -> DataFrame:
-    """Each located disruption's ``count`` nearest stops within ``metres``, or one row with ``nearness`` 0 if none."""
+    """Each located disruption's ``count`` nearest stops within ``metres``, or one row with ``nearness`` 0 if none.
+
+    Each distinct position is searched for once, and in a wider radius only while it has found too few stops.
+    """
     disruptions = checkpoint(with_positions(silver).select("id", *POSITION))
     # Ties go to the smaller stop id, so further stops at the same position can never be among the nearest.
-    contenders = top_rows(located_stops(stops), POSITION, "stop_id", count, "turn").drop("turn")
-    pairs = distance_join(disruptions, contenders, metres).selectExpr(
-        "id", "near_stop_id AS stop_id", "near_stationname AS stationname", "distance_m"
-    )
-    or_none = append_batches(pairs, disruptions.select("id"))
-    ranked = top_rows(or_none, ["id"], "distance_m NULLS LAST, stop_id", count, "turn")
-    return ranked.where("stop_id IS NOT NULL OR turn = 1").selectExpr(
-        "id", "IF(stop_id IS NULL, 0, turn) AS nearness", "stop_id", "stationname", "distance_m"
+    contenders = measure(top_rows(located_stops(stops), POSITION, "stop_id", count, "turn").drop("turn"))
+
+    def nearest(spots: DataFrame, radius: float) -> DataFrame:
+        pairs = distance_join(spots, contenders, radius)
+        stop = "struct(nearness, near_stop_id AS stop_id, near_stationname AS stationname, distance_m)"
+        ranked = top_rows(pairs, POSITION, "distance_m, near_stop_id", count, "nearness")
+        return ranked.groupBy(*POSITION).agg(*named(stops=f"collect_list({stop})"))
+
+    waiting, found = disruptions.select(*POSITION).distinct(), []
+    for radius in _narrower_radii(contenders.df, metres):
+        found.append(checkpoint(nearest(waiting, radius).where(f"size(stops) = {count}")))
+        waiting = waiting.join(found[-1], list(POSITION), "left_anti")
+    return (
+        lookup(disruptions, append_batches(*found, nearest(waiting, metres)), POSITION, "left")
+        .select("id", F.inline_outer("stops"))
+        .fillna(0, ["nearness"])
     )
 
 
+def _narrower_radii(stops: DataFrame, metres: float) -> list[float]:
+    """The radii to try before ``metres``, from the one at which no grid cell is crowded; none if that is so anyway."""
+    radii = []
+    while join_side_m(metres) > MIN_SIDE_M:
+        if with_cell(stops, join_side_m(metres)).groupBy("cell").count().where(f"count > {CROWDED_STOPS}").isEmpty():
+            break
+        metres /= 3
+        radii.insert(0, metres)
+    return radii
+
+
 def _located_routes(routes: DataFrame, stops: DataFrame) -> DataFrame:
     return lookup(routes, located_stops(stops).drop("stationname"), ["stop_id"])
 
