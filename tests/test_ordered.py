@@ -33,9 +33,10 @@ def test_running_totals_carry_across_slabs(spark, slab, descending):
 def test_quantiles_are_exact(spark, slab):
     rng = random.Random(2)
     groups = {size: [float(rng.randint(0, 80)) for _ in range(size)] for size in (1, 2, 11, 400)}
-    values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], ["key", "value"])
-    for key, samples, *figures in rows_of(exact_quantiles(values, ["key"], "value", {"a": 0.5, "b": 0.9}, slab)):
-        assert samples == key
+    values = spark.createDataFrame([(key, value) for key in groups for value in [*groups[key], None]], ["key", "value"])
+    found = exact_quantiles(values, ["key"], "value", {"a": 0.5, "b": 0.9}, slab)
+    for key, samples, nulls, *figures in rows_of(found, "key", "samples", "nulls", "mean", "a", "b"):
+        assert (samples, nulls) == (key, 1)
         assert figures == pytest.approx([np.mean(groups[key]), *np.quantile(groups[key], [0.5, 0.9])])
 
 

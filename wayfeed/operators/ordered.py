@@ -79,12 +79,12 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: str, count: int, rank: s
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], slab: str | None = None
 ) -> DataFrame:
-    """Per key, the ``samples``, ``mean`` and linearly interpolated quantiles of a non-null column.
+    """Per key, the ``samples``, ``mean`` and linearly interpolated quantiles of a column, and its ``nulls``.
 
     Values are counted before they are ranked, so a key costs one row per distinct value. Where those
     have no bound, give a ``slab`` as for ``running``.
     """
-    histogram = df.groupBy(*keys, value).agg(*named(_weight="count(*)"))
+    histogram = df.groupBy(*keys, value).agg(*named(_weight=f"count({value})", _rows="count(*)"))
     ranked = running(histogram, keys, value, slab, _rank=Total("sum", "_weight"), _all=Total("sum", "_weight", "all"))
 
     def interpolated(quantile: float) -> str:
@@ -92,6 +92,6 @@ def exact_quantiles(
         return f"{lower} + ({upper} - {lower}) * ({quantile}D * (max(_all) - 1) % 1)"
 
     return ranked.groupBy(*keys).agg(
-        *named(samples="sum(_weight)", mean=f"sum({value} * _weight) / sum(_weight)"),
+        *named(samples="sum(_weight)", mean=f"sum({value} * _weight) / sum(_weight)", nulls="sum(_rows - _weight)"),
         *named(**{name: interpolated(quantile) for name, quantile in quantiles.items()}),
     )

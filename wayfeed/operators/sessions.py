@@ -6,9 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfeed.functions import named
+from wayfeed.operators.joins import measure
 from wayfeed.operators.ordered import over
+from wayfeed.operators.shape import with_defaults
+from wayfeed.session import checkpoint
+
+DAY = "_day"
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,11 @@ class SessionRule:
     def events(self, df: DataFrame) -> DataFrame:
         """The keys, the day and the rest of each event as one struct."""
         event = f"struct({', '.join([self.time, *self.fields])})"
-        return df.select(*self.keys, *named(_day=f"CAST({self.time} AS DATE)", _event=event))
+        return with_defaults(df, {DAY: F.col(self.time).cast("date")}).select(*self.keys, DAY, *named(_event=event))
+
+    def by_day(self, df: DataFrame) -> DataFrame:
+        """Add ``DAY`` and partition as sessions need it, so that an aggregate by ``DAY`` shares the shuffle."""
+        return df.withColumn(DAY, F.col(self.time).cast("date")).repartition(*self.keys, DAY)
 
     def touches_midnight(self) -> str:
         """SQL that is true if a stretch from ``opening`` to ``closing`` may go on beyond its ``_day``."""
@@ -45,10 +55,10 @@ class SessionRule:
 def sessions(df: DataFrame, rule: SessionRule) -> DataFrame:
     """One row per session: its keys, its ``opening`` and ``closing`` events as structs, and its ``events``."""
     single = rule.events(df).select(*rule.keys, "_day", *named(opening="_event", closing="_event", events="1L"))
-    daily = _join_up(single, [*rule.keys, "_day"], rule)
-    # Only the stretches around midnight meet those of other days; the rest stay within their day.
-    regrouped = daily.select("*", *named(_inner_day=f"IF({rule.touches_midnight()}, NULL, _day)"))
-    return _join_up(regrouped, [*rule.keys, "_inner_day"], rule).drop("_inner_day")
+    daily = checkpoint(_join_up(single, [*rule.keys, "_day"], rule))
+    # Only the stretches around midnight are shuffled again, to meet those of other days.
+    around_midnight = _join_up(daily.where(rule.touches_midnight()), rule.keys, rule)
+    return daily.where(f"NOT ({rule.touches_midnight()})").drop("_day").unionByName(around_midnight)
 
 
 def _join_up(stretches: DataFrame, keys: Sequence[str], rule: SessionRule) -> DataFrame:
@@ -71,10 +81,13 @@ def with_session_end(df: DataFrame, rule: SessionRule) -> DataFrame:
     backwards = rule.events(df).select("*", *named(_at=f"_event.{rule.time}"))
     backwards = backwards.select("*", *named(_after=f"lag(_event) {over(day, '_at DESC')}"))
     end = f"IF({rule.ends_between('_event', '_after')}, _event, NULL)"
-    events = backwards.select(*day, "_event", *named(_end=f"last({end}, true) {over(day, '_at DESC', 'so_far')}"))
+    latest_end = f"last({end}, true) {over(day, '_at DESC', 'so_far')}"
+    day_end = f"IF(lead(_at) {over(day, '_at DESC')} IS NULL, first(_event) {over(day, '_at DESC', 'so_far')}, NULL)"
+    events = checkpoint(backwards.select(*day, "_event", *named(_end=latest_end, _day_end=day_end)))
 
     # A day's last session may go on in later days. Its true end follows from one row per key and day.
-    days = events.groupBy(*day).agg(*named(opening="min(_event)", _first_end="min(_end)", closing="max(_event)"))
+    first_events = events.where("_day_end IS NOT NULL")
+    days = first_events.select(*day, *named(opening="_event", _first_end="_end", closing="_day_end"))
     next_day = f"lag(struct(opening, _first_end, closing)) {over(rule.keys, '_day DESC')}"
     true_end = (
         f"CASE WHEN {rule.ends_between('closing', '_next.opening')} THEN closing "
@@ -89,6 +102,6 @@ def with_session_end(df: DataFrame, rule: SessionRule) -> DataFrame:
             *named(_true_end=f"last({true_end}, true) {over(rule.keys, '_day DESC', 'so_far')}"),
         )
     )
-    return events.join(carried, day, "left").select(
+    return events.join(measure(carried).broadcast_if_small(), day, "left").select(
         *rule.keys, "_event.*", *named(closing=f"IF(_end.{rule.time} = _last_at, _true_end, _end)")
     )

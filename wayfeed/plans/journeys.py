@@ -9,7 +9,7 @@ from wayfeed.functions import named
 from wayfeed.functions.times import seconds_between
 from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.ordered import exact_quantiles
-from wayfeed.operators.sessions import SessionRule, sessions, with_session_end
+from wayfeed.operators.sessions import DAY, SessionRule, sessions, with_session_end
 from wayfeed.plans.prepared import APPROACH, DUE_AT, NAMED_STOP, ROUTE, complete_arrivals, predictions, route_segments
 from wayfeed.session import checkpoint
 from wayfeed.sources.inputs import read_input
@@ -40,7 +40,7 @@ TRIP = SessionRule(
 
 
 def _due_predictions(arrivals: DataFrame) -> DataFrame:
-    return predictions(arrivals).select("*", *named(due_at=DUE_AT))
+    return predictions(VISIT.by_day(arrivals), keep=[DAY]).select("*", *named(due_at=DUE_AT))
 
 
 def visits(arrivals: DataFrame) -> DataFrame:

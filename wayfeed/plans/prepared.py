@@ -88,9 +88,10 @@ def complete_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(" AND ".join([*(f"{name} != ''" for name in APPROACH), PLAUSIBLE_SECONDS]))
 
 
-def predictions(arrivals: DataFrame) -> DataFrame:
+def predictions(arrivals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One prediction per vehicle, stop and poll: the smallest ``timetostation`` of the complete rows."""
-    return complete_arrivals(arrivals).groupBy(*APPROACH, "snapshot_ts").agg(*named(timetostation="min(timetostation)"))
+    polls = complete_arrivals(arrivals).groupBy(*APPROACH, *keep, "snapshot_ts")
+    return polls.agg(*named(timetostation="min(timetostation)"))
 
 
 def route_segments(routes: DataFrame) -> DataFrame:

@@ -26,17 +26,16 @@ def arrivals_board(arrivals: DataFrame, buses: int = 3) -> DataFrame:
 def wait_stats(arrivals: DataFrame) -> DataFrame:
     """The mean and exact quantiles of the wait for the next bus, and the vehicles seen, per route and hour of day.
 
-    Waits are whole seconds up to an hour, so the busiest group is ranked as 3,601 rows at most.
+    Waits are whole seconds up to an hour, so the busiest group is ranked as 3,601 rows at most. Its distinct
+    vehicles come from the same scan and shuffle, as rows without a wait.
     """
     keys = [*ROUTE, "hour_of_day"]
-    complete = complete_arrivals(arrivals).select("*", *named(hour_of_day="hour(snapshot_ts)"))
-    waits = complete.groupBy(*keys, "stationname", "snapshot_ts").agg(*named(wait="min(timetostation)"))
+    either = "stack(2, stationname, snapshot_ts, timetostation, vehicleid, NULL, NULL) AS (name, poll, seconds)"
+    rows = complete_arrivals(arrivals).selectExpr(*ROUTE, "hour(snapshot_ts) AS hour_of_day", either)
+    waits = rows.groupBy(*keys, "name", "poll").agg(*named(wait="min(seconds)"))
     quantiles = {"median_wait_seconds": 0.5, "p90_wait_seconds": 0.9}
-    vehicles = complete.groupBy(*keys).agg(*named(vehicles="count(DISTINCT vehicleid)"))
-    return (
-        exact_quantiles(waits, keys, "wait", quantiles)
-        .join(vehicles, keys)
-        .selectExpr(*keys, "samples AS waits", "mean AS avg_wait_seconds", *quantiles, "vehicles")
+    return exact_quantiles(waits, keys, "wait", quantiles).selectExpr(
+        *keys, "samples AS waits", "mean AS avg_wait_seconds", *quantiles, "nulls AS vehicles"
     )
 
 
