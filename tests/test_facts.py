@@ -1,11 +1,12 @@
 """The fact table's keys, and the searches of it."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, disruption, frame, plan_of, rows_of
+from tests.support import at, disruption, frame, plan_of, rows_of, write_tables
 from wayfeed.operators.constraints import ConstraintError
 from wayfeed.plans import fact, search
 from wayfeed.sources.table import Table
@@ -50,7 +51,7 @@ def test_merged_keys_are_unique_and_stable_and_a_repeat_assigns_none(spark, awkw
     [
         (search.fact_start_range, "start_month", "start_at"),
         (search.fact_category_lookup, "category_bucket", "category"),
-        (search.fact_radius_search, "latitude_band", "longitude"),
+        (search.fact_radius_search, "map_cell", "longitude"),
     ],
 )
 def test_a_search_prunes_folders_and_reaches_the_files(spark, sample_data, job, folder, column):
@@ -64,3 +65,27 @@ def test_a_radius_reaches_across_the_date_line_and_over_a_pole(spark):
     facts = fact.typed_disruptions(silver(spark, *(disruption(name, point=point) for name, point in points.items())))
     assert rows_of(search.filter_radius(facts, 180, 0, 5000), "disruption_id") == [("east",), ("west",)]
     assert rows_of(search.filter_radius(facts, 0, 89.99, 5000), "disruption_id") == [("beyond_pole",)]
+
+
+def test_of_ids_that_differ_only_in_cut_padding_the_shortest_stays(spark, out_dir):
+    rows = [disruption("A".ljust(length), comments=str(length)) for length in (99, 101, 102)]
+    assert rows_of(fact.load_facts(silver(spark, *rows), out_dir), "comments") == [("101",), ("99",)]
+    rejected = Table(spark, f"{out_dir}/rejected_rows/fact").read()
+    assert rows_of(rejected, "comments", "reasons") == [("102", ["id_collides"])]
+
+
+def test_facts_are_stored_once_per_state_of_their_source_and_a_box_reads_its_own_cells(spark, tmp_path, out_dir):
+    rows = [disruption(f"{x}/{y}", point=f"[0.{x}5,51.{y}5]") for x in range(10) for y in range(10)]
+    data_dir, box = write_tables(tmp_path / "data", road_disruptions=rows), (0, 51, 0.1, 51.1)
+    table = Table(spark, f"{out_dir}/facts_by_place")
+    assert search.fact_box_search(spark, data_dir, out_dir, box).count() == 1
+
+    cell = table.read().where("disruption_id = '0/0'").first()["map_cell"]
+    assert table.read().where(f"map_cell = {cell}").count() == 4
+    for file in Path(out_dir).rglob("*.parquet"):
+        if file.parent.name != f"map_cell={cell}":
+            file.write_text("made-up damage, which a search of another cell must not notice")
+    assert (search.fact_box_search(spark, data_dir, out_dir, box).count(), table.version().number) == (1, 1)
+
+    write_tables(tmp_path / "data", road_disruptions=rows[1:])
+    assert (search.fact_box_search(spark, data_dir, out_dir, box).count(), table.version().number) == (0, 2)

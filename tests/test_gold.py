@@ -77,7 +77,8 @@ def test_catching_up_equals_running_every_night(spark, tmp_path):
         if night in ("2026-03-04", "2026-03-08"):
             caught_up = catch_up_gold(initial, snapshots, f"{tmp_path}/caught_up", at(night))
             assert rows_of(caught_up) == rows_of(Table(spark, f"{tmp_path}/nightly/gold").read())
-    assert rows_of(catch_up_gold(initial, snapshots, f"{tmp_path}/caught_up")) == rows_of(caught_up)
+    for repeated in (None, at("2026-03-03")):
+        assert rows_of(catch_up_gold(initial, snapshots, f"{tmp_path}/caught_up", repeated)) == rows_of(caught_up)
 
 
 def test_the_gate_publishes_clean_rows_and_holds_gold_when_one_blocks(spark, out_dir):

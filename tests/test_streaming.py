@@ -8,18 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, at, frame, landed, rows_of
+from tests.support import assert_matches_sql, at, disruption, frame, landed, plan_of, rows_of, settings, write_tables
 from wayfeed.catalog import JOBS
+from wayfeed.plans.views import DISRUPTION_ANALYSIS
+from wayfeed.sources.merging import KeySet, MergingTable
 from wayfeed.sources.table import Table
 from wayfeed.streaming.alerts import SeverityAlerts
 from wayfeed.streaming.arrivals import ArrivalWindows
-from wayfeed.streaming.state import MergingTable
+from wayfeed.streaming.silver import StreamingGold
 
 # Each job's input, and the table that it writes last in a batch.
 STREAMS = {
-    "stream_upsert_full": ("disruption_snapshots", "accumulated"),
+    "stream_upsert_full": ("disruption_snapshots", "road_disruptions"),
     "stream_upsert_partial": ("disruption_snapshots", "rejected_rows"),
-    "stream_daily_stats": ("disruption_snapshots", "accumulated"),
+    "stream_daily_stats": ("disruption_snapshots", "road_disruptions"),
     "stream_severity_alerts": ("disruption_snapshots", "alerts"),
     "stream_stop_warnings": ("disruption_snapshots", "warnings"),
     "stream_arrivals_landing": ("arrival_responses", "unusable_responses"),
@@ -89,11 +91,15 @@ def test_a_late_record_can_move_or_withdraw_an_alert(spark, out_dir):
     assert alert_days(2, landed(4, "A", "2026-03-01", severity=None)) == []
 
 
+def add_up(rows):
+    return rows.groupBy("id").sum("n").toDF("id", "n")
+
+
 def test_a_merging_table_is_rewritten_only_once_its_additions_are_as_large(spark, out_dir):
     def ones(count):
         return spark.range(count).selectExpr("id", "1L AS n")
 
-    sums = MergingTable(spark, out_dir, lambda rows: rows.groupBy("id").sum("n").toDF("id", "n")).start_with(ones(4))
+    sums = MergingTable(spark, out_dir, "id", add_up).start_with(ones(4))
     writes = []
     for batch_id in (0, 1, 1, 2, 3):
         sums.merge(ones(2), batch_id)
@@ -102,3 +108,48 @@ def test_a_merging_table_is_rewritten_only_once_its_additions_are_as_large(spark
     sums.compact()
     assert rows_of(sums.table.read()) == rows_of(sums.read()) == [(0, 5), (1, 5), (2, 1), (3, 1)]
     assert sums.table.has_batch(3)
+
+
+def test_many_small_additions_are_merged_without_touching_the_rest(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("wayfeed.sources.merging.MAX_PENDING_WRITES", 2)
+    sums = MergingTable(spark, out_dir, "id", add_up).start_with(spark.range(50).selectExpr("id", "1L AS n"))
+    (base,) = sums.table.version().folders
+    for batch_id in range(4):
+        sums.merge(spark.range(1).selectExpr("id", "1L AS n"), batch_id)
+    assert (sums.table.version().folders[0], sums.table.version().writes) == (base, [50, 1, 1])
+    assert rows_of(sums.read())[:2] == [(0, 5), (1, 1)]
+
+
+def test_a_small_batch_reads_and_writes_only_its_own_ids(spark, tmp_path):
+    names = [f"RD-{number:06}" for number in range(0, 90_000, 100)]
+    gold = StreamingGold(frame(spark, "road_disruptions", map(disruption, names)), f"{tmp_path}/gold")
+    alerts = SeverityAlerts(spark, f"{tmp_path}/alerts")
+    alerts.handle(frame(spark, "disruption_snapshots", [landed(1, name, "2026-03-01") for name in names]), 0)
+    ends = [landed(2, name, "2026-03-02", severity="Serious") for name in (names[0], names[-1])]
+    batch = frame(spark, "disruption_snapshots", ends)
+    for job in (gold, alerts):
+        job.handle(batch, 1)
+    for table in ("gold/road_disruptions", "alerts/listings", "alerts/alerts"):
+        assert Table(spark, f"{tmp_path}/{table}").version().writes == [900, 2]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThanOrEqual(id,RD-000000)" in plan_of(gold.silver.rows.read_keys(KeySet(batch, "id")))
+
+
+@pytest.mark.parametrize("job", ["stream_daily_stats", "stream_upsert_partial"])
+def test_reports_and_views_read_a_streams_folder_with_each_id_once(spark, awkward_data, out_dir, job):
+    result = JOBS[job](spark, awkward_data, out_dir)
+    view = JOBS["disruption_analysis_view"](spark, out_dir)
+    assert view.count() == view.select("id").distinct().count()
+    if job == "stream_daily_stats":
+        stored = Table(spark, f"{out_dir}/gold").read().select(*result.columns)
+        assert rows_of(JOBS["daily_road_stats"](spark, out_dir).dropna()) == rows_of(result) == rows_of(stored)
+    else:
+        assert rows_of(view) == rows_of(DISRUPTION_ANALYSIS.of(result))
+
+
+def test_a_single_file_that_has_changed_is_not_passed_over(spark, tmp_path, out_dir):
+    records = [landed(1, "A", "2026-03-01"), landed(2, "B", "2026-03-02")]
+    data_dir = write_tables(tmp_path / "data", disruption_snapshots=records[:1])
+    assert [JOBS["stream_upsert_full"](spark, data_dir, out_dir).count() for _ in range(2)] == [1, 1]
+    with pytest.raises(ValueError, match="has changed"):
+        JOBS["stream_upsert_full"](spark, write_tables(tmp_path / "data", disruption_snapshots=records), out_dir)

@@ -1,5 +1,6 @@
 """Published tables and the file formats beneath them."""
 
+import json
 from itertools import product
 from pathlib import Path
 
@@ -9,8 +10,8 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import at, rows_of
 from wayfeed.operators.constraints import ConstraintError, require_key
-from wayfeed.sources.formats import csv_scan, jsonl_scan, jsonl_sink, jsonl_to_csv
-from wayfeed.sources.table import Table
+from wayfeed.sources.formats import reader, writer
+from wayfeed.sources.table import Table, ranges_of
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, out_dir):
@@ -65,14 +66,32 @@ def test_text_survives_json_lines_and_csv(spark, tmp_path):
     texts += ["".join(characters) for length in range(4) for characters in product(special, repeat=length)]
     schema = "n INT, time TIMESTAMP_NTZ, a STRING, b STRING"
     rows = [(number, at("2026-03-29T01:30:00.000001"), text, text) for number, text in enumerate(texts)]
-    jsonl_sink(spark.createDataFrame(rows, schema), f"{tmp_path}/json")
-    jsonl_to_csv(spark, f"{tmp_path}/json", f"{tmp_path}/csv", schema)
-    assert rows_of(jsonl_scan(spark, f"{tmp_path}/json", schema)) == rows
+    writer(spark.createDataFrame(rows, schema), "json").save(f"{tmp_path}/json")
+    from_json = reader(spark, "json", schema).load(f"{tmp_path}/json")
+    writer(from_json, "csv").save(f"{tmp_path}/csv")
+    assert rows_of(from_json) == rows
     without_empty_text = [(number, time, a or None, b or None) for number, time, a, b in rows]
-    assert rows_of(csv_scan(spark, f"{tmp_path}/csv", schema)) == without_empty_text
+    assert rows_of(reader(spark, "csv", schema).load(f"{tmp_path}/csv")) == without_empty_text
 
 
 def test_a_malformed_record_fails_the_scan(spark, tmp_path):
     Path(tmp_path, "made_up.csv").write_text("a,b\n1,2,3\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
-        csv_scan(spark, str(tmp_path), "a STRING, b STRING").collect()
+        reader(spark, "csv", "a STRING, b STRING").load(str(tmp_path)).collect()
+
+
+def test_version_notes_stay_short_however_often_a_table_grows(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("wayfeed.sources.table.WRITES_PER_NOTE", 2)
+    table = Table(spark, out_dir)
+    for number in range(7):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert (table.version().number, rows_of(table.read_last_write())) == (number + 1, [(number,)])
+    assert [table.read(number).count() for number in (5, None)] == [5, 7]
+    assert max(len(json.loads(note.read_text())["folders"]) for note in Path(out_dir).glob("_versions/*.json")) == 2
+
+
+def test_ranges_get_coarser_until_they_are_few(spark, monkeypatch):
+    rows, everything = spark.range(100).where("id IN (1, 3, 12, 95)"), spark.range(100)
+    for most, passing in ((4, 4), (3, 5), (2, 95)):
+        monkeypatch.setattr("wayfeed.sources.table.MAX_RANGES", most)
+        assert everything.where(ranges_of(rows, "id", "id", "id DIV 10")).count() == passing

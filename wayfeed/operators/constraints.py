@@ -69,6 +69,20 @@ def split_rows(df: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame, Data
     return df.where(f"({broken}) IS NOT TRUE"), df.where(broken).select("*", reasons(rules))
 
 
+def split_fitting(df: DataFrame, key: str, limits: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    """The rows that fit the limits once their padding is cut, and the others with their ``reasons``.
+
+    Where cutting makes different keys equal, the shortest stays. Only keys of the full length can, so only
+    these are shuffled.
+    """
+    fitting, too_long = split_rows(df, length_rules(limits))
+    full = f"length({key}) >= {limits[key]}"
+    loses = f"length({key}) > min(length({key})) OVER (PARTITION BY left({key}, {limits[key]}))"
+    winners, losers = split_rows(fitting.where(full).withColumn("_loses", F.expr(loses)), {f"{key}_collides": "_loses"})
+    kept = fitting.where(f"({full}) IS NOT TRUE").union(winners.drop("_loses"))
+    return cut_padding(kept, limits), too_long.union(losers.drop("_loses"))
+
+
 def split_loads(df: DataFrame, load: Sequence[str], key: str, limits: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
     """The rows of the loads that a keyed table accepts, and one row with ``reasons`` per rejected load.
 

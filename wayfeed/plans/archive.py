@@ -11,11 +11,22 @@ from wayfeed.operators.merge import latest_rows, upsert_full
 from wayfeed.operators.shape import empty_to_null
 from wayfeed.plans.silver import accumulated_table
 from wayfeed.schemas import DISRUPTION_FIELDS
-from wayfeed.session import checkpoint, output_folder, unique_name
-from wayfeed.sources.archive import csv_text, is_contained, parse_csv_files, parse_jsonl_files, with_files_written
+from wayfeed.session import checkpoint, output_folder
+from wayfeed.sources.archive import (
+    csv_text,
+    is_contained,
+    parse_csv_files,
+    parse_jsonl_files,
+    read_archive,
+    with_files_written,
+)
+from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
 
+CSV_TWIN = r"regexp_replace(regexp_replace(file_path, '^json/', 'csv/'), r'\.jsonl\z', '.csv')"
+_OWNER_NOTE = "_written_by_wayfeed.json"
+
 
 def accepted_files(parsed: DataFrame, out_dir: str) -> DataFrame:
     """The parsed files without a problem. The others are listed, with theirs, in ``<out_dir>/rejected_files``."""
@@ -33,24 +44,28 @@ def archive_records(parsed: DataFrame, out_dir: str) -> DataFrame:
 def convert_missing_twins(files: DataFrame, out_dir: str) -> DataFrame:
     """Write a CSV twin for every accepted, non-empty JSON Lines file that has none.
 
-    Each run writes a mirror of its own below ``<out_dir>/mirrors``, and then replaces the table
-    ``<out_dir>/converted``, which says where each twin lies. A twin whose path would lead out of the
-    mirror is kept in that table only.
+    The twins lie in ``<out_dir>/mirror`` and are listed in the table ``<out_dir>/converted``. One whose path would
+    lead out of the mirror is kept in that table only. Broken files are listed whether they have a twin or not.
     """
-    spark = files.sparkSession
-    twin = F.expr(r"regexp_replace(regexp_replace(file_path, '^json/', 'csv/'), r'\.jsonl\z', '.csv')")
     existing = measure(files.where("endswith(file_path, '.csv')").selectExpr("file_path AS csv_path"))
-    mirror = f"{out_dir}/mirrors/{unique_name()}"
-    single = files.withColumn("csv_path", twin).join(existing.broadcast_if_small(), "csv_path", "left_anti")
-    twins = (
-        accepted_files(parse_jsonl_files(single), out_dir)
-        .where("size(records) > 0")
-        .select("file_path", *named(csv_path=twin, records="bigint(size(records))", csv_text=csv_text("records")))
-        .withColumns({"mirror": F.lit(mirror), "path_in_mirror": F.when(is_contained("csv_path"), F.col("csv_path"))})
+    accepted = accepted_files(parse_jsonl_files(files), out_dir).withColumn("csv_path", F.expr(CSV_TWIN))
+    converted = Table(files.sparkSession, f"{out_dir}/converted")
+    converted.replace(with_twins_written(accepted.join(existing.broadcast_if_small(), "csv_path", "anti"), out_dir))
+    return converted.read().drop("path_in_mirror")
+
+
+def with_twins_written(accepted: DataFrame, out_dir: str) -> DataFrame:
+    """The CSV twins of the parsed files that have records, which go to ``<out_dir>/mirror`` as they are computed."""
+    mirror = Folder(accepted.sparkSession, f"{out_dir}/mirror")
+    if not mirror.has(_OWNER_NOTE):
+        if mirror.last_name("[^_]*"):
+            raise FileExistsError(f"{mirror.uri()} holds files that this job did not write")
+        mirror.write_note(_OWNER_NOTE, "CSV twins of JSON Lines files")
+    twins = accepted.where("size(records) > 0").select(
+        "file_path", *named(csv_path=CSV_TWIN, records="bigint(size(records))", csv_text=csv_text("records"))
     )
-    converted = Table(spark, f"{out_dir}/converted")
-    converted.replace(with_files_written(twins, mirror, "path_in_mirror", "csv_text"))
-    return converted.read().drop("mirror", "path_in_mirror")
+    twins = twins.withColumn("path_in_mirror", F.when(is_contained("csv_path"), F.col("csv_path")))
+    return with_files_written(twins, mirror.uri(), "path_in_mirror", "csv_text")
 
 
 def compare_twins(files: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from wayfeed.functions import named
 from wayfeed.functions.json_values import typed_sql
 from wayfeed.functions.times import snapshot_name
+from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.shape import flatten_records, select_existing
 from wayfeed.session import checkpoint, output_folder, run_independently
 from wayfeed.sources.inputs import read_input
@@ -26,7 +27,7 @@ from wayfeed.sources.responses import (
     unusable_responses,
     usable_records,
 )
-from wayfeed.sources.table import Table, range_of
+from wayfeed.sources.table import Table, ranges_of
 
 # The key paths of a road record that the wide table keeps, with their types.
 ROAD_RECORD_PATHS = (
@@ -78,16 +79,24 @@ class Landing:
 
     def convert(self) -> int:
         """Convert the JSON Lines to CSV and count the rows."""
-        return self.csv.append_new(self.jsonl.read().where(self._in_period), ["response_id"])
+        return self.csv.append_new(self._own_records(self.jsonl), ["response_id"])
 
     def read(self, table: Table) -> DataFrame:
-        """The records that ``jsonl`` or ``csv`` holds for the period of the responses, under lower-case names."""
-        records = table.read().where(self._in_period).drop(self._feed.filed_by)
+        """The records that ``jsonl`` or ``csv`` holds of these responses, under lower-case names."""
+        records = self._own_records(table).drop(self._feed.filed_by)
         return records.toDF(*map(str.lower, records.columns))
 
+    def _own_records(self, table: Table) -> DataFrame:
+        """The period prunes folders; the ids leave out what earlier runs landed for the same period."""
+        return lookup(table.read().where(self._in_period), self._own.select("response_id"), ["response_id"], "semi")
+
+    @cached_property
+    def _own(self) -> Measured:
+        return measure(self._filed(self._responses).select("response_id", self._feed.filed_by))
+
     @cached_property
     def _in_period(self) -> Column:
-        return range_of(self._filed(self._responses), self._feed.filed_by)
+        return ranges_of(self._own.df, self._feed.filed_by, self._feed.filed_by)
 
     def _filed(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self._feed.filed_by, self._feed.filing("snapshot_ts"))

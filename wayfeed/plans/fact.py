@@ -12,7 +12,7 @@ from wayfeed.functions import named
 from wayfeed.functions.labels import corridor_name, severity_score
 from wayfeed.functions.positions import position
 from wayfeed.functions.times import audit_now, instant
-from wayfeed.operators.constraints import cut_padding, length_rules, require_key, split_rows
+from wayfeed.operators.constraints import cut_padding, length_rules, require_key, split_fitting, split_rows
 from wayfeed.operators.joins import measure
 from wayfeed.operators.merge import assign_surrogate_keys, latest_rows, upsert_partial
 from wayfeed.operators.shape import conform_columns, with_defaults
@@ -71,13 +71,13 @@ def load_facts(
 ) -> DataFrame:
     """Merge disruptions into ``<out_dir>/fact``, creating it if need be, and return the table.
 
-    Rows over the ``limits`` go to ``<out_dir>/rejected_rows/fact``. The new table is published only if
-    both its keys are filled and unique.
+    Rows over the ``limits`` go to ``<out_dir>/rejected_rows/fact``, as do those whose id equals a shorter one once
+    its padding is cut. The new table is published only if both its keys are filled and unique.
     """
     spark = disruptions.sparkSession
     table = Table(spark, f"{out_dir}/fact")
     rows = disruptions.select(*DISRUPTION_FIELDS, *named(corridor_name=corridor_name()))
-    fitting, too_long = split_rows(cut_padding(rows, limits), length_rules(limits))
+    fitting, refused = split_fitting(rows, "id", limits)
     facts = merged_facts(table.read() if table.exists() else None, fitting, run_at)
     if in_feed is not None:
         facts = with_active_flag(facts, in_feed)
@@ -90,7 +90,7 @@ def load_facts(
     run_independently(
         spark,
         lambda: table.replace(facts, check=require_keys),
-        lambda: Table(spark, f"{out_dir}/rejected_rows/fact").append_new(too_long, ["id", "reasons"]),
+        lambda: Table(spark, f"{out_dir}/rejected_rows/fact").append_new(refused, ["id", "reasons"]),
     )
     return table.read()
 

@@ -14,10 +14,12 @@ def facts(silver: str) -> str:
 
 
 FACT_TABLE_LOAD_SQL = f"""
-WITH fitting AS (SELECT * {cut(50)} FROM road_disruptions WHERE NOT {too_long(label_limit=50)})
+WITH fitting AS (SELECT * {cut(50)} FROM (
+    FROM road_disruptions WHERE NOT {too_long(label_limit=50)} AND coalesce(length(rtrim({CORRIDOR}, ' ')), 0) <= 255
+    QUALIFY length(id) = min(length(id)) OVER (PARTITION BY left(id, 100))))
 SELECT * REPLACE (left(corridor_name, 255) AS corridor_name), true AS is_active,
     CASE WHEN longitude IS NOT NULL THEN struct_pack(lon := longitude::DOUBLE, lat := latitude::DOUBLE) END AS geom
-FROM {facts("fitting")} WHERE coalesce(length(rtrim(corridor_name, ' ')), 0) <= 255
+FROM {facts("fitting")}
 """
 
 FACT_INCREMENTAL_MERGE_SQL = f"""

@@ -41,12 +41,14 @@ def catch_up_gold(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at
     Silver starts as ``initial``, which must not hold these files yet, and takes each accepted load as it
     lands. Gold ends up as if ``refresh_gold`` had run every night. But silver is not summarised per night:
     each version of a row joins its group when it is first seen and leaves it when it is replaced.
+    If gold has had the last of these nights already, or a later run, it stays as it is.
     """
     spark = initial.sparkSession
+    gold = Table(spark, f"{out_dir}/gold").ensure(GOLD_SCHEMA)
     nights, backlog = run_independently(
         spark, lambda: _run_nights(snapshots, run_at), lambda: Backlog(snapshots, FILE_LOAD)
     )
-    if nights.rows:
+    if nights.rows and gold.read().where(f"last_updated >= {time_literal(nights.metrics['last'])}").isEmpty():
         fit, unfit = split_rows(checkpoint(_nightly_versions(initial, backlog, nights)), UNFIT)
         run_independently(
             spark,
@@ -54,7 +56,7 @@ def catch_up_gold(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at
             lambda: Table(spark, f"{out_dir}/unfit_rows").replace(unfit.select(*GOLD_SOURCE, "night", "reasons")),
             lambda: backlog.set_rejected_aside(out_dir),
         )
-    return Table(spark, f"{out_dir}/gold").ensure(GOLD_SCHEMA).read()
+    return gold.read()
 
 
 def _run_nights(snapshots: DataFrame, run_at: datetime | None) -> Measured:

@@ -23,10 +23,12 @@ from wayfeed.functions.times import as_utc
 from wayfeed.operators.shape import with_defaults
 from wayfeed.plans.fact import typed_disruptions
 from wayfeed.session import output_folder
-from wayfeed.sources.inputs import read_input
+from wayfeed.sources.inputs import input_state, read_input
 from wayfeed.sources.table import Table
 
 CATEGORY_BUCKETS = 16
+CELLS_PER_DEGREE = 4
+_CELLS_PER_ROW = 10_000
 _LABELS = ("disruption_id", "category", "severity_level")
 _STORED = (*_LABELS, "severity_score", "corridor_name", "longitude", "latitude", "start_at", "end_at")
 
@@ -44,11 +46,15 @@ class Layout:
         """The facts with the folder column, which a stored table has already."""
         return with_defaults(facts, {self.folder: F.expr(self.filing)})
 
-    def store(self, facts: DataFrame, out_dir: str) -> DataFrame:
-        """Store the facts in this layout and return the table. The id in the sort lets a hot value span tasks."""
-        order = [self.folder, *map(F.expr, self.order), "disruption_id"]
-        table = Table(facts.sparkSession, f"{out_dir}/{self.table}", partition_by=self.folder)
-        table.replace(self.filed(facts).repartitionByRange(*order).sortWithinPartitions(*order))
+    def stored(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+        """The facts of a data folder in this layout. They are written only if ``out_dir`` lacks their present state."""
+        table = Table(spark, f"{output_folder(spark, self.table, out_dir)}/{self.table}", partition_by=self.folder)
+        state = input_state(spark, data_dir, "road_disruptions")
+        if table.version().source != state:
+            facts = self.filed(typed_disruptions(read_input(spark, data_dir, "road_disruptions")).select(*_STORED))
+            # The id in the sort lets a hot value span tasks.
+            order = [self.folder, *map(F.expr, self.order), "disruption_id"]
+            table.replace(facts.repartitionByRange(*order).sortWithinPartitions(*order), source=state)
         return table.read()
 
 
@@ -60,8 +66,13 @@ BY_START = Layout(
 )
 # Categories are free text, which makes unsafe folder names.
 BY_CATEGORY = Layout("facts_by_category", "category_bucket", f"crc32(category) % {CATEGORY_BUCKETS}", ("category",))
-# Within a degree of latitude, rows run west to east along strips that are about two kilometres high.
-BY_PLACE = Layout("facts_by_place", "latitude_band", "int(floor(latitude))", ("floor(latitude * 50)", "longitude"))
+# Within a map cell, rows run west to east along strips that are about a kilometre high.
+BY_PLACE = Layout(
+    "facts_by_place",
+    "map_cell",
+    f"floor((latitude + 90) * {CELLS_PER_DEGREE}) * {_CELLS_PER_ROW} + floor((longitude + 180) * {CELLS_PER_DEGREE})",
+    ("floor(latitude * 100)", "longitude"),
+)
 
 
 class Box(NamedTuple):
@@ -107,10 +118,13 @@ def filter_box(facts: DataFrame, box: Box) -> DataFrame:
 
     west, south = edge(box.west, ROUND_CEILING), edge(box.south, ROUND_CEILING)
     east, north = edge(box.east, ROUND_FLOOR), edge(box.north, ROUND_FLOOR)
+    first_row, last_row = (math.floor((degrees + 90) * CELLS_PER_DEGREE) for degrees in (box.south, box.north))
+    first, last = (math.floor((degrees + 180) * CELLS_PER_DEGREE) for degrees in (box.west, box.east))
+    both, column = "AND" if box.west <= box.east else "OR", f"{BY_PLACE.folder} % {_CELLS_PER_ROW}"
     return BY_PLACE.filed(facts).where(
-        f"{BY_PLACE.folder} BETWEEN {math.floor(box.south)} AND {math.floor(box.north)} "
-        f"AND latitude BETWEEN {south} AND {north} "
-        f"AND (longitude >= {west} {'AND' if box.west <= box.east else 'OR'} longitude <= {east})"
+        f"{BY_PLACE.folder} BETWEEN {first_row * _CELLS_PER_ROW} AND {(last_row + 1) * _CELLS_PER_ROW - 1} "
+        f"AND ({column} >= {first} {both} {column} <= {last}) "
+        f"AND latitude BETWEEN {south} AND {north} AND (longitude >= {west} {both} longitude <= {east})"
     )
 
 
@@ -121,11 +135,6 @@ def filter_radius(facts: DataFrame, longitude: float, latitude: float, metres: f
     return candidates.select("*", *named(distance_m=distance)).where(F.col("distance_m") <= metres)
 
 
-def _stored(layout: Layout, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    facts = typed_disruptions(read_input(spark, data_dir, "road_disruptions")).select(*_STORED)
-    return layout.store(facts, output_folder(spark, layout.table, out_dir))
-
-
 def fact_start_range(
     spark: SparkSession,
     data_dir: str,
@@ -134,7 +143,7 @@ def fact_start_range(
     end: datetime = datetime(2026, 3, 1),
 ) -> DataFrame:
     """Store the facts by start, and find those that start within a period."""
-    facts = _stored(BY_START, spark, data_dir, out_dir)
+    facts = BY_START.stored(spark, data_dir, out_dir)
     return filter_start_range(facts, start, end).select(*_LABELS, "start_at", "end_at")
 
 
@@ -145,7 +154,7 @@ def fact_category_lookup(
     categories: Sequence[str] = ("Crashes", "Stalled vehicles"),
 ) -> DataFrame:
     """Store the facts by category, and list those of the chosen ones with score, corridor and start."""
-    facts = _stored(BY_CATEGORY, spark, data_dir, out_dir)
+    facts = BY_CATEGORY.stored(spark, data_dir, out_dir)
     return filter_category(facts, categories).select(*_LABELS, "severity_score", "corridor_name", "start_at")
 
 
@@ -153,7 +162,7 @@ def fact_box_search(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, box: Sequence[float] = (-0.25, 51.495, 0.01, 51.7)
 ) -> DataFrame:
     """Store the facts by place, and find those inside a box given as west, south, east and north."""
-    return filter_box(_stored(BY_PLACE, spark, data_dir, out_dir), Box(*box)).select(*_LABELS, "longitude", "latitude")
+    return filter_box(BY_PLACE.stored(spark, data_dir, out_dir), Box(*box)).select(*_LABELS, "longitude", "latitude")
 
 
 def fact_radius_search(
@@ -165,5 +174,5 @@ def fact_radius_search(
     metres: float = 5000.0,
 ) -> DataFrame:
     """Store the facts by place, and find those within a distance of a centre."""
-    found = filter_radius(_stored(BY_PLACE, spark, data_dir, out_dir), longitude, latitude, metres)
+    found = filter_radius(BY_PLACE.stored(spark, data_dir, out_dir), longitude, latitude, metres)
     return found.select(*_LABELS, "longitude", "latitude", "distance_m")

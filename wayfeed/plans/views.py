@@ -8,9 +8,11 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfeed.functions import quoted
 from wayfeed.functions.positions import coordinate_sql, point_part_sql, remove_brackets_sql, trim_brackets_sql
 from wayfeed.functions.times import clock_time_sql, seconds_between_sql
-from wayfeed.sources.inputs import input_relation
+from wayfeed.sources.inputs import silver_relation
+from wayfeed.sources.view_store import store_view
 
 PointOrder = Literal["lat_lon", "lon_lat"]
 _AXES = {"lat_lon": ("latitude", "longitude"), "lon_lat": ("longitude", "latitude")}
@@ -33,12 +35,29 @@ class View:
         """The view's rows for a DataFrame."""
         return silver.selectExpr(*self._select_list(point_order, strict))
 
+    def query(self, relation: str, point_order: PointOrder = "lat_lon", strict: bool = False) -> str:
+        """The view's definition over a SQL relation, which is looked up anew at every use."""
+        return f"SELECT {', '.join(self._select_list(point_order, strict))} FROM {relation}"
+
     def publish(
-        self, spark: SparkSession, relation: str, point_order: PointOrder = "lat_lon", strict: bool = False
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        point_order: PointOrder = "lat_lon",
+        out_dir: str | None = None,
+        schema: str | None = None,
     ) -> DataFrame:
-        """Create or replace the named view over a SQL relation, which is looked up anew at every use."""
-        columns = ", ".join(self._select_list(point_order, strict))
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS SELECT {columns} FROM {relation}")
+        """Create or replace the view over a folder's accumulated table, and return its rows.
+
+        The name holds in this session. To make it last, store it in ``out_dir`` for ``attach_views``, or in a
+        ``schema`` of the session's catalog.
+        """
+        query = self.query(silver_relation(spark, data_dir), point_order)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.name} AS {query}")
+        if out_dir:
+            store_view(spark, out_dir, self.name, query)
+        if schema:
+            spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema)}.{self.name} AS {query}")
         return spark.table(self.name)
 
     def _select_list(self, point_order: PointOrder, strict: bool) -> list[str]:
@@ -68,11 +87,23 @@ TRAFFIC_ANALYSIS = View(
 )
 
 
-def disruption_analysis_view(spark: SparkSession, data_dir: str, point_order: PointOrder = "lat_lon") -> DataFrame:
+def disruption_analysis_view(
+    spark: SparkSession,
+    data_dir: str,
+    point_order: PointOrder = "lat_lon",
+    out_dir: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
     """Publish the typed analysis view, with parsed times, duration, coordinates and load time."""
-    return DISRUPTION_ANALYSIS.publish(spark, input_relation(spark, data_dir, "road_disruptions"), point_order)
+    return DISRUPTION_ANALYSIS.publish(spark, data_dir, point_order, out_dir, schema)
 
 
-def traffic_analysis_view(spark: SparkSession, data_dir: str, point_order: PointOrder = "lat_lon") -> DataFrame:
+def traffic_analysis_view(
+    spark: SparkSession,
+    data_dir: str,
+    point_order: PointOrder = "lat_lon",
+    out_dir: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
     """Publish the typed traffic view for maps and hourly reports."""
-    return TRAFFIC_ANALYSIS.publish(spark, input_relation(spark, data_dir, "road_disruptions"), point_order)
+    return TRAFFIC_ANALYSIS.publish(spark, data_dir, point_order, out_dir, schema)

@@ -45,6 +45,10 @@ _RESPONSE = (
     "response_id BIGINT, snapshot_ts TIMESTAMP_NTZ, endpoint STRING, params STRING, attempt INT, "
     "http_status INT, body STRING"
 )
+_PREDICTION = (
+    "snapshot_ts TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, vehicleid STRING, stationname STRING, "
+    "lineid STRING, linename STRING, direction STRING, timetostation BIGINT, towards STRING"
+)
 
 SILVER_SCHEMA = f"{_DISRUPTION}, extracted_at TIMESTAMP_NTZ"
 GOLD_SCHEMA = (
@@ -67,10 +71,8 @@ INPUT_SCHEMAS = {
         f"record_id BIGINT, area_id BIGINT, snapshot_ts TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, {_DISRUPTION}"
     ),
     "archive_files": "file_path STRING, file_text STRING",
-    "arrival_snapshots": (
-        "snapshot_ts TIMESTAMP_NTZ, landed_at TIMESTAMP_NTZ, vehicleid STRING, stationname STRING, "
-        "lineid STRING, linename STRING, direction STRING, timetostation BIGINT, towards STRING"
-    ),
+    "arrival_snapshots": _PREDICTION,
+    "arrival_history": _PREDICTION,
     "bus_stops": "stop_id BIGINT, stationname STRING, longitude DOUBLE, latitude DOUBLE",
     "route_stops": "lineid STRING, direction STRING, stop_seq INT, stop_id BIGINT, stationname STRING",
 }

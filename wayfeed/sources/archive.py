@@ -7,11 +7,12 @@ and judged where it lies, without a shuffle.
 from __future__ import annotations
 
 import posixpath
-import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from wayfeed.functions.json_values import whole_json_sql
 from wayfeed.functions.times import file_time
 from wayfeed.operators.shape import derive
 from wayfeed.schemas import DISRUPTION_FIELDS, DISRUPTION_KEYS
+from wayfeed.session import checkpoint
 from wayfeed.sources.filesystem import Folder
 
 _JSON_RECORD = f"STRUCT<{', '.join(f'{key}: STRING' for key in DISRUPTION_KEYS)}>"
@@ -30,15 +32,40 @@ _CSV_RECORD = r'\G(?!\z)((?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+)(?:\r?\n|\z)'
 _CSV_FIELD = r'\G((?:[^",]++|"[^"]*+")*+),'
 _CSV_QUOTED = r'"((?:[^"]++|"")*+)"'
 
+# An archive's folders are the format, the feed and the area.
+_SHARED_LEVELS = 3
 # A relative path whose segments are all ordinary names, so that it cannot lead out of a folder.
 _CONTAINED_PATH = r"^(?:(?!\.\.?/)[^/\x00]++/)*+[^/\x00]++\z"
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files below ``folder`` as ``(file_path, file_text)``, with paths relative to it."""
+    """The files below ``folder`` as ``(file_path, file_text)``, with paths relative to it. Hidden ones are skipped."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     prefix = len(Folder(spark, folder).uri()) + 1
-    return files.select(*named(file_path=f"substring(path, {prefix + 1})", file_text="CAST(content AS STRING)"))
+    texts = files.select(*named(file_path=f"substring(path, {prefix + 1})", file_text="CAST(content AS STRING)"))
+    return texts.union(checkpoint(_empty_files(spark, folder)).selectExpr("path", "''"))
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file without bytes, which Spark's readers pass over. Tasks share out the subfolders."""
+    uri = Folder(spark, folder).arrow_uri()
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_folder"]))
+                for name in batch.filter(batch["is_folder"])["path"].to_pylist():
+                    found = filesystem.get_file_info(FileSelector(f"{root}/{name}", recursive=recursive))
+                    rows = [{"path": x.path[len(root) + 1 :], "is_folder": not x.is_file} for x in found if not x.size]
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        return entries.mapInArrow(expand, entries.schema).where("path NOT RLIKE '(^|/)[._]'")
+
+    entries, tasks = spark.sql("SELECT '' AS path, true AS is_folder"), spark.sparkContext.defaultParallelism
+    for _ in range(_SHARED_LEVELS):
+        entries = descend(entries, recursive=False).repartition(tasks, "path")
+    return descend(entries, recursive=True).where("NOT is_folder")
 
 
 def parse_jsonl_files(files: DataFrame) -> DataFrame:
@@ -97,20 +124,21 @@ def is_contained(path: str) -> Column:
 def with_files_written(files: DataFrame, folder: str, path: str, text: str) -> DataFrame:
     """The same rows, which write their ``text`` to ``<folder>/<path>`` as they are computed.
 
-    Spark's writers cannot name single files, so the tasks do it. ``folder`` must be new for this run: a
-    repeated task then rewrites only its own files. Rows with a null path write nothing.
+    Spark's writers cannot name single files, so the tasks do it. Each file appears whole, so a task can be repeated.
+    ``folder`` must belong to the caller, as files of the same names are replaced. Rows with a null path write nothing.
     """
-    # Hadoop and Arrow name the S3 scheme differently.
-    uri = re.sub("^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri(escaped=True))
+    uri = Folder(files.sparkSession, folder).arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch[path].to_pylist(), batch[text], strict=True):
                 if name is not None:
-                    filesystem.create_dir(posixpath.dirname(f"{root}/{name}"))
-                    with filesystem.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                    parent = posixpath.dirname(f"{root}/{name}")
+                    filesystem.create_dir(parent)
+                    with filesystem.open_output_stream(draft := f"{parent}/_draft-{uuid.uuid4().hex}") as stream:
                         stream.write(content.as_buffer())
+                    filesystem.move(draft, f"{root}/{name}")
             yield batch
 
     return files.mapInArrow(write, files.schema)

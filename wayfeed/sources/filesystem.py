@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -38,10 +39,18 @@ class Folder:
         qualified = self._fs.makeQualified(self._path)
         return qualified.toUri().toASCIIString() if escaped else qualified.toString()
 
+    def arrow_uri(self) -> str:
+        """The URI under which tasks reach the folder through ``pyarrow.fs``, which names the S3 scheme differently."""
+        return re.sub("^s3[an]:", "s3:", self.uri(escaped=True))
+
     def exists(self) -> bool:
         """Whether the path exists and is a folder."""
         return self._fs.isDirectory(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._to_path(self._path, name))
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]

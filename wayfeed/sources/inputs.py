@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfeed.functions import quoted
-from wayfeed.schemas import INPUT_SCHEMAS
+from wayfeed.operators.merge import latest_rows
+from wayfeed.schemas import FIRST_SEEN_FIELDS, INPUT_SCHEMAS, SILVER_COLUMNS
 from wayfeed.session import apply_defaults
+from wayfeed.sources.filesystem import Folder
+from wayfeed.sources.merging import MergingTable
 from wayfeed.sources.table import Table
 
+SILVER = "road_disruptions"
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the plain Parquet table ``name`` lies."""
@@ -24,7 +29,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     apply_defaults(spark)
     published = Table(spark, f"{data_dir}/{name}")
     if published.exists():
-        return published.read()
+        return merging_silver(spark, data_dir).read().select(*SILVER_COLUMNS) if name == SILVER else published.read()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
@@ -33,11 +38,51 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def input_relation(spark: SparkSession, data_dir: str, name: str) -> str:
-    """An input table for use in SQL. Plain files are listed anew at each use; a published table is pinned as it is."""
-    apply_defaults(spark)
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an optional input table is there."""
+    return Folder(spark, data_dir).has(f"{name}.parquet") or Table(spark, f"{data_dir}/{name}").exists()
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of a file, or of the data files below a folder."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def input_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever an input table does. No row is read."""
     published = Table(spark, f"{data_dir}/{name}")
+    if published.exists():
+        return f"version {published.version().number} of {Folder(spark, published.path).uri()}"
+    files = list_files(spark, input_path(data_dir, name))
+    return files.selectExpr("concat_ws(' ', count(*), 'files', hex(bit_xor(xxhash64(*))))").first()[0]
+
+
+def merging_silver(spark: SparkSession, folder: str) -> MergingTable:
+    """The accumulated table in a folder. Batch jobs replace it whole; a stream adds to it."""
+    return MergingTable(spark, f"{folder}/{SILVER}", "id", in_feed_order)
+
+
+def in_feed_order(rows: DataFrame) -> DataFrame:
+    """One row per id from rows that know where in the feed their ``newest`` and perhaps ``oldest`` values stood."""
+    first_seen = (*FIRST_SEEN_FIELDS, "oldest") if "oldest" in rows.columns else ()
+    return latest_rows(rows, ["id"], ["newest"], first_seen, ["oldest"])
+
+
+def silver_relation(spark: SparkSession, data_dir: str) -> str:
+    """The accumulated table as a SQL relation that any session can use, and that follows every later load.
+
+    For a published table, the query itself looks up the newest version note and skips the folders of all others.
+    """
+    apply_defaults(spark)
+    published = Table(spark, f"{data_dir}/{SILVER}")
     if not published.exists():
-        return f"parquet.{quoted(input_path(data_dir, name))}"
-    published.read().createOrReplaceTempView(name)
-    return name
+        return f"parquet.{quoted(Folder(spark, input_path(data_dir, SILVER)).uri())}"
+    path, stored = Folder(spark, published.path).uri(), published.read().columns
+    live = f"SELECT max_by(folders, number) FROM json.{quoted(f'{path}/_versions/*.json')}"
+    rows = f"parquet.{quoted(path)} WHERE array_contains(({live}), concat('write=', write))"
+    if "newest" not in stored:
+        return f"(SELECT * FROM {rows})"
+    first_seen = FIRST_SEEN_FIELDS if "oldest" in stored else ()
+    first, last = "min_by({0}, struct(oldest)) AS {0}", "max_by({0}, struct(newest)) AS {0}"
+    picks = ((first if name in first_seen else last).format(name) for name in SILVER_COLUMNS[1:])
+    return f"(SELECT id, {', '.join(picks)} FROM {rows} GROUP BY id)"

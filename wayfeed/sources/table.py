@@ -7,6 +7,8 @@ the table. Readers follow the newest note. A table has one writer at a time.
 
 from __future__ import annotations
 
+import operator
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
@@ -21,13 +23,17 @@ from wayfeed.session import unique_name
 from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.formats import reader, writer
 
+WRITES_PER_NOTE = 128
+MAX_RANGES = 128
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table; number 0 stands for a table that does not exist yet.
 
     ``writes`` has the row count of the last full write and of each later addition. ``batch_id`` is the
-    last streaming batch that the table has taken.
+    last streaming batch that the table has taken, and ``source`` names the state of the data that it was
+    derived from. A note lists a bounded number of writes, and refers to an ``earlier`` note for the rest.
     """
 
     number: int = 0
@@ -37,30 +43,43 @@ class Version:
     folders: list[str] = field(default_factory=list)
     writes: list[int] = field(default_factory=list)
     batch_id: int = -1
+    source: str | None = None
+    earlier: int = 0
 
 
 class Table:
-    """A published table at ``path``. Format and partition column matter only until it exists."""
+    """A published table at ``path``. Format and partition column matter only until it exists.
+
+    Rows that are appended to a partition are gathered into few files, in the order of ``sort_by`` if that is given.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ) -> None:
-        self.spark, self.path = spark, path
+        self.spark, self.path, self._sort_by = spark, path, [sort_by] if sort_by else []
         self._absent = Version(file_format=file_format, partition_by=partition_by)
         self._notes = Folder(spark, f"{path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with the given number."""
-        name = _note_name(number) if number else self._notes.last_name("*.json")
-        return Version(**self._notes.read_note(name)) if name else self._absent
+        notes = [self._note(number)]
+        while notes[0].earlier:
+            notes.insert(0, self._note(notes[0].earlier))
+        folders = [folder for note in notes for folder in note.folders]
+        return replace(notes[-1], folders=folders, writes=[rows for note in notes for rows in note.writes], earlier=0)
 
     def exists(self) -> bool:
         """Whether any version is published."""
-        return self._notes.last_name("*.json") is not None
+        return self._notes.has(_note_name(1))
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a streaming batch is already in the table, as it may be after a restart."""
-        return batch_id <= self.version().batch_id
+        return batch_id <= self._note().batch_id
 
     def ensure(self, schema: str) -> Table:
         """Create the table empty if it is absent; an existing one keeps its rows."""
@@ -77,13 +96,19 @@ class Table:
 
     def read_last_write(self) -> DataFrame:
         """The rows that the newest version added to the one before."""
-        version = self.version()
-        older = set(self.version(version.number - 1).folders) if version.number > 1 else set()
+        version = self._note()
+        older = set(self._note(version.number - 1).folders) if version.number > 1 else set()
         return self._load(replace(version, folders=[folder for folder in version.folders if folder not in older]))
 
+    def read_parts(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of an unpartitioned table's first write, and those added since."""
+        version = self.version()
+        first, added = version.folders[:1], version.folders[1:]
+        return self._load(replace(version, folders=first)), self._load(replace(version, folders=added))
+
     def read_or(self, initial: DataFrame) -> DataFrame:
-        """The table's rows, or ``initial`` while there is no table."""
-        return self.read() if self.exists() else initial
+        """The table's rows in the columns of ``initial``, or ``initial`` itself while there is no table."""
+        return conform_columns(self.read(), initial.schema) if self.exists() else initial
 
     def replace(
         self,
@@ -91,9 +116,10 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
         batch_id: int | None = None,
         rows_per_file: int | None = None,
+        source: str | None = None,
     ) -> int:
         """Make ``rows`` the whole table and count them. If ``check`` raises on them as written, nothing changes."""
-        written = self._write(rows, self.version(), rows_per_file)
+        written = replace(self._write(rows, self._note(), rows_per_file), source=source)
         if check:
             check(self._load(written))
         self._publish(written, batch_id)
@@ -101,14 +127,25 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add ``rows`` and count them. A streaming batch that the table already has adds nothing."""
-        old = self.version()
+        old = self._note()
         if batch_id is not None and batch_id <= old.batch_id:
             return 0
+        if old.partition_by:
+            rows = rows.hint("rebalance", old.partition_by).sortWithinPartitions(old.partition_by, *self._sort_by)
         new = self._write(rows, old)
+        if len(old.writes) >= WRITES_PER_NOTE:
+            old = replace(old, folders=[], writes=[], earlier=old.number)
         if new.folders or not old.number or batch_id is not None:
-            self._publish(replace(new, folders=old.folders + new.folders, writes=old.writes + new.writes), batch_id)
+            grown = replace(new, folders=old.folders + new.folders, writes=old.writes + new.writes, earlier=old.earlier)
+            self._publish(grown, batch_id)
         return sum(new.writes)
 
+    def replace_additions(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Let ``rows`` replace all that was added to an unpartitioned table after its first write."""
+        old = self.version()
+        new = self._write(rows, old)
+        self._publish(replace(new, folders=old.folders[:1] + new.folders, writes=old.writes[:1] + new.writes), batch_id)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Add the rows whose keys the table lacks, so that a rerun adds nothing.
 
@@ -118,7 +155,7 @@ class Table:
         if version.folders:
             stored = self._load(version)
             if version.partition_by:
-                stored = stored.where(range_of(rows, version.partition_by))
+                stored = stored.where(ranges_of(rows, version.partition_by))
             rows = lookup(rows, stored.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
         return self.append(rows)
 
@@ -128,7 +165,7 @@ class Table:
         new = self._write(rows, old)
         replaced = {folder.partition("/")[2] for folder in new.folders}
         kept = [folder for folder in old.folders if folder.partition("/")[2] not in replaced]
-        self._publish(replace(new, folders=kept + new.folders, writes=old.writes + new.writes))
+        self._publish(replace(new, folders=kept + new.folders))
         return sum(new.writes)
 
     def superseded(self) -> list[str]:
@@ -136,6 +173,15 @@ class Table:
         live = {folder.partition("/")[0] for folder in self.version().folders}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("write=*") if name not in live]
 
+    def _note(self, number: int | None = None) -> Version:
+        """A note as it is stored, by default the newest. Notes are numbered without gaps, so none has to be listed."""
+        if not number:
+            beyond = 1
+            while self._notes.has(_note_name(beyond)):
+                beyond *= 2
+            number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._notes.has(_note_name(n)))
+        return Version(**self._notes.read_note(_note_name(number))) if number else self._absent
+
     def _write(self, rows: DataFrame, base: Version, rows_per_file: int | None = None) -> Version:
         """Write ``rows`` to a new folder and describe a table of just these, following on from ``base``."""
         name, counted = f"write={unique_name()}", Observation()
@@ -146,7 +192,7 @@ class Table:
             folders = [f"{name}/{leaf}" for leaf in Folder(self.spark, f"{self.path}/{name}").names("*=*")]
         else:
             folders = [name] if count else []
-        return replace(base, schema=rows.schema.jsonValue(), folders=folders, writes=[count] if count else [])
+        return replace(base, schema=rows.schema.jsonValue(), folders=folders, writes=[count] * bool(count), earlier=0)
 
     def _load(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -161,10 +207,22 @@ class Table:
         self._notes.write_note(_note_name(following.number), asdict(following))
 
 
-def range_of(rows: DataFrame, column: str) -> Column:
-    """A test for lying between the least and the greatest ``column`` of ``rows``, which can prune partitions."""
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(least, greatest)
+def ranges_of(rows: DataFrame, column: str, *groupings: str) -> Column:
+    """A test on ``column`` that all ``rows`` pass, and by which a scan can skip partitions and pages.
+
+    It has one range per group under the first of the ever coarser ``groupings`` that gives few enough, or else one.
+    """
+    for keys in (*([F.expr(grouping)] for grouping in groupings), []):
+        ends = rows.groupBy(*keys).agg(F.min(column).cast("string"), F.max(column).cast("string")).take(MAX_RANGES + 1)
+        if len(ends) <= MAX_RANGES:
+            break
+    # The ends are passed as text, as a Python datetime would be taken for an instant in some zone.
+    kind = rows.schema[column].dataType
+    tests = [F.col(column).between(*(F.lit(end).cast(kind) for end in row[-2:])) for row in ends] or [F.lit(False)]
+    # Joined pairwise, since Parquet evaluates a long chain recursively.
+    while len(tests) > 1:
+        tests = [*map(operator.or_, tests[::2], tests[1::2]), *tests[len(tests) // 2 * 2 :]]
+    return tests[0]
 
 
 def _note_name(number: int) -> str:

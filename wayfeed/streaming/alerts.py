@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfeed.functions import named
+from wayfeed.functions import named, struct_sql
 from wayfeed.functions.labels import severity_score
 from wayfeed.operators.joins import measure
 from wayfeed.operators.merge import latest_rows
@@ -13,13 +13,12 @@ from wayfeed.plans.history import BY_PULL
 from wayfeed.plans.prepared import POSITION, located_stops, with_positions
 from wayfeed.session import output_folder, run_independently
 from wayfeed.sources.inputs import read_input
-from wayfeed.sources.table import Table
+from wayfeed.sources.merging import KeySet, MergingTable
 from wayfeed.streaming.runner import follow_input
-from wayfeed.streaming.state import KeySet, MergingTable
 
 ALERT_SCHEMA = (
-    "id STRING, snapshot_ts TIMESTAMP_NTZ, previous_ts TIMESTAMP_NTZ, from_severity STRING, to_severity STRING, "
-    "location STRING"
+    "id STRING, batch_id BIGINT, alerts ARRAY<STRUCT<snapshot_ts: TIMESTAMP_NTZ, previous_ts: TIMESTAMP_NTZ, "
+    "from_severity: STRING, to_severity: STRING, location: STRING>>"
 )
 WARNING_SCHEMA = (
     "id STRING, stop_id BIGINT, first_warned TIMESTAMP_NTZ, last_warned TIMESTAMP_NTZ, min_distance_m DOUBLE"
@@ -46,31 +45,35 @@ class SeverityAlerts:
     """The moments at which a disruption became more severe.
 
     A late record can add, change or withdraw an alert, so every listing is kept, and the alerts of the ids
-    in a batch are worked out afresh.
+    in a batch are worked out afresh. They are stored as one list per id, of which the latest batch's counts.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self._listings = MergingTable(
-            spark, f"{out_dir}/listings", lambda rows: latest_rows(rows, ["id", "snapshot_ts"], ["record_id"])
+            spark, f"{out_dir}/listings", "id", lambda rows: latest_rows(rows, ["id", "snapshot_ts"], ["record_id"])
         )
-        self._alerts = Table(spark, f"{out_dir}/alerts").ensure(ALERT_SCHEMA)
+        self._alerts = MergingTable(
+            spark, f"{out_dir}/alerts", "id", lambda rows: latest_rows(rows, ["id"], ["batch_id"])
+        ).start_empty(ALERT_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take a batch of landed records."""
-        if self._alerts.has_batch(batch_id):
+        if self._alerts.table.has_batch(batch_id):
             return
         records = batch.where("id IS NOT NULL").select("id", "snapshot_ts", "record_id", "severity", "location")
         touched, _ = run_independently(
-            self._alerts.spark,
+            self._alerts.table.spark,
             lambda: KeySet(records.select("id").distinct(), "id"),
             lambda: self._listings.merge(records, batch_id),
         )
         fresh = severity_rises(self._listings.read_keys(touched))
-        self._alerts.replace(touched.drop(self.read()).unionByName(fresh), batch_id=batch_id)
+        listed = fresh.groupBy("id").agg(*named(alerts=f"collect_list({struct_sql(fresh.columns[1:])})"))
+        stamped = touched.rows.select("id", *named(batch_id=f"{batch_id}L"))
+        self._alerts.merge(stamped.join(listed, "id", "left"), batch_id)
 
     def read(self) -> DataFrame:
         """The alerts as they stand."""
-        return self._alerts.read()
+        return self._alerts.read().selectExpr("id", "inline(alerts)")
 
 
 class StopWarnings:
@@ -78,7 +81,7 @@ class StopWarnings:
 
     def __init__(self, stops: DataFrame, out_dir: str, metres: float = 250.0) -> None:
         self._stops, self._metres = measure(located_stops(stops).select("stop_id", *POSITION)), metres
-        self._warnings = MergingTable(stops.sparkSession, f"{out_dir}/warnings", self._combine)
+        self._warnings = MergingTable(stops.sparkSession, f"{out_dir}/warnings", "id", self._combine)
         self._warnings.start_empty(WARNING_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,10 +13,10 @@ from wayfeed.plans.journeys import NEXT_STOP
 from wayfeed.plans.prepared import DUE_AT, PLAUSIBLE_SECONDS, complete_arrivals
 from wayfeed.schemas import ARRIVAL_FIELDS
 from wayfeed.session import checkpoint, output_folder, run_independently
+from wayfeed.sources.merging import MergingTable
 from wayfeed.sources.responses import parse_arrival_responses, unusable_responses, usable_records
-from wayfeed.sources.table import Table
+from wayfeed.sources.table import Table, ranges_of
 from wayfeed.streaming.runner import follow_input
-from wayfeed.streaming.state import MergingTable
 
 WINDOW_MINUTES = 15
 LANDING_DEADLINE = "INTERVAL 1 HOUR"
@@ -65,13 +65,14 @@ class ArrivalWindows:
     """Predictions per line and quarter hour, without repeats and without rows that landed too late.
 
     Lateness is judged by a row's own landing time, not by a watermark, so the order of the batches is of
-    no account. Counted rows are filed by date, and a batch looks for repeats only among those of its own polls.
+    no account. Counted rows are filed by date and sorted by time, and a batch reads only those of its own
+    quarter hours to look for repeats.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, due_soon_seconds: int = 120) -> None:
         self._due_soon_seconds = due_soon_seconds
-        self._windows = MergingTable(spark, f"{out_dir}/windows", self._combine).start_empty(WINDOW_SCHEMA)
-        self._counted = Table(spark, f"{out_dir}/counted", partition_by="snapshot_date")
+        self._windows = MergingTable(spark, f"{out_dir}/windows", "lineid", self._combine).start_empty(WINDOW_SCHEMA)
+        self._counted = Table(spark, f"{out_dir}/counted", partition_by="snapshot_date", sort_by="snapshot_ts")
         self._too_late = Table(spark, f"{out_dir}/late_rows")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -108,10 +109,11 @@ class ArrivalWindows:
         if not self._counted.exists():
             return rows.distinct()
         poll = ["snapshot_date", "snapshot_ts", "lineid"]
-        polls = measure(rows.select(*poll).distinct(), first="min(snapshot_date)", last="max(snapshot_date)")
-        first_day, last_day = polls.metrics["first"], polls.metrics["last"]
-        same_days = self._counted.read().where(F.col("snapshot_date").between(first_day, last_day))
-        counted = lookup(same_days, polls, poll, "left_semi").withColumn("is_counted", F.lit(True))
+        polls = measure(rows.select(*poll).distinct())
+        quarter_hour = f"bigint(snapshot_ts - {EPOCH}) DIV {60 * WINDOW_MINUTES}"
+        same_days = self._counted.read().where(ranges_of(polls.df, "snapshot_date", "snapshot_date"))
+        same_times = same_days.where(ranges_of(polls.df, "snapshot_ts", quarter_hour, "snapshot_date"))
+        counted = lookup(same_times, polls, poll, "left_semi").withColumn("is_counted", F.lit(True))
         return (
             append_batches(rows, counted)
             .groupBy(*rows.columns)
@@ -131,7 +133,8 @@ class VehiclePositions:
     """Each vehicle's line and next stop at its latest poll. Vehicles never expire."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        self._positions = MergingTable(spark, f"{out_dir}/positions", self._combine).start_empty(POSITION_SCHEMA)
+        self._positions = MergingTable(spark, f"{out_dir}/positions", "vehicleid", self._combine)
+        self._positions.start_empty(POSITION_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Take a batch of landed predictions."""

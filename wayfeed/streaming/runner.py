@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfeed.schemas import INPUT_SCHEMAS
 from wayfeed.session import run_independently
 from wayfeed.sources.filesystem import Folder
-from wayfeed.sources.inputs import input_path, read_input
+from wayfeed.sources.inputs import input_path, input_state, list_files, read_input
 from wayfeed.sources.table import Table
 
 BACKLOG_BATCHES = 3
@@ -43,16 +43,19 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, out_dir: str) ->
     """An input table as a file stream that works off its backlog in several batches.
 
     A table that is a folder is read where it lies, and files that land there later are picked up. A
-    table that is a single file is cut into pieces in ``<out_dir>/inbox``, once, since a batch holds whole files.
+    single file or a published table is cut into pieces in ``<out_dir>/inbox``, since a batch holds whole files.
+    Nothing tells which of its rows are new, so if it changes afterwards, the stream refuses to go on.
     """
     rows, folder = read_input(spark, data_dir, name), input_path(data_dir, name)
     if not Folder(spark, folder).exists():
-        inbox = Table(spark, f"{out_dir}/inbox")
+        inbox, state = Table(spark, f"{out_dir}/inbox"), input_state(spark, data_dir, name)
         if not inbox.exists():
-            inbox.replace(rows, rows_per_file=math.ceil(rows.count() / (BACKLOG_BATCHES * _FILES_PER_SPLIT_BATCH)))
-        (pieces,) = inbox.version().folders or ["write=*"]
-        rows, folder = inbox.read(), f"{inbox.path}/{pieces}"
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+            rows_per_file = math.ceil(rows.count() / (BACKLOG_BATCHES * _FILES_PER_SPLIT_BATCH))
+            inbox.replace(rows, rows_per_file=rows_per_file, source=state)
+        if inbox.version().source != state:
+            raise ValueError(f"{name} has changed. Land new rows as files in a folder, or start over in a new out_dir")
+        folder = f"{inbox.path}/{(inbox.version().folders or ['write=*'])[0]}"
+    files_per_batch = min(math.ceil(list_files(spark, folder).count() / BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch or MAX_FILES_PER_BATCH).parquet(folder)
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfeed.functions import named, struct_sql
 from wayfeed.operators.constraints import cut_padding, length_rules, split_rows
-from wayfeed.operators.merge import latest_rows
 from wayfeed.operators.shape import empty_to_null
 from wayfeed.plans.gold import GOLD_SOURCE, gold_measures, gold_totals, sum_totals
-from wayfeed.schemas import DISRUPTION_FIELDS, FEED_ORDER, FIRST_SEEN_FIELDS, SILVER_COLUMNS, SILVER_LIMITS
+from wayfeed.schemas import DISRUPTION_FIELDS, FEED_ORDER, SILVER_COLUMNS, SILVER_LIMITS
 from wayfeed.session import output_folder, run_independently
-from wayfeed.sources.inputs import read_input
+from wayfeed.sources.inputs import in_feed_order, merging_silver, read_input
+from wayfeed.sources.merging import KeySet
 from wayfeed.sources.table import Table
 from wayfeed.streaming.runner import follow_input
-from wayfeed.streaming.state import KeySet, MergingTable
 
 _INVALID = {"missing_id": "id IS NULL", **length_rules(SILVER_LIMITS)}
+_TOTALS = ("disruptions", "seconds")
 # A null place in the feed sorts before every record's.
 _BEFORE_THE_FEED = "CAST(NULL AS STRUCT<snapshot_ts: TIMESTAMP_NTZ, record_id: BIGINT>)"
 
@@ -30,17 +30,12 @@ class StreamingSilver:
 
     def __init__(self, initial: DataFrame, out_dir: str, partial: bool = False) -> None:
         self.spark = initial.sparkSession
-        self._first_seen = (*FIRST_SEEN_FIELDS, "oldest") if partial else ()
         self._places = ("newest", "oldest") if partial else ("newest",)
         self.rejected = Table(self.spark, f"{out_dir}/rejected_rows")
-        self.rows = MergingTable(self.spark, f"{out_dir}/accumulated", self.combine).start_with(
+        self.rows = merging_silver(self.spark, out_dir).start_with(
             initial.select(*SILVER_COLUMNS, *named(**dict.fromkeys(self._places, _BEFORE_THE_FEED)))
         )
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """One row per id, as the upserts of ``rows`` in feed order would leave it."""
-        return latest_rows(rows, ["id"], ["newest"], self._first_seen, ["oldest"])
-
     def judge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A batch's valid records in the table's shape, and the others with their reasons."""
         valid, invalid = split_rows(cut_padding(empty_to_null(batch, DISRUPTION_FIELDS), SILVER_LIMITS), _INVALID)
@@ -63,29 +58,38 @@ class StreamingGold:
     """Daily statistics that follow a fully upserted silver table.
 
     A batch takes the rows that it replaces out of their groups and adds their successors, so silver is
-    summarised whole only once, at the start.
+    summarised whole only once, at the start. Gold has one row per day and pair of labels, and keeps its exact
+    totals beside the measures.
     """
 
     def __init__(self, initial: DataFrame, out_dir: str) -> None:
         self.silver = StreamingSilver(initial, out_dir)
-        self._totals = MergingTable(initial.sparkSession, f"{out_dir}/gold_totals", sum_totals)
-        self._totals.start_with(gold_totals(self.silver.read()))
+        self._gold = Table(initial.sparkSession, f"{out_dir}/gold")
+        if not self._gold.exists():
+            self._publish(gold_totals(self.silver.read()))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Update gold, then silver. In this order, a repeated batch still finds the rows that it replaces."""
         valid, invalid = self.silver.judge(batch)
-        incoming = KeySet(self.silver.combine(valid), "id")
+        incoming = KeySet(in_feed_order(valid), "id")
         stored = self.silver.rows.read_keys(incoming)
         run_independently(
             self.silver.spark,
-            lambda: self._totals.merge(_gold_changes(stored, incoming.rows), batch_id),
+            lambda: self._apply(_gold_changes(stored, incoming.rows), batch_id),
             lambda: self.silver.rejected.append(invalid, batch_id),
         )
         self.silver.rows.merge(incoming.rows, batch_id)
 
     def read(self) -> DataFrame:
         """The statistics as they stand, without the groups that have been emptied."""
-        return gold_measures(self._totals.read().where("disruptions > 0"))
+        return self._gold.read().drop(*_TOTALS)
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        if not self._gold.has_batch(batch_id):
+            self._publish(sum_totals(changes.union(self._gold.read().select(*changes.columns))), batch_id)
+
+    def _publish(self, totals: DataFrame, batch_id: int | None = None) -> None:
+        self._gold.replace(gold_measures(totals.where("disruptions > 0"), _TOTALS), batch_id=batch_id)
 
 
 def _gold_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
