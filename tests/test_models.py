@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, disruption, frame, plan_of, rows_of, run_sql, write_tables
+from tests.support import at, disruption, frame, plan_of, point_at, rows_of, run_sql, stop_at, write_tables
 from wayfeed.catalog import GROUPS
 from wayfeed.models import arrival_time, delay_effect, duration, forecast, severity, topics, zones
 from wayfeed.models.descriptions import load_model
@@ -208,3 +208,43 @@ def test_a_planted_delay_is_recovered_although_disruptions_favour_slow_routes_an
         ("minimal", pytest.approx(0, abs=2), False),
         ("serious", pytest.approx(40, abs=2), True),
     ]
+
+
+@pytest.mark.parametrize("undisrupted_poll", ["2026-03-02T12:30", "2026-03-01T08:30", None])
+def test_disruptions_on_the_long_stretches_are_not_blamed_for_their_length(run_job, undisrupted_poll):
+    rng, east = random.Random(3), 0
+    due = dict.fromkeys(filter(None, ["2026-03-02T08:30", undisrupted_poll]), 0)
+    tables = {name: [] for name in ("bus_stops", "route_stops", "road_disruptions", "arrival_history")}
+    for place in range(30):
+        is_long = place % 2
+        # Where the stretch's own times exist, the map gives no hint of its length.
+        metres = rng.randint(300, 500) + 500 * is_long
+        east += 400 if undisrupted_poll else metres
+        stop = {**stop_at(place, east), "lineid": "7", "direction": "out", "stop_seq": place, "vehicleid": "V"}
+        tables["bus_stops"].append(stop)
+        tables["route_stops"].append(stop)
+        tables["road_disruptions"] += [disruption(str(place), point=point_at(east))] * is_long
+        for poll in due:
+            due[poll] += metres // 8 + rng.randint(-2, 2) + 20 * ("T08" in poll)
+            tables["arrival_history"].append({**stop, "snapshot_ts": at(poll), "timetostation": due[poll]})
+    ((*_, delay_seconds, _, is_significant),) = run_job("disruption_delay_effect", {"metres": 100.0}, **tables)
+    assert abs(delay_seconds) < 4
+    assert not (undisrupted_poll and is_significant)
+
+
+def test_a_rare_category_gets_its_own_duration(run_job):
+    rows = []
+    for number in range(5000):
+        start, is_rare = at("2026-01-01") + timedelta(minutes=20 * number), number % 250 == 0
+        end = start + timedelta(hours=2000 if is_rare else 20)
+        times = {"startdatetime": start.isoformat(), "enddatetime": end.isoformat()}
+        rows.append(disruption(str(number), category="Tunnels" if is_rare else "Roadworks", **times))
+    assert all(actual / 2 < guess < actual * 2 for _, actual, guess in run_job("duration_model", road_disruptions=rows))
+
+
+def test_causes_are_found_within_one_category_however_rare(run_job):
+    causes = ["gas pipe mended"] * 2500 + ["crane lifts plant"] * 2500 + ["swans cross"] * 4 + ["kites fly"] * 3
+    measures = ("The footway is narrowed", "A contraflow is running", "Parking is suspended")
+    rows = [disruption(f"{n:04}", comments=f"{measures[n % 3]} while {why}. Go slow.") for n, why in enumerate(causes)]
+    found = run_job("comment_topics", {"min_comments": 4}, road_disruptions=rows)
+    assert [topic for _, _, topic, _ in found] == [*causes[:-3], None, None, None]

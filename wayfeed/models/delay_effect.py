@@ -1,9 +1,10 @@
 """How many seconds of bus running time each kind of disruption causes.
 
-A stretch between two stops is disrupted while a disruption is in force near the stop that it leads to.
-It is compared with the stretches of its own route, at the same time of day, that have the same other
-kinds of disruption but not the kind in question. Comparing a stretch only with its own past would not
-do: most works outlast the period of the polls, and their announced ends are unreliable.
+A stretch between two stops is disrupted while a disruption is in force near the stop that it leads to. Its running
+time is compared with what it would be without that kind of disruption, but with the same other kinds:
+
+1. by its own times in that state, moved from other times of day by as much as its route's stretches differ then;
+2. if it was never seen in that state, by its route's other stretches at that time of day, allowing for its length.
 """
 
 from __future__ import annotations
@@ -13,18 +14,21 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.labels import folded
+from wayfeed.functions.positions import distance_m
 from wayfeed.operators.joins import Measured, lookup, measure
-from wayfeed.plans.journeys import numbered_stretches, running_times
-from wayfeed.plans.prepared import NAMED_STOP, ROUTE, route_segments
+from wayfeed.plans.journeys import SEGMENT, numbered_stretches, running_times
+from wayfeed.plans.prepared import NAMED_STOP, POSITION, ROUTE, located_stops, route_segments
 from wayfeed.plans.stops import AFFECTED_WITHIN_M, disrupted_periods
 from wayfeed.session import checkpoint, run_independently
-from wayfeed.sources.inputs import read_inputs
+from wayfeed.sources.inputs import has_input, read_input, read_inputs
 
 # The hours at which the morning peak, the midday lull, the evening peak and the night begin.
 DAY_PARTS = (7, 10, 16, 19)
 # With fewer stretches than this, the standard error is itself too uncertain to call an effect significant.
 MIN_STRETCHES = 10
 _Z_95 = 1.96
+# Predictions are whole seconds, so a smaller effect is rounding.
+_LEAST_EFFECT_SECONDS = 1
 
 
 def delay_effects(
@@ -32,43 +36,89 @@ def delay_effects(
 ) -> DataFrame:
     """One row per category and severity, without regard to case or padding, that buses met.
 
-    ``delay_seconds`` is the mean extra running time over the ``stretches`` that could be compared, and
-    ``usual_seconds`` what they were compared with. Each stretch counts once however often it was
-    sampled, since its samples are no independent evidence.
+    ``delay_seconds`` is the mean extra running time over the ``stretches`` that could be compared, of which
+    ``own_stretches`` were compared with themselves, and ``usual_seconds`` what they were compared with. Each stretch
+    counts once however often it was sampled, since its samples are no independent evidence.
     """
     kinds = silver.withColumn("kind", F.struct(*named(category=folded("category"), severity=folded("severity"))))
-    stretches, periods = run_independently(
+    segments, periods = run_independently(
         silver.sparkSession,
-        lambda: numbered_stretches(route_segments(routes)),
+        lambda: checkpoint(route_segments(routes)),
         lambda: measure(disrupted_periods(kinds, stops, routes, arrivals, metres, by=["kind"])),
     )
+    stretches = numbered_stretches(segments)
     leading_to = stretches.df.selectExpr(*ROUTE, "to_station AS stationname", "stretch_no")
     disrupted = measure(lookup(leading_to, periods, NAMED_STOP).drop(*NAMED_STOP))
-    conditions = checkpoint(
-        _by_conditions(running_times(arrivals, stretches), disrupted).join(leading_to.drop("stationname"), "stretch_no")
-    )
-    alike = [*ROUTE, "day_part", "kinds"]
-    usual = conditions.groupBy(*alike).agg(*named(usual="avg(seconds)"))
-    with_kind = conditions.withColumn("kind", F.explode("kinds"))
-    with_kind = with_kind.withColumn("kinds", F.expr("array_remove(kinds, kind)"))
+    lengths = stretches.df.join(_lengths(segments, stops), list(SEGMENT)).select("stretch_no", *ROUTE, "metres")
+    conditions = checkpoint(_by_conditions(running_times(arrivals, stretches), disrupted).join(lengths, "stretch_no"))
+
+    cases = conditions.withColumn("kind", F.explode("kinds")).withColumn("kinds", F.expr("array_remove(kinds, kind)"))
+    cases = cases.join(_own_times(conditions), ["stretch_no", "day_part", "kinds"], "left")
+    usual = "coalesce(own, route_seconds + coalesce(pace * (metres - route_metres), 0))"
     compared = (
-        lookup(with_kind, usual, alike, "left")
+        lookup(cases, _route_times(conditions), [*ROUTE, "day_part", "kinds"], "left")
         .groupBy("kind.category", "kind.severity", "stretch_no")
-        .agg(*named(samples="sum(samples)", usual="avg(usual)", delay="avg(seconds - usual)"))
+        .agg(*named(samples="sum(samples)", own="avg(own)", usual=f"avg({usual})", delay=f"avg(seconds - {usual})"))
     )
     standard_error = "stddev_samp(delay) / sqrt(nullif(count(delay), 0))"
+    beyond_chance = f"abs(avg(delay)) > greatest({_Z_95} * {standard_error}, {_LEAST_EFFECT_SECONDS})"
     return compared.groupBy("category", "severity").agg(
         *named(
             samples="sum(samples)",
             stretches="count(delay)",
+            own_stretches="count(own)",
             usual_seconds="avg(usual)",
             delay_seconds="avg(delay)",
             standard_error=standard_error,
-            is_significant=f"count(delay) >= {MIN_STRETCHES} AND abs(avg(delay)) > {_Z_95} * {standard_error}",
+            is_significant=f"count(delay) >= {MIN_STRETCHES} AND {beyond_chance}",
         )
     )
 
 
+def _lengths(segments: DataFrame, stops: DataFrame) -> DataFrame:
+    """The ``metres`` between the two stops of each stretch; null if one has no position."""
+    places = measure(located_stops(stops).select("stop_id", *POSITION))
+    for end in ("from", "to"):
+        key = f"{end}_stop_id"
+        segments = lookup(segments, places.renamed(key, f"{end}_x", f"{end}_y"), [key], "left")
+    measured = segments.select(*SEGMENT, *named(metres=distance_m("from_x", "from_y", "to_x", "to_y")))
+    return measured.groupBy(*SEGMENT).agg(*named(metres="avg(metres)"))
+
+
+def _own_times(conditions: DataFrame) -> DataFrame:
+    """What a stretch's ``own`` times in a state say about each part of the day.
+
+    The shift between two parts comes from the stretches that were seen in the same state in both, so it does not
+    depend on which stretches happen to be disrupted when.
+    """
+    others = conditions.selectExpr("stretch_no", "kinds", "day_part AS wanted_part", "seconds AS wanted_seconds")
+    shifts = (
+        conditions.join(others, ["stretch_no", "kinds"])
+        .groupBy(*ROUTE, "day_part", "wanted_part")
+        .agg(*named(shift="avg(wanted_seconds - seconds)"))
+    )
+    own = "coalesce(max(IF(day_part = wanted_part, seconds, NULL)), avg(seconds + shift))"
+    moved = lookup(conditions, shifts, [*ROUTE, "day_part"]).groupBy("stretch_no", "wanted_part", "kinds")
+    return moved.agg(*named(own=own)).withColumnRenamed("wanted_part", "day_part")
+
+
+def _route_times(conditions: DataFrame) -> DataFrame:
+    """A route's mean seconds and metres per part of the day and state, and the seconds per further metre."""
+    means = checkpoint(
+        conditions.groupBy(*ROUTE, "day_part", "kinds").agg(
+            *named(
+                route_seconds="avg(seconds)",
+                route_metres="avg(metres)",
+                covariation="regr_sxy(seconds, metres)",
+                variation="regr_sxx(seconds, metres)",
+            )
+        )
+    )
+    # The added square metre keeps the pace at zero where all stretches are equally long.
+    pace = means.agg(F.expr("sum(covariation) / (sum(variation) + 1)")).scalar()
+    return means.drop("covariation", "variation").withColumn("pace", pace)
+
+
 def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:
     """The mean running time per stretch, part of the day and set of ``kinds`` in force near its last stop."""
     day_part = " + ".join(f"int(hour(snapshot_ts) >= {start})" for start in DAY_PARTS)
@@ -88,5 +138,9 @@ def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:
 
 def disruption_delay_effect(spark: SparkSession, data_dir: str, metres: float = AFFECTED_WITHIN_M) -> DataFrame:
     """Estimate the bus running time that each kind of disruption costs, allowing for route and time of day."""
-    tables = read_inputs(spark, data_dir, "arrival_snapshots", "route_stops", "bus_stops", "road_disruptions")
-    return delay_effects(*tables, metres)
+    arrivals, *tables = read_inputs(
+        spark, data_dir, "arrival_snapshots", "route_stops", "bus_stops", "road_disruptions"
+    )
+    if has_input(spark, data_dir, "arrival_history"):
+        arrivals = arrivals.union(read_input(spark, data_dir, "arrival_history"))
+    return delay_effects(arrivals, *tables, metres)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +13,10 @@ from wayfeed.functions.labels import distinct_words
 from wayfeed.session import unique_name
 from wayfeed.sources.run_log import RunLog
 
-# Few enough for a linear regression to be solved in one pass, from a matrix of four megabytes.
-VOCABULARY_SIZE = 1000
-MIN_TERM_SHARE = 0.005
+# Every word and every trait is hashed to a feature, however rare it is. Each kind has slots of its own.
+WORD_SLOTS, TRAIT_SLOTS = 1 << 15, 1 << 12
+# Traits are few and reliable, so each counts several times and is thereby penalised less than a word.
+TRAIT_REPEATS = 2
 
 _TRAITS = {
     "category": "lower(trim(category))",
@@ -27,18 +28,18 @@ _TRAITS = {
 
 
 def with_terms(disruptions: DataFrame, withheld: Sequence[str] = ()) -> DataFrame:
-    """Add ``terms``: the words of the whole comments, and a term for each trait that is not ``withheld``."""
+    """Add the ``words`` of the whole comments, and the ``traits`` that are not ``withheld``."""
     traits = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in _TRAITS.items() if name not in withheld)
-    words = distinct_words("coalesce(comments, '')")
-    return disruptions.withColumn("terms", F.concat(words, F.expr(f"array({traits})")))
+    repeated = F.expr(f"flatten(array_repeat(array({traits}), {TRAIT_REPEATS}))")
+    return disruptions.withColumns({"words": distinct_words("coalesce(comments, '')"), "traits": repeated})
 
 
 def fit_on_terms(training: DataFrame, estimator: Estimator) -> PipelineModel:
-    """Fit ``estimator`` to the ``label``, with the presence of the most frequent ``terms`` as its features."""
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=MIN_TERM_SHARE, binary=True
-    )
-    return Pipeline(stages=[vectorizer, estimator]).fit(training)
+    """Fit ``estimator`` to the ``label``, with all ``words`` and ``traits`` as its features."""
+    words = HashingTF(inputCol="words", outputCol="word_features", numFeatures=WORD_SLOTS, binary=True)
+    traits = HashingTF(inputCol="traits", outputCol="trait_features", numFeatures=TRAIT_SLOTS)
+    both = VectorAssembler(inputCols=["word_features", "trait_features"], outputCol="features")
+    return Pipeline(stages=[words, traits, both, estimator]).fit(training)
 
 
 def save_model(spark: SparkSession, model: PipelineModel | None, out_dir: str) -> None:

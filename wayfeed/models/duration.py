@@ -22,6 +22,7 @@ from wayfeed.sources.run_log import RunLog
 UNTRAINED_HOURS = 24.0
 # No duration that the feed's format can express has a logarithm beyond this.
 _MAX_LOG_HOURS = 23
+_PRIOR_ROWS = 10
 
 
 def predict_hours(disruptions: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -42,10 +43,13 @@ def model_durations(silver: DataFrame, out_dir: str, cutoff: datetime) -> DataFr
     rows = with_periods(silver).withColumn("actual_hours", hours_between("start_at", "end_at"))
     past = with_terms(rows.where(f"start_at < {time_literal(cutoff)}"))
     training = measure(
-        past.selectExpr("terms", "ln(actual_hours) AS label"),
+        past.selectExpr("words", "traits", "ln(actual_hours) AS label"),
         median=f"coalesce(percentile_approx(label, 0.5), {math.log(UNTRAINED_HOURS)}D)",
     )
-    model = fit_on_terms(training.df, LinearRegression(regParam=0.1, solver="normal")) if training.rows else None
+    # Spark averages the loss, so this penalty weighs as much as a fixed number of rows, whatever the table's size.
+    penalty = _PRIOR_ROWS / max(training.rows, 1)
+    regression = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
+    model = fit_on_terms(training.df, regression) if training.rows else None
 
     predicted = predict_hours(rows.where(f"start_at >= {time_literal(cutoff)}"), model)
     errors = {

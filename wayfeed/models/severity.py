@@ -31,7 +31,7 @@ def train_severity(labelled: DataFrame) -> PipelineModel | None:
     Serious disruptions are few and matter most, so rarer severities are given more weight.
     """
     training = measure(
-        with_terms(labelled, withheld=["severity"]).select("terms", *named(label=severity_score() - 1)),
+        with_terms(labelled, withheld=["severity"]).select("words", "traits", *named(label=severity_score() - 1)),
         **{severity: f"count_if(label = {label})" for label, severity in enumerate(SEVERITIES)},
     )
     if not training.rows:
@@ -40,7 +40,9 @@ def train_severity(labelled: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=0.01, standardization=False, maxIter=15, tol=1e-4
     )
-    return fit_on_terms(training.df.withColumn("weight", weights[F.col("label")]), regression)
+    # Declaring all classes keeps the model multinomial where the rows lack one; Spark cannot ship a binary one here.
+    rows = training.df.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(SEVERITIES)}})
+    return fit_on_terms(rows.withColumn("weight", weights[F.col("label")]), regression)
 
 
 def rate_severity(disruptions: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Discover the recurring causes in the free-text comments.
 
-A comment also names streets, traffic measures and advice, but those occur under every category, while
-the words of a cause lean towards one. So the words that tell about the category are kept, those that
-keep occurring together are joined into a topic, and each comment takes the topic of which it has most.
+A comment also names streets, traffic measures and advice, so where it has a clause that states a cause, that
+clause speaks for it. Words that keep occurring together there are joined into a topic, and each comment takes the
+topic of which it has most, rare words counting more. The category plays no part, so a cause may span several.
 The number of topics is found, not given.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named
-from wayfeed.functions.labels import folded
 from wayfeed.operators.graph import connected_components
 from wayfeed.operators.joins import Measured, lookup, measure
 from wayfeed.operators.merge import latest_rows
@@ -22,13 +21,10 @@ from wayfeed.session import checkpoint, output_folder
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.table import Table
 
-# A word recurs if it is in at least this many comments, and in this share of them.
+# The English connectives after which a sentence names a cause.
+CONNECTIVES = ("while", "because of", "because", "due to", "owing to", "caused by", "following", "after")
+# A word recurs if it is in at least this many comments, however large the table is.
 MIN_COMMENTS = 3
-MIN_SHARE = 0.001
-# A word tells about a category if it leans this far from that category's usual share towards certainty,
-# with a log-likelihood ratio that chance alone rarely reaches.
-MIN_LEANING = 0.5
-MIN_EVIDENCE = 10.0
 # Two words belong together if they stand this close in this share of the comments that have either.
 NEARBY_WORDS = 3
 MIN_TOGETHER = 0.65
@@ -36,22 +32,25 @@ LABEL_WORDS = 6
 
 
 def _comment_words(disruptions: DataFrame) -> DataFrame:
-    """Each comment's distinct words, stop words aside, with the ``place`` of their first use."""
-    words = r"array_distinct(regexp_extract_all(lower(comments), r'\p{L}{2,}', 0))"
+    """The distinct words of each comment's causes, or of all of it, with the ``place`` of their first use."""
+    clauses = rf"regexp_extract_all(comments, r'(?i)\b(?:{'|'.join(CONNECTIVES)})\s([^.;!?]++)', 1)"
+    causes = f"coalesce(nullif(array_join({clauses}, ' '), ''), comments)"
+    words = rf"array_distinct(regexp_extract_all(lower({causes}), r'\p{{L}}{{2,}}', 0))"
     return disruptions.selectExpr("* EXCEPT (comments)", f"posexplode({words}) AS (place, word)").where(
         f"word NOT IN ({', '.join(map(repr, StopWordsRemover.loadDefaultStopWords('english')))})"
     )
 
 
-def discover_topics(silver: DataFrame) -> DataFrame:
-    """One row per telling ``word``, with its ``weight``, its ``topic``'s label and that topic's summed weight."""
-    kind = F.coalesce(folded("category"), F.lit(""))
-    commented = silver.where("comments != ''").select("id", "comments", *named(kind=kind))
-    words = _comment_words(commented)
-    telling = measure(_telling_words(commented, words))
-    uses = lookup(words.select("id", "place", "word"), telling.select("word", "uses"), ["word"])
+def discover_topics(silver: DataFrame, min_comments: int = MIN_COMMENTS) -> DataFrame:
+    """One row per recurring ``word``, with its ``weight``, its ``topic``'s label and that topic's summed weight."""
+    commented = silver.where("comments != ''").select("id", "comments")
+    words = checkpoint(_comment_words(commented))
+    rarity = f"CAST(ln(1 + {commented.count()} / count(*)) AS DECIMAL(5, 3))"
+    counted = words.groupBy("word").agg(*named(uses="count(*)", usual_place="avg(place)", weight=rarity))
+    recurring = measure(counted.where(f"uses >= {min_comments}"))
+    uses = lookup(words.select("id", "place", "word"), recurring.select("word", "uses"), ["word"])
     groups = connected_components(_word_links(uses)).selectExpr("node AS word", "component")
-    grouped = telling.df.join(groups, "word", "left")
+    grouped = recurring.df.join(groups, "word", "left")
     grouped = checkpoint(grouped.withColumn("component", F.coalesce("component", "word")))
     labels = (
         top_rows(grouped, ["component"], "uses DESC, word", LABEL_WORDS, "turn")
@@ -62,33 +61,8 @@ def discover_topics(silver: DataFrame) -> DataFrame:
     return lookup(grouped, labels, ["component"]).select("word", "weight", "topic", "topic_weight")
 
 
-def _telling_words(commented: DataFrame, words: DataFrame) -> DataFrame:
-    """The recurring words that lean towards one category; the ``weight``, up to 1, says how far."""
-    kinds = measure(commented.groupBy("kind").agg(*named(size="count(*)")), comments="coalesce(sum(size), 0)")
-    comments = kinds.metrics["comments"]
-    by_kind = words.groupBy("word", "kind").agg(*named(in_kind="count(*)", places="sum(place)"))
-    favourite = f"max(struct(in_kind, size / {comments} AS usual_share))"
-    return (
-        lookup(by_kind, kinds, ["kind"])
-        .groupBy("word")
-        .agg(
-            *named(
-                uses="sum(in_kind)",
-                usual_place="sum(places) / sum(in_kind)",
-                evidence=f"sum(in_kind * ln(in_kind / size)) + sum(in_kind) * ln({comments} / sum(in_kind))",
-                favourite=favourite,
-            )
-        )
-        .select("*", "favourite.*")
-        .withColumn("weight", F.expr("try_divide(in_kind / uses - usual_share, 1 - usual_share)"))
-        .where(f"uses >= {max(MIN_COMMENTS, MIN_SHARE * comments)}")
-        .where(f"weight >= {MIN_LEANING} AND evidence >= {MIN_EVIDENCE}")
-        .selectExpr("word", "uses", "usual_place", "CAST(weight AS DECIMAL(4, 3)) AS weight")
-    )
-
-
 def _word_links(uses: DataFrame) -> DataFrame:
-    """The pairs of words that belong together. A window holds the telling words of one comment."""
+    """The pairs of words that belong together. A window holds the recurring words of one comment."""
     in_comment = over(["id"], "place")
     following = ", ".join(f"lead(struct(word, uses), {step + 1}) {in_comment}" for step in range(NEARBY_WORDS))
     return (
@@ -112,9 +86,11 @@ def tag_topics(disruptions: DataFrame, topic_words: DataFrame | Measured) -> Dat
     return disruptions.select("id", "category").join(best, "id", "left")
 
 
-def comment_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def comment_topics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_comments: int = MIN_COMMENTS
+) -> DataFrame:
     """Discover recurring causes in the comments, save their words, and tag each disruption with one."""
     silver = read_input(spark, data_dir, "road_disruptions")
     topic_words = Table(spark, f"{output_folder(spark, 'comment_topics', out_dir)}/topic_words")
-    topic_words.replace(discover_topics(silver))
+    topic_words.replace(discover_topics(silver, min_comments))
     return tag_topics(silver, topic_words.read())
