@@ -2,8 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.support import assert_matches_sql, frame, rows_of
+from wayfeed.catalog import GROUPS
 from wayfeed.plans.archive import archive_backfill, archive_records, compare_twins, convert_missing_twins
+from wayfeed.plans.landing_folder import landing_folder_load
 from wayfeed.plans.silver import accumulated_table
 from wayfeed.sources.archive import parse_csv_files, read_archive
 from wayfeed.sources.table import Table
@@ -33,9 +38,10 @@ def test_csv_files_are_read_by_the_bulk_loaders_rules(spark, out_dir):
 def test_converted_twins_are_real_files_that_equal_their_sources(spark, tmp_path):
     sources = files(spark, {"json/área 1/a.jsonl": '{"id":"A","comments":"x,\\"y\\"\\r\\n\\u00e9 "}\n\n{"id":"B"}'})
     out_dir = tmp_path / "with space"
-    convert_missing_twins(sources, str(out_dir))
-    (mirror,) = (out_dir / "mirrors").iterdir()
-    twins = read_archive(spark, str(mirror))
+    for _ in range(2):
+        convert_missing_twins(sources, str(out_dir))
+    assert list(out_dir.rglob("*.csv")) == [out_dir / "mirror/csv/área 1/a.csv"]
+    twins = read_archive(spark, str(out_dir / "mirror"))
     assert rows_of(compare_twins(sources.union(twins))) == [("área 1/a", "equal", 2, 2, 0, 0)]
 
 
@@ -64,3 +70,57 @@ def test_a_second_backfill_writes_nothing(spark, awkward_data, out_dir):
 
     assert archive_backfill(spark, awkward_data, out_dir).isEmpty()
     assert table.version().number == 1
+
+
+def write_files(folder, texts):
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [job for job in GROUPS["Archive"] if job is not landing_folder_load])
+def test_a_folder_gives_the_same_rows_as_the_table(spark, awkward_data, tmp_path, job):
+    rows = pq.read_table(f"{awkward_data}/archive_files.parquet").to_pylist()
+    folder = write_files(tmp_path, {row["file_path"]: row["file_text"] for row in rows})
+    assert_matches_sql(job(spark, awkward_data, archive_dir=folder), job.__name__, awkward_data)
+
+
+def test_empty_files_are_read_at_any_depth(spark, tmp_path):
+    texts = {"a.csv": "", "csv/b.csv": "", "csv/c.csv": "x", "1/2/3/4/5 é/d.csv": ""}
+    folder = write_files(tmp_path, {**texts, "_SUCCESS": "", "csv/.hidden/e.csv": ""})
+    assert dict(rows_of(read_archive(spark, folder))) == texts
+
+
+def test_broken_files_are_listed_even_with_a_twin_and_a_foreign_mirror_is_refused(spark, tmp_path, out_dir):
+    sources = files(spark, {"json/a.jsonl": "{", "csv/a.csv": "", "json/b.jsonl": "{}"})
+    convert_missing_twins(sources, out_dir)
+    assert rows_of(Table(spark, f"{out_dir}/rejected_files").read(), "file_path") == [("json/a.jsonl",)]
+    with pytest.raises(FileExistsError):
+        convert_missing_twins(sources, write_files(tmp_path / "theirs", {"mirror/csv/b.csv": "not ours"}))
+
+
+def test_a_landing_folder_is_loaded_pull_by_pull_and_each_file_once(spark, tmp_path, out_dir):
+    def load(texts):
+        table = landing_folder_load(spark, write_files(tmp_path / "landing", texts), out_dir)
+        return rows_of(table, "id", "category", "file_path")
+
+    first = {
+        "csv/p_20260302_000000.csv": 'header\nA,"",,,,,,,\n',
+        "json/p_20260302_000000.jsonl": '{"id":"has a twin"}',
+        "json/p_20260303_000000.jsonl": '{"id":"B","category":""}',
+        "json/p_20260304_000000.jsonl": '{"id":"A"}\n{"id":"A"}',
+        "csv/p_20260305_000000.csv": "",
+        "csv/untimed.csv": "",
+    }
+    loaded = [("A", "", "csv/p_20260302_000000.csv"), ("B", None, "json/p_20260303_000000.jsonl")]
+    assert load(first) == load({}) == loaded
+    assert accumulated_table(spark, out_dir).version().number == 1
+    assert rows_of(Table(spark, f"{out_dir}/files").read(), "outcome", "reasons") == [
+        *[("loaded", None)] * 3,
+        ("rejected", ["repeated_id"]),
+        ("skipped", ["has_csv_twin"]),
+        ("skipped", ["no_time_in_name"]),
+    ]
+    late = "json/p_20260301_000000.jsonl"
+    assert load({late: '{"id":"A"}\n{"id":"C"}'}) == [*loaded, ("C", None, late)]

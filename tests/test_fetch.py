@@ -5,9 +5,11 @@ import urllib.error
 import uuid
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, response, rows_of
+from tests.support import disruption, frame, response, rows_of, write_tables
+from wayfeed.plans import live_ingest
 from wayfeed.plans.fetch import fetch_requests
 from wayfeed.sources.service import HttpService, RecordedService
 from wayfeed.sources.table import Table
@@ -29,7 +31,8 @@ def pretend_web(calls: Path):
             raise TimeoutError
         if "/gone?" in url:
             raise urllib.error.HTTPError(url, 404, "Not Found", None, io.BytesIO(b"{}"))
-        answer = io.BytesIO(b'[{"id":' if "/cut?" in url else b"[]")
+        records = b'[{"id":"A"},{"id":"B"}]' if "/full?" in url else b"[]"
+        answer = io.BytesIO(b'[{"id":' if "/cut?" in url else records)
         answer.status = 200
         return answer
 
@@ -65,3 +68,34 @@ def test_the_recording_refuses_a_wrong_key(spark, tmp_path):
     service = RecordedService(recording, required_key=KEY)
     for key, status in ((KEY, 200), (None, 401)):
         assert rows_of(fetch_requests(recording, service, f"{tmp_path}/{status}", key), "http_status") == [(status,)]
+
+
+def test_a_list_of_requests_reaches_the_tables_once_despite_a_stop(spark, tmp_path, out_dir, monkeypatch):
+    calls, append = tmp_path / "calls", Table.append
+    calls.mkdir()
+    listed = road_rows(spark, [response(1, "2026-04-02", None, endpoint=name) for name in ("full", "down", "none")])
+    buses = listed.where("endpoint = 'full'").withColumn("feed", F.lit("arrival"))
+    listed.union(buses).write.parquet(f"{tmp_path}/list")
+    data_dir = write_tables(tmp_path / "data", road_disruptions=[disruption("A")])
+
+    def run():
+        service = HttpService("https://feed.invalid", open_url=pretend_web(calls), connections=2)
+        return live_ingest.fetch_to_tables_run(spark, data_dir, out_dir, f"{tmp_path}/list", service)
+
+    def fail_last(table, rows):
+        if table.path.endswith("/requests"):
+            raise OSError("made-up outage")
+        return append(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Table, "append", fail_last)
+        run()
+    for _ in range(2):
+        assert rows_of(run().drop("snapshot_ts", "params")) == [
+            ("arrival", "full", 1, "loaded", 2, 2, 2),
+            ("road", "down", 2, "failed", 0, 0, 0),
+            ("road", "full", 1, "loaded", 2, 1, 2),
+            ("road", "none", 1, "empty", 0, 0, 0),
+        ]
+    silver = Table(spark, f"{out_dir}/road_disruptions")
+    assert (len(list(calls.iterdir())), silver.version().number, silver.read().count()) == (5, 1, 2)

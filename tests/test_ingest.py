@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, disruption, frame, response, rows_of, write_tables
-from wayfeed.plans import bronze, gold, ingest, silver
+from tests.support import assert_matches_sql, at, disruption, frame, landed, response, rows_of, write_tables
+from wayfeed.plans import bronze, gold, ingest, recovery, silver
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.table import Table
 
@@ -119,3 +119,48 @@ def test_flattened_arrivals_hold_the_same_records_as_the_declared_fields(spark,
     flat = bronze.flatten_arrival_records(spark, data_dir)
     assert {"platform", "timing_read"} <= set(flat.columns)
     assert rows_of(flat, *columns) == rows_of(bronze.bus_arrivals_ingest(spark, data_dir), *columns)
+
+
+def test_numbers_keep_their_digits_in_any_field_and_layout(run_job):
+    body = '{"id":1.50,"category":1e2,"severity":0.00051,"location":[-0.10],"point":[\n0.00051,\n51.50,\n1.0,\n2.0\n]}'
+    (row,) = run_job("road_feed_extract", road_responses=[response(1, "2026-04-02", body)])
+    assert (*row[2:6], row[-1]) == ("1.50", "1e2", "0.00051", "[-0.10]", "[0.00051, 51.50, 1.0, 2.0]")
+
+
+def test_a_body_cannot_pass_by_closing_what_surrounds_it(run_job):
+    # Made-up malformed bodies.
+    bodies = ['[{"id":"X"}]],"x":[1', '[{}],"x":null', '[{}],"value":[{}]', "[{}]}}", '[{1:2}]', '[{"id":01}]', "[1]"]
+    responses = [response(number, "2026-04-02", body) for number, body in enumerate(bodies)]
+    assert run_job("road_feed_extract", road_responses=responses) == []
+
+
+@pytest.mark.parametrize("job", [ingest.road_ingest_full, ingest.road_ingest_partial, ingest.feed_to_gold_run])
+def test_a_late_response_changes_only_the_ids_that_it_lists(spark, tmp_path, out_dir, job):
+    timely = [response(day, f"2026-04-0{day}", [{"id": "A", "severity": level}]) for day, level in ((2, "x"), (3, "y"))]
+    job(spark, write_tables(tmp_path / "timely", road_responses=timely), out_dir)
+    job(spark, write_tables(tmp_path / "late", road_responses=[response(9, "2026-04-02", [{"id": "B"}])]), out_dir)
+    assert rows_of(silver.accumulated_table(spark, out_dir).read(), "id", "severity") == [("A", "y"), ("B", None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(bronze.road_feed_extract, "road_responses"), (bronze.bus_arrivals_ingest, "arrival_responses")]
+)
+def test_a_landing_returns_only_the_records_of_its_own_responses(spark, tmp_path, out_dir, job, table):
+    for number in (1, 2):
+        data_dir = write_tables(tmp_path / str(number), **{table: [response(number, "2026-04-02", [{}])]})
+        assert rows_of(job(spark, data_dir, out_dir), "response_id") == [(number,)]
+
+
+def test_recovery_takes_sound_records_that_are_newer_and_takes_them_once(spark, tmp_path, out_dir):
+    listed = [("new", "a"), ("twice", "a"), ("twice", "a"), ("conflict", "a"), ("conflict", None), ("overtaken", "a")]
+    records = [landed(number, name, "2026-03-02", category=label) for number, (name, label) in enumerate(listed)]
+    records.append(landed(9, "overtaken", "2026-03-02", area_id=2))
+    data_dir = write_tables(tmp_path / "data", disruption_snapshots=records, road_disruptions=[disruption("twice")])
+    for _ in range(2):
+        recovered = recovery.rejected_load_recovery(spark, data_dir, out_dir)
+        assert rows_of(recovered, "id", "action") == [("new", "insert"), ("twice", "update")]
+    table = silver.accumulated_table(spark, out_dir)
+    assert table.version().number == 2
+    assert rows_of(table.read().where("category = 'a'"), "extracted_at") == [(at("2026-03-02"),)] * 2
+    unsound = Table(spark, f"{out_dir}/rejected_rows/recovery").read()
+    assert rows_of(unsound, "id", "reasons") == [("conflict", ["conflicting_records"])] * 2

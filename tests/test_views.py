@@ -3,8 +3,11 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import disruption, frame, rows_of, write_tables
+from tests.support import disruption, frame, response, rows_of, write_tables
+from wayfeed.plans.ingest import road_ingest_full
+from wayfeed.plans.publishing import publish_catalog
 from wayfeed.plans.views import DISRUPTION_ANALYSIS, TRAFFIC_ANALYSIS, traffic_analysis_view
+from wayfeed.sources.view_store import attach_views, store_view
 
 
 def test_a_published_view_follows_its_table(spark, tmp_path):
@@ -23,3 +26,28 @@ def test_the_views_differ_over_inner_brackets_and_can_name_the_axes_truly(spark)
 def test_a_strict_view_raises_on_half_a_point(spark):
     with pytest.raises(SparkRuntimeException, match="Unreadable coordinate"):
         TRAFFIC_ANALYSIS.of(frame(spark, "road_disruptions", [disruption("A", point="[1]")]), strict=True).collect()
+
+
+def test_views_of_a_lake_follow_later_loads_in_every_session(spark, tmp_path, out_dir):
+    def ingest(number):
+        responses = [response(number, f"2026-04-0{number}", [{"id": f"D{number}"}])]
+        road_ingest_full(spark, write_tables(tmp_path / str(number), road_responses=responses), out_dir)
+
+    ingest(1)
+    spark.sql(f"CREATE SCHEMA lake LOCATION '{tmp_path}/schema'")
+    traffic_analysis_view(spark, out_dir, out_dir=out_dir, schema="lake")
+    analyst = spark.newSession()
+    assert attach_views(analyst, out_dir) == ["v_traffic_analysis"]
+    ingest(2)
+    frame(spark, "road_disruptions", [disruption("unpublished")]).write.parquet(f"{out_dir}/road_disruptions/write=x")
+    for session, name in ((spark, ""), (analyst, ""), (analyst, "lake.")):
+        assert rows_of(session.table(f"{name}v_traffic_analysis"), "id") == [("D1",), ("D2",)]
+
+
+def test_publishing_again_replaces_only_the_jobs_own_names(spark, out_dir):
+    store_view(spark, out_dir, "theirs", "SELECT 1")
+    for name in "AB":
+        publish_catalog(frame(spark, "road_disruptions", [disruption(name)]), out_dir)
+    analyst = spark.newSession()
+    assert len(attach_views(analyst, out_dir)) == 4
+    assert (rows_of(analyst.table("v_road_disruptions"), "id"), rows_of(analyst.table("theirs"))) == ([("A",)], [(1,)])

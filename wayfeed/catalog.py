@@ -18,10 +18,14 @@ from wayfeed.plans import (
     history,
     ingest,
     journeys,
+    landing_folder,
+    live_ingest,
     monitoring,
     network,
     places,
+    publishing,
     quality,
+    recovery,
     roads,
     search,
     silver,
@@ -46,6 +50,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         ingest.road_ingest_full,
         ingest.road_ingest_partial,
         ingest.feed_to_gold_run,
+        live_ingest.fetch_to_tables_run,
     ),
     "Archive": (
         archive.jsonl_archive_scan,
@@ -53,15 +58,18 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         archive.jsonl_to_csv_convert,
         archive.archive_twin_check,
         archive.archive_backfill,
+        landing_folder.landing_folder_load,
     ),
     "Silver": (
         silver.upsert_full_replay,
         silver.upsert_partial_replay,
         silver.upsert_divergence,
         silver.current_table_refresh,
+        recovery.rejected_load_recovery,
         silver.database_bulk_load,
         views.disruption_analysis_view,
         views.traffic_analysis_view,
+        publishing.catalog_publish,
     ),
     "Gold": (
         gold.daily_road_stats,

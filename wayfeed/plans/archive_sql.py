@@ -5,7 +5,7 @@ from wayfeed.plans.prepared_sql import FIELDS, ROAD_KEYS, nulled
 _STAMP = r"_(\d{8}_(?:[01]\d|2[0-3])[0-5]\d[0-5]\d)\.\w+$"
 _NAME_TIME = f"try_strptime(regexp_extract(file_path, '{_STAMP}', 1), '%Y%m%d_%H%M%S')"
 
-_JSONL = rf"""
+JSONL_ROWS = rf"""
 json_files AS (
     SELECT file_path, [line FOR line IN string_split(file_text, chr(10)) IF regexp_matches(line, '[^ \t\r]')] AS lines,
         len([line FOR line IN lines IF CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END]) = len(lines)
@@ -18,7 +18,7 @@ json_files AS (
 )"""
 
 # Every second piece between quotes is outside them; there, separators are swapped for control characters.
-_CSV = rf"""
+CSV_ROWS = rf"""
 csv_marked AS (
     SELECT file_path, string_split(file_text, '"') AS pieces, array_to_string(list_transform(pieces, lambda piece, i:
         IF(i % 2 = 1, replace(regexp_replace(piece, '\r?\n', chr(30), 'g'), ',', chr(31)), piece)), '"')
@@ -38,12 +38,12 @@ csv_marked AS (
         FROM (SELECT file_path, unnest(lines) AS line FROM csv_files WHERE ok))
 )"""
 
-JSONL_ARCHIVE_SCAN_SQL = f"WITH {_JSONL} SELECT * EXCLUDE (line_no) FROM json_rows"
+JSONL_ARCHIVE_SCAN_SQL = f"WITH {JSONL_ROWS} SELECT * EXCLUDE (line_no) FROM json_rows"
 
-CSV_ARCHIVE_SCAN_SQL = f"WITH {_CSV} SELECT * FROM csv_rows"
+CSV_ARCHIVE_SCAN_SQL = f"WITH {CSV_ROWS} SELECT * FROM csv_rows"
 
 JSONL_TO_CSV_CONVERT_SQL = rf"""
-WITH {_JSONL}, csv_lines AS (
+WITH {JSONL_ROWS}, csv_lines AS (
     SELECT file_path, regexp_replace(file_path, '^json/', 'csv/')[:-7] || '.csv' AS csv_path, line_no,
         array_to_string([CASE WHEN regexp_matches(cell, '[,"\r\n]') THEN '"' || replace(cell, '"', '""') || '"'
             ELSE coalesce(cell, '') END FOR cell IN [{FIELDS}]], ',') || chr(10) AS line
@@ -55,7 +55,7 @@ FROM csv_lines WHERE csv_path NOT IN (SELECT file_path FROM archive_files) GROUP
 """
 
 ARCHIVE_TWIN_CHECK_SQL = f"""
-WITH {_JSONL}, {_CSV},
+WITH {JSONL_ROWS}, {CSV_ROWS},
 j AS (SELECT file_path[6:-7] AS stem, ok, len(lines) AS size FROM json_files WHERE file_path LIKE 'json/%'),
 c AS (SELECT file_path[5:-5] AS stem, ok, len(lines) AS size FROM csv_files WHERE file_path LIKE 'csv/%'),
 in_json AS (SELECT file_path[6:-7] AS stem, {FIELDS} FROM {nulled("json_rows")} WHERE file_path LIKE 'json/%'),
@@ -73,7 +73,7 @@ FROM j FULL JOIN c USING (stem) LEFT JOIN json_excess USING (stem) LEFT JOIN csv
 """
 
 ARCHIVE_BACKFILL_SQL = f"""
-WITH {_JSONL}, candidates AS (
+WITH {JSONL_ROWS}, candidates AS (
     SELECT {FIELDS}, snapshot_ts AS extracted_at FROM {nulled("json_rows")}
     WHERE id IS NOT NULL AND snapshot_ts IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC, file_path DESC, line_no DESC) = 1

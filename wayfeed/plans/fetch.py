@@ -17,6 +17,7 @@ from wayfeed.sources.table import Table
 
 # Spark hides the value of a setting with this name in its logs.
 ACCESS_KEY_SETTING = "spark.wayfeed.access.key"
+REQUEST_SCHEMA = "feed STRING, snapshot_ts TIMESTAMP_NTZ, endpoint STRING, params STRING"
 
 _SUCCEEDED = (
     f"(http_status = 200 AND {opening_sql('body')} IN ('[', '{{') "
@@ -51,16 +52,29 @@ def fetch_requests(requests: DataFrame, service: Service, out_dir: str, access_k
     )
 
 
+def requests_and_service(
+    spark: SparkSession, data_dir: str, requests: str | None, service: Service | None
+) -> tuple[DataFrame, Service]:
+    """The requests in a Parquet table, and the service. The folder's recorded responses stand in for a missing one."""
+
+    def recording() -> DataFrame:
+        feeds = FEED_TABLES.items()
+        return append_batches(*(read_input(spark, data_dir, name).withColumn("feed", F.lit(f)) for f, name in feeds))
+
+    listed = spark.read.schema(REQUEST_SCHEMA).parquet(requests).fillna("", ["params"]) if requests else recording()
+    return listed, service or RecordedService(recording())
+
+
 def api_fetch_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: Service | None = None,
+    requests: str | None = None,
 ) -> DataFrame:
     """Fetch the requests of both feeds, retrying each failure once; by default the recorded responses answer."""
-    recording = append_batches(
-        *(read_input(spark, data_dir, table).withColumn("feed", F.lit(feed)) for feed, table in FEED_TABLES.items())
-    )
     return fetch_requests(
-        recording,
-        service or RecordedService(recording),
+        *requests_and_service(spark, data_dir, requests, service),
         output_folder(spark, "api_fetch_requests", out_dir),
         spark.conf.get(ACCESS_KEY_SETTING, None),
     )

@@ -19,26 +19,39 @@ from wayfeed.sources.table import Table
 
 
 def ingest_roads(responses: DataFrame, initial: DataFrame, out_dir: str, partial: bool = False) -> DataFrame:
-    """Land the responses as JSON Lines and CSV, load the CSV into both silver tables, and return these.
-
-    Each response is one load. ``accumulated`` starts as ``initial`` and takes every accepted load.
-    ``current`` is replaced by those of the last pull, so an empty or failed pull empties it. The two
-    tables are published independently: a failure of one does not hold the other back.
-    """
+    """Land the responses as JSON Lines and CSV, load the CSV into both silver tables, and return these."""
     spark = responses.sparkSession
+    load_roads(responses, land_roads(responses, out_dir), initial, out_dir, partial)
+    tables = {"current": Table(spark, f"{out_dir}/current"), "accumulated": accumulated_table(spark, out_dir)}
+    return append_batches(*(table.read().select(*named(table_name=F.lit(name)), "*") for name, table in tables.items()))
+
+
+def land_roads(responses: DataFrame, out_dir: str) -> Backlog:
+    """Land the responses as JSON Lines and CSV, and judge the CSV's records. Each response is one load."""
     landing = Landing(responses, ROAD_FEED, out_dir)
     landing.extract()
     landing.convert()
-    backlog = Backlog(checkpoint(landing.read(landing.csv)), RESPONSE_LOAD)
+    return Backlog(checkpoint(landing.read(landing.csv)), RESPONSE_LOAD)
+
+
+def load_roads(
+    responses: DataFrame, backlog: Backlog, initial: DataFrame, out_dir: str, partial: bool = False
+) -> dict[str, int]:
+    """Load the responses' backlog into both silver tables; count the accumulated rows and the rejected loads.
+
+    The accumulated table starts as ``initial`` and takes every accepted load. ``current`` is replaced by those of
+    the last pull, so an empty or failed pull empties it. The two tables are published independently: a failure
+    of one does not hold the other back.
+    """
+    spark = responses.sparkSession
     (last_pull,) = responses.agg(F.max("snapshot_ts")).first()
     current_rows = backlog.net_rows(partial, only=f"snapshot_ts = {time_literal(last_pull)}")
-    tables = {"current": Table(spark, f"{out_dir}/current"), "accumulated": accumulated_table(spark, out_dir)}
-    run_independently(
+    _, counts = run_independently(
         spark,
-        lambda: tables["current"].replace(current_rows),
+        lambda: Table(spark, f"{out_dir}/current").replace(current_rows),
         lambda: replay_backlog(backlog, initial, out_dir, partial),
     )
-    return append_batches(*(table.read().select(*named(table_name=F.lit(name)), "*") for name, table in tables.items()))
+    return counts
 
 
 def run_to_gold(responses: DataFrame, initial: DataFrame, out_dir: str) -> DataFrame:
