@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import Any, Literal, Union, get_args, get_origin, get_type_hints
@@ -25,11 +25,11 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
 _PLACEHOLDERS = {datetime: "ISO_TIME", date: "ISO_DATE", Database: "JDBC_URL", Service: "BASE_URL"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="wayfeed", description="Run a job on the tables in a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--master", help="a Spark master such as 'local[*]'; leave it out under spark-submit")
@@ -55,13 +55,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=shown, **accepts)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, result, result_format = map(options.pop, ("job", "master", "result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wayfeed").setLevel(logging.INFO)
-    rows = JOBS[name](build_session(f"wayfeed {name}", master), **options)
+    rows = jobs[name](build_session(f"wayfeed {name}", master), **options)
     if result:
         writer(rows, result_format).save(result)
     else:
