@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import run_corpus_sql
 from tests.support import assert_same_rows
+from wayfeed import cli
 from wayfeed.llm import jobs, jobs_sql
 
 
@@ -43,3 +44,9 @@ def test_no_label_of_a_held_out_document_is_used(spark, sample_data, tmp_path, j
         ]
         pq.write_table(pa.Table.from_pylist(changed, rows.schema), tmp_path / f"{name}.parquet")
     assert_same_rows(job(spark, str(tmp_path)).toArrow(), job(spark, str(sample_data / "sf0.001")).toArrow())
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_data, out_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    cli.main(["fingerprint_documents", str(sample_data / "sf0.001"), "--result", out_dir], jobs.JOBS)
+    assert spark.read.parquet(out_dir).where("fingerprint = tree.hash").count() == 200

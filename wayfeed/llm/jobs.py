@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfeed.functions import named
-from wayfeed.llm import bpe, minhash, packing, range_join, substrings, wacz
+from wayfeed.llm import bpe, merkle, minhash, packing, range_join, substrings, wacz
 from wayfeed.llm.frames import store
 from wayfeed.llm.language import LanguageModel
 from wayfeed.llm.pii import PiiModel
@@ -78,6 +78,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "size(lang_spans) AS n_spans")
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Merkle tree, whose root tests equality and whose branches locate later edits."""
+    return merkle.fingerprint(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint", "tree")
+
+
 def embedding_dedup(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
     """Group the embeddings that point in nearly the same direction, and mark the one that stays."""
     return range_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
@@ -119,3 +124,20 @@ def minhash_dedup(spark: SparkSession, data_dir: str, shingle_words: int = 5, mi
     """Group the documents that are near duplicates of each other, and mark the one that stays."""
     banding = minhash.Banding(shingle_words, min_percent)
     return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), banding)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        pack_sequences,
+        bpe_round_trip,
+        web_archive_round_trip,
+        identify_languages,
+        fingerprint_documents,
+        embedding_dedup,
+        find_personal_data,
+        score_toxicity,
+        substring_dedup,
+        minhash_dedup,
+    )
+}
