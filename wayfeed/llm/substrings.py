@@ -69,7 +69,7 @@ def repeated_intervals(rows: DataFrame, min_words: int, shard_passages: int) ->
     with Folder.scratch(rows.sparkSession) as folder:
         routes = _shared_anchors(rows, min_words, shard_passages // 2, folder)
         passages = map_stream(
-            rows.join(routes, _ROW_KEY),
+            _in_fixed_order(rows.join(routes, _ROW_KEY)),
             lambda batches: (part for batch in batches for part in _route_passages(batch, min_words)),
             "route LONG, doc_id LONG, text_key LONG, start INT, end INT, passage BINARY",
         )
@@ -117,6 +117,11 @@ class _Passages:
         return cls(words, hashes, docs[opens], starts[opens], np.diff(opens, append=len(starts)), anchors[opens])
 
 
+def _in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Where a combiner sends a row depends on its slice, so a task that is run again must cut the same slices."""
+    return rows.sortWithinPartitions(*_ROW_KEY)
+
+
 def _shared_anchors(rows: DataFrame, min_words: int, hot_uses: int, folder: str) -> DataFrame:
     """For each row, its ``shared`` anchors, which occur more than once in the corpus, and the ``hot`` ones among them.
 
@@ -134,7 +139,7 @@ def _shared_anchors(rows: DataFrame, min_words: int, hot_uses: int, folder: str)
         distinct = distinct[np.argsort(order[distinct])]
         return {"anchor": anchors[distinct], "uses": uses[distinct], **_row_keys(batch, docs[distinct])}
 
-    counts = map_slices(rows, count, "anchor LONG, uses INT, doc_id LONG, text_key LONG")
+    counts = map_slices(_in_fixed_order(rows), count, "anchor LONG, uses INT, doc_id LONG, text_key LONG")
     totals = counts.select("*", *named(total="sum(uses) OVER (PARTITION BY anchor, IF(uses > 0, NULL, doc_id))"))
     shared = store(totals.where("total != 1").drop("uses"), folder)
     hot = shared.where(f"total > {hot_uses}").select("anchor", *named(hot="anchor")).distinct()
