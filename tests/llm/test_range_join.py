@@ -33,7 +33,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dimensions, min_co
 def test_only_vectors_near_a_boundary_are_replicated():
     angles = np.linspace(0, 2 * math.pi, 1000, endpoint=False)
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
-    _, visits = _Cells(list(circle[::100]), radius=0.05)._reach(circle)
+    _, visits = _Cells(circle[::100], radius=0.05)._reach(circle)
     assert 70 <= visits.sum() <= 90
 
 

@@ -61,14 +61,16 @@ def attach(df: DataFrame, table: Measured, **keys: Column) -> tuple[DataFrame, s
     return lookup(keyed, table.renamed(*names.values()), key_names, "left").drop(*key_names), value
 
 
-def annotate(df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def annotate(
+    df: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns that ``compute`` derives row for row from ``source``, replacing any of the same names."""
     fields = _prepare(df.sparkSession, schema)
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in _slices(pa.record_batch({"source": batch})):
+            for part in _slices(pa.record_batch({"source": batch}), slice_bytes):
                 yield pa.record_batch(compute(part["source"]), layout).to_struct_array()
 
     # Marked as non-deterministic so that a filter on a new column does not run the function a second time.
@@ -144,11 +146,11 @@ def _prepare(spark: SparkSession, schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into even runs of rows of about ``SLICE_BYTES``. A row is never divided."""
+def _slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into even runs of rows of about ``slice_bytes``. A row is never divided."""
     sizes = sum(map(_value_sizes, batch.columns))
     total = int(sizes.sum())
-    share = total // (1 + total // SLICE_BYTES) + 1
+    share = total // (1 + total // slice_bytes) + 1
     starts = np.flatnonzero(changes((np.cumsum(sizes) - sizes) // share))
     for start, end in pairwise([*starts, len(batch)]):
         yield batch.slice(start, end - start)

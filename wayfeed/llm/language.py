@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wayfeed.functions import named, quoted
 from wayfeed.llm.arrays import bounds_of, changes, combine, group_sums, lists, mix, owners, ranges
 from wayfeed.llm.chain_crf import Chain, ChainCRF
-from wayfeed.llm.frames import Columns, annotate, chance, map_slices, text_of
+from wayfeed.llm.frames import SLICE_BYTES, Columns, annotate, chance, map_slices, text_of
 from wayfeed.llm.text import LETTER, Spans, Texts
 
 UNDETERMINED = "und"
@@ -66,8 +66,9 @@ class LanguageModel:
         stretches of one language, in code points. A text that is null or has no letter is ``und`` with score 0 and
         no spans. Rows are independent. Other columns pass through, unless an added one replaces them.
         """
-        spans = "ARRAY<STRUCT<start: LONG, end: LONG, lang: STRING>>"
-        return annotate(docs, text_of(text), self._label, f"lang_pred STRING, score DOUBLE, lang_spans {spans}")
+        schema = "lang_pred STRING, score DOUBLE, lang_spans ARRAY<STRUCT<start: LONG, end: LONG, lang: STRING>>"
+        # A word takes memory for every language, so slices shrink as languages are added.
+        return annotate(docs, text_of(text), self._label, schema, SLICE_BYTES // (1 + len(self.languages) // 8))
 
     def _label(self, strings: pa.Array) -> Columns:
         texts, names = Texts.of(strings), pa.array([*self.languages, UNDETERMINED])

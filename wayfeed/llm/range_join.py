@@ -80,7 +80,9 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class _Cells:
-    pivots: list[np.ndarray]
+    """Any points can serve as ``pivots``, so shorter ones are padded with zeros and longer ones cut."""
+
+    pivots: np.ndarray
     radius: float
 
     @classmethod
@@ -88,13 +90,16 @@ class _Cells:
         """Random vectors as pivots, so that cells are small where vectors are dense."""
         wanted = min(1 + distinct.count() // block_rows, MAX_PIVOTS)
         sample = distinct.orderBy("digest").limit(wanted).toArrow()["vector"].combine_chunks()
-        return cls([_unit_rows(sample.slice(row, 1))[0] for row in range(len(sample))], math.sqrt(2 - 2 * min_cosine))
+        pivots = np.zeros((len(sample), sample.value_lengths().to_numpy().max(initial=0)))
+        for row, pivot in enumerate(pivots):
+            pivot[: len(sample[row])] = _unit_rows(sample.slice(row, 1))
+        return cls(pivots, math.sqrt(2 - 2 * min_cosine))
 
     def assign(self, distinct: DataFrame) -> DataFrame:
         """Add each vector's ``home`` cell and the cells that it ``visits``."""
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
+            for batch in (run for whole in batches for run in pa.table(whole).to_batches(_ROWS_AT_A_TIME)):
                 lengths = batch["vector"].value_lengths().to_numpy()
                 for length in np.unique(lengths):
                     part = batch.filter(lengths == length)
@@ -112,7 +117,8 @@ class _Cells:
         inequality, the point is then at most two radii farther from that pivot than from its own. In Euclidean
         space it must moreover lie within one radius of the plane halfway between the two.
         """
-        pivots = np.array([np.resize(pivot, points.shape[1]) for pivot in self.pivots])
+        pivots = self.pivots[:, : points.shape[1]]
+        pivots = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
         rows, cells, squared = np.arange(len(points)), np.arange(len(pivots)), _squared_distances(points, pivots)
         homes = squared.argmin(axis=1)
         own, between = squared[rows, homes, None], np.sqrt(_squared_distances(pivots[homes], pivots))
