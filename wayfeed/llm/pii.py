@@ -119,7 +119,7 @@ def redacted(text: str, spans: Sequence[Span]) -> str:
 def _sample_snippets(rows: DataFrame, most: int) -> list[str]:
     drawn = rows.where(chance("text") < most / 10 / max(rows.count(), 1))
     snippets = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(_SNIPPET), 0)).alias("snippet"))
-    return snippets.orderBy(F.xxhash64("snippet")).limit(most).toArrow()["snippet"].to_pylist()
+    return snippets.distinct().orderBy(F.xxhash64("snippet")).limit(most).toArrow()["snippet"].to_pylist()
 
 
 def _locate(texts: Texts, tokens: Tokens, firsts: np.ndarray, ends: np.ndarray) -> list[list[int]]:

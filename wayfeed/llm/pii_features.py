@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from wayfeed.llm.arrays import GOLDEN, bounds_of, combine, mix, owners, ranges
+from wayfeed.llm.arrays import GOLDEN, bounds_of, changes, combine, mix, owners, ranges
 from wayfeed.llm.segment_crf import Segments
 from wayfeed.llm.text import LETTER, NUMBER, OTHER, Texts
 
@@ -83,8 +83,8 @@ class Tokens:
 
     def _features(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Describe the segments, looking only at their tokens and at three before and two after."""
-        nearby = np.unique(np.concatenate([firsts, ends]))
-        tokens = np.unique(nearby[:, None] + np.arange(-3, 2))
+        tokens = np.sort(firsts[changes(firsts), None] + np.arange(-3, MAX_TOKENS + 2), axis=None)
+        tokens = tokens[changes(tokens)]
         first, end = np.searchsorted(tokens, firsts), np.searchsorted(tokens, ends)
         line = np.cumsum(self._opens_line.take(tokens, mode="clip"))
         gap = self._after_gap.take(tokens, mode="clip")
