@@ -41,21 +41,27 @@ def catch_up_gold(initial: DataFrame, snapshots: DataFrame, out_dir: str, run_at
     Silver starts as ``initial``, which must not hold these files yet, and takes each accepted load as it
     lands. Gold ends up as if ``refresh_gold`` had run every night. But silver is not summarised per night:
     each version of a row joins its group when it is first seen and leaves it when it is replaced.
-    If gold has had the last of these nights already, or a later run, it stays as it is.
+
+    Silver as of the last night made is kept in ``<out_dir>/nightly_silver``, so a later call reads only the files that
+    have landed since. If gold has had the last of these nights already, or a later run, it stays as it is.
     """
     spark = initial.sparkSession
-    gold = Table(spark, f"{out_dir}/gold").ensure(GOLD_SCHEMA)
+    gold, kept = Table(spark, f"{out_dir}/gold").ensure(GOLD_SCHEMA), Table(spark, f"{out_dir}/nightly_silver")
+    if last_made := kept.version().source:
+        initial, snapshots = kept.read(), snapshots.where(F.col("landed_at") >= F.lit(last_made).cast("timestamp_ntz"))
     nights, backlog = run_independently(
         spark, lambda: _run_nights(snapshots, run_at), lambda: Backlog(snapshots, FILE_LOAD)
     )
     if nights.rows and gold.read().where(f"last_updated >= {time_literal(nights.metrics['last'])}").isEmpty():
-        fit, unfit = split_rows(checkpoint(_nightly_versions(initial, backlog, nights)), UNFIT)
+        versions = checkpoint(_nightly_versions(initial, backlog, nights))
+        fit, unfit = split_rows(versions, UNFIT)
         run_independently(
             spark,
             lambda: upsert_daily_stats(_last_stats(fit, nights), out_dir),
             lambda: Table(spark, f"{out_dir}/unfit_rows").replace(unfit.select(*GOLD_SOURCE, "night", "reasons")),
             lambda: backlog.set_rejected_aside(out_dir),
         )
+        kept.replace(versions.where("replaced IS NULL").select(*GOLD_SOURCE), source=str(nights.metrics["last"]))
     return gold.read()
 
 
