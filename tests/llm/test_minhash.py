@@ -3,7 +3,6 @@
 from itertools import combinations
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 

@@ -67,7 +67,7 @@ def write_packages(
     rows = rows.select("*", *named(content="sha2(payload, 256)"))
     equal = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     firsts = equal.agg(*named(first_id="min(page_id)", pages="count(*)")).where("pages > 1").drop("pages")
-    location = Folder(spark, folder).uri(escaped=True)
+    location = Folder(spark, folder).arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         waiting = (page for batch in batches for page in batch.to_pylist())
