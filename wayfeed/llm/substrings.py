@@ -67,7 +67,7 @@ def remove_repeats(
 def repeated_intervals(rows: DataFrame, min_words: int, shard_passages: int) -> Measured:
     """For each of the ``rows`` that repeats something, the ``intervals`` of words that do. They may overlap."""
     with Folder.scratch(rows.sparkSession) as folder:
-        routes = _shared_anchors(rows, min_words, shard_passages // 2, folder)
+        routes = _shared_anchors(rows, min_words, max(shard_passages // 10, 1), folder)
         passages = map_stream(
             _in_fixed_order(rows.join(routes, _ROW_KEY)),
             lambda batches: (part for batch in batches for part in _route_passages(batch, min_words)),
