@@ -58,6 +58,7 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, vocabulary, token
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     wanted = [(ids, text or "", "extra") for ids, text in zip(expected(tokenizer, texts), texts, strict=True)]
     assert by_id(result, "ids", "decoded", "_found") == dict(enumerate(wanted))
+    assert by_id(bpe.round_trip(docs, vocabulary), "ids", "decoded", "_found") == dict(enumerate(wanted))
     assert result.columns == docs.columns
     assert "Exchange" not in plan_of(bpe.encode(spark.range(1).selectExpr("'a' AS text"), vocabulary))
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []

@@ -49,15 +49,23 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFra
     """
 
     def spell(id_lists: pa.ListArray) -> Columns:
-        tokens = id_lists.flatten().fill_null(-1).to_numpy()
-        unknown = (tokens < 0) | (tokens >= len(vocabulary.spellings))
-        spelt = Texts.of(vocabulary.spellings.take(pa.array(tokens, mask=unknown)))
-        texts = spelt.cut(spelt.bounds[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())])
-        return {"decoded": [raw.decode(errors="replace") for raw in texts.to_pylist()]}
+        bounds = bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
+        return {"decoded": vocabulary.spell(id_lists.flatten().fill_null(-1).to_numpy(), bounds)}
 
     return annotate(docs, F.col(quoted(ids)).cast("array<int>"), spell, "decoded STRING")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """What ``encode`` and then ``decode`` add, from one Python worker per task instead of two."""
+    encoder = Encoder(vocabulary)
+
+    def both(texts: pa.Array) -> Columns:
+        ids, bounds = encoder(Texts.of(texts))
+        return {"ids": lists(ids, bounds), "decoded": vocabulary.spell(ids, bounds)}
+
+    return annotate(docs, text_of(text), both, "ids ARRAY<INT>, decoded STRING")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The tokens and merges of a byte-level BPE. A pair's key is ``left * len(spellings) + right``."""
@@ -103,6 +111,11 @@ class Vocabulary:
         places = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
         return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], self.no_merge)
 
+    def spell(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each group of ids."""
+        spelt = Texts.of(self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))))
+        return [raw.decode(errors="replace") for raw in spelt.cut(spelt.bounds[bounds]).to_pylist()]
+
 
 class Encoder:
     """Encodes batches of texts, remembering the tokens of a bounded number of words from batch to batch."""

@@ -45,9 +45,7 @@ def describe_pieces(pieces: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report its token count with digests of both results."""
-    loaded = bpe.Vocabulary.load(vocabulary)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), loaded), loaded)
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(vocabulary)).select(
         "doc_id",
         *named(
             n_tokens="bigint(size(ids))",
