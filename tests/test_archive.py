@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_tables
 from wayfeed.catalog import GROUPS
 from wayfeed.plans.archive import archive_backfill, archive_records, compare_twins, convert_missing_twins
 from wayfeed.plans.landing_folder import landing_folder_load
@@ -82,8 +82,10 @@ def write_files(folder, texts):
 @pytest.mark.parametrize("job", [job for job in GROUPS["Archive"] if job is not landing_folder_load])
 def test_a_folder_gives_the_same_rows_as_the_table(spark, awkward_data, tmp_path, job):
     rows = pq.read_table(f"{awkward_data}/archive_files.parquet").to_pylist()
-    folder = write_files(tmp_path, {row["file_path"]: row["file_text"] for row in rows})
-    assert_matches_sql(job(spark, awkward_data, archive_dir=folder), job.__name__, awkward_data)
+    possible = [row for row in rows if "/../" not in row["file_path"]]
+    folder = write_files(tmp_path / "files", {row["file_path"]: row["file_text"] for row in possible})
+    without_table, with_table = write_tables(tmp_path / "none"), write_tables(tmp_path / "all", archive_files=possible)
+    assert_matches_sql(job(spark, without_table, archive_dir=folder), job.__name__, with_table)
 
 
 def test_empty_files_are_read_at_any_depth(spark, tmp_path):

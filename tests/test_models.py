@@ -229,7 +229,7 @@ def test_disruptions_on_the_long_stretches_are_not_blamed_for_their_length(run_j
             tables["arrival_history"].append({**stop, "snapshot_ts": at(poll), "timetostation": due[poll]})
     ((*_, delay_seconds, _, is_significant),) = run_job("disruption_delay_effect", {"metres": 100.0}, **tables)
     assert abs(delay_seconds) < 4
-    assert not (undisrupted_poll and is_significant)
+    assert not is_significant
 
 
 def test_a_rare_category_gets_its_own_duration(run_job):

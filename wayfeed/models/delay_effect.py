@@ -55,12 +55,18 @@ def delay_effects(
     cases = conditions.withColumn("kind", F.explode("kinds")).withColumn("kinds", F.expr("array_remove(kinds, kind)"))
     cases = cases.join(_own_times(conditions), ["stretch_no", "day_part", "kinds"], "left")
     usual = "coalesce(own, route_seconds + coalesce(pace * (metres - route_metres), 0))"
+    variance = "nvl2(own, shift_variance, route_variance + coalesce(pace_variance * pow(metres - route_metres, 2), 0))"
     compared = (
         lookup(cases, _route_times(conditions), [*ROUTE, "day_part", "kinds"], "left")
-        .groupBy("kind.category", "kind.severity", "stretch_no")
-        .agg(*named(samples="sum(samples)", own="avg(own)", usual=f"avg({usual})", delay=f"avg(seconds - {usual})"))
+        .groupBy("kind.category", "kind.severity", *ROUTE, "stretch_no")
+        .agg(
+            *named(samples="sum(samples)", own="avg(own)", usual=f"avg({usual})", delay=f"avg(seconds - {usual})"),
+            *named(shared_variance=f"avg(coalesce({variance}, 0))"),
+        )
     )
-    standard_error = "stddev_samp(delay) / sqrt(nullif(count(delay), 0))"
+    # What a route's stretches are compared with has an error of its own, which averages out over routes only.
+    shared = "avg(shared_variance) / count(DISTINCT lineid, direction)"
+    standard_error = f"sqrt(var_samp(delay) / nullif(count(delay), 0) + {shared})"
     beyond_chance = f"abs(avg(delay)) > greatest({_Z_95} * {standard_error}, {_LEAST_EFFECT_SECONDS})"
     return compared.groupBy("category", "severity").agg(
         *named(
@@ -94,12 +100,13 @@ def _own_times(conditions: DataFrame) -> DataFrame:
     others = conditions.selectExpr("stretch_no", "kinds", "day_part AS wanted_part", "seconds AS wanted_seconds")
     shifts = (
         conditions.join(others, ["stretch_no", "kinds"])
+        .withColumn("change", F.expr("wanted_seconds - seconds"))
         .groupBy(*ROUTE, "day_part", "wanted_part")
-        .agg(*named(shift="avg(wanted_seconds - seconds)"))
+        .agg(*named(shift="avg(change)", shift_variance="var_samp(change) / count(*)"))
     )
     own = "coalesce(max(IF(day_part = wanted_part, seconds, NULL)), avg(seconds + shift))"
     moved = lookup(conditions, shifts, [*ROUTE, "day_part"]).groupBy("stretch_no", "wanted_part", "kinds")
-    return moved.agg(*named(own=own)).withColumnRenamed("wanted_part", "day_part")
+    return moved.agg(*named(own=own, shift_variance="min(shift_variance)")).withColumnRenamed("wanted_part", "day_part")
 
 
 def _route_times(conditions: DataFrame) -> DataFrame:
@@ -109,14 +116,20 @@ def _route_times(conditions: DataFrame) -> DataFrame:
             *named(
                 route_seconds="avg(seconds)",
                 route_metres="avg(metres)",
+                route_variance="var_samp(seconds) * (1 - coalesce(regr_r2(seconds, metres), 0)) / count(*)",
                 covariation="regr_sxy(seconds, metres)",
                 variation="regr_sxx(seconds, metres)",
+                scatter="regr_syy(seconds, metres)",
+                freedom="greatest(regr_count(seconds, metres) - 1, 0)",
             )
         )
     )
     # The added square metre keeps the pace at zero where all stretches are equally long.
-    pace = means.agg(F.expr("sum(covariation) / (sum(variation) + 1)")).scalar()
-    return means.drop("covariation", "variation").withColumn("pace", pace)
+    pace = "sum(covariation) / (sum(variation) + 1)"
+    noise = f"try_divide(greatest(sum(scatter) - {pace} * sum(covariation), 0), sum(freedom))"
+    fit = means.agg(*named(pace=pace, pace_variance=f"{noise} / (sum(variation) + 1)")).first().asDict()
+    routes = means.drop("covariation", "variation", "scatter", "freedom")
+    return routes.withColumns({name: F.lit(value).cast("double") for name, value in fit.items()})
 
 
 def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:

@@ -22,7 +22,7 @@ from wayfeed.sources.run_log import RunLog
 UNTRAINED_HOURS = 24.0
 # No duration that the feed's format can express has a logarithm beyond this.
 _MAX_LOG_HOURS = 23
-_PRIOR_ROWS = 10
+_PRIOR_ROWS = 5
 
 
 def predict_hours(disruptions: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -45,9 +45,10 @@ def model_durations(silver: DataFrame, out_dir: str, cutoff: datetime) -> DataFr
     training = measure(
         past.selectExpr("words", "traits", "ln(actual_hours) AS label"),
         median=f"coalesce(percentile_approx(label, 0.5), {math.log(UNTRAINED_HOURS)}D)",
+        spread="coalesce(stddev(label), 0)",
     )
-    # Spark averages the loss, so this penalty weighs as much as a fixed number of rows, whatever the table's size.
-    penalty = _PRIOR_ROWS / max(training.rows, 1)
+    # Spark averages the loss and scales the label, so this penalty weighs as a fixed number of rows on any table.
+    penalty = _PRIOR_ROWS * training.metrics["spread"] / max(training.rows, 1)
     regression = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
     model = fit_on_terms(training.df, regression) if training.rows else None
 
