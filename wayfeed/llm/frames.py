@@ -31,6 +31,7 @@ Columns = Mapping[str, Any]
 # Numpy needs some tens of bytes of working memory per byte of text, so it gets the text in slices of this size.
 SLICE_BYTES = 2 * 1024 * 1024
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(name: str, keep_null: bool = False) -> Column:
@@ -100,10 +101,18 @@ def map_stream(
 
 
 def store(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``df`` once into a new Parquet table in ``folder``, by default the shared one, and read that."""
-    path = f"{output_folder(df.sparkSession, 'corpus', folder)}/{unique_name()}"
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Compute ``df`` once into a new Parquet table in ``folder``, by default the shared one, and read that.
+
+    Spark is told to free the shuffles that led to it, which would otherwise pile up until a garbage collection.
+    """
+    spark = df.sparkSession
+    path, before = f"{output_folder(spark, 'corpus', folder)}/{unique_name()}", spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def chance(*columns: Column | str) -> Column:

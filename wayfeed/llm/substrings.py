@@ -83,7 +83,8 @@ def repeated_intervals(rows: DataFrame, min_words: int, shard_passages: int) ->
             _merge_intervals,
             "doc_id LONG, text_key LONG, start INT, end INT",
         )
-        return measure(merged.groupBy(*_ROW_KEY).agg(*named(intervals="collect_list(struct(start, end))")))
+        by_row = merged.groupBy(*_ROW_KEY).agg(*named(intervals="collect_list(struct(start, end))"))
+        return measure(store(by_row, folder))
 
 
 @dataclass(frozen=True)
