@@ -14,7 +14,7 @@ from wayfeed.session import unique_name
 from wayfeed.sources.run_log import RunLog
 
 # Every word and every trait is hashed to a feature, however rare it is. Each kind has slots of its own.
-WORD_SLOTS, TRAIT_SLOTS = 1 << 15, 1 << 12
+WORD_SLOTS, TRAIT_SLOTS = 1 << 13, 1 << 11
 # Traits are few and reliable, so each counts several times and is thereby penalised less than a word.
 TRAIT_REPEATS = 2
 

@@ -35,9 +35,14 @@ def closest_stops(silver: DataFrame, stops: DataFrame, count: int = 3, metres: f
 
     Each distinct position is searched for once, and in a wider radius only while it has found too few stops.
     """
-    disruptions = checkpoint(with_positions(silver).select("id", *POSITION))
     # Ties go to the smaller stop id, so further stops at the same position can never be among the nearest.
-    contenders = measure(top_rows(located_stops(stops), POSITION, "stop_id", count, "turn").drop("turn"))
+    firsts = top_rows(located_stops(stops), POSITION, "stop_id", count, "turn").drop("turn")
+    disruptions, contenders, radii = run_independently(
+        silver.sparkSession,
+        lambda: checkpoint(with_positions(silver).select("id", *POSITION)),
+        lambda: measure(firsts),
+        lambda: _narrower_radii(located_stops(stops), metres),
+    )
 
     def nearest(spots: DataFrame, radius: float) -> DataFrame:
         pairs = distance_join(spots, contenders, radius)
@@ -46,7 +51,7 @@ def closest_stops(silver: DataFrame, stops: DataFrame, count: int = 3, metres: f
         return ranked.groupBy(*POSITION).agg(*named(stops=f"collect_list({stop})"))
 
     waiting, found = disruptions.select(*POSITION).distinct(), []
-    for radius in _narrower_radii(contenders.df, metres):
+    for radius in radii:
         found.append(checkpoint(nearest(waiting, radius).where(f"size(stops) = {count}")))
         waiting = waiting.join(found[-1], list(POSITION), "left_anti")
     return (
