@@ -24,7 +24,8 @@ def test_accuracies_and_a_copied_voter_are_found_without_any_label():
     assert model.prior == pytest.approx(0.25, abs=0.03)
     assert model.firing_rates[:, :6] == pytest.approx(rates, abs=0.06)
     assert model.parents[6] == 3 or model.parents[3] == 6
-    assert model.correlations[[3, 6]].max() > 0.8
+    assert model.correlations[:, 3, 6].min() > 0.8
+    assert np.count_nonzero(model.parents != np.arange(7)) == 1
     assert model.posterior(np.isin(np.arange(7), [3, 6])[None])[0] < 0.1
     assert ((model.posterior(votes) > 0.5) == truth).mean() > 0.94
 

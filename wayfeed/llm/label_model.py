@@ -1,9 +1,9 @@
 """A generative model of noisy, correlated voters, learnt without needing true labels.
 
-Each voter fires or stays silent, depending on the hidden label and on one other voter. These dependencies form the
-tree with the most mutual information given the label (Chow and Liu, 1968; Friedman et al., 1997), so voters that
-say the same thing count once. Expectation maximisation fits the tree and its tables. It needs only the number of
-documents with each pattern of votes.
+Each voter fires or stays silent, depending on the hidden label and on at most one other voter. Among the pairs that
+are correlated under both labels, these dependencies form the forest with the most mutual information (Chow and Liu,
+1968; Friedman et al., 1997), so voters that say the same thing count once. Expectation maximisation fits the forest
+and its tables. It needs only the number of documents with each pattern of votes.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ import numpy as np
 
 _PSEUDO_COUNT = 0.1
 _MAX_STEPS = 50
+# Weaker dependencies are left to the label to explain. Otherwise the forest could take its place.
+_MIN_CORRELATION = 0.1
 
 
 @dataclass(frozen=True)
 class LabelModel:
     """``pairs[y, i, j, a, b]`` is the probability that voter ``i`` says ``a`` and ``j`` says ``b`` given label ``y``.
 
-    The root of the tree is its own parent. ``precisions`` says how often each voter is right when it fires.
+    The root of a tree is its own parent. ``precisions`` says how often each voter is right when it fires.
     """
 
     prior: float
@@ -63,10 +65,8 @@ class LabelModel:
 
     @property
     def correlations(self) -> np.ndarray:
-        """The correlation of each voter with its parent among the documents of label 1."""
-        rates = self.firing_rates[1]
-        together, spread = self.pairs[1, self.parents, np.arange(len(rates)), 1, 1], np.sqrt(rates * (1 - rates))
-        return (together - rates * rates[self.parents]) / (spread * spread[self.parents])
+        """``correlations[y, i, j]`` is that of voters ``i`` and ``j`` among the documents of label ``y``."""
+        return _correlations(self.pairs)
 
     @classmethod
     def _most_likely(cls, answers: np.ndarray, weights: np.ndarray, trust: np.ndarray) -> LabelModel:
@@ -78,8 +78,9 @@ class LabelModel:
         pairs, shares = pairs / totals.reshape(2, 1, 1, 1, 1), totals / totals.sum()
         independent = pairs.sum(axis=4, keepdims=True) * pairs.sum(axis=3, keepdims=True)
         information = np.einsum("y,yijab->ij", shares, pairs * np.log(pairs / independent))
+        information *= _correlations(pairs).min(axis=0) > _MIN_CORRELATION
         wrong, right = weights @ answers[:, 1::2]
-        return cls(float(shares[1]), pairs, _heaviest_tree(information), (right + trust) / (right + wrong + 1))
+        return cls(float(shares[1]), pairs, _heaviest_forest(information), (right + trust) / (right + wrong + 1))
 
 
 def logistic(values: np.ndarray) -> np.ndarray:
@@ -87,11 +88,16 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _heaviest_tree(weights: np.ndarray) -> np.ndarray:
-    """Each node's parent in a maximum spanning tree whose root is node 0."""
+def _correlations(pairs: np.ndarray) -> np.ndarray:
+    covariance = pairs[..., 1, 1] * pairs[..., 0, 0] - pairs[..., 0, 1] * pairs[..., 1, 0]
+    return covariance / np.sqrt(pairs.sum(axis=3).prod(axis=3) * pairs.sum(axis=4).prod(axis=3))
+
+
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each node's parent in a maximum spanning forest of the edges with a positive weight."""
     parents, joined = np.zeros(len(weights), int), np.arange(len(weights)) == 0
     while not joined.all():
         outward = np.where(np.outer(joined, ~joined), weights, -np.inf)
         parent, child = np.unravel_index(outward.argmax(), outward.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if outward.max() > 0 else child, True
     return parents

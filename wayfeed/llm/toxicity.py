@@ -33,6 +33,7 @@ _LEXICON_PRECISION = 0.6
 _LEXICON_EVIDENCE = 10.0
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.1
 _LONE_VOTES = 8
+_VOTE_DROPOUT = 0.1
 _DESCENT_STEPS = 400
 
 
@@ -67,7 +68,7 @@ class ToxicityModel:
         sizes = rows.agg(*named(rows="count(*)", marked="count(mark)")).first()
         with Folder.scratch(docs.sparkSession) as folder:
             marked = store(_sample(rows.where("mark IS NOT NULL"), sizes.marked, sample_rows), folder)
-            voters = (*voters, *_learn_lexicons(marked.withColumnRenamed("mark", "target"), vocabulary_size))
+            voters = (*voters, *_learn_lexicons(marked.withColumn("target", F.col("mark")), vocabulary_size))
             if len(voters) > MAX_VOTERS:
                 raise ValueError(f"At most {MAX_VOTERS} voters are supported, learnt ones included")
             label_model = _fit_label_model(rows, voters)
@@ -76,7 +77,7 @@ class ToxicityModel:
                 return {"posterior": label_model.posterior(Terms(texts).votes(voters))}
 
             sample = annotate(_sample(rows, sizes.rows, sample_rows), F.col("text"), believe, "posterior DOUBLE")
-            sample = store(sample.select("text", *named(target="coalesce(mark, posterior)")), folder)
+            sample = store(sample.select("text", "mark", *named(target="coalesce(mark, posterior)")), folder)
             terms = _telling_terms(sample, vocabulary_size)["term"].to_pylist()
             matrix = _feature_matrix(sample, voters, terms)
         weights, bias = _fit_classifier(*_with_lone_votes(*matrix, label_model.precisions), len(voters) + len(terms))
@@ -144,13 +145,20 @@ def _features(texts: pa.Array, voters: Sequence[Voter], wanted: Sequence[str]) -
 def _feature_matrix(
     sample: DataFrame, voters: Sequence[Voter], terms: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's pairs of a row and a feature, and each row's target."""
+    """The sample's pairs of a row and a feature, and each row's target.
+
+    Some rows without a mark come with their terms alone. The votes would otherwise explain the labels that came
+    from them, and leave the terms nothing to learn.
+    """
 
     def describe(texts: pa.Array) -> Columns:
         rows, features = _features(texts, voters, terms)
         return {"features": lists(features.astype(np.int32), np.searchsorted(rows, np.arange(len(texts) + 1)))}
 
-    table = annotate(sample, F.col("text"), describe, "features ARRAY<INT>").select("features", "target").toArrow()
+    hidden = F.col("mark").isNull() & (chance("text") < _VOTE_DROPOUT)
+    shown = F.when(hidden, F.filter("features", lambda feature: feature >= len(voters))).otherwise(F.col("features"))
+    described = annotate(sample, F.col("text"), describe, "features ARRAY<INT>")
+    table = described.select("target", shown.alias("features")).toArrow()
     features = table["features"].combine_chunks()
     rows = owners(bounds_of(features.value_lengths().to_numpy()))
     return rows, features.flatten().to_numpy(), table["target"].to_numpy()
