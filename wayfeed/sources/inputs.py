@@ -72,13 +72,14 @@ def silver_relation(spark: SparkSession, data_dir: str) -> str:
     """The accumulated table as a SQL relation that any session can use, and that follows every later load.
 
     For a published table, the query itself looks up the newest version note and skips the folders of all others.
+    Spark warns that it ignores the notes' folder for its leading underscore, but it does read the notes.
     """
     apply_defaults(spark)
     published = Table(spark, f"{data_dir}/{SILVER}")
     if not published.exists():
         return f"parquet.{quoted(Folder(spark, input_path(data_dir, SILVER)).uri())}"
     path, stored = Folder(spark, published.path).uri(), published.read().columns
-    live = f"SELECT max_by(folders, number) FROM json.{quoted(f'{path}/_versions/*.json')}"
+    live = f"SELECT max_by(folders, number) FROM json.{quoted(f'{path}/_versions')}"
     rows = f"parquet.{quoted(path)} WHERE array_contains(({live}), concat('write=', write))"
     if "newest" not in stored:
         return f"(SELECT * FROM {rows})"
