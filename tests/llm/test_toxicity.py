@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import by_id, documents, odd_texts, prose, with_clashing_columns, words
 from wayfeed.llm.label_model import LabelModel
 from wayfeed.llm.toxicity import ToxicityModel
-from wayfeed.llm.voters import SEED_VOTERS, Terms
+from wayfeed.llm.voters import SEED_VOTERS, Terms, Voter
 
 
 def test_accuracies_and_a_copied_voter_are_found_without_any_label():
@@ -36,6 +36,13 @@ def test_voters_see_through_case_and_digits_but_not_into_other_words():
     assert fired == [{"stupidity"}, {"dismissal", "masked word"}, set(), set()]
 
 
+def test_a_burst_needs_different_words_close_together_in_one_text():
+    burst = Voter("burst", 0.5, ("zorg*", "zorgs", "blorf"), hits=2, within=4)
+    texts = ["zorgs a b blorf", "zorgs a b c blorf", "Zorgs zorgs ZORGS", "a zorgs", "blorf a", "zorga zorgb", ""]
+    assert np.flatnonzero(Terms(pa.array(texts)).votes([burst])).tolist() == [0, 5]
+    assert not Terms(pa.array(["", "?"])).votes([burst]).any()
+
+
 def abusive(random, insults, length=40):
     text = words(random, length) + insults
     random.shuffle(text)

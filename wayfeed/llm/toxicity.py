@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ MAX_VOTERS = 62
 # A learnt lexicon takes a term if it is right this often, with at least this log likelihood ratio against chance.
 _LEXICON_PRECISION = 0.6
 _LEXICON_EVIDENCE = 10.0
+# Any long text holds a suspect word by chance, but hardly this many of them within this many words.
+_BURSTS = ((2, 50), (3, 150), (4, 300))
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.1
 _LONE_VOTES = 8
 _VOTE_DROPOUT = 0.1
@@ -165,27 +168,35 @@ def _feature_matrix(
 
 
 def _learn_lexicons(marked: DataFrame, vocabulary_size: int) -> list[Voter]:
-    """One lexicon of any terms, one of whole words and one per stem length, each a greedy cover of the toxic rows."""
+    """One lexicon of any terms, one of whole words and one per stem length, each a greedy cover of the toxic rows.
+
+    A cover leaves out the terms that it can do without, so further voters know all terms but fire only on bursts.
+    """
     terms = _telling_terms(marked, vocabulary_size)["term"].to_pylist()
     rows, held, targets = _feature_matrix(marked, (), terms)
     wrong, clean = np.bincount(held, 1 - targets[rows], len(terms)), np.count_nonzero(targets == 0)
 
+    def evidence_for(toxic: np.ndarray) -> np.ndarray:
+        if not (clean and toxic.any()):
+            return np.zeros(len(terms))
+        right = np.bincount(held, toxic[rows], len(terms))
+        precision, base = (right + 1e-9) / (right + wrong + 2e-9), toxic.sum() / (toxic.sum() + clean)
+        evidence = right * np.log(precision / base) + wrong * np.log((1 - precision) / (1 - base))
+        return evidence * (precision >= _LEXICON_PRECISION)
+
     def cover(allowed: np.ndarray) -> Iterator[str]:
         uncovered = targets > 0
-        while clean and uncovered.any():
-            right = np.bincount(held, uncovered[rows], len(terms))
-            precision, base = (right + 1e-9) / (right + wrong + 2e-9), uncovered.sum() / (uncovered.sum() + clean)
-            evidence = right * np.log(precision / base) + wrong * np.log((1 - precision) / (1 - base))
-            evidence *= allowed & (precision >= _LEXICON_PRECISION)
-            if evidence.max(initial=0) < _LEXICON_EVIDENCE:
-                return
+        while (evidence := evidence_for(uncovered) * allowed).max(initial=0) >= _LEXICON_EVIDENCE:
             yield terms[evidence.argmax()]
             uncovered[rows[held == evidence.argmax()]] = False
 
     forms = np.array([f"stems of {len(term) - 1}" if term.endswith("*") else "words" for term in terms], str)
     choices = {"terms": np.ones(len(terms), bool), **{form: forms == form for form in np.unique(forms)}}
     lexicons = {f"learnt {name}": tuple(cover(allowed)) for name, allowed in choices.items()}
-    return [Voter(name, _LEXICON_PRECISION, lexicon) for name, lexicon in lexicons.items() if lexicon]
+    suspect = tuple(compress(terms, evidence_for(targets > 0) >= _LEXICON_EVIDENCE))
+    voters = [Voter(name, _LEXICON_PRECISION, lexicon) for name, lexicon in lexicons.items()]
+    voters += [Voter(f"burst of {n}", _LEXICON_PRECISION, suspect, hits=n, within=words) for n, words in _BURSTS]
+    return [voter for voter in voters if voter.terms]
 
 
 def _fit_label_model(rows: DataFrame, voters: Sequence[Voter]) -> LabelModel:

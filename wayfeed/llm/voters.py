@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,16 @@ _LOOK_ALIKES = bytes.maketrans(b"013457", b"oieast")
 class Voter:
     """Fires on a text that holds one of its ``terms`` or matches its RE2 ``pattern``.
 
-    ``trust`` is a first guess of how often it is then right.
+    With several ``hits``, that many of its words must lie ``within`` a run of so many words, and a word that is merely
+    repeated counts once. ``trust`` is a first guess of how often it is right when it fires.
     """
 
     name: str
     trust: float
     terms: Sequence[str] = ()
     pattern: str | None = None
+    hits: int = 1
+    within: int = 1
 
 
 # Common English abuse. Other languages and vocabularies are learnt from the labelled documents.
@@ -59,43 +63,58 @@ class Terms:
         found = texts.take(spans).dictionary_encode()
         lowered = Texts.of(pc.utf8_lower(found.dictionary.cast(pa.string())))
         self._words = Texts(lowered.raw.translate(_LOOK_ALIKES), lowered.bounds).cut(lowered.bounds).cast(pa.string())
-        self._docs, self._uses = _distinct(owners(spans.bounds), found.indices.to_numpy())
+        self._docs, self._uses = owners(spans.bounds), found.indices.to_numpy()
 
     def tally(self, weights: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """All terms, in parts, with the number of texts that hold each and the sum of these texts' weights."""
-        for terms in self._forms():
+        holders, words = _distinct(self._docs, self._uses)
+        for terms in self._forms:
             distinct = terms.dictionary_encode()
-            docs, held = self._holders(distinct.indices)
+            numbers = distinct.indices.fill_null(-1).to_numpy()[words]
+            docs, held = _distinct(holders[numbers >= 0], numbers[numbers >= 0])
             yield distinct.dictionary, np.bincount(held), np.bincount(held, weights[docs])
 
     def find(self, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a text and the number of one of the distinct ``wanted`` terms in it, ordered by text."""
-        vocabulary = pa.array(wanted, pa.string())
-        found = [self._holders(pc.index_in(terms, vocabulary)) for terms in self._forms()]
-        return _distinct(*map(np.concatenate, zip(*found, strict=True)))
+        places, held = self._occurrences(wanted)
+        return _distinct(self._docs[places], held)
 
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """Whether each voter (column) fires on each text (row)."""
         listed = {term: number for number, term in enumerate({term for voter in voters for term in voter.terms})}
-        docs, held = self.find(list(listed))
+        places, held = self._occurrences(list(listed))
         votes = np.zeros((len(self._strings), len(voters)), bool)
         for fired, voter in zip(votes.T, voters, strict=True):
-            fired[docs[np.isin(held, [listed[term] for term in voter.terms])]] = True
+            own = np.isin(held, [listed[term] for term in voter.terms])
+            fired[self._texts_with_run(places[own], voter.hits, voter.within)] = True
             if voter.pattern:
                 fired |= pc.match_substring_regex(self._strings, voter.pattern).to_numpy(zero_copy_only=False)
         return votes
 
-    def _forms(self) -> Iterator[pa.Array]:
+    @cached_property
+    def _forms(self) -> list[pa.Array]:
         """The words themselves, then their stems of each length; null where a word is too short."""
-        yield self._words
-        lengths = pc.utf8_length(self._words).to_numpy()
+        forms, lengths = [self._words], pc.utf8_length(self._words).to_numpy()
         for length in STEM_LENGTHS:
             stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self._words, 0, length), "*", "")
-            yield pc.if_else(lengths > length, stems, None)
+            forms.append(pc.if_else(lengths > length, stems, None))
+        return forms
 
-    def _holders(self, number_by_word: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        numbers = number_by_word.fill_null(-1).to_numpy()[self._uses]
-        return _distinct(self._docs[numbers >= 0], numbers[numbers >= 0])
+    def _occurrences(self, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a word's place in the batch and the number of a ``wanted`` term for it, ordered by place."""
+        vocabulary = pa.array(wanted, pa.string())
+        numbers = np.column_stack([pc.index_in(terms, vocabulary).fill_null(-1).to_numpy() for terms in self._forms])
+        places = np.flatnonzero((numbers >= 0).any(axis=1)[self._uses])
+        found = numbers[self._uses[places]]
+        return places[np.nonzero(found >= 0)[0]], found[found >= 0]
+
+    def _texts_with_run(self, places: np.ndarray, hits: int, within: int) -> np.ndarray:
+        """The texts in which ``hits`` of the places, each with another word than the one before, lie close enough."""
+        spellings = self._words.take(self._uses[places]).dictionary_encode().indices.to_numpy()
+        places = places[changes(self._docs[places], spellings)]
+        lasts = places[hits - 1 :]
+        firsts = places[: len(lasts)]
+        return self._docs[lasts[(lasts - firsts < within) & (self._docs[firsts] == self._docs[lasts])]]
 
 
 def _distinct(docs: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
