@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, frame, rows_of, write_tables
+from tests.support import assert_matches_sql, frame, rows_of, settings, write_tables
 from wayfeed.catalog import GROUPS
 from wayfeed.plans.archive import archive_backfill, archive_records, compare_twins, convert_missing_twins
 from wayfeed.plans.landing_folder import landing_folder_load
@@ -102,6 +102,15 @@ def test_broken_files_are_listed_even_with_a_twin_and_a_foreign_mirror_is_refuse
         convert_missing_twins(sources, write_files(tmp_path / "theirs", {"mirror/csv/b.csv": "not ours"}))
 
 
+def test_a_later_load_opens_only_the_new_files(spark, tmp_path, out_dir):
+    old, new = "csv/p_20260302_000000.csv", "csv/é 100% p_20260303_000000.csv"
+    folder = write_files(tmp_path / "landing", {old: f"header\nA,,,,{'long ' * 100},,,,\n"})
+    landing_folder_load(spark, folder, out_dir)
+    write_files(tmp_path / "landing", {new: "header\nB,,,,,,,,\n"})
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        assert rows_of(landing_folder_load(spark, folder, out_dir), "id", "file_path") == [("A", old), ("B", new)]
+
+
 def test_a_landing_folder_is_loaded_pull_by_pull_and_each_file_once(spark, tmp_path, out_dir):
     def load(texts):
         table = landing_folder_load(spark, write_files(tmp_path / "landing", texts), out_dir)

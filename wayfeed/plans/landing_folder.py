@@ -15,7 +15,7 @@ from wayfeed.plans.archive import CSV_TWIN, with_twins_written
 from wayfeed.plans.silver import accumulated_table
 from wayfeed.schemas import SILVER_LIMITS, SILVER_SCHEMA
 from wayfeed.session import checkpoint, output_folder
-from wayfeed.sources.archive import parse_csv_files, parse_jsonl_files, read_archive
+from wayfeed.sources.archive import parse_csv_files, parse_jsonl_files, read_archive, read_files
 from wayfeed.sources.table import Table
 
 _SCHEMA = f"{SILVER_SCHEMA}, file_path STRING"
@@ -27,14 +27,14 @@ _SKIPPED = {
 }
 
 
-def load_files(files: DataFrame, out_dir: str) -> DataFrame:
+def load_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Load the files that ``<out_dir>/files`` does not list yet, note each one's outcome there, and return the table.
 
     A pull is ``csv/STEM.csv``, or else ``json/STEM.jsonl``, which is converted first. It is accepted or rejected whole.
     Each id keeps the row of its latest pull, in whatever order the files come, so a stopped run can be repeated.
+    The whole folder is listed, but only the new pulls are opened.
     """
-    spark = files.sparkSession
-    silver = accumulated_table(spark, out_dir)
+    files, silver = checkpoint(read_archive(spark, folder).select("file_path")), accumulated_table(spark, out_dir)
     ledger = Table(spark, f"{out_dir}/files").ensure("file_path STRING, outcome STRING, reasons ARRAY<STRING>")
     twins = files.where("endswith(file_path, '.csv')").selectExpr("file_path AS csv_path", "true AS has_twin")
     new = lookup(files, ledger.read().select("file_path"), ["file_path"], "left_anti")
@@ -42,7 +42,7 @@ def load_files(files: DataFrame, out_dir: str) -> DataFrame:
     new = measure(lookup(new, twins, ["csv_path"], "left"))
     if new.rows or not silver.exists():
         pulls, skipped = split_rows(new.df, _SKIPPED)
-        records, unreadable = _read_pulls(pulls, out_dir)
+        records, unreadable = _read_pulls(pulls, folder, out_dir)
         accepted, invalid = split_loads(records, _PULL, "id", SILVER_LIMITS)
         _upsert_newer(silver, latest_rows(accepted, ["id"], _PULL))
 
@@ -53,13 +53,14 @@ def load_files(files: DataFrame, out_dir: str) -> DataFrame:
     return silver.read()
 
 
-def _read_pulls(pulls: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def _read_pulls(pulls: DataFrame, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The records of the readable pulls, and the others with their reasons."""
-    unconverted = checkpoint(parse_jsonl_files(pulls))
+    jsonl, csv = (read_files(pulls.where(F.col("file_path").endswith(ending)), folder) for ending in (".jsonl", ".csv"))
+    unconverted = checkpoint(parse_jsonl_files(jsonl))
     converted = with_twins_written(unconverted.where("problem IS NULL"), out_dir)
     # A twin is parsed under its source's path with ".csv" appended, which no file of a pull is called.
     twins = converted.selectExpr("concat(file_path, '.csv') AS file_path", "csv_text AS file_text")
-    parsed = parse_csv_files(pulls.select("file_path", "file_text").union(twins))
+    parsed = parse_csv_files(csv.union(twins))
     parsed = checkpoint(parsed.withColumn("file_path", F.regexp_replace("file_path", r"(?<=\.jsonl)\.csv\z", "")))
     broken = parsed.union(unconverted).where("problem IS NOT NULL")
     records = parsed.select(*named(extracted_at=file_time("file_path")), "file_path", F.inline("records"))
@@ -79,4 +80,4 @@ def _upsert_newer(silver: Table, rows: DataFrame) -> None:
 
 def landing_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert, validate and load the pulls in the ``json`` and ``csv`` folders of ``data_dir``, each just once."""
-    return load_files(read_archive(spark, data_dir), output_folder(spark, "landing_folder_load", out_dir))
+    return load_folder(spark, data_dir, output_folder(spark, "landing_folder_load", out_dir))

@@ -46,6 +46,23 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return texts.union(checkpoint(_empty_files(spark, folder)).selectExpr("path", "''"))
 
 
+def read_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Each ``file_path`` below ``folder`` with its ``file_text``. Spark's readers cannot take their paths from rows."""
+    spark = paths.sparkSession
+    uri = Folder(spark, folder).arrow_uri()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            with filesystem.open_input_file(f"{root}/{name}") as file:
+                yield pa.record_batch({"file_path": [name], "content": [file.read()]})
+
+    # A path is a tiny row with much work behind it, so the number of tasks must not follow the rows' size.
+    spread = paths.select("file_path").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+    files = spread.mapInArrow(read, "file_path STRING, content BINARY")
+    return files.select("file_path", *named(file_text="CAST(content AS STRING)"))
+
+
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file without bytes, which Spark's readers pass over. Tasks share out the subfolders."""
     uri = Folder(spark, folder).arrow_uri()
