@@ -53,3 +53,9 @@ def test_a_hot_key_within_one_partition_is_split(spark, table, nothing_is_small)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         per_task = lookup(rows, table, ["key"]).groupBy(F.spark_partition_id()).count()
         assert max(row["count"] for row in per_task.collect()) < 1000
+
+
+def test_columns_named_like_the_salts_pass_through(rows, table, nothing_is_small):
+    rows = rows.selectExpr("key", "1 AS _key", "2 AS _row_salt")
+    table = table.selectExpr("key", "3 AS _SALTS", "4 AS _table_salt")
+    assert rows_of(lookup(rows, table, ["key"])) == rows_of(rows.join(table, "key"))

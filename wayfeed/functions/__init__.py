@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,11 @@ def struct_sql(columns: Iterable[str]) -> str:
 def or_raise_sql(parsed: str, text: str, what: str) -> str:
     """SQL that gives ``parsed``, but fails the query where a non-null ``text`` parsed to null."""
     return f"coalesce({parsed}, IF({text} IS NULL, NULL, raise_error(concat('Unreadable {what}: ', {text}))))"
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A column name like ``name`` that none of the ``frames`` uses."""
+    taken = {column.lower() for df in frames for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
-from wayfeed.functions import named, quoted
+from wayfeed.functions import named, quoted, spare_name
 from wayfeed.session import checkpoint
 
 BROADCAST_BYTES = ("spark.wayfeed.broadcastBytes", 32 * 1024 * 1024)
@@ -109,26 +109,27 @@ def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) ->
     A sample finds the hot keys, but every row is joined whatever the sample says. The salt is a hash of the
     row and of its input partition, which spreads even identical rows and stays the same when a task is run again.
     """
-    key = named(_key=f"xxhash64({', '.join(map(quoted, keys))})")
+    key, salts, salt = (spare_name(name, dealt, other) for name in ("_key", "_salts", salt))
+    hashed = F.xxhash64(*map(quoted, keys)).alias(key)
     rows_per_salt = _setting(dealt, ROWS_PER_SALT)
     share = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     hot = measure(
-        dealt.select(*key)
+        dealt.select(hashed)
         .sample(share, seed=0)
-        .groupBy("_key")
-        .agg(*named(_salts=f"int(ceil(count(*) / {share * rows_per_salt}))"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"), "_key")
+        .groupBy(key)
+        .agg(F.expr(f"int(ceil(count(*) / {share * rows_per_salt}))").alias(salts))
+        .where(f"{salts} > 1")
+        .orderBy(F.desc(salts), key)
         .limit(MAX_HOT_KEYS)
     )
     if not hot.rows:
         return dealt, other, keys
 
     def salted(df: DataFrame, value: str) -> DataFrame:
-        marked = df.select("*", *key).join(F.broadcast(hot.df), "_key", "left")
-        return marked.withColumn(salt, F.expr(value)).drop("_key", "_salts")
+        marked = df.select("*", hashed).join(F.broadcast(hot.df), key, "left")
+        return marked.withColumn(salt, F.expr(value)).drop(key, salts)
 
     hashable = [quoted(name) for name, kind in dealt.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
-    one_salt = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *hashable])}), coalesce(_salts, 1)))"
-    all_salts = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    one_salt = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *hashable])}), coalesce({salts}, 1)))"
+    all_salts = f"explode(sequence(0, coalesce({salts}, 1) - 1))"
     return salted(dealt, one_salt), salted(other, all_salts), [*keys, salt]
