@@ -7,14 +7,14 @@ import pytest
 
 from tests.llm.corpus import by_id, smallest_connected, with_clashing_columns
 from tests.support import rows_of
-from wayfeed.llm.range_join import _Cells, near_duplicate_vectors
+from wayfeed.llm.range_join import _Cells, _tiles, near_duplicate_vectors
 
 
 def vectors(spark, rows, element="DOUBLE"):
     return with_clashing_columns(spark.createDataFrame(list(rows), f"vec_id LONG, embedding ARRAY<{element}>"))
 
 
-@pytest.mark.parametrize(("dimensions", "min_cosine"), [(3, 0.995), (6, 0.95), (48, 0.95)])
+@pytest.mark.parametrize(("dimensions", "min_cosine"), [(2, 0.9), (3, 0.995), (6, 0.95), (48, 0.95)])
 def test_links_and_components_equal_those_of_all_pairs(spark, dimensions, min_cosine):
     random = np.random.default_rng(dimensions)
     points = random.normal(size=(600, dimensions))
@@ -33,8 +33,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, dimensions, min_co
 def test_only_vectors_near_a_boundary_are_replicated():
     angles = np.linspace(0, 2 * math.pi, 1000, endpoint=False)
     circle = np.column_stack([np.cos(angles), np.sin(angles)])
-    _, visits = _Cells(circle[::100], radius=0.05)._reach(circle)
-    assert 70 <= visits.sum() <= 90
+    homes, visits = _Cells(circle[::100], radius=0.05)._reach(circle)
+    assert 70 <= visits[:, :10].sum() <= 90
+    assert np.bincount(homes)[10:].tolist() == [7] * 10
+    assert visits[:, 10:].sum(axis=0).tolist() == [16] * 10
+
+
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark):
+    random = np.random.default_rng(0)
+    crowd = vectors(spark, enumerate((random.normal(size=64) + 0.1 * random.normal(size=(1000, 64))).tolist()))
+    distinct = crowd.selectExpr("string(vec_id) AS digest", "embedding AS vector", "vec_id AS node", "1L AS copies")
+    cells = _Cells.around_sample(distinct, 0.95, block_rows=25)
+    assert _tiles(cells.assign(distinct), cells.first_core, block_rows=25).isEmpty()
+    result = near_duplicate_vectors(crowd, block_rows=25)
+    assert rows_of(result, "n_links", "component_id") == [(999, 0)] * 1000
 
 
 def test_odd_vectors_link_with_nothing(spark, nothing_is_small):

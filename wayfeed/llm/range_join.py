@@ -5,6 +5,10 @@ cells. A vector is at *home* in the cell of its nearest pivot, and a *guest* in
 inequality cannot put beyond the radius. Of any two cells, only one sends guests to the other, so every pair meets
 once, and the cells join independently (Das Sarma, He and Chaudhuri, "ClusterJoin", 2014).
 
+The triangle inequality also settles links. The vectors within half a radius of a pivot, its *core*, are all linked
+with each other, so they are counted and never compared. A core is a cell of its own, and a crowd of near copies that
+fits into one takes linear time.
+
 A large cell is joined in tiles of bounded size. A tile reports link counts and a spanning forest, never the pairs.
 How much is pruned depends on the data: vectors spread evenly over many dimensions are nearly all compared.
 """
@@ -62,8 +66,9 @@ def near_duplicate_vectors(
         equal = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
         distinct = store(equal.agg(*named(node="min(vec_id)", copies="count(*)")), folder)
         cells = _Cells.around_sample(distinct, min_cosine, block_rows)
-        tiles = _tiles(store(cells.assign(distinct), folder), block_rows)
-        found = store(_join_tiles(tiles, min_cosine), folder)
+        placed = store(cells.assign(distinct), folder)
+        compared = _join_tiles(_tiles(placed, cells.first_core, block_rows), min_cosine)
+        found = store(compared.unionByName(_within_cores(placed.where(f"home >= {cells.first_core}"))), folder)
 
         among_copies = distinct.select("digest", "node", *named(links="copies - 1"))
         totals = found.drop("root").unionByName(among_copies).groupBy("digest", "node").agg(*named(links="sum(links)"))
@@ -80,20 +85,35 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class _Cells:
-    """Any points can serve as ``pivots``, so shorter ones are padded with zeros and longer ones cut."""
+    """Any points can serve as ``pivots``, so shorter ones are padded with zeros and longer ones cut.
+
+    Pivot ``i`` has the cell ``i``, and the core ``first_core + i``.
+    """
 
     pivots: np.ndarray
     radius: float
 
     @classmethod
     def around_sample(cls, distinct: DataFrame, min_cosine: float, block_rows: int) -> _Cells:
-        """Random vectors as pivots, so that cells are small where vectors are dense."""
+        """Random vectors as pivots, so that cells are small where vectors are dense.
+
+        Pivots within a radius of each other would prune nothing and divide a core, so their mean takes their place.
+        """
         wanted = min(1 + distinct.count() // block_rows, MAX_PIVOTS)
         sample = distinct.orderBy("digest").limit(wanted).toArrow()["vector"].combine_chunks()
         pivots = np.zeros((len(sample), sample.value_lengths().to_numpy().max(initial=0)))
         for row, pivot in enumerate(pivots):
             pivot[: len(sample[row])] = _unit_rows(sample.slice(row, 1))
-        return cls(pivots, math.sqrt(2 - 2 * min_cosine))
+        radius, means = math.sqrt(2 - 2 * min_cosine), []
+        while len(pivots):
+            close = np.linalg.norm(pivots - pivots[0], axis=1) <= radius
+            means.append(pivots[close].mean(axis=0))
+            pivots = pivots[~close]
+        return cls(np.array(means), radius)
+
+    @property
+    def first_core(self) -> int:
+        return len(self.pivots)
 
     def assign(self, distinct: DataFrame) -> DataFrame:
         """Add each vector's ``home`` cell and the cells that it ``visits``."""
@@ -115,7 +135,8 @@ class _Cells:
 
         A partner in another cell is no farther from that cell's pivot than from the home pivot. By the triangle
         inequality, the point is then at most two radii farther from that pivot than from its own. In Euclidean
-        space it must moreover lie within one radius of the plane halfway between the two.
+        space it must moreover lie within one radius of the plane halfway between the two. A partner in a core
+        is possible only within one and a half radii of its pivot. Cores host the other cells and never visit them.
         """
         pivots = self.pivots[:, : points.shape[1]]
         pivots = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
@@ -126,13 +147,24 @@ class _Cells:
         near &= squared - own <= 2 * between * self.radius + _SLACK
         # The direction alternates with the parity of the two numbers, so every cell hosts half of its neighbours.
         hosts = (cells != homes[:, None]) & ((cells > homes[:, None]) == ((cells + homes[:, None]) % 2 == 0))
-        return homes, near & hosts
+        in_core = np.sqrt(own) <= self.radius / 2 - _SLACK
+        near_core = near & (np.sqrt(squared) <= 1.5 * self.radius + _SLACK)
+        visits = np.hstack([near & hosts & ~in_core, near_core & (hosts | ~in_core)])
+        return homes + self.first_core * in_core[:, 0], visits
+
+
+def _within_cores(members: DataFrame) -> DataFrame:
+    """Each member's number of ``links`` with the other vectors of its core, and the smallest of them as ``root``."""
+    members = members.select("digest", "node", "copies", "home", *named(length="size(vector)"))
+    cores = members.groupBy("length", "home").agg(*named(root="min(node)", total="sum(copies)"))
+    return lookup(members, cores, ["length", "home"]).select("digest", "node", "root", *named(links="total - copies"))
 
 
-def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, first_core: int, block_rows: int) -> DataFrame:
     """Copy each vector to its tiles ``(cell, low, high)``, in which the blocks ``low`` and ``high`` of a cell meet.
 
     A cell's first ``home_blocks`` blocks hold its own vectors and the others its guests, which never meet each other.
+    Nor do a core's own vectors.
     """
     stays = placed.select("*", *named(cell="explode(array_append(visits, home))")).drop("visits")
     home_blocks = f"ceil(count_if(cell = home) / {block_rows})"
@@ -141,9 +173,11 @@ def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     )
     lot = "xxhash64(digest)"
     block = f"IF(cell = home, pmod({lot}, home_blocks), home_blocks + pmod({lot}, blocks - home_blocks))"
+    first, after = f"IF(cell = home AND cell >= {first_core}, home_blocks, 0)", "IF(cell = home, blocks, home_blocks)"
     return (
-        stays.join(F.broadcast(sizes.where("home_blocks > 0")), "cell")
-        .select("*", *named(block=block, partner="explode(sequence(0, IF(cell = home, blocks, home_blocks) - 1))"))
+        stays.join(F.broadcast(sizes), "cell")
+        .where(f"{first} < {after}")
+        .select("*", *named(block=block, partner=f"explode(sequence({first}, {after} - 1))"))
         .select("*", *named(length="size(vector)", low="least(block, partner)", high="greatest(block, partner)"))
         .select("length", "cell", "low", "high", "block", "digest", "node", "copies", "vector")
     )
