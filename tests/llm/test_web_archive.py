@@ -87,6 +87,28 @@ def test_equal_payloads_are_revisits_of_the_smallest_id(spark, tmp_path, nothing
     assert_same_rows(result.toArrow(), run_corpus_sql(jobs_sql.WEB_ARCHIVE_ROUND_TRIP_SQL, tmp_path))
 
 
+def test_a_revisit_gets_its_payload_by_record_id_or_by_digest(spark):
+    rows = [
+        (1, "response", "<1>", None, "sha1:A", b"a"),
+        (2, "response", "<2>", None, "sha1:A", b"a"),
+        (3, "revisit", "<3>", "<2>", "sha1:A", b""),
+        (4, "revisit", "<4>", None, "sha1:A", b""),
+        (5, "revisit", "<5>", "<lost>", "sha1:B", b""),
+        (6, None, None, None, None, b"other"),
+    ]
+    names = ["page_id", "record_type", "record_id", "refers_to_record", "payload_digest", "payload"]
+    records = spark.createDataFrame([*rows, rows[1]], names).selectExpr("*", "'extra' AS refers_to", "0 AS _key")
+    assert rows_of(wacz.resolve_revisits(records), "page_id", "refers_to", "payload") == [
+        (1, None, b"a"),
+        *[(2, None, b"a")] * 2,
+        (3, 2, b"a"),
+        (4, 1, b"a"),
+        (5, None, None),
+        (6, None, b"other"),
+    ]
+    assert wacz.resolve_revisits(records.where("page_id > 6")).collect() == []
+
+
 def test_ties_null_ids_small_payloads_and_no_pages(spark, tmp_path):
     def types(rows, name):
         packages = wacz.write_packages(spark.createDataFrame(rows, PAGES), f"{tmp_path}/{name}", min_revisit_bytes=2)

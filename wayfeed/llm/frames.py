@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wayfeed.functions import quoted
+from wayfeed.functions import quoted, spare_name
 from wayfeed.llm.arrays import changes
 from wayfeed.operators.graph import EDGES_PER_CHUNK, connected_components
 from wayfeed.operators.joins import Measured, lookup, measure
@@ -45,17 +45,9 @@ def id_of(name: str) -> Column:
     return F.col(quoted(name)).cast("long")
 
 
-def spare_name(df: DataFrame, name: str) -> str:
-    """A column name like ``name`` that ``df`` does not use."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def attach(df: DataFrame, table: Measured, **keys: Column) -> tuple[DataFrame, str]:
     """Look up the one column of ``table`` that is not among its ``keys``, and return its new name in ``df`` too."""
-    names = {name: spare_name(df, f"_{name}") for name in table.df.columns}
+    names = {name: spare_name(f"_{name}", df) for name in table.df.columns}
     keyed = df.withColumns({names[name]: key for name, key in keys.items()})
     key_names = [names[name] for name in keys]
     (value,) = set(names.values()) - set(key_names)
@@ -76,7 +68,7 @@ def annotate(
 
     # Marked as non-deterministic so that a filter on a new column does not run the function a second time.
     function = F.arrow_udf(run, fields).asNondeterministic()
-    found = spare_name(df, "_found")
+    found = spare_name("_found", df)
     added = {name: F.col(found)[name] for name in fields.names}
     return df.withColumn(found, function(source)).withColumns(added).drop(found)
 

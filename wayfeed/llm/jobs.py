@@ -16,7 +16,6 @@ from wayfeed.llm.language import LanguageModel
 from wayfeed.llm.pii import PiiModel
 from wayfeed.llm.pii_patterns import PATTERN_KINDS
 from wayfeed.llm.toxicity import ToxicityModel
-from wayfeed.operators.joins import lookup
 from wayfeed.session import apply_defaults, output_folder
 from wayfeed.sources.inputs import input_path
 
@@ -60,12 +59,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     packages = wacz.write_packages(read_table(spark, data_dir, "pages"), output_folder(spark, "web_archive", out_dir))
     records = wacz.read_records(wacz.read_index(packages))
     records = store(records.withColumn("payload_bytes", F.length("payload").cast("long")).drop("payload"))
-    columns = ("record_id AS refers_to_record", "page_id AS refers_to", "payload_bytes", "payload_digest")
-    responses, revisits = records.where("record_type = 'response'"), records.where("record_type = 'revisit'")
-    referred = responses.selectExpr(*columns).join(revisits.select("refers_to_record").distinct(), "refers_to_record")
-    revisits = lookup(revisits.drop("payload_bytes", "payload_digest"), referred.distinct(), ["refers_to_record"])
+    resolved = wacz.resolve_revisits(records, ["payload_bytes", "payload_digest"])
     digest = "substring_index(payload_digest, ':', -1) AS payload_digest"
-    resolved = responses.unionByName(revisits, allowMissingColumns=True)
     return resolved.selectExpr("page_id", "payload_bytes", digest, "record_type", "refers_to")
 
 

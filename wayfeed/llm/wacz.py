@@ -14,7 +14,7 @@ import io
 import json
 import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import batched, chain, pairwise
@@ -25,7 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfeed.functions import named
+from wayfeed.functions import named, spare_name
 from wayfeed.llm import warc
 from wayfeed.llm.arrays import changes
 from wayfeed.llm.frames import SLICE_BYTES, Columns, id_of, map_stream, text_of
@@ -126,6 +126,25 @@ def read_records(index: DataFrame) -> DataFrame:
     return map_stream(ranges.sortWithinPartitions("package", "offset"), read, _RECORD)
 
 
+def resolve_revisits(records: DataFrame, shared: Sequence[str] = ("payload",)) -> DataFrame:
+    """Give each revisit the ``shared`` columns of its response, and add that one's ``page_id`` as ``refers_to``.
+
+    A revisit names its response by record id, or else by payload digest; among several, the smallest page id wins.
+    If none of ``records`` is named, these columns are null. Other records pass through with a null ``refers_to``,
+    which replaces a column of that name. ``records`` is read several times, so store it first.
+    """
+    is_revisit, key, found = F.col("record_type").eqNullSafe("revisit"), spare_name("_key", records), "refers_to"
+    records = records.drop(found)
+    revisits = records.where(is_revisit).withColumn(key, F.coalesce("refers_to_record", "payload_digest"))
+    offers = records.where("record_type = 'response'").select(
+        F.explode(F.array("record_id", "payload_digest")).alias(key), F.struct("page_id", *shared).alias(found)
+    )
+    wanted = lookup(offers, revisits.select(key).distinct(), [key], "semi").groupBy(key).agg(F.min(found).alias(found))
+    taken = {name: F.col(found)[name] for name in shared} | {found: F.col(found)["page_id"]}
+    resolved = lookup(revisits, wanted, [key], "left").withColumns(taken).drop(key)
+    return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
+
+
 def _tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
