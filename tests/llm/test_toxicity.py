@@ -77,6 +77,18 @@ def test_without_labels_the_classifier_learns_the_company_of_the_voters(spark):
     assert scores[2] > 0.5 > scores[0] > 2 * scores[1]
 
 
+def test_a_crowd_of_near_copies_does_not_take_over_the_vocabulary(spark):
+    random = Random(4)
+    texts = [abusive(random, [f"zorg{word}" for word in words(random, 2 * (n % 10 == 0))]) for n in range(600)]
+    copied = f"{prose(random, 400, 'bb')} zorga zorgb"
+    texts += [f"{copied} {prose(random, 3)}" for _ in range(300)]
+    labels = spark.createDataFrame([(n, int("zorg" in text)) for n, text in enumerate(texts)], "doc_id LONG, toxic INT")
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels, vocabulary_size=100)
+    probes = [abusive(random, ["zorgix", "zorgs"]), prose(random, 400, "bb")]
+    scores = by_id(model.score(documents(spark, enumerate(probes))), "score")
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_an_empty_corpus_gives_a_model_that_passes_plain_text(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id LONG, toxic INT"))
     assert model.score(documents(spark, [])).collect() == []

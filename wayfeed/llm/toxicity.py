@@ -24,6 +24,7 @@ from wayfeed.functions import named
 from wayfeed.llm.arrays import bounds_of, lists, owners
 from wayfeed.llm.frames import Columns, annotate, chance, id_of, map_stream, store, text_of
 from wayfeed.llm.label_model import LabelModel, logistic
+from wayfeed.llm.shingles import ShingleSets
 from wayfeed.llm.voters import SEED_VOTERS, Terms, Voter
 from wayfeed.operators.joins import lookup
 from wayfeed.sources.filesystem import Folder
@@ -34,6 +35,7 @@ _LEXICON_PRECISION = 0.6
 _LEXICON_EVIDENCE = 10.0
 # Any long text holds a suspect word by chance, but hardly this many of them within this many words.
 _BURSTS = ((2, 50), (3, 150), (4, 300))
+_SHINGLE_WORDS, _COPY_HASHES = 5, 3
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.1
 _LONE_VOTES = 8
 _VOTE_DROPOUT = 0.1
@@ -64,13 +66,14 @@ class ToxicityModel:
         """Learn from ``docs``, and from the ``toxic`` marks (0 or 1) that ``labels`` has for some of their ids.
 
         The label model covers all documents. The lexicons and the classifier are each fitted on at most
-        ``sample_rows`` whole documents, and choose among the ``vocabulary_size`` most telling terms. Null marks are
-        ignored, and an id with several marks counts as toxic if any says so. Without documents, all scores are low.
+        ``sample_rows`` whole documents, in which near copies count about once, and choose among the
+        ``vocabulary_size`` most telling terms. Null marks are ignored, and an id with several marks counts as toxic
+        if any says so. Without documents, all scores are low.
         """
         rows = _with_marks(docs.select(id_of(doc_id).alias("doc_id"), text_of(text).alias("text")), labels, doc_id)
         sizes = rows.agg(*named(rows="count(*)", marked="count(mark)")).first()
         with Folder.scratch(docs.sparkSession) as folder:
-            marked = store(_sample(rows.where("mark IS NOT NULL"), sizes.marked, sample_rows), folder)
+            marked = _without_copies(_sample(rows.where("mark IS NOT NULL"), sizes.marked, sample_rows), folder)
             voters = (*voters, *_learn_lexicons(marked.withColumn("target", F.col("mark")), vocabulary_size))
             if len(voters) > MAX_VOTERS:
                 raise ValueError(f"At most {MAX_VOTERS} voters are supported, learnt ones included")
@@ -79,7 +82,8 @@ class ToxicityModel:
             def believe(texts: pa.Array) -> Columns:
                 return {"posterior": label_model.posterior(Terms(texts).votes(voters))}
 
-            sample = annotate(_sample(rows, sizes.rows, sample_rows), F.col("text"), believe, "posterior DOUBLE")
+            sample = _without_copies(_sample(rows, sizes.rows, sample_rows), folder)
+            sample = annotate(sample, F.col("text"), believe, "posterior DOUBLE")
             sample = store(sample.select("text", "mark", *named(target="coalesce(mark, posterior)")), folder)
             terms = _telling_terms(sample, vocabulary_size)["term"].to_pylist()
             matrix = _feature_matrix(sample, voters, terms)
@@ -117,6 +121,25 @@ def _sample(rows: DataFrame, count: int, most: int) -> DataFrame:
     return rows.groupBy("doc_id", "mark").agg(*named(text="max(text)"))
 
 
+def _without_copies(sample: DataFrame, folder: str) -> DataFrame:
+    """Store the sample, and keep one of its rows that share a mark and any of a few minhashes.
+
+    Every word of a toxic text would look telling once that text has many copies, and crowd out the real terms.
+    """
+
+    def sketch(texts: pa.Array) -> Columns:
+        least = ShingleSets.of(texts, _SHINGLE_WORDS).minhashes(_COPY_HASHES)
+        return {"minhashes": lists(least.T.ravel().astype(np.int64), _COPY_HASHES * np.arange(len(texts) + 1))}
+
+    sketched = annotate(sample, F.col("text"), sketch, "minhashes ARRAY<LONG>")
+    sketched = store(sketched.withColumn("lot", F.xxhash64("doc_id")), folder)
+    kept = sketched.select("lot", "mark", "minhashes")
+    for number in range(_COPY_HASHES):
+        kept = kept.groupBy("mark", F.col("minhashes")[number]).agg(*named(first="min(struct(lot, mark, minhashes))"))
+        kept = kept.select("first.*")
+    return lookup(sketched, kept.select("lot"), ["lot"], "semi").select("text", "mark")
+
+
 def _telling_terms(sample: DataFrame, most: int) -> pa.Table:
     """The terms whose documents are most clearly toxic, with the number of their ``docs`` and the ``toxic`` ones."""
 
