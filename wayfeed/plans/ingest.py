@@ -12,7 +12,8 @@ from wayfeed.plans.bronze import ROAD_FEED, Landing
 from wayfeed.plans.gold import refresh_gold
 from wayfeed.plans.silver import Backlog, accumulated_table, replay_backlog
 from wayfeed.schemas import RESPONSE_LOAD
-from wayfeed.session import checkpoint, output_folder, run_independently
+from wayfeed.session import output_folder, run_independently, staged
+from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import read_inputs
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.table import Table
@@ -21,17 +22,21 @@ from wayfeed.sources.table import Table
 def ingest_roads(responses: DataFrame, initial: DataFrame, out_dir: str, partial: bool = False) -> DataFrame:
     """Land the responses as JSON Lines and CSV, load the CSV into both silver tables, and return these."""
     spark = responses.sparkSession
-    load_roads(responses, land_roads(responses, out_dir), initial, out_dir, partial)
+    with Folder.scratch(spark) as scratch:
+        load_roads(responses, land_roads(responses, out_dir, scratch), initial, out_dir, partial)
     tables = {"current": Table(spark, f"{out_dir}/current"), "accumulated": accumulated_table(spark, out_dir)}
     return append_batches(*(table.read().select(*named(table_name=F.lit(name)), "*") for name, table in tables.items()))
 
 
-def land_roads(responses: DataFrame, out_dir: str) -> Backlog:
-    """Land the responses as JSON Lines and CSV, and judge the CSV's records. Each response is one load."""
+def land_roads(responses: DataFrame, out_dir: str, scratch: str) -> Backlog:
+    """Land the responses as JSON Lines and CSV, and judge the CSV's records. Each response is one load.
+
+    The backlog reads the records from Parquet files in ``scratch``, so checking the keys touches no comment.
+    """
     landing = Landing(responses, ROAD_FEED, out_dir)
     landing.extract()
     landing.convert()
-    return Backlog(checkpoint(landing.read(landing.csv)), RESPONSE_LOAD)
+    return Backlog(staged(landing.read(landing.csv), scratch), RESPONSE_LOAD)
 
 
 def load_roads(
@@ -67,7 +72,9 @@ def run_to_gold(responses: DataFrame, initial: DataFrame, out_dir: str) -> DataF
     landing = Landing(responses, ROAD_FEED, out_dir)
 
     def load_silver() -> dict[str, int]:
-        return replay_backlog(Backlog(checkpoint(landing.read(landing.jsonl)), RESPONSE_LOAD), initial, out_dir)
+        with Folder.scratch(spark) as scratch:
+            backlog = Backlog(staged(landing.read(landing.jsonl), scratch), RESPONSE_LOAD)
+            return replay_backlog(backlog, initial, out_dir)
 
     log = RunLog(spark, out_dir, run=f"{count}-{digest}")
     log.run_once("bronze", landing.extract)

@@ -14,6 +14,7 @@ from wayfeed.plans.ingest import land_roads, load_roads
 from wayfeed.plans.silver import Backlog, accumulated_table
 from wayfeed.schemas import RESPONSE_LOAD
 from wayfeed.session import checkpoint, output_folder, run_independently
+from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import read_input
 from wayfeed.sources.responses import payload_scan, record_type
 from wayfeed.sources.run_log import RunLog
@@ -40,15 +41,18 @@ def ingest_requests(
     count, digest = new.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
     if count:
         answers = checkpoint(fetch_requests(new, service, out_dir, access_key))
-        ledger.append(_load_answers(answers, initial, out_dir, RunLog(spark, out_dir, run=f"{count}-{digest}")))
+        log = RunLog(spark, out_dir, run=f"{count}-{digest}")
+        with Folder.scratch(spark) as scratch:
+            ledger.append(_load_answers(answers, initial, out_dir, scratch, log))
     return ledger.read().join(requests, keys, "left_semi").drop("reasons")
 
 
-def _load_answers(answers: DataFrame, initial: DataFrame, out_dir: str, log: RunLog) -> DataFrame:
+def _load_answers(answers: DataFrame, initial: DataFrame, out_dir: str, scratch: str, log: RunLog) -> DataFrame:
     """The accounts are stored before silver changes, since afterwards nothing tells which ids were new."""
     spark, roads = answers.sparkSession, answers.where("feed = 'road'")
     arrivals = Landing(answers.where("feed = 'arrival'"), ARRIVAL_FEED, out_dir)
-    accounts, backlog = Table(spark, f"{out_dir}/accounts/{log.run}"), cache(lambda: land_roads(roads, out_dir))
+    accounts = Table(spark, f"{out_dir}/accounts/{log.run}")
+    backlog = cache(lambda: land_roads(roads, out_dir, scratch))
 
     def land() -> dict[str, int]:
         run_independently(spark, backlog, lambda: (arrivals.extract(), arrivals.convert()))

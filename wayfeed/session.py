@@ -92,6 +92,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame, folder: str) -> DataFrame:
+    """Compute ``df`` once into new Parquet files below ``folder``. Unlike a checkpoint, these are read by column."""
+    path = f"{folder}/{unique_name()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_independently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps side by side. A failure stops no other step and is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
