@@ -6,6 +6,7 @@ from pytest import approx
 
 from tests.support import at, disruption, plan_of, point_at, stop_at
 from wayfeed.operators import sessions
+from wayfeed.plans import stops
 from wayfeed.plans.journeys import stop_visits
 from wayfeed.plans.waits import line_wait_stats
 
@@ -94,3 +95,18 @@ def test_the_predictions_are_scanned_and_shuffled_once(spark, awkward_data, monk
     stop_visits(spark, awkward_data)
     assert [plan.count(") Exchange") for plan in plans] == [1]
     assert plan_of(line_wait_stats(spark, awkward_data)).count(") Scan parquet") == 1
+
+
+def test_long_works_are_merged_as_one_row_each_and_count_on_every_polled_day(run_job, monkeypatch):
+    merge, merged_rows = stops._merge_periods, []
+    monkeypatch.setattr(stops, "_merge_periods", lambda df, keys: merged_rows.append(df.count()) or merge(df, keys))
+    day = 86_400
+    spans = [[clock(day * n).isoformat() for n in span] for span in ((0, 100), (10, 20), (100, 200), (250, 400))]
+    tables = {
+        "arrival_snapshots": [seen(day * n, "A", n) for n in (0, 50, 100, 200, 220, 350)],
+        "road_disruptions": [disruption(a, startdatetime=a, enddatetime=b, point=point_at(0)) for a, b in spans],
+        "bus_stops": [stop_at(1, 0), stop_at(2, 300)],
+    }
+    found = run_job("bus_waits_near_disruptions", route_stops=ROUTE, **tables)
+    assert found == [("7", False, 2, 210), ("7", True, 4, 125)]
+    assert merged_rows == [len(spans)]

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
-from wayfeed.operators.joins import lookup, measure
+from wayfeed.operators.joins import SHARE, grouped_lookup, lookup, measure
 
 
 @pytest.fixture
@@ -59,3 +59,13 @@ def test_columns_named_like_the_salts_pass_through(rows, table, nothing_is_small
     rows = rows.selectExpr("key", "1 AS _key", "2 AS _row_salt")
     table = table.selectExpr("key", "3 AS _SALTS", "4 AS _table_salt")
     assert rows_of(lookup(rows, table, ["key"])) == rows_of(rows.join(table, "key"))
+
+
+def test_a_grouped_lookup_is_a_join_that_spreads_a_hot_group_but_splits_no_visit(spark, nothing_is_small):
+    rows = spark.range(900).selectExpr("IF(id < 600, 0, id % 40) AS line", "id % 7 AS stop", "id DIV 10 AS visit")
+    table = spark.range(400).selectExpr("id % 31 AS line", "id % 5 AS stop", "id AS entry")
+    found = grouped_lookup(rows, measure(table), ["line", "stop"], group=["line"], together=["visit"])
+    assert rows_of(found.drop(SHARE)) == rows_of(rows.join(table, ["line", "stop"]))
+    shares = set(rows_of(found, "line", "visit", SHARE))
+    assert len(shares) == len({(line, visit) for line, visit, _ in shares})
+    assert len({share for line, _, share in shares if line == 0}) > 10

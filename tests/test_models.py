@@ -8,7 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, disruption, frame, plan_of, point_at, rows_of, run_sql, stop_at, write_tables
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_same_rows,
+    at,
+    disruption,
+    frame,
+    plan_of,
+    point_at,
+    rows_of,
+    run_sql,
+    settings,
+    stop_at,
+    write_tables,
+)
 from wayfeed.catalog import GROUPS
 from wayfeed.models import arrival_time, delay_effect, duration, forecast, severity, topics, zones
 from wayfeed.models.descriptions import load_model
@@ -232,6 +245,13 @@ def test_disruptions_on_the_long_stretches_are_not_blamed_for_their_length(run_j
     assert not is_significant
 
 
+def test_delays_are_the_same_where_nothing_can_be_broadcast(spark, data_dir):
+    expected = delay_effect.disruption_delay_effect(spark, data_dir).toArrow()
+    assert expected.num_rows
+    with settings(spark, NOTHING_IS_SMALL):
+        assert_same_rows(delay_effect.disruption_delay_effect(spark, data_dir).toArrow(), expected)
+
+
 def test_a_rare_category_gets_its_own_duration(run_job):
     rows = []
     for number in range(5000):

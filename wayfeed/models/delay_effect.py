@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wayfeed.functions import named
 from wayfeed.functions.labels import folded
 from wayfeed.functions.positions import distance_m
-from wayfeed.operators.joins import Measured, lookup, measure
-from wayfeed.plans.journeys import SEGMENT, numbered_stretches, running_times
+from wayfeed.operators.joins import SHARE, Measured, lookup, measure
+from wayfeed.plans.journeys import SEGMENT, numbered_stretches, polled_routes, running_times
 from wayfeed.plans.prepared import NAMED_STOP, POSITION, ROUTE, located_stops, route_segments
 from wayfeed.plans.stops import AFFECTED_WITHIN_M, disrupted_periods
 from wayfeed.session import checkpoint, run_independently
@@ -41,6 +41,7 @@ def delay_effects(
     counts once however often it was sampled, since its samples are no independent evidence.
     """
     kinds = silver.withColumn("kind", F.struct(*named(category=folded("category"), severity=folded("severity"))))
+    routes = polled_routes(routes, arrivals)
     segments, periods = run_independently(
         silver.sparkSession,
         lambda: checkpoint(route_segments(routes)),
@@ -135,15 +136,21 @@ def _route_times(conditions: DataFrame) -> DataFrame:
 def _by_conditions(samples: DataFrame, periods: Measured) -> DataFrame:
     """The mean running time per stretch, part of the day and set of ``kinds`` in force near its last stop."""
     day_part = " + ".join(f"int(hour(snapshot_ts) >= {start})" for start in DAY_PARTS)
-    polls = (
-        samples.groupBy("stretch_no", "snapshot_ts")
-        .agg(*named(samples="count(*)", seconds="sum(seconds)"))
-        .withColumn("day", F.expr("date(snapshot_ts)"))
+    polls = samples.groupBy(SHARE, "stretch_no", "snapshot_ts").agg(*named(samples="count(*)", seconds="sum(seconds)"))
+    # With one row per stretch to meet, a poll is not multiplied by the periods of its day.
+    calendars = checkpoint(
+        periods.df.repartition("stretch_no")
+        .groupBy("stretch_no", "day")
+        .agg(*named(periods="collect_list(struct(start_at, end_at, kind))"))
+        .groupBy("stretch_no")
+        .agg(*named(calendar="map_from_entries(collect_list(struct(day, periods)))"))
     )
+    in_force = "filter(periods, period -> period.start_at <= snapshot_ts AND snapshot_ts < period.end_at)"
     return (
-        polls.join(periods.broadcast_if_small(), ["stretch_no", "day"], "left")
-        .groupBy(*polls.columns)
-        .agg(*named(kinds="sort_array(collect_set(IF(start_at <= snapshot_ts AND snapshot_ts < end_at, kind, NULL)))"))
+        polls.join(periods.derived(calendars).broadcast_if_small(), "stretch_no", "left")
+        # Unlike a plain column, a generated one keeps Spark from copying the whole calendar into each row.
+        .selectExpr(*polls.columns, "explode(array(calendar[date(snapshot_ts)])) AS periods")
+        .withColumn("kinds", F.expr(f"coalesce(sort_array(array_distinct({in_force}.kind)), array())"))
         .groupBy("stretch_no", *named(day_part=f"({day_part}) % {len(DAY_PARTS)}"), "kinds")
         .agg(*named(samples="sum(samples)", seconds="sum(seconds) / sum(samples)"))
     )

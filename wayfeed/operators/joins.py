@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
@@ -16,6 +17,9 @@ from wayfeed.session import checkpoint
 
 BROADCAST_BYTES = ("spark.wayfeed.broadcastBytes", 32 * 1024 * 1024)
 ROWS_PER_SALT = ("spark.wayfeed.rowsPerSalt", 50_000)
+ROWS_PER_TASK = ("spark.wayfeed.rowsPerTask", 1_000_000)
+
+SHARE = "_share"
 
 # Only this many keys are salted, which bounds their broadcast. Any other key is joined as it is,
 # and holds less than this share of the rows.
@@ -103,11 +107,47 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table, salted_keys, how).drop(*salted_keys[len(keys) :])
 
 
-def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
+def task_count(df: DataFrame) -> int:
+    """How many tasks should share the rows of ``df``.
+
+    Spark goes by compressed bytes, which say little about the memory that repetitive rows need.
+    """
+    return max(math.ceil(df.count() / _setting(df, ROWS_PER_TASK)), df.sparkSession.sparkContext.defaultParallelism)
+
+
+def grouped_lookup(
+    rows: DataFrame, table: Measured, keys: Sequence[str], group: Sequence[str], together: Sequence[str]
+) -> DataFrame:
+    """An inner ``lookup`` for rows that are aggregated next, such that both steps cost one shuffle in all.
+
+    ``group`` is some of the ``keys``, none of which may be null. Rows that agree in ``group`` and ``together`` get
+    the same ``SHARE``, which the aggregate must have among its keys. A hot group is dealt out over many shares.
+    A key's rows of ``table`` are held as one list.
+    """
+    if table.is_small:
+        return lookup(rows, table, keys).withColumn(SHARE, F.lit(0).cast("long"))
+    match = spare_name("_match", rows)
+    entries = table.df.select(*keys, F.struct(*table.df.drop(*keys).columns).alias(match))
+    dealt, entries, salted_group = _deal_out(rows, entries, list(group), "_salt", together)
+    # A window, unlike a join, accepts rows that are partitioned by only some of its keys.
+    matches = F.collect_list(match).over(Window.partitionBy(SHARE, *keys))
+    return (
+        dealt.unionByName(entries, allowMissingColumns=True)
+        .select(*rows.columns, match, F.xxhash64(*salted_group).alias(SHARE))
+        .repartition(task_count(rows), SHARE)
+        .withColumn(match, F.when(F.isnull(match), matches))
+        .select(*rows.columns, SHARE, F.inline(match))
+    )
+
+
+def _deal_out(
+    dealt: DataFrame, other: DataFrame, keys: list[str], salt: str, together: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the hot keys of one side and replicate just these in the other; return both, and the keys to join on.
 
     A sample finds the hot keys, but every row is joined whatever the sample says. The salt is a hash of the
     row and of its input partition, which spreads even identical rows and stays the same when a task is run again.
+    If some columns must keep their rows ``together``, it is a hash of just these.
     """
     key, salts, salt = (spare_name(name, dealt, other) for name in ("_key", "_salts", salt))
     hashed = F.xxhash64(*map(quoted, keys)).alias(key)
@@ -130,6 +170,7 @@ def _deal_out(dealt: DataFrame, other: DataFrame, keys: list[str], salt: str) ->
         return marked.withColumn(salt, F.expr(value)).drop(key, salts)
 
     hashable = [quoted(name) for name, kind in dealt.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
-    one_salt = f"int(pmod(xxhash64({', '.join(['spark_partition_id()', *hashable])}), coalesce({salts}, 1)))"
+    salted_by = map(quoted, together) if together else ["spark_partition_id()", *hashable]
+    one_salt = f"int(pmod(xxhash64({', '.join(salted_by)}), coalesce({salts}, 1)))"
     all_salts = f"explode(sequence(0, coalesce({salts}, 1) - 1))"
     return salted(dealt, one_salt), salted(other, all_salts), [*keys, salt]

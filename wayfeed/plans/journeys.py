@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import seconds_between
-from wayfeed.operators.joins import Measured, lookup, measure
+from wayfeed.operators.joins import SHARE, Measured, grouped_lookup, lookup, measure
 from wayfeed.operators.ordered import exact_quantiles
 from wayfeed.operators.sessions import DAY, SessionRule, sessions, with_session_end
 from wayfeed.plans.prepared import APPROACH, DUE_AT, NAMED_STOP, ROUTE, complete_arrivals, predictions, route_segments
@@ -20,6 +20,7 @@ CONFIRMED_WITHIN_SECONDS = 180
 HORIZON_STEP_MINUTES = 5
 
 SEGMENT = (*ROUTE, "from_station", "to_station")
+SIGHTING = ("vehicleid", "snapshot_ts")
 NEXT_STOP = "struct(timetostation, lineid, direction, stationname)"
 
 # One bus approaching one stop; a jump of the due time means that the feed speaks of its next call there.
@@ -84,6 +85,11 @@ def errors_by_horizon(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def polled_routes(routes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The routes of the lines that were ever polled; no other route can have a running time."""
+    return lookup(routes, arrivals.select("lineid").distinct(), ["lineid"], "left_semi")
+
+
 def numbered_stretches(segments: DataFrame) -> Measured:
     """Each distinct ``SEGMENT`` with a ``stretch_no``, which is cheaper to shuffle than its four names."""
     return measure(segments.select(*SEGMENT).distinct().withColumn("stretch_no", F.monotonically_increasing_id()))
@@ -94,12 +100,14 @@ def running_times(arrivals: DataFrame, stretches: Measured) -> DataFrame:
 
     A prediction is handed to the stretches that start or end at its stop. One aggregate then both drops
     the repeats and brings the two ends together, so the predictions are never joined to themselves.
+    They are shuffled once, however large the network is. A further aggregate by ``SHARE`` can reuse that shuffle.
     """
     both_ends = "stack(2, from_station, false, to_station, true) AS (stationname, is_end)"
     ends = stretches.derived(stretches.df.selectExpr(*ROUTE, "stretch_no", both_ends), growth=2)
+    due = complete_arrivals(arrivals).select(*ROUTE, *SIGHTING, "timetostation", "stationname")
     return (
-        lookup(complete_arrivals(arrivals).select(*APPROACH, "snapshot_ts", "timetostation"), ends, NAMED_STOP)
-        .groupBy("stretch_no", "vehicleid", "snapshot_ts")
+        grouped_lookup(due, ends, NAMED_STOP, group=ROUTE, together=SIGHTING)
+        .groupBy(SHARE, "stretch_no", *SIGHTING)
         .agg(*named(seconds="min(IF(is_end, timetostation, NULL)) - min(IF(is_end, NULL, timetostation))"))
         .where("seconds > 0")
     )

@@ -11,7 +11,7 @@ from wayfeed.functions import named
 from wayfeed.functions.labels import severity_score
 from wayfeed.functions.times import month_of
 from wayfeed.operators.joins import lookup, measure
-from wayfeed.operators.ordered import over, top_rows
+from wayfeed.operators.ordered import Total, running, top_rows
 from wayfeed.operators.shape import append_batches
 from wayfeed.operators.spatial import MIN_SIDE_M, distance_join, join_side_m, with_cell
 from wayfeed.plans.prepared import (
@@ -119,48 +119,47 @@ def disrupted_periods(
 
     One row per stop, ``day``, kind of disruption (``by``) and period from ``start_at`` to ``end_at``. The
     periods at a position are merged before they are handed to its lines, so a pile of disruptions is one.
+    A period stays one row, however long it lasts, until it has met the days of its line.
     """
     polled, named_stops, sites = run_independently(
         silver.sparkSession,
         lambda: measure(
-            arrivals.selectExpr("lineid", "date(snapshot_ts) AS day").distinct(),
-            first="coalesce(min(unix_date(day)), 0)",
-            last="coalesce(max(unix_date(day)), 0)",
+            arrivals.selectExpr("lineid", "unix_date(date(snapshot_ts)) AS day_no")
+            .distinct()
+            .groupBy("lineid")
+            .agg(*named(days="collect_list(day_no)")),
+            first="coalesce(min(array_min(days)), 0)",
+            last="coalesce(max(array_max(days)), 0)",
         ),
         lambda: checkpoint(_located_routes(routes, stops).select(*NAMED_STOP, *POSITION).distinct()),
         lambda: measure(located_stops(stops).select(*POSITION).distinct()),
     )
-    days = named(
-        first_day=f"greatest(unix_date(date(start_at)), {polled.metrics['first']})",
-        last_day=f"least(unix_date(date(end_at)), {polled.metrics['last']})",
+    first_day, last_day = "unix_date(date(start_at))", "unix_date(date(end_at))"
+    while_polled = f"{first_day} <= {polled.metrics['last']} AND {last_day} >= {polled.metrics['first']}"
+    nearby = distance_join(with_positions(with_periods(silver).where(while_polled)), sites, metres).select(
+        *named(longitude="near_longitude", latitude="near_latitude"), *by, "start_at", "end_at"
     )
-    in_force = with_positions(with_periods(silver).select("*", *days).where("first_day <= last_day"))
-    daily = (
-        distance_join(in_force, sites, metres)
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day_no")
+    at_stops = lookup(named_stops, _merge_periods(nearby, [*POSITION, *by]), POSITION)
+    return (
+        lookup(at_stops, polled, ["lineid"])
+        .selectExpr("*", f"explode(filter(days, day_no -> day_no BETWEEN {first_day} AND {last_day})) AS day_no")
         .select(
-            *named(longitude="near_longitude", latitude="near_latitude", day="date_from_unix_date(day_no)"),
+            *NAMED_STOP,
+            *named(day="date_from_unix_date(day_no)"),
             *by,
             *named(start_at="greatest(start_at, CAST(day AS TIMESTAMP_NTZ))"),
             "end_at",
         )
     )
-    at_stops = lookup(named_stops, _merge_periods(daily, [*POSITION, "day", *by]), POSITION)
-    on_polled_days = lookup(at_stops, polled, ["lineid", "day"], "left_semi")
-    return on_polled_days.select(*NAMED_STOP, "day", *by, "start_at", "end_at")
 
 
 def _merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's periods, with those that overlap or touch made one. A window holds a key's distinct starts."""
-    return (
-        periods.groupBy(*keys, "start_at")
-        .agg(*named(end_at="max(end_at)"))
-        .select("*", *named(after_gap=f"start_at > max(end_at) {over(keys, 'start_at', 'before')}"))
-        .select("*", *named(episode=f"count_if(after_gap) {over(keys, 'start_at', 'so_far')}"))
-        .groupBy(*keys, "episode")
-        .agg(*named(start_at="min(start_at)", end_at="max(end_at)"))
-        .drop("episode")
-    )
+    """Each key's periods, with those that overlap or touch made one. A window holds a key's starts of one day."""
+    ordered = periods.groupBy(*keys, "start_at").agg(*named(end_at="max(end_at)"))
+    by_start = (keys, "start_at", "date(start_at)")
+    ordered = running(ordered, *by_start, reached=Total("max", "end_at", "before"))
+    ordered = running(ordered, *by_start, opened_at=Total("max", "IF(start_at <= reached, NULL, start_at)"))
+    return ordered.groupBy(*keys, *named(start_at="opened_at")).agg(*named(end_at="max(end_at)"))
 
 
 def waits_by_disruption(arrivals: DataFrame, routes: DataFrame, stops: DataFrame, silver: DataFrame) -> DataFrame:
