@@ -4,9 +4,9 @@ from datetime import date, timedelta
 
 from pytest import approx
 
-from tests.support import at, disruption, plan_of, point_at, stop_at
+from tests.support import at, disruption, frame, plan_of, point_at, rows_of, stop_at
 from wayfeed.operators import sessions
-from wayfeed.plans import stops
+from wayfeed.plans import journeys, stops
 from wayfeed.plans.journeys import stop_visits
 from wayfeed.plans.waits import line_wait_stats
 
@@ -110,3 +110,21 @@ def test_long_works_are_merged_as_one_row_each_and_count_on_every_polled_day(run
     found = run_job("bus_waits_near_disruptions", route_stops=ROUTE, **tables)
     assert found == [("7", False, 2, 210), ("7", True, 4, 125)]
     assert merged_rows == [len(spans)]
+
+
+def test_running_times_take_one_shuffle_where_the_network_is_too_large_to_broadcast(spark, nothing_is_small):
+    due = [("S1", 10), ("S1", 25), ("S2", 40), ("S2", 90), ("S3", 99)]
+    rows = [seen(poll, bus, seconds, stop) for poll in range(20) for bus in "AB" for stop, seconds in due]
+    stretches = journeys.numbered_stretches(journeys.route_segments(frame(spark, "route_stops", ROUTE)))
+    times = journeys.running_times(frame(spark, "arrival_snapshots", rows), stretches)
+    assert plan_of(times).count(") Exchange") == 1
+    assert rows_of(times, "seconds") == 40 * [(30,)]
+
+
+def test_lines_that_were_never_polled_are_not_cut_into_segments(run_job, monkeypatch):
+    cut, lines = journeys.route_segments, set()
+    monkeypatch.setattr(journeys, "route_segments", lambda df: lines.update(rows_of(df, "lineid")) or cut(df))
+    rows, routes = [seen(0, "A", 10), seen(0, "A", 40, "S2")], [*ROUTE, *({**stop, "lineid": "8"} for stop in ROUTE)]
+    found = run_job("segment_travel_times", arrival_snapshots=rows, route_stops=routes)
+    assert found == [("7", "in", 5, 1, 2, 1, 30, 30)]
+    assert lines == {("7",)}

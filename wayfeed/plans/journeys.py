@@ -115,7 +115,7 @@ def running_times(arrivals: DataFrame, stretches: Measured) -> DataFrame:
 
 def segment_times(arrivals: DataFrame, routes: DataFrame) -> DataFrame:
     """The mean and exact median running time between successive stops of each route."""
-    segments = checkpoint(route_segments(routes))
+    segments = checkpoint(route_segments(polled_routes(routes, arrivals)))
     stretches = numbered_stretches(segments)
     times = exact_quantiles(running_times(arrivals, stretches), ["stretch_no"], "seconds", {"median_seconds": 0.5})
     return lookup(segments, times.join(stretches.broadcast_if_small(), "stretch_no"), SEGMENT).selectExpr(
