@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pytest import approx
 
-from tests.support import at, disruption, frame, plan_of, point_at, rows_of, stop_at
+from tests.support import at, disruption, frame, plan_of, point_at, rows_of, settings, stop_at
 from wayfeed.operators import sessions
 from wayfeed.plans import journeys, stops
 from wayfeed.plans.journeys import stop_visits
@@ -128,3 +128,13 @@ def test_lines_that_were_never_polled_are_not_cut_into_segments(run_job, monkeyp
     found = run_job("segment_travel_times", arrival_snapshots=rows, route_stops=routes)
     assert found == [("7", "in", 5, 1, 2, 1, 30, 30)]
     assert lines == {("7",)}
+
+
+def test_predictions_are_cut_into_bounded_tasks_before_trips_sort_them(spark, monkeypatch):
+    plans, tasks = [], 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(sessions, "checkpoint", lambda df: plans.append(plan_of(df)) or df)
+    rows = [seen(poll, "A", 5, f"S{n}") for poll in range(tasks) for n in range(10)]
+    with settings(spark, {"spark.wayfeed.rowsPerTask": "10"}):
+        found = rows_of(journeys.trips(frame(spark, "arrival_snapshots", rows).coalesce(1)))
+    assert found == [("A", clock(0), clock(tasks - 1), "7", "in", "S0", "S0", tasks)]
+    assert f"{tasks}), REPARTITION_BY_NUM" in plans[0].partition(") Sort")[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfeed.functions import named
 from wayfeed.functions.times import seconds_between
-from wayfeed.operators.joins import SHARE, Measured, grouped_lookup, lookup, measure
+from wayfeed.operators.joins import SHARE, Measured, grouped_lookup, lookup, measure, task_count
 from wayfeed.operators.ordered import exact_quantiles
 from wayfeed.operators.sessions import DAY, SessionRule, sessions, with_session_end
 from wayfeed.plans.prepared import APPROACH, DUE_AT, NAMED_STOP, ROUTE, complete_arrivals, predictions, route_segments
@@ -125,9 +125,13 @@ def segment_times(arrivals: DataFrame, routes: DataFrame) -> DataFrame:
 
 def trips(arrivals: DataFrame) -> DataFrame:
     """One row per run of polls in which a vehicle stays on one route; in each poll it is seen at its next stop."""
+    # Spark sorts a task's rows to find the least struct, so they are first cut into tasks of a bounded size.
+    # With the input partition in the key, even the copies of one row are spread.
     sightings = (
         complete_arrivals(arrivals)
-        .groupBy("vehicleid", "snapshot_ts")
+        .select(*ROUTE, *SIGHTING, "timetostation", "stationname")
+        .repartition(task_count(arrivals), F.spark_partition_id(), *SIGHTING)
+        .groupBy(*SIGHTING)
         .agg(*named(next_stop=f"min({NEXT_STOP})"))
         .select("vehicleid", "snapshot_ts", "next_stop.*")
     )
