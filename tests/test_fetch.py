@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import disruption, frame, response, rows_of, write_tables
+from tests.support import disruption, frame, plan_of, response, rows_of, write_tables
 from wayfeed.plans import live_ingest
+from wayfeed.plans.bronze import ARRIVAL_FEED, Landing
 from wayfeed.plans.fetch import fetch_requests
+from wayfeed.schemas import SILVER_COLUMNS
 from wayfeed.sources.service import HttpService, RecordedService
 from wayfeed.sources.table import Table
 
@@ -99,3 +101,78 @@ def test_a_list_of_requests_reaches_the_tables_once_despite_a_stop(spark, tmp_pa
         ]
     silver = Table(spark, f"{out_dir}/road_disruptions")
     assert (len(list(calls.iterdir())), silver.version().number, silver.read().count()) == (5, 1, 2)
+
+
+def test_a_run_parses_each_answer_once_and_reduces_the_road_records_once(spark, tmp_path, out_dir, monkeypatch):
+    frames, computed = type(spark.range(0)), []
+    write, checkpoint = Table._write, frames.checkpoint
+    monkeypatch.setattr(Table, "_write", lambda table, df, *rest: computed.append(df) or write(table, df, *rest))
+    monkeypatch.setattr(frames, "checkpoint", lambda df: computed.append(df) or checkpoint(df))
+    answers = [response(1, "2026-04-02", [{"id": "A", "lineId": "7"}])]
+    data_dir = write_tables(tmp_path / "data", road_responses=answers, arrival_responses=answers)
+    result = live_ingest.fetch_to_tables_run(spark, data_dir, out_dir)
+
+    assert rows_of(result, "feed", "outcome") == [("arrival", "loaded"), ("road", "loaded")]
+    plans = [plan_of(df) for df in computed]
+    assert sum("no_answer" in plan for plan in plans) == 2, "one parse per feed"
+    assert sum("max_by" in plan for plan in plans) == 1
+    assert not any("Scan json" in plan for plan in plans)
+    assert not any("_responses" in file for file in result.inputFiles())
+
+
+def test_odd_and_repeated_answers_are_accounted_for_and_reach_the_right_tables(spark, tmp_path, out_dir):
+    # The null ids, the stray elements and the damaged bodies are made up for the test.
+    bodies = [
+        [{"id": "A"}, {"id": "B"}, {"id": "C"}],
+        {"id": "B"},
+        [{"id": "D"}, {"id": "D"}],
+        [{"id": None}],
+        [{"id": "E"}, 5, None],
+        [],
+        '[{"id":',
+        None,
+        f'[{{"rank": {"1" * 1200}}}]',
+    ]
+    answers = [response(n, "2026-04-03" if n else "2026-04-02", body) for n, body in enumerate(bodies)]
+    tables = {"road_responses": answers, "arrival_responses": [*answers[:6], answers[1]]}
+    data_dir = write_tables(tmp_path / "data", road_disruptions=[disruption("A")], **tables)
+    live_ingest.fetch_to_tables_run(spark, data_dir, out_dir)
+
+    def stored(table):
+        return Table(spark, f"{out_dir}/{table}").read()
+
+    assert rows_of(stored("requests").drop("snapshot_ts", "endpoint", "calls")) == [
+        ("arrival", "area=0", "loaded", 3, 3, 3, []),
+        *2 * [("arrival", "area=1", "loaded", 1, 1, 1, [])],
+        ("arrival", "area=2", "loaded", 2, 2, 2, []),
+        ("arrival", "area=3", "loaded", 1, 1, 1, []),
+        ("arrival", "area=4", "rejected", 3, 0, 0, ["malformed_body"]),
+        ("arrival", "area=5", "empty", 0, 0, 0, []),
+        ("road", "area=0", "loaded", 3, 2, 2, []),
+        ("road", "area=1", "loaded", 1, 0, 1, []),
+        ("road", "area=2", "rejected", 2, 0, 0, ["repeated_id"]),
+        ("road", "area=3", "rejected", 1, 0, 0, ["missing_id"]),
+        ("road", "area=4", "rejected", 3, 0, 0, ["malformed_body"]),
+        ("road", "area=5", "empty", 0, 0, 0, []),
+        ("road", "area=6", "failed", 0, 0, 0, ["malformed_body"]),
+        ("road", "area=7", "failed", 0, 0, 0, ["no_body"]),
+        ("road", "area=8", "failed", 0, 0, 0, ["missing_id"]),
+    ]
+    assert rows_of(stored("road_disruptions"), "id") == [("A",), ("B",), ("C",)]
+    assert rows_of(stored("current"), "id") == [("B",)]
+    assert stored("current").columns == stored("road_disruptions").columns == list(SILVER_COLUMNS)
+    assert stored("csv/bus_arrival").count() == stored("json/bus_arrival").count() == 8
+
+
+def test_parsed_responses_give_the_same_csv_as_their_json_lines(spark, tmp_path):
+    # The awkward texts are made up for the test.
+    records = [{"lineId": "007", "towards": ' "North",\r\nthen \\ ', "direction": "", "timeToStation": "due"}, {}]
+    sound = response(1, "2026-04-02T23:59:59.999999", records)
+    rows = [sound, sound, {**sound, "response_id": None}, {**sound, "response_id": 2, "snapshot_ts": None}]
+    responses = frame(spark, "arrival_responses", rows)
+    raw = Landing(responses, ARRIVAL_FEED, f"{tmp_path}/raw")
+    parsed = Landing(ARRIVAL_FEED.parse(responses), ARRIVAL_FEED, f"{tmp_path}/parsed", parsed=True)
+    for landing in (raw, parsed):
+        landing.extract()
+        assert [landing.convert(), landing.convert()] == [4, 0]
+    assert rows_of(parsed.csv.read()) == rows_of(raw.csv.read())

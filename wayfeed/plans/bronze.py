fetch_to_tables_run: reuse what the run has already computed

Symptom: Later steps of a run read and worked out again what earlier steps already had.
Evidence: For 40,000 requests (0.04 GB) it read 3,503,402 rows in 26 file scans. The accounts parsed every body again, the CSV was made by reading the JSON Lines back, the road records were grouped by id three times, and the request list was scanned twice.
Fix: Keep the request list, the parsed answers and the latest row per id, and build the files, the accounts and both road tables from these. The road tables still load from the CSV. road_ingest_full shares its latest rows in the same way.
Effect: at 1 GB of input CPU 1028 -> 876 s, shuffle 2.04 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 2.30 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4632 -> 3761 s, shuffle 19.99 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 33.08 -> 14.82 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 707 -> 606 MB; with hot keys, at 1 GB of input CPU 1074 -> 954 s, shuffle 2.04 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 2.30 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -57,19 +57,20 @@ ARRIVAL_FEED = Feed("bus_arrival", parse_arrival_responses, "snapshot_date", lam
 class Landing:
     """The bronze files of some responses, in the mirrored folders ``json/<feed>`` and ``csv/<feed>``.
 
-    Each step adds only the responses that its table lacks, so it can be repeated after a stop.
+    Each step adds only the responses that its table lacks, so it can be repeated after a stop. Responses that
+    the caller has already ``parsed`` and checkpointed are not parsed again, from their bodies or from the JSON Lines.
     """
 
-    def __init__(self, responses: DataFrame, feed: Feed, out_dir: str) -> None:
+    def __init__(self, responses: DataFrame, feed: Feed, out_dir: str, parsed: bool = False) -> None:
         spark = responses.sparkSession
-        self._responses, self._feed = responses, feed
+        self._responses, self._feed, self._is_parsed = responses, feed, parsed
         self.jsonl = Table(spark, f"{out_dir}/json/{feed.name}", "json", feed.filed_by)
         self.csv = Table(spark, f"{out_dir}/csv/{feed.name}", "csv", feed.filed_by)
         self.unusable = Table(spark, f"{out_dir}/unusable_responses/{feed.name}")
 
     def extract(self) -> dict[str, int]:
         """Land the usable responses as JSON Lines, set the others aside, and count both."""
-        parsed = checkpoint(self._feed.parse(self._responses))
+        parsed = self._responses if self._is_parsed else checkpoint(self._feed.parse(self._responses))
         records, unusable = run_independently(
             parsed.sparkSession,
             lambda: self.jsonl.append_new(self._filed(usable_records(parsed)), ["response_id"]),
@@ -78,8 +79,12 @@ class Landing:
         return {"rows": records, "set_aside": unusable}
 
     def convert(self) -> int:
-        """Convert the JSON Lines to CSV and count the rows."""
-        return self.csv.append_new(self._own_records(self.jsonl), ["response_id"])
+        """Convert the JSON Lines' records to CSV and count them. A record needs its response's id and pull time."""
+        if self._is_parsed:
+            records = self._filed(usable_records(self._responses.dropna(subset=["response_id", "snapshot_ts"])))
+        else:
+            records = self._own_records(self.jsonl)
+        return self.csv.append_new(records, ["response_id"])
 
     def read(self, table: Table) -> DataFrame:
         """The records that ``jsonl`` or ``csv`` holds of these responses, under lower-case names."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from wayfeed.operators.shape import append_batches
 from wayfeed.plans.bronze import ROAD_FEED, Landing
 from wayfeed.plans.gold import refresh_gold
 from wayfeed.plans.silver import Backlog, accumulated_table, replay_backlog
-from wayfeed.schemas import RESPONSE_LOAD
+from wayfeed.schemas import RESPONSE_LOAD, SILVER_COLUMNS
 from wayfeed.session import output_folder, run_independently, staged
 from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import read_inputs
@@ -28,15 +30,18 @@ def ingest_roads(responses: DataFrame, initial: DataFrame, out_dir: str, partial
     return append_batches(*(table.read().select(*named(table_name=F.lit(name)), "*") for name, table in tables.items()))
 
 
-def land_roads(responses: DataFrame, out_dir: str, scratch: str) -> Backlog:
+def land_roads(
+    responses: DataFrame, out_dir: str, scratch: str, parsed: bool = False, traced: Sequence[str] = ()
+) -> Backlog:
     """Land the responses as JSON Lines and CSV, and judge the CSV's records. Each response is one load.
 
     The backlog reads the records from Parquet files in ``scratch``, so checking the keys touches no comment.
+    See ``Landing`` for ``parsed``, and ``Backlog`` for ``traced``.
     """
-    landing = Landing(responses, ROAD_FEED, out_dir)
+    landing = Landing(responses, ROAD_FEED, out_dir, parsed)
     landing.extract()
     landing.convert()
-    return Backlog(staged(landing.read(landing.csv), scratch), RESPONSE_LOAD)
+    return Backlog(staged(landing.read(landing.csv), scratch), RESPONSE_LOAD, traced)
 
 
 def load_roads(
@@ -50,10 +55,14 @@ def load_roads(
     """
     spark = responses.sparkSession
     (last_pull,) = responses.agg(F.max("snapshot_ts")).first()
-    current_rows = backlog.net_rows(partial, only=f"snapshot_ts = {time_literal(last_pull)}")
+    if partial:
+        current_rows = backlog.net_rows(partial, only=f"snapshot_ts = {time_literal(last_pull)}")
+    else:
+        # Nothing overwrites the last pull, so all its net rows are among those of the whole backlog.
+        current_rows = backlog.latest.df.where(f"extracted_at = {time_literal(last_pull)}")
     _, counts = run_independently(
         spark,
-        lambda: Table(spark, f"{out_dir}/current").replace(current_rows),
+        lambda: Table(spark, f"{out_dir}/current").replace(current_rows.select(*SILVER_COLUMNS)),
         lambda: replay_backlog(backlog, initial, out_dir, partial),
     )
     return counts

@@ -7,16 +7,16 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfeed.functions import named, struct_sql
+from wayfeed.functions import named
+from wayfeed.operators.joins import measure
 from wayfeed.plans.bronze import ARRIVAL_FEED, Landing
 from wayfeed.plans.fetch import ACCESS_KEY_SETTING, fetch_requests, requests_and_service
 from wayfeed.plans.ingest import land_roads, load_roads
 from wayfeed.plans.silver import Backlog, accumulated_table
-from wayfeed.schemas import RESPONSE_LOAD
 from wayfeed.session import checkpoint, output_folder, run_independently
 from wayfeed.sources.filesystem import Folder
 from wayfeed.sources.inputs import read_input
-from wayfeed.sources.responses import payload_scan, record_type
+from wayfeed.sources.responses import parse_arrival_responses, parse_road_responses
 from wayfeed.sources.run_log import RunLog
 from wayfeed.sources.service import REQUEST, Service
 from wayfeed.sources.table import Table
@@ -26,6 +26,10 @@ LEDGER_SCHEMA = (
     "records BIGINT, inserted BIGINT, held BIGINT, reasons ARRAY<STRING>"
 )
 
+# What a parsed answer keeps for its account. Only a body that gave no records is read again, to count its elements.
+_ELEMENTS = "IF(succeeded, coalesce(array_size(records), json_array_length(body), 1), 0L) AS elements"
+_FOR_ACCOUNT = ("feed", "endpoint", "params", "calls", "succeeded", _ELEMENTS)
+
 
 def ingest_requests(
     requests: DataFrame, service: Service, initial: DataFrame, out_dir: str, access_key: str | None = None
@@ -37,38 +41,48 @@ def ingest_requests(
     """
     spark, keys = requests.sparkSession, list(REQUEST)
     ledger = Table(spark, f"{out_dir}/requests").ensure(LEDGER_SCHEMA)
-    new = checkpoint(requests.select(*keys).distinct().join(ledger.read(), keys, "left_anti"))
-    count, digest = new.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
-    if count:
-        answers = checkpoint(fetch_requests(new, service, out_dir, access_key))
-        log = RunLog(spark, out_dir, run=f"{count}-{digest}")
+    listed = checkpoint(requests.select(*keys).distinct())
+    new = measure(listed.join(ledger.read(), keys, "left_anti"), digest=f"hex(bit_xor(xxhash64({', '.join(keys)})))")
+    if new.rows:
+        answers = checkpoint(fetch_requests(new.df, service, out_dir, access_key))
+        log = RunLog(spark, out_dir, run=f"{new.rows}-{new.metrics['digest']}")
         with Folder.scratch(spark) as scratch:
             ledger.append(_load_answers(answers, initial, out_dir, scratch, log))
-    return ledger.read().join(requests, keys, "left_semi").drop("reasons")
+    return ledger.read().join(listed, keys, "left_semi").drop("reasons")
 
 
 def _load_answers(answers: DataFrame, initial: DataFrame, out_dir: str, scratch: str, log: RunLog) -> DataFrame:
-    """The accounts are stored before silver changes, since afterwards nothing tells which ids were new."""
-    spark, roads = answers.sparkSession, answers.where("feed = 'road'")
-    arrivals = Landing(answers.where("feed = 'arrival'"), ARRIVAL_FEED, out_dir)
+    """Each answer is parsed once, for its files and its account alike.
+
+    The accounts are stored before silver changes, since afterwards nothing tells which ids were new.
+    """
+    spark = answers.sparkSession
     accounts = Table(spark, f"{out_dir}/accounts/{log.run}")
-    backlog = cache(lambda: land_roads(roads, out_dir, scratch))
+    roads = cache(lambda: checkpoint(parse_road_responses(answers.where("feed = 'road'"), _FOR_ACCOUNT)))
+    backlog = cache(lambda: land_roads(roads(), out_dir, scratch, parsed=True, traced=["response_id"]))
+
+    def land_arrivals() -> DataFrame:
+        # The answers of an unknown feed are landed nowhere, but they too need an account.
+        others = checkpoint(parse_arrival_responses(answers.where("feed IS DISTINCT FROM 'road'"), _FOR_ACCOUNT))
+        arrivals = Landing(others.where("feed = 'arrival'"), ARRIVAL_FEED, out_dir, parsed=True)
+        arrivals.extract()
+        arrivals.convert()
+        return others
 
     def land() -> dict[str, int]:
-        run_independently(spark, backlog, lambda: (arrivals.extract(), arrivals.convert()))
+        _, others = run_independently(spark, backlog, land_arrivals)
+        parsed = roads().drop("records").unionByName(others.drop("records"))
         stored = accumulated_table(spark, out_dir).read_or(initial)
-        return {"requests": accounts.replace(_accounts(answers, backlog(), stored))}
+        return {"requests": accounts.replace(_accounts(parsed, backlog(), stored))}
 
     log.run_once("bronze", land)
-    log.run_once("silver", lambda: {} if roads.isEmpty() else load_roads(roads, backlog(), initial, out_dir))
+    log.run_once("silver", lambda: {} if roads().isEmpty() else load_roads(roads(), backlog(), initial, out_dir))
     return accounts.read()
 
 
-def _accounts(answers: DataFrame, backlog: Backlog, stored: DataFrame) -> DataFrame:
-    order, is_road = struct_sql(RESPONSE_LOAD), F.lit("road").alias("feed")
-    writers = backlog.accepted.groupBy("id").agg(
-        *named(first=f"min_by(response_id, {order})", last=f"max_by(response_id, {order})")
-    )
+def _accounts(parsed: DataFrame, backlog: Backlog, stored: DataFrame) -> DataFrame:
+    is_road = F.lit("road").alias("feed")
+    writers = backlog.latest.df.selectExpr("id", "first_response_id AS first", "response_id AS last")
     written = (
         writers.join(stored.selectExpr("id", "true AS known"), "id", "left")
         .selectExpr("stack(2, first, bigint(known IS NULL), 0L, last, 0L, 1L) AS (response_id, inserted, held)")
@@ -76,9 +90,9 @@ def _accounts(answers: DataFrame, backlog: Backlog, stored: DataFrame) -> DataFr
         .agg(*named(inserted="sum(inserted)", held="sum(held)"))
     )
     rejected = backlog.rejected.select(is_road, "response_id", "reasons")
-    records = named(records="IF(succeeded, coalesce(json_array_length(body), 1), 0L)")
-    accounts = payload_scan(answers, record_type([], ["id"]))
-    accounts = accounts.select(*REQUEST, "calls", "succeeded", "response_id", "problem", *records)
+    # A call also fails on a number that is too long to read, which the road parser takes as text.
+    problem = "coalesce(problem, IF(succeeded, NULL, 'malformed_body')) AS problem"
+    accounts = parsed.selectExpr(*REQUEST, "calls", "succeeded", "response_id", problem, "elements AS records")
     for details in (written, rejected):
         accounts = accounts.join(details, ["feed", "response_id"], "left")
     outcome = (

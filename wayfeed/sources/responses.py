@@ -2,6 +2,7 @@
 
 A response is usable if its status is 200 and its whole body is a JSON array of objects, or one object.
 Values are declared as text or as variants, so that one of an unexpected type spoils nothing around it.
+A parsed response has lost its body; ``keep`` lists further columns, or SQL expressions, that are to stay with it.
 """
 
 from __future__ import annotations
@@ -48,22 +49,22 @@ def payload_scan(responses: DataFrame, record: str, body: str = "body") -> DataF
     )
 
 
-def parse_road_responses(responses: DataFrame) -> DataFrame:
+def parse_road_responses(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each response's ``records`` with the nine fields of a disruption. A point sent as an array becomes ``[a, b]``."""
     texts = [key for key in DISRUPTION_KEYS if key != "point"]
     scanned = payload_scan(responses, record_type(["point"], texts), quoted_numbers_sql("body"))
     array_text = spaced_commas_sql("to_json(record.point)")
     point = f"IF(schema_of_variant(record.point) LIKE 'ARRAY%', {array_text}, {text_sql('record.point')})"
     as_written = struct_sql(f"{written_numbers_sql(f'record.{key}')} AS {key}" for key in DISRUPTION_KEYS)
-    parsed = _with_fields(scanned, DISRUPTION_KEYS, {"point": point})
+    parsed = _with_fields(scanned, DISRUPTION_KEYS, {"point": point}, keep)
     return parsed.withColumn("records", F.expr(f"transform(records, record -> {as_written})"))
 
 
-def parse_arrival_responses(responses: DataFrame) -> DataFrame:
+def parse_arrival_responses(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each response's ``records`` with the seven fields of a prediction. Seconds that are no integer are null."""
     texts = [key for key in ARRIVAL_KEYS if key != "timeToStation"]
     scanned = payload_scan(responses, record_type(["timeToStation"], texts))
-    return _with_fields(scanned, ARRIVAL_KEYS, {"timeToStation": typed_sql("record.timeToStation", LongType())})
+    return _with_fields(scanned, ARRIVAL_KEYS, {"timeToStation": typed_sql("record.timeToStation", LongType())}, keep)
 
 
 def object_records(responses: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def _records_sql(record: str, body: str = "body") -> str:
     return f"IF({opening_sql('body')} = '{{', array({alone}), {listed})"
 
 
-def _with_fields(scanned: DataFrame, keys: Sequence[str], computed: Mapping[str, str]) -> DataFrame:
+def _with_fields(scanned: DataFrame, keys: Sequence[str], computed: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
     """Reduce the records to ``keys``. Those that are not ``computed`` are text, in which an object is null.
 
     Read as text, an object looks like a string that starts with a brace. Only the rare responses that
@@ -105,5 +106,6 @@ def _with_fields(scanned: DataFrame, keys: Sequence[str], computed: Mapping[str,
         "snapshot_ts",
         "http_status",
         "problem",
+        *map(F.expr, keep),
         *named(records=f"transform(records, (record, place) -> {fields})"),
     )
